@@ -26,6 +26,11 @@ def month_key() -> Column:
     return F.coalesce(F.col("anio") * 100 + F.col("mes"), F.lit(UNDATED_MONTH))
 
 
+def month_key_of(moment: Column | str) -> Column:
+    """The :func:`month_key` of a date or time."""
+    return F.coalesce(F.year(moment) * 100 + F.month(moment), F.lit(UNDATED_MONTH))
+
+
 def month_ordinal(year: Column, month: Column) -> Column:
     """A number that grows by one with each calendar month."""
     return year * 12 + month

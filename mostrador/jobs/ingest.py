@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType
 
 from mostrador.operators.selection import stack
 from mostrador.operators.types import named, plain_numbers
@@ -13,12 +14,13 @@ from mostrador.plans.delivery_checks import game_violations
 from mostrador.session import side_by_side
 from mostrador.sources.deliveries import RECORD_SCHEMAS, parse_deliveries, records, rejections, with_declared_types
 from mostrador.sources.inference import RESCUED, InferredColumn, apply_columns, infer_columns, loose_records
+from mostrador.sources.schemas import LONG, TEXT, record
 from mostrador.sources.tables import read_source
 from mostrador.storage.datasets import store_parquet
 from mostrador.storage.scratch import cached
 from mostrador.storage.warehouse import Warehouse
 
-_COLUMN_REPORT = "array<struct<columna: string, tipo: string, declarada: boolean, con_valor: bigint, rescatados: bigint>>"
+_COLUMN_DESCRIPTION = record(columna=TEXT, tipo=TEXT, declarada=BooleanType(), con_valor=LONG, rescatados=LONG)
 
 
 def ingest(deliveries: DataFrame, source: str, warehouse: Warehouse) -> DataFrame:
@@ -36,10 +38,16 @@ def ingest_inferred(deliveries: DataFrame, source: str, warehouse: Warehouse) ->
         stored = store_parquet(apply_columns(loose, columns), warehouse.dataset(f"inferido_{source}"))
 
     def described(column: InferredColumn) -> Column:
-        facts = (column.name, column.data_type.simpleString(), column.name in RECORD_SCHEMAS[source].names)
-        return F.struct(*map(F.lit, facts), F.count(named(column.name)), F.count(F.col(RESCUED)[column.name]))
-
-    report = stored.agg(F.count("*").alias("filas"), F.array(*map(described, columns)).cast(_COLUMN_REPORT).alias("columns"))
+        return F.struct(
+            F.lit(column.name),
+            F.lit(column.data_type.simpleString()),
+            F.lit(column.name in RECORD_SCHEMAS[source].names),
+            F.count(named(column.name)),
+            F.count(F.col(RESCUED)[column.name]),
+        )
+
+    descriptions = F.array(*map(described, columns)).cast(ArrayType(_COLUMN_DESCRIPTION))
+    report = stored.agg(F.count("*").alias("filas"), descriptions.alias("columns"))
     return report.select(F.lit(source).alias("fuente"), F.inline("columns"), "filas")
 
 
@@ -66,7 +74,8 @@ def ingest_reviews_json(spark: SparkSession, data_dir: str, output_dir: str | No
 def ingest_inferred_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all delivered files with types inferred from their content, and describe every stored column."""
     deliveries, warehouse = read_source(spark, data_dir, "entregas"), Warehouse.at(spark, output_dir)
-    return stack(side_by_side(spark, *(partial(ingest_inferred, deliveries, source, warehouse) for source in RECORD_SCHEMAS)))
+    loads = (partial(ingest_inferred, deliveries, source, warehouse) for source in RECORD_SCHEMAS)
+    return stack(side_by_side(spark, *loads))
 
 
 def catalog_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from mostrador.jobs.etl import ACTIVITY_DATASET, INVENTORY_DATASET, RATINGS_DATASET, SALES_DATASET, run_etl
 from mostrador.jobs.publishing import DATA_COLLECTIONS, MANIFEST_COLLECTION, store_documents
 from mostrador.jobs.reporting import REPORTS, store_reports
-from mostrador.operators.selection import row_counts, stack
+from mostrador.operators.selection import labelled, row_counts
 from mostrador.plans.browsing import ACTIVITY
 from mostrador.plans.retail import Retail
 from mostrador.session import side_by_side
@@ -70,9 +70,7 @@ def count_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
             for name in (*DATA_COLLECTIONS, MANIFEST_COLLECTION)
         },
     }
-    return stack(
-        row_counts(frames, "salida", "filas").select(F.lit(stage).alias("etapa"), "*") for stage, frames in outputs.items()
-    )
+    return labelled({stage: row_counts(frames, "salida", "filas") for stage, frames in outputs.items()}, "etapa")
 
 
 def nightly_run(

@@ -25,9 +25,8 @@ LONGEST_LULL_DAYS = 60
 
 def forecast_units(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
     """Real and forecast units per category that sold before ``cutoff``, for ``days`` days from then on."""
-    daily = materialize(
-        sales.dropna(subset=["categoria", "fecha"]).groupBy("categoria", "fecha").agg(sum_or_zero("cantidad").alias("units"))
-    )
+    categorised = sales.dropna(subset=["categoria", "fecha"])
+    daily = materialize(categorised.groupBy("categoria", "fecha").agg(sum_or_zero("cantidad").alias("units")))
     past = daily.where(F.col("fecha") < cutoff)
     recency = F.pow(0.5, F.datediff(F.lit(cutoff), "fecha") / SHARE_HALF_LIFE_DAYS)
     weights = past.groupBy("categoria").agg(F.greatest(F.sum(F.col("units") * recency), F.lit(0.0)).alias("weight"))
@@ -72,7 +71,10 @@ def _calendar_features(cutoff: date) -> Column:
     return array_to_vector(F.array(*(value.cast("double") for value in (*weekdays, *months, years, years == -3))))
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 12, 1), days: int = 31) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 12, 1), days: int = 31
+) -> DataFrame:
     """Forecast daily units per game category for the month from the cut-off, to plan stock for seasonal peaks."""
     retail = Retail(spark, data_dir)
-    return forecast_units(with_listing(retail.sales(*LISTING_KEY, "fecha", "cantidad"), retail.listings()), cutoff, days)
+    sales = with_listing(retail.sales(*LISTING_KEY, "fecha", "cantidad"), retail.listings())
+    return forecast_units(sales, cutoff, days)

@@ -67,7 +67,8 @@ def recommend(sales: DataFrame, size: int, page_cells: int = PAGE_CELLS) -> Data
         candidates = scored(model)
     else:
         model = materialize(model)
-        candidates = stack(materialize(scored(model.where(F.col("page") == page))) for page in range(math.ceil(games / per_page)))
+        paged = (model.where(F.col("page") == page) for page in range(math.ceil(games / per_page)))
+        candidates = stack(materialize(scored(chances)) for chances in paged)
     best = top_per_group(candidates, ["cliente_id"], [F.desc("puntaje"), F.asc("juego_id")], size)
     return best.select("cliente_id", "posicion", "juego_id", "puntaje")
 
@@ -101,7 +102,7 @@ def _score(batches: Iterable[pa.RecordBatch], page: _Page, size: int) -> Iterato
         customer = np.repeat(np.arange(len(block)), kept)
         game = np.argpartition(scores, -kept, axis=1)[:, -kept:].ravel()
         score = scores[customer, game].astype(np.float64)
-        best = {"cliente_id": block["cliente_id"].take(customer), "juego_id": page.offered.take(game), "puntaje": score}
+        best = {"cliente_id": block["basket"].take(customer), "juego_id": page.offered.take(game), "puntaje": score}
         yield pa.record_batch(best).filter(score >= 0)
 
 

@@ -22,7 +22,7 @@ RECENT_DAYS = (30, 90, 180, 365)
 
 
 def buying_rhythm(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Per customer and moment, ``months_back`` from the cut-off: the history until then and whether they bought again."""
+    """Per customer and moment, ``months_back`` from the cut-off: the history so far and if they bought again."""
     moment = F.add_months(F.lit(cutoff), -F.col("months_back"))
     age = F.when(F.col("fecha") < moment, F.datediff(moment, "fecha"))
     history = [F.count(age), F.min(age), F.max(age), *(F.count_if(age <= days) for days in RECENT_DAYS)]
@@ -44,13 +44,15 @@ def buying_rhythm(sales: DataFrame, cutoff: date) -> DataFrame:
 def repurchase_chances(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each customer with a sale before ``cutoff``, with the learned ``probabilidad`` and the real outcome."""
     same_season = (F.col("months_back") != HORIZON_MONTHS).cast("double")
-    moments = materialize(buying_rhythm(sales, cutoff).withColumn("inputs", F.array_append("history", same_season)).drop("history"))
+    rhythm = buying_rhythm(sales, cutoff)
+    moments = materialize(rhythm.withColumn("inputs", F.array_append("history", same_season)).drop("history"))
     training, current = moments.where("months_back > 0"), moments.where("months_back = 0")
     examples, repeats = training.agg(F.count("*"), F.count_if("recompro")).first()
     if 0 < repeats < examples:
-        labelled = training.select(array_to_vector(F.col("inputs")).alias("features"), F.col("recompro").cast("double").alias("label"))
-        model = LogisticRegression(regParam=1 / examples, maxIter=50, tol=1e-5).fit(labelled)
-        log_odds = sum(F.col("inputs")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+        inputs = F.col("inputs")
+        outcomes = training.select(array_to_vector(inputs).alias("features"), F.col("recompro").cast("double"))
+        model = LogisticRegression(labelCol="recompro", regParam=1 / examples, maxIter=50, tol=1e-5).fit(outcomes)
+        log_odds = sum(inputs[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
         scored = current.withColumn("probabilidad", 1 / (1 + F.exp(-log_odds - model.intercept)))
     else:
         # With one outcome or none there is nothing to tell customers apart by, so all get the smoothed rate.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +25,9 @@ def with_text_features(reviews: DataFrame) -> DataFrame:
 
     worded = reviews.withColumn("words", F.concat(words("titulo"), F.lit(["|"]), words("comentario")))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
-    vectorize = PipelineModel(
-        [HashingTF(inputCol="terms", outputCol="counts", numFeatures=2**16), Normalizer(inputCol="counts", outputCol="features")]
-    )
-    return vectorize.transform(paired.withColumn("terms", F.concat("words", "pairs"))).select(*reviews.columns, "features")
+    termed = paired.withColumn("terms", F.concat("words", "pairs"))
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=2**16).transform(termed)
+    return Normalizer(inputCol="counts", outputCol="features").transform(counted).select(*reviews.columns, "features")
 
 
 def estimate_scores(training: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -40,4 +40,5 @@ def assign_segments(measures: DataFrame, segments: int, seed: int) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 1) -> DataFrame:
     """Learn customer segments from how recently, how often and how much each customer buys."""
-    return assign_segments(buying_measures(Retail(spark, data_dir).sales("cliente_id", "fecha", "total")), segments, seed)
+    sales = Retail(spark, data_dir).sales("cliente_id", "fecha", "total")
+    return assign_segments(buying_measures(sales), segments, seed)

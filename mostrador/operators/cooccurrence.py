@@ -7,6 +7,7 @@ reads, and a basket with every item adds nothing to the shuffle beyond that.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
@@ -16,15 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.functions.arithmetic import sum_or_zero
 from mostrador.operators.selection import stack
 from mostrador.storage.scratch import materialize
 
 # Sending the functions themselves spares the executors an installation of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What one task holds in memory at a time: the items of a block of baskets, and a page of sets to extend.
 BLOCK_ITEMS = 2_000_000
 PAGE_SETS = 200_000
 
@@ -45,27 +48,48 @@ def pair_counts(baskets: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame
 def frequent_sets(
     baskets: DataFrame, least_baskets: int, largest: int, block_items: int = BLOCK_ITEMS, page_sets: int = PAGE_SETS
 ) -> DataFrame:
-    """``(items, baskets)`` for every sorted set of up to ``largest`` items that ``least_baskets`` baskets contain.
+    """``(items, baskets)`` for every sorted set of 2 to ``largest`` items that ``least_baskets`` baskets contain.
 
-    Sets grow one item per pass, and only frequent sets are extended (Agrawal and Srikant, 1994). Those are sent to
-    the tasks in pages of bounded size; more sets take more pages, and none is left out.
+    Sets grow one item per pass, and only frequent sets are extended (Agrawal and Srikant, 1994). Besides ``items``,
+    ``baskets`` needs a unique column ``basket``.
     """
-    singles = baskets.select(F.explode("items").alias("item")).groupBy(F.array("item").alias("items"))
-    levels = [materialize(singles.agg(F.count("*").alias("baskets")).where(F.col("baskets") >= least_baskets))]
-    while len(levels) < largest:
-        known = (tuple(items) for (items,) in levels[-1].select("items").toLocalIterator())
-        found = []
-        while page := list(islice(known, page_sets)):
-            count = partial(_count_extensions, prefixes=page, block_items=block_items)
-            subtotals = baskets.select("items").mapInArrow(count, "prefix array<string>, other string, baskets bigint")
-            totals = subtotals.groupBy(F.array_append("prefix", F.col("other")).alias("items"))
-            found.append(materialize(totals.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= least_baskets)))
-        if not found:
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        return materialize(counts.where(F.col("baskets") >= least_baskets))
+
+    pairs = pair_counts(baskets, block_items).where(F.col("item") < F.col("other"))
+    levels = [frequent(pairs.select(F.array("item", "other").alias("items"), "baskets"))]
+    blocks = math.ceil(baskets.agg(sum_or_zero(F.size("items"))).first()[0] / block_items)
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    for size in range(3, largest + 1):
+        known = levels[-1].count()
+        if known == 0:
             break
-        levels.append(stack(found))
+        pages = max(math.ceil(known / page_sets), cores // blocks)
+        levels.append(frequent(_extensions(baskets.where(F.size("items") >= size), levels[-1], blocks, pages)))
     return stack(levels)
 
 
+def _extensions(baskets: DataFrame, sets: DataFrame, blocks: int, pages: int) -> DataFrame:
+    """Count each of ``sets`` with one later item added. Every block of baskets meets every page of sets once."""
+
+    def one_of(parts: int, by: str) -> Column:
+        return F.pmod(F.hash(by), F.lit(parts))
+
+    def each_of(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    blocked = baskets.select("items", one_of(blocks, "basket").alias("block"), each_of(pages).alias("page"))
+    paged = sets.select("items", each_of(blocks).alias("block"), one_of(pages, "items").alias("page"))
+    return (
+        blocked.groupBy("block", "page")
+        .cogroup(paged.groupBy("block", "page"))
+        .applyInArrow(_count_extensions, "prefix array<string>, other string, baskets bigint")
+        .groupBy(F.array_append("prefix", F.col("other")).alias("items"))
+        .agg(F.sum("baskets").alias("baskets"))
+    )
+
+
 class _Block:
     """Baskets with their items coded in sorted order, and for each item the baskets that hold it."""
 
@@ -109,14 +133,14 @@ def _count_pairs(batches: Iterable[pa.RecordBatch], block_items: int) -> Iterato
             yield block.subtotals("item", block.items.take(codes), [block.companions([code], code) for code in codes])
 
 
-def _count_extensions(
-    batches: Iterable[pa.RecordBatch], prefixes: list[tuple[str, ...]], block_items: int
-) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, block_items):
-        code = {item: place for place, item in enumerate(block.items.to_pylist())}
-        for portion in _portions(prefix for prefix in prefixes if all(item in code for item in prefix)):
-            tallies = [block.companions([code[item] for item in prefix], code[prefix[-1]] + 1) for prefix in portion]
-            yield block.subtotals("prefix", pa.array(portion, pa.list_(block.items.type)), tallies)
+def _count_extensions(baskets: pa.Table, sets: pa.Table) -> pa.Table:
+    block = _Block(baskets["items"].combine_chunks())
+    code = {item: place for place, item in enumerate(block.items.to_pylist())}
+    prefixes = [prefix for prefix in sets["items"].to_pylist() if all(item in code for item in prefix)]
+    if not prefixes:
+        return pa.table({})
+    tallies = [block.companions([code[item] for item in prefix], code[prefix[-1]] + 1) for prefix in prefixes]
+    return pa.table(block.subtotals("prefix", pa.array(prefixes, sets["items"].type), tallies))
 
 
 def _portions(values: Iterable, size: int = 128) -> Iterator[list]:

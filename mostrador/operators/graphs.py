@@ -68,9 +68,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     nodes = materialize(nodes.join(outgoing.withColumnRenamed("src", "node"), "node", "left").select("node", jumps))
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
-        flow = links.join(scores.select(F.col("node").alias("src"), "score"), "src").select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score")
-        )
+        # The scores are already partitioned by node and the links' shuffle is reused, so a step shuffles once.
+        senders = scores.select(F.col("node").alias("src"), "score").hint("shuffle_hash")
+        sent = F.col("score") * F.col("share")
+        flow = links.join(senders, "src").select(F.col("dst").alias("node"), sent.alias("score"))
         arrivals = stack([nodes.withColumn("score", F.lit(jump)), flow])
         return arrivals.groupBy("node").agg(F.sum("score").alias("score"), F.max("jumps").alias("jumps"))
 
@@ -80,14 +81,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores, jump)
         scores = materialize(scores)
-        following = step(scores, jump)
+        following, score = step(scores, jump), F.col("score")
         change, total, balanced_jump = (
-            following.join(scores.select("node", F.col("score").alias("before")), "node")
-            .agg(F.max(F.abs(F.col("score") - F.col("before"))), F.sum("score"), F.avg(F.col("score") * F.col("jumps")))
+            following.join(scores.select("node", score.alias("before")), "node")
+            .agg(F.max(F.abs(score - F.col("before"))), F.sum(score), F.avg(score * F.col("jumps")))
             .first()
         )
         # Half of the tolerance is left for the division by the total.
         if total is None or change <= jump * tolerance / 2:
-            return following.select("node", (F.col("score") / F.lit(total)).alias("score"))
+            return following.select("node", (score / F.lit(total)).alias("score"))
         # Feeding back exactly what jumps keeps the total constant, which removes the slowest part of the error.
         scores, jump = following, balanced_jump

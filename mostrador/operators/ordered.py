@@ -53,35 +53,38 @@ def rank_rows(
 
 
 def carry_forward(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str, row_id: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column], row_id: Sequence[str]
 ) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` among the earlier rows of the group, in ascending ``order``.
+    """Add, under each name in ``values``, its last non-null value among the group's earlier rows.
 
-    Only hot groups are sliced; the others take an ordinary window. Keys must not be null, and ``order`` must tell
-    the rows of a group apart.
+    Only hot groups are sliced; the others take an ordinary window. Keys must not be null, and the ascending
+    ``order`` must tell the rows of a group apart.
     """
 
-    def carried(part: DataFrame, group: Sequence[str]) -> DataFrame:
-        return part.withColumn(name, F.last(value, ignorenulls=True).over(_preceding(group, order)))
+    def last_earlier(group: Sequence[str]) -> dict[str, Column]:
+        return {name: F.last(value, ignorenulls=True).over(_preceding(group, order)) for name, value in values.items()}
 
     hot = find_hot_keys(rows, keys, row_id)
     if hot is None:
-        return carried(rows, keys)
+        return rows.withColumns(last_earlier(keys))
 
     rows = materialize(rows)
     sliced = _slices(rows.where(hot), keys, order)
-    last_of_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+    last_of_slice = {
+        f"_earlier_{name}": F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+        for name, value in values.items()
+    }
     handed_on = (
         sliced.groupBy(*keys, _SLICE)
-        .agg(last_of_slice.alias("_handed_on"))
-        .withColumn("_handed_on", F.last("_handed_on", ignorenulls=True).over(_preceding(keys, [_SLICE])))
+        .agg(*(value.alias(name) for name, value in last_of_slice.items()))
+        .withColumns({name: F.last(name, ignorenulls=True).over(_preceding(keys, [_SLICE])) for name in last_of_slice})
     )
     hot_rows = (
-        carried(sliced, [*keys, _SLICE])
+        sliced.withColumns(last_earlier([*keys, _SLICE]))
         .join(handed_on, [*keys, _SLICE])
-        .select(*rows.columns, F.coalesce(name, "_handed_on").alias(name))
+        .select(*rows.columns, *(F.coalesce(name, f"_earlier_{name}").alias(name) for name in values))
     )
-    return carried(rows.where(~hot), keys).unionByName(hot_rows)
+    return rows.where(~hot).withColumns(last_earlier(keys)).unionByName(hot_rows)
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -46,3 +46,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
     """One row per frame, with its name and its number of rows."""
     return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias(count)) for name, rows in frames.items())
+
+
+def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of all frames, each led by the name of its frame in the column ``label``."""
+    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_FEW_WRITERS = 200
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,3 +31,13 @@ def across_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
+def gathered_by(rows: DataFrame, *folders: str) -> DataFrame:
+    """Bring each output folder's rows together if so many tasks write that each would leave a small file in it.
+
+    A rebalance splits a folder that is too large for one task, so a peak month is still written in parallel.
+    """
+    if folders and shuffle_partitions(rows.sparkSession) > _FEW_WRITERS:
+        return rows.hint("rebalance", *folders)
+    return rows

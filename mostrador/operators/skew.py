@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and a join that spreads them."""
+"""Finding keys that are too large for one task, and joins that spread them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.sizing import is_small, shuffle_partitions
+from mostrador.storage.scratch import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.mostrador.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -64,3 +65,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id:
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key`` occurs more than once, null included; a hash collision may add one that does not.
+
+    Only hashes are shuffled to find them. If their list is too long to broadcast, the most frequent are picked out
+    by a filter and stay out of the join.
+    """
+    key_hash = F.xxhash64(key)
+    repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where(F.col("count") > 1))
+    listed = key_hash == F.col("_hash")
+    if is_small(repeated):
+        return rows.join(F.broadcast(repeated), listed, "left_semi")
+    frequent = key_hash.isin([row["_hash"] for row in repeated.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)])
+    return rows.where(frequent).unionByName(rows.where(~frequent).join(repeated, listed, "left_semi"))

@@ -16,11 +16,11 @@ from mostrador.storage.scratch import materialize
 
 
 def game_libraries(sales: DataFrame) -> DataFrame:
-    """Each customer's distinct games as ``items``, written down once.
+    """Each customer as ``basket`` with their distinct games as ``items``, written down once.
 
     A library can be no longer than the list of games, however often its owner buys.
     """
-    owned = sales.dropna(subset=["cliente_id", "juego_id"]).groupBy("cliente_id")
+    owned = sales.dropna(subset=["cliente_id", "juego_id"]).groupBy(F.col("cliente_id").alias("basket"))
     return materialize(owned.agg(F.sort_array(F.collect_set("juego_id")).alias("items")))
 
 
@@ -70,4 +70,5 @@ def frequent_game_bundles(
     spark: SparkSession, data_dir: str, *, least_customers: int = 10, least_share: float = 0.005, largest: int = 4
 ) -> DataFrame:
     """Sets of two to four games that many customers own together, as candidates for bundles."""
-    return bundle_candidates(Retail(spark, data_dir).sales("cliente_id", "juego_id"), least_customers, least_share, largest)
+    sales = Retail(spark, data_dir).sales("cliente_id", "juego_id")
+    return bundle_candidates(sales, least_customers, least_share, largest)

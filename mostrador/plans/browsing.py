@@ -41,6 +41,10 @@ def is_event(*names: str) -> Column:
     return F.col("evento").isin(*names)
 
 
+def _named_game() -> Column:
+    return F.col("objeto").alias("juego_id")
+
+
 def customer_activity(events: DataFrame) -> DataFrame:
     """Purchases and logins per customer who has either."""
     return (
@@ -67,7 +71,7 @@ def rebuild_sessions(events: DataFrame) -> DataFrame:
     own = customer_events(events).select("cliente_id", "ts", "num_linea", "evento")
     opened = F.when(is_event(LOGIN), F.col("num_linea"))
     boundary = F.when(is_event(LOGIN, LOGOUT), F.struct(opened.alias("session")))
-    placed = carry_forward(own, ["cliente_id"], ["ts", "num_linea"], boundary, "boundary", ["num_linea"])
+    placed = carry_forward(own, ["cliente_id"], ["ts", "num_linea"], {"boundary": boundary}, ["num_linea"])
     return (
         placed.withColumn("num_linea", F.coalesce(opened, "boundary.session"))
         .dropna(subset="num_linea")
@@ -108,7 +112,7 @@ def reconcile_purchases(events: DataFrame, sales: DataFrame) -> DataFrame:
 def conversion_funnel(events: DataFrame, sales: DataFrame) -> DataFrame:
     """Per game, the customer-days with a view, those that went on to the cart and those that went on to buy."""
     step = ["cliente_id", "ts", "evento"]
-    browsed = customer_events(events).where(is_event(VIEW_GAME, ADD_CART)).select(*step, F.col("objeto").alias("juego_id"))
+    browsed = customer_events(events).where(is_event(VIEW_GAME, ADD_CART)).select(*step, _named_game())
     bought = logged_purchases(events, sales).select(*step, "venta.juego_id")
 
     def time_of(event: str) -> Column:
@@ -158,7 +162,7 @@ def carts_not_bought(events: DataFrame, sales: DataFrame, seconds: int = ATTENTI
     carts = (
         customer_events(events)
         .where(is_event(ADD_CART))
-        .select("num_linea", "ts", "cliente_id", F.col("objeto").alias("juego_id"), detail("plataforma").alias("plataforma"))
+        .select("num_linea", "ts", "cliente_id", _named_game(), detail("plataforma").alias("plataforma"))
         .dropna(subset="juego_id")
     )
     bought = (F.col("last_in_slot") >= second) | (F.col("first_in_next") <= second + seconds)
@@ -168,8 +172,9 @@ def carts_not_bought(events: DataFrame, sales: DataFrame, seconds: int = ATTENTI
 
 def browsing_steps(events: DataFrame) -> DataFrame:
     """Views counted per game ``dst`` and the other game ``src`` seen just before; ``src`` is null for a fresh start."""
-    views = customer_events(events).where(is_event(VIEW_GAME)).select("cliente_id", "ts", "num_linea", "objeto").dropna()
-    paired = carry_forward(views, ["cliente_id"], ["ts", "num_linea"], F.struct("ts", "objeto"), "before", ["num_linea"])
+    timeline = ["ts", "num_linea"]
+    views = customer_events(events).where(is_event(VIEW_GAME)).select("cliente_id", *timeline, "objeto").dropna()
+    paired = carry_forward(views, ["cliente_id"], timeline, {"before": F.struct("ts", "objeto")}, ["num_linea"])
     before = F.col("before")
     linked = (before.objeto != F.col("objeto")) & ((F.col("ts") - before.ts).cast("bigint") <= ATTENTION_SECONDS)
     steps = paired.groupBy(F.when(linked, before.objeto).alias("src"), F.col("objeto").alias("dst"))

@@ -34,11 +34,12 @@ def daily_buyer_sketches(sales: DataFrame) -> DataFrame:
 def buyers_per_period(daily: DataFrame) -> DataFrame:
     """Distinct buyers per day, month, quarter and year, from :func:`daily_buyer_sketches` alone."""
     starts = {"dia": F.col("fecha"), **{level: F.trunc("fecha", unit) for level, unit in PERIODS.items()}}
-    periods = F.array(*(F.struct(F.lit(level).alias("nivel"), start.alias("inicio")) for level, start in starts.items()))
+    periods = (F.struct(F.lit(level).alias("nivel"), start.alias("inicio")) for level, start in starts.items())
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("compradores"))
     return (
-        daily.select("*", F.inline(periods))
+        daily.select("*", F.inline(F.array(*periods)))
         .groupBy("plataforma", "nivel", "inicio")
-        .agg(F.sum("ventas").alias("ventas"), F.hll_sketch_estimate(F.hll_union_agg("compradores")).alias("clientes_aprox"))
+        .agg(F.sum("ventas").alias("ventas"), buyers.alias("clientes_aprox"))
     )
 
 

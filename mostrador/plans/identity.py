@@ -18,7 +18,10 @@ def account_links(accounts: DataFrame) -> DataFrame:
     edges rather than all their pairs. The edges hold ids only.
     """
     mail, name, district = (match_form(F.col(column)) for column in ("email", "nombre", "distrito"))
-    traits = F.array(F.struct(mail.alias("trait"), F.lit("").alias("place")), F.struct(name.alias("trait"), district.alias("place")))
+    traits = F.array(
+        F.struct(mail.alias("trait"), F.lit("").alias("place")),
+        F.struct(name.alias("trait"), district.alias("place")),
+    )
     held = accounts.select(F.col("cliente_id").alias("src"), F.inline(traits)).dropna().distinct()
     shared = (
         held.groupBy("trait", "place")

@@ -20,7 +20,8 @@ def membership_periods(master: DataFrame, changes: DataFrame) -> DataFrame:
     observations = stack(
         [master.select("cliente_id", level), delivered.select("cliente_id", level, F.col("recibido").alias("desde"))]
     ).dropna(subset="cliente_id")
-    compared = carry_forward(observations, ["cliente_id"], ["desde"], F.struct(level), "before", ["cliente_id", "desde"])
+    observed = {"before": F.struct(level)}
+    compared = carry_forward(observations, ["cliente_id"], ["desde"], observed, ["cliente_id", "desde"])
     starts = compared.where(~F.struct(level).eqNullSafe(F.col("before"))).drop("before")
     runs = rank_rows(starts, ["cliente_id"], ["desde"], "version")
     ends = runs.select("cliente_id", (F.col("version") - 1).alias("version"), F.col("desde").alias("hasta"))

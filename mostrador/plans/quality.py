@@ -1,4 +1,4 @@
-"""Quality checks on the raw sources: repeated keys, missing matches, dropped rows and column profiles."""
+"""Quality checks on the raw sources: repeats, missing matches, dropped rows, malformed values and profiles."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from mostrador.functions.arithmetic import or_zero, sum_or_zero
-from mostrador.functions.parsing import iso_date
-from mostrador.operators.selection import ascending, keep_first, stack
-from mostrador.operators.skew import lookup
+from mostrador.functions.parsing import ISO_DAY, iso_date
+from mostrador.operators.selection import ascending, keep_first, labelled, stack
+from mostrador.operators.sizing import across_cores
+from mostrador.operators.skew import lookup, possible_repeats
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.cleaning import SALE_PRECEDENCE, has_valid_price, price_fault
 from mostrador.plans.enrichment import LISTING_KEY, with_customer
 from mostrador.plans.estimates import distinct_sketch
 from mostrador.plans.retail import Retail
 from mostrador.sources.schemas import TEXT
+from mostrador.sources.stock_xml import malformed_files, parse_stock_files
+from mostrador.sources.store_log import invalid_lines
+from mostrador.storage.scratch import materialize
 
 KEYED_SOURCES = ("ventas", "clientes", "catalogo_juegos", "resenas")
 PROFILED_SOURCES = ("ventas", "clientes", "resenas")
@@ -36,11 +40,11 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
 
 def repeated_source_keys(sources: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`repeated_keys` of each source's first column, and of the catalogue's pairs of game and platform."""
-    checks = {name: repeated_keys(rows.withColumnRenamed(rows.columns[0], "clave"), "clave") for name, rows in sources.items()}
-    listed = sources["catalogo_juegos"].withColumn("plataforma", F.explode("plataformas"))
-    checks["catalogo_plataformas"] = repeated_keys(listed.withColumnRenamed("juego_id", "clave"), "clave", "plataforma")
-    found = stack(repeats.withColumn("fuente", F.lit(name)) for name, repeats in checks.items())
-    return found.select("fuente", "clave", "plataforma", "filas", "variantes")
+    keyed = {name: rows.withColumnRenamed(rows.columns[0], "clave") for name, rows in sources.items()}
+    checks = {name: repeated_keys(rows, "clave") for name, rows in keyed.items()}
+    listed = keyed["catalogo_juegos"].withColumn("plataforma", F.explode("plataformas"))
+    checks["catalogo_plataformas"] = repeated_keys(listed, "clave", "plataforma")
+    return labelled(checks, "fuente").select("fuente", "clave", "plataforma", "filas", "variantes")
 
 
 def sales_without_match(sales: DataFrame, accounts: DataFrame, games: DataFrame) -> DataFrame:
@@ -58,17 +62,18 @@ def sales_without_match(sales: DataFrame, accounts: DataFrame, games: DataFrame)
 
 
 def dropped_sales(raw: DataFrame) -> DataFrame:
-    """The raw rows that cleaning drops, with the ``motivo``. Exact copies come once, with their number in ``filas``."""
-    priced = raw.where(has_valid_price())
+    """The raw rows that cleaning drops, with the ``motivo``. A row stands for as many copies as ``filas`` says."""
+    contested = materialize(possible_repeats(raw.where(has_valid_price()), "venta_id"))
     order = [iso_date(F.col("fecha")).asc_nulls_last(), *ascending(raw, [*SALE_PRECEDENCE[1:], "fecha"])]
-    kept = keep_first(priced, ["venta_id"], order)
-    return (
-        stack([raw.withColumn("filas", F.lit(1)), kept.withColumn("filas", F.lit(-1))])
+    kept = keep_first(contested, ["venta_id"], order)
+    repeats = (
+        stack([contested.withColumn("filas", F.lit(1)), kept.withColumn("filas", F.lit(-1))])
         .groupBy(*raw.columns)
         .agg(F.sum("filas").alias("filas"))
         .where(F.col("filas") > 0)
-        .withColumn("motivo", F.coalesce(price_fault(), F.lit("duplicada")))
     )
+    unpriced = raw.where(F.col("precio").isNull() | ~has_valid_price()).withColumn("filas", F.lit(1))
+    return stack([repeats, unpriced]).withColumn("motivo", F.coalesce(price_fault(), F.lit("duplicada")))
 
 
 def load_balance(raw: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -76,11 +81,13 @@ def load_balance(raw: DataFrame, dropped: DataFrame) -> DataFrame:
 
     Every raw row is booked by its own values, and the repeats are then moved to their own account.
     """
-    own_fate = F.coalesce(price_fault(), F.when(iso_date(F.col("fecha")).isNull(), "cargada_sin_fecha"), F.lit("cargada"))
+    loaded = F.when(iso_date(F.col("fecha")).isNull(), "cargada_sin_fecha").otherwise("cargada")
+    own_fate = F.coalesce(price_fault(), loaded)
     repeats = dropped.where(F.col("motivo") == "duplicada")
 
     def booked(rows: DataFrame, fate: Column, times: Column) -> DataFrame:
-        return rows.select(fate.alias("destino"), times.alias("filas"), (times * F.col("cantidad")).alias("unidades"), "precio")
+        units = times * F.col("cantidad")
+        return rows.select(fate.alias("destino"), times.alias("filas"), units.alias("unidades"), "precio")
 
     bookings = stack(
         [
@@ -114,6 +121,57 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*map(profile, rows.schema)).alias("profiles")).select(F.inline("profiles"))
 
 
+def date_fault(text: Column) -> Column:
+    """Why ``text`` is no usable date; null if it is one. A regional date names a real day as ``dd/MM/yyyy``."""
+    reordered = F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})\z", "$3-$2-$1")
+    return (
+        F.when(text.isNull(), "fecha_nula")
+        .when(iso_date(text).isNotNull(), None)
+        .when(iso_date(reordered).isNotNull(), "fecha_regional")
+        .when(reordered.rlike(rf"\A{ISO_DAY}\z"), "fecha_imposible")
+        .otherwise("fecha_ilegible")
+    )
+
+
+def format_problems(sales: DataFrame, reviews: DataFrame, log_lines: DataFrame, stock_files: DataFrame) -> DataFrame:
+    """How many raw rows of each source have each kind of problem. A row counts once for every problem it has."""
+
+    def each(*faults: Column) -> Column:
+        return F.explode(F.array(*faults)).alias("motivo")
+
+    several_lines = F.when(F.col("comentario").contains("\n"), "texto_multilinea")
+    faults = {
+        "ventas": sales.select(each(date_fault(F.col("fecha")), price_fault())),
+        "resenas": reviews.select(each(date_fault(F.col("fecha")), several_lines)),
+        "logs_tienda": invalid_lines(across_cores(log_lines)),
+        "inventario": malformed_files(parse_stock_files(across_cores(stock_files))),
+    }
+    counts = labelled(faults, "fuente").groupBy("fuente", "motivo").agg(F.count("motivo").alias("filas"))
+    return counts.where(F.col("filas") > 0)
+
+
+def tills_against_sales(messages: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per day of the till feed: its sales that the cleaned sales confirm, record differently or do not have yet."""
+    values = F.struct(*SALE_PRECEDENCE)
+    reported = (
+        messages.where(has_valid_price())
+        .withColumn("fecha", F.col("ts").cast("date"))
+        .select("venta_id", *SALE_PRECEDENCE)
+        .distinct()
+    )
+    recorded = F.col("recorded")
+    return (
+        reported.join(sales.select("venta_id", values.alias("recorded")), "venta_id", "left")
+        .groupBy("fecha")
+        .agg(
+            F.count("*").alias("ventas_tpv"),
+            F.count_if(recorded == values).alias("conformes"),
+            F.count_if(recorded != values).alias("distintas"),
+            F.count_if(recorded.isNull()).alias("pendientes"),
+        )
+    )
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that should be unique but repeat in the raw sources; one variant means plain copies."""
     retail = Retail(spark, data_dir)
@@ -130,4 +188,16 @@ def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, blanks and approximate distinct values of every column of the large raw sources."""
     retail = Retail(spark, data_dir)
-    return stack(profile_columns(retail.raw(name)).select(F.lit(name).alias("tabla"), "*") for name in PROFILED_SOURCES)
+    return labelled({name: profile_columns(retail.raw(name)) for name in PROFILED_SOURCES}, "tabla")
+
+
+def source_format_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad dates and prices, multi-line texts, invalid log lines and broken stock files, counted per nightly source."""
+    retail = Retail(spark, data_dir)
+    return format_problems(*map(retail.raw, ("ventas", "resenas", "logs_tienda", "inventario")))
+
+
+def till_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether the sales that the tills reported live have reached the nightly sales unchanged."""
+    retail = Retail(spark, data_dir)
+    return tills_against_sales(retail.raw("ventas_tpv"), retail.sales(*SALE_PRECEDENCE))

@@ -1,47 +1,65 @@
-"""The standard business reports. Each works on the stored wide table as well as on freshly cleaned sales."""
+"""The standard business reports.
 
-from __future__ import annotations
+The nightly job builds them from the stored wide table. Run on their own, they clean only the columns that they need
+and, where they can, sum the sales before joining them to anything.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import or_zero, rounded_mean, rounded_ratio
 from mostrador.operators.types import plain_numbers
-from mostrador.plans.enrichment import LISTING_KEY, with_listing
+from mostrador.plans.enrichment import LISTING_KEY, with_customer, with_listing
 from mostrador.plans.retail import Retail
 
 TOP_SIZE = 10
+CUSTOMER_PROFILE = ("nombre", "nivel_membresia", "distrito")
+
+
+def game_totals(sales: DataFrame, *attributes: str) -> DataFrame:
+    """Units, transactions and revenue per game, keeping the named ``attributes`` of the game."""
+    return sales.groupBy("juego_id", *attributes).agg(
+        F.sum("cantidad").alias("total_unidades"),
+        F.count("venta_id").alias("num_transacciones"),
+        F.sum("total").alias("ingresos_total"),
+    )
+
+
+def most_sold(totals: DataFrame, size: int) -> DataFrame:
+    """The first ``size`` of the :func:`game_totals` by units; ties go by revenue, then id."""
+    tie_breaks = map(F.asc_nulls_last, ("juego_id", "titulo", "categoria"))
+    return totals.orderBy(F.desc("total_unidades"), F.desc("ingresos_total"), *tie_breaks).limit(size)
 
 
-def top_games(sales: DataFrame, ratings: DataFrame | None = None, size: int = TOP_SIZE) -> DataFrame:
-    """The catalogued games that sold most units. Pass ``ratings`` if the sales do not carry them."""
-    totals = _totals(
-        sales.dropna(subset="titulo"),
-        ["juego_id", "titulo", "categoria"],
-        [F.sum("cantidad").alias("total_unidades"), F.count("venta_id").alias("num_transacciones"), _revenue()],
-        attributes=["puntuacion_promedio"],
-        source=ratings,
+def top_games(wide: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+    """The catalogued games that sold most units, with their rating."""
+    return _rated_best_sellers(game_totals(wide, "titulo", "categoria", "puntuacion_promedio"), size)
+
+
+def _rated_best_sellers(totals: DataFrame, size: int) -> DataFrame:
+    best = most_sold(totals.dropna(subset="titulo"), size)
+    return best.withColumn("rating_promedio", F.col("puntuacion_promedio")).select(
+        "juego_id", "titulo", "categoria", "total_unidades", "num_transacciones", "ingresos_total", "rating_promedio"
     )
-    best = totals.orderBy(F.desc("total_unidades"), F.desc("ingresos_total"), "juego_id").limit(size)
-    rating = F.col("puntuacion_promedio").alias("rating_promedio")
-    return best.select("juego_id", "titulo", "categoria", "total_unidades", "num_transacciones", "ingresos_total", rating)
 
 
 def top_earners(sales: DataFrame, games: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """The games with most revenue on any platform, even if the catalogue lacks them."""
     order = [F.desc("ingresos_total"), F.desc("total_unidades"), F.asc("juego_id")]
-    totals = sales.dropna(subset="juego_id").groupBy("juego_id").agg(F.sum("cantidad").alias("total_unidades"), _revenue())
-    best = totals.join(games, "juego_id", "left").orderBy(*order).limit(size)
+    best = game_totals(sales.dropna(subset="juego_id")).join(games, "juego_id", "left").orderBy(*order).limit(size)
     position = F.row_number().over(Window.orderBy(*order)).alias("posicion")
     return best.select(position, "juego_id", "titulo", "categoria", "total_unidades", "ingresos_total")
 
 
 def category_shares(sales: DataFrame) -> DataFrame:
     """Volume, revenue, mean unit price and share of sales per category, highest revenue first."""
-    shares = _shares(sales.dropna(subset="categoria"), "categoria", "precio_promedio", "pct_ventas")
-    return shares.orderBy(F.desc("ingresos_total"), "categoria")
+    return (
+        _sales_by(sales.dropna(subset="categoria"), "categoria")
+        .withColumn("pct_ventas", _share_of_sales())
+        .orderBy(F.desc("ingresos_total"), "categoria")
+    )
 
 
 def platform_shares(sales: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -51,13 +69,39 @@ def platform_shares(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """
     stock = inventory.groupBy("plataforma").agg(F.sum("stock").alias("stock_actual"))
     return (
-        _shares(sales, "plataforma", "ticket_promedio", "cuota_mercado_pct")
+        _sales_by(sales, "plataforma")
+        .withColumnRenamed("precio_promedio", "ticket_promedio")
+        .withColumn("cuota_mercado_pct", _share_of_sales())
         .join(stock, "plataforma", "left")
         .withColumn("stock_actual", or_zero("stock_actual"))
         .orderBy(F.desc("ingresos_total"), "plataforma")
     )
 
 
+def platform_popularity(sales: DataFrame) -> DataFrame:
+    """Each platform's number and share of all sales, most sales first."""
+    return (
+        sales.groupBy("plataforma")
+        .agg(F.count("*").alias("num_ventas"))
+        .withColumn("cuota_mercado_pct", _share_of_sales())
+        .orderBy(F.desc("num_ventas"), "plataforma")
+    )
+
+
+def _sales_by(sales: DataFrame, key: str) -> DataFrame:
+    return sales.groupBy(key).agg(
+        F.count("venta_id").alias("num_ventas"),
+        F.sum("cantidad").alias("total_unidades"),
+        F.sum("total").alias("ingresos_total"),
+        rounded_mean("precio").alias("precio_promedio"),
+    )
+
+
+def _share_of_sales() -> Column:
+    """Only for use after grouping: the window then sees one row per category or platform, not the sales."""
+    return rounded_ratio(F.col("num_ventas") * 100, F.sum("num_ventas").over(Window.partitionBy()), 1)
+
+
 def month_totals(sales: DataFrame) -> DataFrame:
     """Volume, revenue, mean ticket and exact number of buyers per month; undated sales form a month of their own."""
     return sales.groupBy("anio", "mes").agg(
@@ -74,43 +118,45 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
     return month_totals(sales).orderBy("anio", "mes")
 
 
-def top_customers(sales: DataFrame, customers: DataFrame | None = None, size: int = TOP_SIZE) -> DataFrame:
-    """The named customers who spent most. Pass ``customers`` if the sales do not carry their profile."""
-    profile = ["nombre", "nivel_membresia", "distrito"]
-    measures = {
-        "num_compras": F.count("venta_id"),
-        "gasto_total": F.sum("total"),
-        "ticket_promedio": F.count("total"),
-        "ultima_compra": F.max("fecha"),
-    }
-    totals = _totals(sales, ["cliente_id"], [value.alias(name) for name, value in measures.items()], profile, customers)
+def customer_totals(sales: DataFrame, *attributes: str) -> DataFrame:
+    """Purchases, spend and last purchase per customer, keeping the named ``attributes`` of the customer."""
+    return sales.groupBy("cliente_id", *attributes).agg(
+        F.count("venta_id").alias("num_compras"),
+        F.sum("total").alias("gasto_total"),
+        F.count("total").alias("con_total"),
+        F.max("fecha").alias("ultima_compra"),
+    )
+
+
+def top_customers(wide: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+    """The named customers who spent most."""
+    return _biggest_spenders(customer_totals(wide, *CUSTOMER_PROFILE), size)
+
+
+def _biggest_spenders(totals: DataFrame, size: int) -> DataFrame:
     best = totals.dropna(subset="nombre").orderBy(F.desc("gasto_total"), "cliente_id").limit(size)
-    mean_ticket = rounded_ratio(F.col("gasto_total"), F.col("ticket_promedio"), 2)
-    return best.withColumn("ticket_promedio", mean_ticket).select("cliente_id", *profile, *measures)
+    mean_ticket = rounded_ratio(F.col("gasto_total"), F.col("con_total"), 2).alias("ticket_promedio")
+    return best.select("cliente_id", *CUSTOMER_PROFILE, "num_compras", "gasto_total", mean_ticket, "ultima_compra")
 
 
-def payment_habits(sales: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-    """Sales per membership level and payment method. Pass ``customers`` if the sales do not carry the level."""
-    counted = sales.withColumn("count", F.lit(1))
-    if customers is not None:
-        counted = sales.groupBy("cliente_id", "metodo_pago").count().join(customers, "cliente_id")
+def payment_habits(sales: DataFrame) -> DataFrame:
+    """Sales per membership level and payment method, each level's favourite first."""
     return (
-        counted.dropna(subset="nivel_membresia")
+        sales.dropna(subset="nivel_membresia")
         .groupBy("nivel_membresia", "metodo_pago")
-        .agg(F.sum("count").alias("frecuencia"))
+        .agg(F.count("*").alias("frecuencia"))
         .orderBy("nivel_membresia", F.desc("frecuencia"), F.asc_nulls_last("metodo_pago"))
     )
 
 
 def low_stock(inventory: DataFrame) -> DataFrame:
     """The inventory entries at or below their reorder threshold, lowest stock first."""
-    alerts = inventory.where(F.col("stock") <= F.col("umbral")).withColumnsRenamed(
-        {"titulo_inv": "titulo", "precio_inv": "precio"}
-    )
     # A global sort reads its input twice; the rebalance spares the stock files a second parse. The further sort
     # keys let it split the many entries that share one stock level.
     return (
-        alerts.select("tienda", "juego_id", "titulo", "plataforma", "stock", "umbral", "precio")
+        inventory.where(F.col("stock") <= F.col("umbral"))
+        .withColumnsRenamed({"titulo_inv": "titulo", "precio_inv": "precio"})
+        .select("tienda", "juego_id", "titulo", "plataforma", "stock", "umbral", "precio")
         .hint("rebalance")
         .orderBy("stock", "tienda", "juego_id", "plataforma")
     )
@@ -128,36 +174,19 @@ def executive_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-def _revenue() -> Column:
-    return F.sum("total").alias("ingresos_total")
-
-
-def _totals(
-    sales: DataFrame, keys: Sequence[str], measures: Sequence[Column], attributes: Sequence[str], source: DataFrame | None
-) -> DataFrame:
-    """Totals per ``keys`` with ``attributes`` of the first key, joined from ``source`` after summing if it is given."""
-    if source is None:
-        return sales.groupBy(*keys, *attributes).agg(*measures)
-    return sales.groupBy(*keys).agg(*measures).join(source.select(keys[0], *attributes), keys[0], "left")
-
-
-def _shares(sales: DataFrame, key: str, mean_price: str, share: str) -> DataFrame:
-    totals = sales.groupBy(key).agg(
-        F.count("venta_id").alias("num_ventas"),
-        F.sum("cantidad").alias("total_unidades"),
-        _revenue(),
-        rounded_mean("precio").alias(mean_price),
-    )
-    # The window sees one row per category or platform, not the sales.
-    all_sales = F.sum("num_ventas").over(Window.partitionBy())
-    return totals.withColumn(share, rounded_ratio(F.col("num_ventas") * 100, all_sales, 1))
-
-
 def report_top_games(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
     """The best-selling games by units, with revenue and rating; ties go by revenue, then id."""
     retail = Retail(spark, data_dir)
     sales = with_listing(retail.sales(*LISTING_KEY, "cantidad", "total"), retail.listings())
-    return plain_numbers(top_games(sales, retail.ratings(), size))
+    rated = game_totals(sales, "titulo", "categoria").join(retail.ratings(), "juego_id", "left")
+    return plain_numbers(_rated_best_sellers(rated, size))
+
+
+def report_top_games_all_sales(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
+    """The best-selling games by units when sales without a catalogue match compete too, as rows without a title."""
+    retail = Retail(spark, data_dir)
+    sales = with_listing(retail.sales(*LISTING_KEY, "cantidad", "total"), retail.listings())
+    return plain_numbers(most_sold(game_totals(sales, "titulo", "categoria"), size).drop("num_transacciones"))
 
 
 def report_top_games_by_revenue(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
@@ -179,6 +208,11 @@ def report_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_numbers(platform_shares(retail.sales("plataforma", "precio", "cantidad", "total"), retail.inventory()))
 
 
+def report_platform_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platforms ranked by their number of sales, with their market share; needs no stock files."""
+    return plain_numbers(platform_popularity(Retail(spark, data_dir).sales("plataforma")))
+
+
 def report_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend of sales, units, revenue, mean ticket and distinct customers."""
     return plain_numbers(monthly_trend(Retail(spark, data_dir).sales("anio", "mes", "cliente_id", "cantidad", "total")))
@@ -187,13 +221,15 @@ def report_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_top_customers(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
     """The customers who spent most, with their profile and last purchase."""
     retail = Retail(spark, data_dir)
-    return plain_numbers(top_customers(retail.sales("cliente_id", "fecha", "total"), retail.customers(), size))
+    totals = customer_totals(retail.sales("cliente_id", "fecha", "total"))
+    return plain_numbers(_biggest_spenders(totals.join(retail.customers(), "cliente_id"), size))
 
 
 def report_payment_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each payment method is used at each membership level."""
     retail = Retail(spark, data_dir)
-    return payment_habits(retail.sales("cliente_id", "metodo_pago"), retail.customers())
+    sales = retail.sales("cliente_id", "metodo_pago")
+    return payment_habits(with_customer(sales, retail.customers(), ["nivel_membresia"]))
 
 
 def report_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,4 +239,5 @@ def report_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive summary: overall sales, units, revenue, mean ticket, active customers and games sold."""
-    return plain_numbers(executive_summary(Retail(spark, data_dir).sales("cliente_id", "juego_id", "cantidad", "total")))
+    sales = Retail(spark, data_dir).sales("cliente_id", "juego_id", "cantidad", "total")
+    return plain_numbers(executive_summary(sales))

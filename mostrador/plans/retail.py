@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +20,13 @@ class Retail:
     spark: SparkSession
     data_dir: str
     multiline_csv: bool = False
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def raw(self, source: str) -> DataFrame:
-        """A source as it is, repeats and bad values included."""
-        return read_source(self.spark, self.data_dir, source, multiline_csv=self.multiline_csv)
+        """A source as it is, repeats and bad values included. Its files are listed once, so all uses see the same."""
+        if source not in self._opened:
+            self._opened[source] = read_source(self.spark, self.data_dir, source, multiline_csv=self.multiline_csv)
+        return self._opened[source]
 
     def sales(self, *columns: str) -> DataFrame:
         """The cleaned sales: ``venta_id`` and the named columns, or all columns if none is named."""

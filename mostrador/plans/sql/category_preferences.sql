@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT CASE WHEN edad BETWEEN 1 AND 119 THEN edad // 10 * 10 END AS banda_edad, genero, categoria, count(*) AS ventas
+    SELECT CASE WHEN edad BETWEEN 1 AND 119 THEN edad // 10 * 10 END AS banda_edad, genero, categoria,
+           count(*) AS ventas
     FROM wide_sales
     WHERE categoria IS NOT NULL
     GROUP BY ALL

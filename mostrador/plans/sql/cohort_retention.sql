@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT cliente_id, date_trunc('month', fecha_registro)::DATE AS cohorte, count(*) OVER (PARTITION BY cohorte) AS size
+    SELECT cliente_id, date_trunc('month', fecha_registro)::DATE AS cohorte,
+           count(*) OVER (PARTITION BY cohorte) AS size
     FROM customers_clean
     WHERE cliente_id IS NOT NULL AND fecha_registro IS NOT NULL
 )

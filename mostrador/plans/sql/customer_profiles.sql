@@ -1,5 +1,7 @@
 WITH purchases AS (
-    SELECT cliente_id, count(*) AS compras, sum(total) AS gasto, max(fecha) AS ultima_compra FROM wide_sales GROUP BY ALL
+    SELECT cliente_id, count(*) AS compras, sum(total) AS gasto, max(fecha) AS ultima_compra
+    FROM wide_sales
+    GROUP BY ALL
 )
 SELECT cliente_id, nivel_membresia, distrito, coalesce(compras, 0) AS compras, coalesce(gasto, 0)::DOUBLE AS gasto,
        ultima_compra,

@@ -5,7 +5,8 @@ carted AS (
     SELECT *,
            (
                SELECT min(ts) FROM game_events e
-               WHERE evento = 'ADD_CART' AND e.actor = v.actor AND e.game = v.game AND ts::DATE = day AND ts >= viewed_at
+               WHERE evento = 'ADD_CART' AND e.actor = v.actor AND e.game = v.game
+                 AND ts::DATE = day AND ts >= viewed_at
            ) AS carted_at
     FROM viewed v
 ),
@@ -13,7 +14,8 @@ bought AS (
     SELECT *,
            EXISTS (
                SELECT 1 FROM game_events e
-               WHERE evento = 'PURCHASE' AND e.actor = c.actor AND e.game = c.game AND ts::DATE = day AND ts >= carted_at
+               WHERE evento = 'PURCHASE' AND e.actor = c.actor AND e.game = c.game
+                 AND ts::DATE = day AND ts >= carted_at
            ) AS did_buy
     FROM carted c
 )

@@ -6,7 +6,8 @@ SELECT *,
        ) AS intento
 FROM (
     SELECT * REPLACE (
-        CASE WHEN regexp_full_match(fecha, '\d{4}-\d\d-\d\d') AND fecha >= '0001' THEN try_cast(fecha AS DATE) END AS fecha
+        CASE WHEN regexp_full_match(fecha, '\d{4}-\d\d-\d\d') AND fecha >= '0001'
+             THEN try_cast(fecha AS DATE) END AS fecha
     )
     FROM ventas
     WHERE precio > 0

@@ -6,7 +6,8 @@ WITH totals AS (
     GROUP BY plataforma
 )
 SELECT *,
-       (2000 * num_ventas + sum(num_ventas) OVER ()) // nullif(2 * sum(num_ventas) OVER (), 0) / 10 AS cuota_mercado_pct,
+       (2000 * num_ventas + sum(num_ventas) OVER ()) // nullif(2 * sum(num_ventas) OVER (), 0) / 10
+           AS cuota_mercado_pct,
        (SELECT coalesce(sum(stock), 0)::BIGINT FROM inventory_from_xml i WHERE i.plataforma = t.plataforma)
            AS stock_actual
 FROM totals t

@@ -1,4 +1,4 @@
-"""The stores' stock against the catalogue and against demand."""
+"""The stores' stock against the catalogue, against demand and against each other."""
 
 from __future__ import annotations
 
@@ -8,13 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import or_zero, ratio, sum_or_zero
+from mostrador.operators.ordered import carry_forward, rank_rows
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.enrichment import LISTING_KEY
 from mostrador.plans.retail import Retail
 
+ITEM_KEY = ("tienda", *LISTING_KEY)
 PLANNING_DAYS = 30
 
 
+def store_items(inventory: DataFrame) -> DataFrame:
+    """Each store's stock of a game on a platform, with its highest threshold and the day it was last counted."""
+    return (
+        inventory.dropna(subset=[*ITEM_KEY, "stock", "umbral"])
+        .groupBy(*ITEM_KEY)
+        .agg(
+            F.sum("stock").alias("stock"),
+            F.max("umbral").alias("umbral"),
+            F.max("fecha_actualizacion").alias("contado"),
+        )
+    )
+
+
 def chain_stock(inventory: DataFrame) -> DataFrame:
     """Stock, thresholds and shelf prices per game and platform, over all stores."""
     return (
@@ -69,6 +84,30 @@ def plan_restock(inventory: DataFrame, sales: DataFrame, day: date) -> DataFrame
     )
 
 
+def plan_transfers(inventory: DataFrame) -> DataFrame:
+    """Shipments between stores that lift stock just above the threshold, and never bring the sender down to its own.
+
+    Per game and platform, the spare units are laid end to end, largest lot first, and so are the missing units.
+    Wherever a lot of one line overlaps a lot of the other, that many units move. A lot need only look at the one
+    that is open on the other line where it starts, so stores are never paired with all others.
+    """
+    margin = F.col("stock") - F.col("umbral") - 1
+    lots = store_items(inventory).select(*ITEM_KEY, (margin > 0).alias("spare"), F.abs(margin).alias("units"))
+    largest_first = [F.desc("units"), "tienda"]
+    lined = rank_rows(lots.where("units > 0"), [*LISTING_KEY, "spare"], largest_first, "turn", running={"end": "units"})
+
+    spare, lot = F.col("spare"), F.struct("tienda", "end")
+    own = {"sender": F.when(spare, lot), "receiver": F.when(~spare, lot)}
+    started = lined.withColumn("start", F.col("end") - F.col("units"))
+    met = carry_forward(started, LISTING_KEY, ["start", "spare"], own, ITEM_KEY)
+
+    sender, receiver = (F.coalesce(value, name) for name, value in own.items())
+    overlap = F.least(sender.end, receiver.end) - F.col("start")
+    return met.where(sender.isNotNull() & receiver.isNotNull() & (overlap > 0)).select(
+        *LISTING_KEY, sender.tienda.alias("origen"), receiver.tienda.alias("destino"), overlap.alias("unidades")
+    )
+
+
 def catalog_inventory_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed games that no store carries, stock that is not listed, and shelf prices that differ from list prices."""
     retail = Retail(spark, data_dir)
@@ -79,3 +118,8 @@ def restock_plan(spark: SparkSession, data_dir: str, *, day: date = date(2024, 1
     """What to reorder on the planning day: days of stock left per game and platform, and the units needed."""
     retail = Retail(spark, data_dir)
     return plan_restock(retail.inventory(), retail.sales(*LISTING_KEY, "fecha", "cantidad"), day)
+
+
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which restock alerts other stores can clear from their spare stock: who sends how many units to whom."""
+    return plan_transfers(Retail(spark, data_dir).inventory())

@@ -83,7 +83,8 @@ def cube_of_sales(sales: DataFrame) -> DataFrame:
     per buyer and cell, so the eightfold expansion that exact buyer counts need starts from fewer rows.
     """
     dimensions = ["categoria", "plataforma", "periodo"]
-    cells = sales.withColumn("periodo", F.trunc("fecha", "month")).groupBy(*dimensions, "cliente_id").agg(*volume_measures())
+    monthly = sales.withColumn("periodo", F.trunc("fecha", "month"))
+    cells = monthly.groupBy(*dimensions, "cliente_id").agg(*volume_measures())
     totals = cells.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("nivel"),
         *(F.sum(name).alias(name) for name in ("ventas", "unidades", "ingresos")),
@@ -96,7 +97,11 @@ def cube_of_sales(sales: DataFrame) -> DataFrame:
 
 def volume_measures() -> list[Column]:
     """Aggregates: ``ventas``, ``unidades`` and ``ingresos``, with unknown quantities counting as zero."""
-    return [F.count("*").alias("ventas"), sum_or_zero("cantidad").alias("unidades"), sum_or_zero("total").alias("ingresos")]
+    return [
+        F.count("*").alias("ventas"),
+        sum_or_zero("cantidad").alias("unidades"),
+        sum_or_zero("total").alias("ingresos"),
+    ]
 
 
 def month_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:

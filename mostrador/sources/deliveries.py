@@ -39,7 +39,12 @@ RECORD_SCHEMAS = {
 _CSV_FORMS = {DAY: ISO_DAY, MONEY: r"-?\d{1,16}(?:\.\d{1,2})?", INT: r"-?\d{1,9}"}
 # One RFC 4180 field. The possessive quantifiers keep matching linear on lines of any length.
 _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+_LINE_END = r"\r?\n"
 _DELIVERY = ("entrega_id", "fuente", "recibido")
 
 
@@ -91,36 +96,38 @@ def without_mail(text: Column) -> Column:
 
 def _parse_csv(files: DataFrame) -> DataFrame:
     """Each file has its own header, so columns are matched by name file by file. Records never span lines."""
-    text = F.regexp_replace("contenido", r"\A\uFEFF", "")
-    key = F.when(F.col("fuente") == "ventas", "venta_id").otherwise("cliente_id")
-    first_line = F.get(F.split(text, r"\r?\n", 2), 0)
-    header, place = F.col("header"), F.col("place")
-    # A name that the header repeats means its first column; the later ones lose their name.
-    names = F.transform(header, lambda name, at: F.when(F.array_position(header, name) == at + 1, name))
-    headed = files.withColumn("header", evaluated_once(_csv_fields(first_line))).withColumn(
-        "header", evaluated_once(F.when(F.array_contains(header, key), names))
-    )
-    lines = (
-        headed.select(
-            *_DELIVERY,
-            "header",
-            F.posexplode(F.when(header.isNull(), F.array(text)).otherwise(F.split(text, r"\r?\n"))).alias("place", "line"),
-        )
-        .where(header.isNull() | ((place > 0) & (F.col("line") != "")))
-        .withColumn("cells", evaluated_once(F.when(header.isNotNull(), _csv_fields(F.col("line")))))
-    )
+    header, cells = F.col("header"), F.col("cells")
     fault = (
         F.when(header.isNull(), "cabecera_sin_clave")
-        .when(F.col("cells").isNull(), "comillas_rotas")
-        .when(F.size("cells") != F.size(header), "numero_de_campos")
+        .when(cells.isNull(), "comillas_rotas")
+        .when(F.size(cells) != F.size(header), "numero_de_campos")
     )
-    cells = F.zip_with(header, "cells", lambda name, cell: F.struct(name.alias("field"), empty_to_null(cell)))
+    fields = F.zip_with(header, cells, lambda name, cell: F.struct(name.alias("field"), empty_to_null(cell)))
+    by_name = F.map_from_entries(F.filter(fields, lambda entry: entry.field.isNotNull()))
+    split = evaluated_once(F.when(header.isNotNull(), _csv_fields(F.col("line"))))
+    lines = _csv_lines(files).withColumn("cells", split)
     return lines.select(
         *_DELIVERY,
-        F.when(header.isNotNull(), place + 1).alias("posicion"),
+        F.when(header.isNotNull(), F.col("place") + 1).alias("posicion"),
         fault.alias("motivo"),
         F.when(fault.isNotNull() & (F.col("fuente") != "clientes"), without_mail(F.col("line"))).alias("texto"),
-        F.when(fault.isNull(), F.map_from_entries(F.filter(cells, lambda cell: cell.field.isNotNull()))).alias("campos"),
+        F.when(fault.isNull(), by_name).alias("campos"),
+    )
+
+
+def _csv_lines(files: DataFrame) -> DataFrame:
+    """Each non-empty data line with its file's ``header``. A file without a usable header stays whole, as one line."""
+    text = F.regexp_replace("contenido", r"\A\uFEFF", "")
+    key = F.when(F.col("fuente") == "ventas", "venta_id").otherwise("cliente_id")
+    header = F.col("header")
+    # A name that the header repeats means its first column; the later ones lose their name.
+    names = F.transform(header, lambda name, at: F.when(F.array_position(header, name) == at + 1, name))
+    lines = F.when(header.isNull(), F.array(text)).otherwise(F.split(text, _LINE_END))
+    return (
+        files.withColumn("header", evaluated_once(_csv_fields(F.get(F.split(text, _LINE_END, 2), 0))))
+        .withColumn("header", evaluated_once(F.when(F.array_contains(header, key), names)))
+        .select(*_DELIVERY, "header", F.posexplode(lines).alias("place", "line"))
+        .where(header.isNull() | ((F.col("place") > 0) & (F.col("line") != "")))
     )
 
 

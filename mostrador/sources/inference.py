@@ -58,7 +58,8 @@ def infer_columns(loose: DataFrame) -> list[InferredColumn]:
         .groupBy("name", _kind(value).alias("kind"))
         .agg(F.count("*").alias("values"), F.schema_of_variant_agg(value).alias("schema"))
     )
-    fields = kinds.groupBy("name").agg(F.sum("values").alias("values"), F.max(F.struct("values", "kind", "schema")).alias("main"))
+    commonest = F.max(F.struct("values", "kind", "schema"))
+    fields = kinds.groupBy("name").agg(F.sum("values").alias("values"), commonest.alias("main"))
     columns, taken = [], {"", RESCUED, *DELIVERY_ORDER}
     for field in fields.orderBy(F.desc("values"), "name").take(MOST_COLUMNS):
         if field.name.lower() not in taken:

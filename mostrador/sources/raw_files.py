@@ -11,7 +11,8 @@ from pyspark.sql.types import StructField, StructType
 
 from mostrador.functions.arithmetic import or_zero
 from mostrador.functions.parsing import empty_to_null, iso_date
-from mostrador.sources.schemas import DAY, SCHEMAS
+from mostrador.operators.sizing import across_cores
+from mostrador.sources.schemas import DAY, SCHEMAS, TEXT
 from mostrador.storage.datasets import CSV_MULTILINE_OPTIONS, CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 # The nightly sources and the format that each arrives in.
@@ -24,6 +25,9 @@ RAW_FORMATS = {
     "inventario": "xml",
 }
 
+# A landed CSV file may hold line breaks inside values and is then read by a single task, so it is kept short.
+_ROWS_PER_CSV_FILE = 1_000_000
+
 
 def raw_name(source: str) -> str:
     """The name of a source's raw file, or of its folder of raw files."""
@@ -44,16 +48,17 @@ def read_raw(spark: SparkSession, path: str, source: str, *, multiline_csv: bool
 
 
 def write_raw(rows: DataFrame, path: str, source: str) -> None:
-    """Replace the folder at ``path`` with a source's rows as raw files, written in parallel without a shuffle."""
+    """Replace the folder at ``path`` with a source's rows as raw files, written in parallel."""
     match RAW_FORMATS[source]:
         case "csv":
-            rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+            writer = across_cores(rows).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+            writer.mode("overwrite").csv(path)
         case "json":
             _json_arrays(rows).write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
         case "txt":
             rows.sortWithinPartitions("num_linea").select("linea").write.mode("overwrite").text(path)
         case _:
-            rows.write.mode("overwrite").partitionBy("archivo").option("maxRecordsPerFile", 1).text(path)
+            across_cores(rows).write.mode("overwrite").partitionBy("archivo").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
@@ -71,8 +76,15 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, multil
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Files that each hold one JSON array of objects, laid out in any way; one row per object."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
+    """Files that each hold one JSON array of objects, laid out in any way; one row per object.
+
+    A value of the wrong type is null. A file that cannot be read at all is an error rather than a silent loss.
+    """
+    with_unparsed = StructType([*schema, StructField("unparsed", TEXT)])
+    objects = spark.read.json(path, with_unparsed, multiLine=True, columnNameOfCorruptRecord="unparsed")
+    has_value = F.greatest(*(F.col(name).isNotNull() for name in schema.names))
+    complaint = F.concat(F.lit("not a JSON array of objects: "), F.col("_metadata.file_path"))
+    return objects.where(F.assert_true(has_value | F.col("unparsed").isNull(), complaint).isNull()).drop("unparsed")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

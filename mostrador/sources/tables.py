@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mostrador.sources.raw_files import RAW_FORMATS, raw_name, read_raw
 from mostrador.sources.schemas import SCHEMAS
@@ -32,13 +33,19 @@ def read_source(spark: SparkSession, data_dir: str, name: str, *, multiline_csv:
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` as a stream that picks up each file once, however old its time stamp.
+    """A Parquet source, or the raw log, as a stream that picks up each file once, however old its time stamp.
 
-    A backlog is worked off in micro-batches of at most ``spark.mostrador.filesPerBatch`` files.
+    A backlog is worked off in micro-batches of at most ``spark.mostrador.filesPerBatch`` files. Lines of the raw log
+    come without their numbers.
     """
-    path = f"{data_dir}/{name}.parquet"
-    if is_file(spark, path):
-        # A file stream must start from a folder or a pattern, so a lone file is named by a pattern.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    options = {"maxFilesPerTrigger": spark.conf.get(FILES_PER_BATCH_SETTING, "1000"), "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    path = source_path(spark, data_dir, name)
+    folder, _, leaf = path.rpartition("/")
+    # A file stream must start from a folder or a pattern, so a lone file is named by a pattern.
+    watched = f"{folder}/{{{leaf}}}" if is_file(spark, path) else path
+    batch_files = spark.conf.get(FILES_PER_BATCH_SETTING, "1000")
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge="36500d")
+    if path.endswith(".parquet"):
+        return reader.schema(SCHEMAS[name]).parquet(watched)
+    if path.endswith(".txt"):
+        return reader.text(watched).select(F.lit(None).cast("bigint").alias("num_linea"), F.col("value").alias("linea"))
+    raise ValueError(f"{path} cannot be read as a stream")

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mostrador.operators.sizing import gathered_by
 from mostrador.operators.types import named
+from mostrador.storage.files import exists
 
 # RFC 4180 with a header. Padding is kept, null is an empty field and empty text is a pair of quotes.
 CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,7 +21,7 @@ CSV_MULTILINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
 def store_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet dataset at ``path``."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    gathered_by(rows, *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -40,3 +42,10 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A dataset that :func:`store_csv` wrote."""
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS, **CSV_MULTILINE_OPTIONS).csv(path)
+
+
+def completed(spark: SparkSession, path: str) -> str:
+    """``path``, if the last write to it ran to its end. What a stopped write leaves would read as too few rows."""
+    if not exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"{path} is missing or incomplete; run the job that stores it")
+    return path

@@ -33,16 +33,15 @@ def as_documents(rows: DataFrame) -> DataFrame:
     return convert_types(rows, DOCUMENT_TYPES)
 
 
-def publish(rows: DataFrame, path: str, partition: Column | None = None) -> Published:
-    """Replace the collection at ``path`` with one document per row, null fields included.
+def publish(rows: DataFrame, path: str, partition: Column | None = None, *, replace: bool = True) -> Published:
+    """Write one document per row, null fields included, in place of the collection at ``path`` or added to it.
 
     The integer ``partition`` sorts the documents into subfolders that a search can skip; it is not a field.
     """
-    documents = as_documents(rows)
-    tally = Observation()
-    counted = documents.observe(tally, F.count("*").alias("written"))
-    writer = counted.write if partition is None else counted.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
-    writer.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    documents, tally = as_documents(rows), Observation()
+    folders = {} if partition is None else {PARTITION: partition}
+    counted = documents.observe(tally, F.count("*").alias("written")).withColumns(folders)
+    counted.write.partitionBy(*folders).mode("overwrite" if replace else "append").options(**JSON_OPTIONS).json(path)
     written = tally.get["written"]
     log.info("%d documents written to %s", written, path)
     return Published(read_collection(rows.sparkSession, path, documents.schema), written)

@@ -29,8 +29,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same file or folder."""
-    one, other = (system.makeQualified(location) for system, location in (_locate(spark, first), _locate(spark, second)))
-    return one.equals(other)
+    (system, one), (other_system, other) = _locate(spark, first), _locate(spark, second)
+    return system.makeQualified(one).equals(other_system.makeQualified(other))
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import ratio, sum_or_zero
-from mostrador.functions.calendar import seconds_between
+from mostrador.functions.calendar import month_key_of, seconds_between
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.enrichment import LISTING_KEY
 from mostrador.plans.games import best_sellers
@@ -28,7 +28,7 @@ ANOMALIES = "anomalias"
 
 
 def _month_of_day() -> Column:
-    return F.year("fecha") * 100 + F.month("fecha")
+    return month_key_of("fecha")
 
 
 DAYS = LiveTable("dias", ("fecha",))
@@ -116,7 +116,10 @@ def follow_anomalies(messages: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def follow_feed_health(messages: DataFrame, run: StreamRun) -> DataFrame:
-    """Keep each store's numbers of messages, repeats and late messages, and its longest delay."""
+    """Keep each store's numbers of messages, repeats and late messages, and its longest delay.
+
+    Every delivery enters the totals as a row without an id, and a message's first delivery once more with its id.
+    """
     timed = messages.select("venta_id", "tienda", seconds_between(F.col("ts"), F.col("recibido")).alias("delay"))
     arrivals = timed.select("tienda").unionByName(first_deliveries(timed), allowMissingColumns=True)
     stores = arrivals.groupBy("tienda").agg(

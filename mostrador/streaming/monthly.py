@@ -41,7 +41,8 @@ def follow_months(messages: DataFrame, history: DataFrame, run: StreamRun) -> Da
 
     def update(store: SnapshotStore, batch: DataFrame) -> None:
         # The history's files are sorted by id, so the batch's range of ids skips most of their pages.
-        nearby = store.read(HISTORY).where(F.col("venta_id").between(*batch.agg(F.min("venta_id"), F.max("venta_id")).first()))
+        lowest, highest = batch.agg(F.min("venta_id"), F.max("venta_id")).first()
+        nearby = store.read(HISTORY).where(F.col("venta_id").between(lowest, highest))
         with cached(_not_in(batch, nearby, ["venta_id"])) as sales:
             months = partitions_of(sales, month_key())
             buyers = _not_in(_buyers(sales), store.read(BUYERS, months), _BUYER_KEY)
@@ -52,10 +53,9 @@ def follow_months(messages: DataFrame, history: DataFrame, run: StreamRun) -> Da
                 lambda: store.replace(MONTHS, report, month_key(), only=months),
             )
 
-    return (
-        run.maintain(till_sales(messages, *_SALE_COLUMNS), start, update)
-        .read(MONTHS)
-        .select("anio", "mes", "num_transacciones", "total_unidades", "ingresos_mes", "ticket_promedio", "clientes_unicos")
+    report = run.maintain(till_sales(messages, *_SALE_COLUMNS), start, update).read(MONTHS)
+    return report.select(
+        "anio", "mes", "num_transacciones", "total_unidades", "ingresos_mes", "ticket_promedio", "clientes_unicos"
     )
 
 

@@ -53,4 +53,5 @@ def stream_sale_documents(
 ) -> DataFrame:
     """Clean and enrich till sales as they arrive, and add each exactly once to a live collection of documents."""
     retail, run = Retail(spark, data_dir), StreamRun("ventas_en_vivo", Warehouse.at(spark, output_dir), follow)
-    return follow_sale_documents(till_feed(spark, data_dir), retail.customers(), retail.listings(), retail.ratings(), run)
+    messages = till_feed(spark, data_dir)
+    return follow_sale_documents(messages, retail.customers(), retail.listings(), retail.ratings(), run)

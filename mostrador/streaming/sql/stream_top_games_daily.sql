@@ -6,7 +6,8 @@ WITH totals AS (
     WHERE titulo IS NOT NULL
     GROUP BY ALL
 )
-SELECT fecha, row_number() OVER (PARTITION BY fecha ORDER BY unidades DESC, ingresos DESC, juego_id)::INTEGER AS posicion,
+SELECT fecha,
+       row_number() OVER (PARTITION BY fecha ORDER BY unidades DESC, ingresos DESC, juego_id)::INTEGER AS posicion,
        juego_id, titulo, unidades, ingresos
 FROM totals
 QUALIFY posicion <= 10

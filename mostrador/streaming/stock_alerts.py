@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import sum_or_zero
-from mostrador.plans.enrichment import LISTING_KEY
 from mostrador.plans.retail import Retail
+from mostrador.plans.stock import ITEM_KEY, store_items
 from mostrador.storage.live import LiveTable
 from mostrador.storage.scratch import cached
 from mostrador.storage.snapshots import SnapshotStore
@@ -15,23 +15,15 @@ from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
 from mostrador.streaming.tills import till_feed, till_sales
 
-ITEM_KEY = ("tienda", *LISTING_KEY)
 ITEMS = LiveTable("existencias", ITEM_KEY)
 ALERTS = LiveTable("alertas", ITEM_KEY)
 
 
 def counted_items(inventory: DataFrame) -> DataFrame:
     """Each store's stock of a game on a platform as it was counted, with nothing sold yet."""
-    return (
-        inventory.dropna(subset=[*ITEM_KEY, "stock", "umbral"])
-        .groupBy(*ITEM_KEY)
-        .agg(
-            F.sum("stock").alias("stock_inicial"),
-            F.lit(0).cast("bigint").alias("vendidas"),
-            F.sum("stock").alias("stock"),
-            F.max("umbral").alias("umbral"),
-            F.max("fecha_actualizacion").alias("contado"),
-        )
+    nothing_sold = F.lit(0).cast("bigint").alias("vendidas")
+    return store_items(inventory).select(
+        *ITEM_KEY, F.col("stock").alias("stock_inicial"), nothing_sold, "stock", "umbral", "contado"
     )
 
 
@@ -63,7 +55,8 @@ def follow_stock(messages: DataFrame, inventory: DataFrame, run: StreamRun) -> D
         ALERTS.put(store, ITEMS.read(store).where(is_low(F.col("stock"))).drop("contado"))
 
     def update(store: SnapshotStore, sales: DataFrame) -> None:
-        sold_items = ITEMS.read(store, narrow=lambda items: items.join(sales, list(ITEM_KEY), "left_semi"))
+        sold = sales.select(*ITEM_KEY).distinct()
+        sold_items = ITEMS.read(store, narrow=lambda items: items.join(sold, list(ITEM_KEY), "left_semi"))
         low_now, low_before = is_low(F.col("stock")), is_low(F.col("stock") + F.col("moved"))
         with cached(after_sales(sold_items, sales)) as items:
             ITEMS.put(store, items.drop("moved"))

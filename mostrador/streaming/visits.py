@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.calendar import time_slot
+from mostrador.functions.calendar import month_key_of, time_slot
 from mostrador.plans.browsing import ATTENTION_SECONDS, is_event
 from mostrador.sources.store_log import PURCHASE, customer_events, parse_events
 from mostrador.sources.tables import stream_source
@@ -18,7 +18,7 @@ from mostrador.storage.snapshots import SnapshotStore
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
 
-VISITS = LiveTable("visitas", ("cliente_id", "inicio"), lambda: F.year("inicio") * 100 + F.month("inicio"))
+VISITS = LiveTable("visitas", ("cliente_id", "inicio"), lambda: month_key_of("inicio"))
 
 
 def event_spans(lines: DataFrame) -> DataFrame:

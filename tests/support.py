@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import json
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
@@ -13,11 +15,34 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
+from mostrador.jobs.incremental import BUCKET_BYTES_SETTING
+from mostrador.operators.skew import HOT_KEY_ROWS_SETTING
 from mostrador.sources.schemas import SCHEMAS
 
 Rows = DataFrame | pa.Table
 
+# Under these settings small tables take the paths of large ones: no broadcasts, hot keys, many slices and buckets.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_KEY_ROWS_SETTING: 20,
+    BUCKET_BYTES_SETTING: 4096,
+}
+
+
+def frame(spark: SparkSession, source: str, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """Rows of a source as a DataFrame; fields that a row does not name are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[source])), SCHEMAS[source])
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame with ``columns`` such as ``"key string, value int"``."""
+    schema = DataType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
 
 def write_table(path: Path, source: str, rows: Sequence[Mapping[str, Any]]) -> None:
     """Write one Parquet file of a source; fields that a row does not name are null."""
@@ -47,6 +72,19 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stored_documents(folder: Path | str) -> list[dict[str, Any]]:
+    """The JSON documents in and below ``folder``, read without Spark."""
+    files = sorted(Path(folder).rglob("part-*.json"))
+    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def dicts(rows: Rows) -> list[dict[str, Any]]:
     """The rows as dictionaries, in their order."""
     return _table(rows).to_pylist()
