@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -16,8 +18,14 @@ def cast_matching(text: Column, pattern: str, data_type: DataType | str) -> Colu
 
 
 def iso_date(text: Column) -> Column:
-    """The date that ``text`` names, if it is exactly ``yyyy-MM-dd`` and a real day."""
-    return cast_matching(text, ISO_DAY, "date")
+    """The date that ``text`` names, if it is exactly ``yyyy-MM-dd`` and a real day.
+
+    Every sale passes through here, so no pattern is matched. Spark's cast checks the digits and the calendar, and
+    three comparisons rule out what else it admits: padding, a sign, year zero, short fields and a trailing time.
+    """
+    dashes_in_place = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    ends_at_tenth_digit = F.substring(text, 10, 2).isin(*string.digits)
+    return F.when((text >= "0001") & dashes_in_place & ends_at_tenth_digit, text.try_cast("date"))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -7,20 +7,18 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mostrador.jobs.etl import ACTIVITY_DATASET, INVENTORY_DATASET, RATINGS_DATASET, SALES_DATASET, run_etl
-from mostrador.jobs.publishing import DATA_COLLECTIONS, MANIFEST_COLLECTION, store_documents
+from mostrador.jobs.etl import run_etl
+from mostrador.jobs.publishing import store_documents, verified_counts
 from mostrador.jobs.reporting import REPORTS, store_reports
 from mostrador.operators.selection import labelled, row_counts
-from mostrador.plans.browsing import ACTIVITY
 from mostrador.plans.retail import Retail
+from mostrador.plans.stored import COUNTS_DATASET, DATASETS, stored_dataset
 from mostrador.session import side_by_side
 from mostrador.sources.raw_files import RAW_FORMATS, raw_name, write_raw
 from mostrador.sources.tables import source_path
-from mostrador.storage.datasets import read_csv, read_parquet
-from mostrador.storage.documents import read_collection
+from mostrador.storage.datasets import read_parquet
 from mostrador.storage.files import Journal, fingerprint, same_location
 from mostrador.storage.warehouse import Warehouse
 
@@ -56,21 +54,16 @@ def run_stages(journal: Journal, inputs: list[str], stages: Mapping[str, Callabl
 
 
 def count_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Read back every output of the nightly run in the output folder, and give its number of rows."""
-    warehouse, no_columns = Warehouse.at(spark, output_dir), StructType()
-    datasets = (SALES_DATASET, INVENTORY_DATASET, RATINGS_DATASET)
-    outputs = {
-        "etl": {
-            **{name: read_parquet(spark, warehouse.dataset(name), no_columns) for name in datasets},
-            ACTIVITY_DATASET: read_csv(spark, warehouse.dataset(ACTIVITY_DATASET), ACTIVITY),
-        },
-        "reportes": {report.name: read_parquet(spark, warehouse.report(report.name), no_columns) for report in REPORTS},
-        "documentos": {
-            name: read_collection(spark, warehouse.collection(name), no_columns)
-            for name in (*DATA_COLLECTIONS, MANIFEST_COLLECTION)
-        },
+    """The number of rows of every output of the nightly run in the output folder, as read back."""
+    warehouse = Warehouse.at(spark, output_dir)
+    datasets = {name: stored_dataset(spark, warehouse, name) for name in DATASETS if name != COUNTS_DATASET}
+    reports = {report.name: read_parquet(spark, warehouse.report(report.name), StructType()) for report in REPORTS}
+    counts = {
+        "etl": row_counts(datasets, "salida", "filas"),
+        "reportes": row_counts(reports, "salida", "filas"),
+        "documentos": verified_counts(spark, warehouse).toDF("salida", "filas"),
     }
-    return labelled({stage: row_counts(frames, "salida", "filas") for stage, frames in outputs.items()}, "etapa")
+    return labelled(counts, "etapa")
 
 
 def nightly_run(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -43,11 +43,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
-    """One row per frame, with its name and its number of rows."""
-    return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias(count)) for name, rows in frames.items())
-
-
 def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, each led by the name of its frame in the column ``label``."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def label_rows(spark: SparkSession, names: Iterable[str], label: str) -> DataFrame:
+    """One row per name. Stacked under rows that are about to be grouped, it keeps the groups that have no rows."""
+    return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
+
+
+def row_counts(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
+    """One row per frame, with its name and its number of rows, from a single job."""
+    ones = labelled({name: rows.select(F.lit(1).alias(count)) for name, rows in frames.items()}, label)
+    return stack([ones, label_rows(ones.sparkSession, frames, label)]).groupBy(label).agg(F.count(count).alias(count))

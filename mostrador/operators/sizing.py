@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_FEW_WRITERS = 200
+_FEW_WRITERS = 64
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,10 +34,11 @@ def across_cores(rows: DataFrame) -> DataFrame:
 
 
 def gathered_by(rows: DataFrame, *folders: str) -> DataFrame:
-    """Bring each output folder's rows together if so many tasks write that each would leave a small file in it.
+    """Arrange ``rows`` for being written to one folder per value of the ``folders`` columns.
 
+    If so many tasks write that each would leave a small file in every folder, the rows are brought together first.
     A rebalance splits a folder that is too large for one task, so a peak month is still written in parallel.
     """
-    if folders and shuffle_partitions(rows.sparkSession) > _FEW_WRITERS:
-        return rows.hint("rebalance", *folders)
-    return rows
+    if shuffle_partitions(rows.sparkSession) > _FEW_WRITERS:
+        rows = rows.hint("rebalance", *folders)
+    return rows.sortWithinPartitions(*folders)

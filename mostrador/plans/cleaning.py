@@ -31,6 +31,7 @@ GAME_PRECEDENCE = (
 )
 
 _DERIVED_FROM = {"mes": "fecha", "anio": "fecha", "trimestre": "fecha", "total": "cantidad"}
+SALE_COLUMNS = (*SALE_PRECEDENCE, *_DERIVED_FROM)
 
 
 def has_valid_price() -> Column:
@@ -59,7 +60,7 @@ def clean_sales(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     them in ``SALE_PRECEDENCE`` could only choose between rows that agree on everything wanted, which the optimizer
     cannot know.
     """
-    columns = columns or (*SALE_PRECEDENCE, *_DERIVED_FROM)
+    columns = columns or SALE_COLUMNS
     used = [SALE_PRECEDENCE.index(_DERIVED_FROM.get(name, name)) for name in columns]
     precedence = SALE_PRECEDENCE[: max(used) + 1]
     priced = raw.where(has_valid_price()).withColumn("fecha", iso_date(F.col("fecha"))).select("venta_id", *precedence)

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
+from mostrador.operators.sizing import gathered_by
 from mostrador.operators.skew import lookup
 from mostrador.sources.schemas import DAY, DOUBLE, INT, LONG, MONEY, TEXT, TEXTS, record
 
 LISTING_KEY = ("juego_id", "plataforma")
+MONTH_KEY = ("anio", "mes")
 
 CUSTOMER_FIELDS = ("nombre", "edad", "genero", "distrito", "nivel_membresia")
 LISTING_FIELDS = ("titulo", "categoria", "desarrollador", "anio_lanzamiento", "tags")
@@ -61,9 +63,9 @@ def with_rating(sales: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def enrich_sales(sales: DataFrame, customers: DataFrame, listings: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The wide sales table, ``WIDE_SALES``, from cleaned inputs.
+    """The wide sales table, ``WIDE_SALES``, from cleaned inputs and arranged for being stored by month.
 
-    Customers come first: theirs is the only join that may shuffle, and the rows are still narrow then.
+    Whatever shuffles or sorts comes first, while the rows are still narrow: the customer join and that arrangement.
     """
-    wide = with_rating(with_listing(with_customer(sales, customers), listings), ratings)
-    return wide.select(*WIDE_SALES.names)
+    by_month = gathered_by(with_customer(sales, customers), *MONTH_KEY)
+    return with_rating(with_listing(by_month, listings), ratings).select(*WIDE_SALES.names)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField
 
 from mostrador.functions.arithmetic import or_zero, sum_or_zero
 from mostrador.functions.parsing import ISO_DAY, iso_date
-from mostrador.operators.selection import ascending, keep_first, labelled, stack
+from mostrador.operators.selection import ascending, keep_first, label_rows, labelled, stack
 from mostrador.operators.sizing import across_cores
 from mostrador.operators.skew import lookup, possible_repeats
 from mostrador.operators.types import plain_numbers
@@ -94,7 +94,7 @@ def load_balance(raw: DataFrame, dropped: DataFrame) -> DataFrame:
             booked(raw, own_fate, F.lit(1).cast("bigint")),
             booked(repeats, own_fate, -F.col("filas")),
             booked(repeats, F.col("motivo"), F.col("filas")),
-            raw.sparkSession.range(1).select(F.explode(F.lit(list(SALE_FATES))).alias("destino")),
+            label_rows(raw.sparkSession, SALE_FATES, "destino"),
         ]
     )
     return bookings.groupBy("destino").agg(

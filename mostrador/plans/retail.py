@@ -1,4 +1,9 @@
-"""The cleaned relations of an input folder: the starting point of every query."""
+"""The cleaned relations of an input folder: the starting point of every query.
+
+Removing repeated sales shuffles them all, which is most of what a query costs. Set ``spark.mostrador.cleanedDir`` to
+the output folder of a nightly run, and queries read the sales, ratings and inventory stored there instead: the
+shuffle and the XML parsing are then paid once a night.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +12,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.operators.sizing import across_cores
-from mostrador.plans.cleaning import catalog_entries, clean_customers, clean_sales, platform_listings, rate_games
+from mostrador.plans.cleaning import (
+    SALE_COLUMNS,
+    catalog_entries,
+    clean_customers,
+    clean_sales,
+    platform_listings,
+    rate_games,
+)
+from mostrador.plans.stored import INVENTORY_DATASET, RATINGS_DATASET, SALES_DATASET, stored_dataset
 from mostrador.sources.stock_xml import parse_stock_files, stock_entries
 from mostrador.sources.store_log import parse_events
 from mostrador.sources.tables import read_source
+from mostrador.storage.warehouse import Warehouse
+
+CLEANED_DIR_SETTING = "spark.mostrador.cleanedDir"
 
 
 @dataclass(frozen=True)
@@ -30,6 +46,8 @@ class Retail:
 
     def sales(self, *columns: str) -> DataFrame:
         """The cleaned sales: ``venta_id`` and the named columns, or all columns if none is named."""
+        if (stored := self._stored(SALES_DATASET)) is not None:
+            return stored.select("venta_id", *(columns or SALE_COLUMNS))
         return clean_sales(self.raw("ventas"), columns)
 
     def customers(self) -> DataFrame:
@@ -46,12 +64,20 @@ class Retail:
 
     def ratings(self) -> DataFrame:
         """One rating per reviewed game."""
+        if (stored := self._stored(RATINGS_DATASET)) is not None:
+            return stored
         return rate_games(self.raw("resenas"))
 
     def inventory(self) -> DataFrame:
         """One row per platform entry of the stores' stock files."""
+        if (stored := self._stored(INVENTORY_DATASET)) is not None:
+            return stored
         return stock_entries(parse_stock_files(across_cores(self.raw("inventario"))))
 
     def events(self) -> DataFrame:
         """One row per valid line of the store log."""
         return parse_events(across_cores(self.raw("logs_tienda")))
+
+    def _stored(self, dataset: str) -> DataFrame | None:
+        cleaned_dir = self.spark.conf.get(CLEANED_DIR_SETTING, None)
+        return stored_dataset(self.spark, Warehouse(cleaned_dir), dataset) if cleaned_dir else None

@@ -16,11 +16,31 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most jobs start with the same cleaning steps. These three let them share the code compiled for those steps.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def single_machine(cores: int, memory_gib: int) -> dict[str, str]:
+    """Settings for running on one machine without a cluster, where inputs are small and stages are short."""
+    heap = f"-Xms{memory_gib}g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{memory_gib}g",
+        "spark.driver.extraJavaOptions": heap,
+        "spark.buffer.pageSize": "4m",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        # A local folder is listed faster directly than by a job, and needs no checksum file beside each data file.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+
+
 def build_session(app_name: str = "mostrador", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.parsing import ISO_DAY, empty_to_null, evaluated_once
+from mostrador.functions.parsing import ISO_DAY, evaluated_once
 
 # The actor of lines that no customer caused, and the events of a shopping session.
 SYSTEM_ACTOR = "SISTEMA"
@@ -18,9 +18,9 @@ ADD_CART = "ADD_CART"
 PURCHASE = "PURCHASE"
 LOGOUT = "LOGOUT"
 
-_SEPARATOR = r"[ \t]+"
 _STAMP = rf"\A\[{ISO_DAY} \d\d:\d\d:\d\d\][ \t]"
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_HEAD = ("nivel", "actor", "evento")
 
 
 def parse_events(lines: DataFrame) -> DataFrame:
@@ -28,14 +28,16 @@ def parse_events(lines: DataFrame) -> DataFrame:
 
     ``objeto`` is the game or sale that the event names: the first word of the rest, unless it holds a colon.
     """
-    subject = empty_to_null(F.regexp_extract("resto", r"\A([^ \t:]++)(?!:)", 1))
-    valid = _tokenize(lines).where(_fault().isNull())
-    return valid.select("num_linea", "ts", "nivel", "actor", "evento", subject.alias("objeto"), "resto")
+    word = F.substring_index("resto", " ", 1)
+    subject = F.when((word != "") & ~word.contains(":"), word)
+    valid = _tokenize(lines).where(F.col("ts").isNotNull() & (F.col("evento") != ""))
+    return valid.select("num_linea", "ts", *_HEAD, subject.alias("objeto"), "resto")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_events` leaves out, with the reason."""
-    return _tokenize(lines).select("num_linea", "linea", _fault().alias("motivo")).where(F.col("motivo").isNotNull())
+    fault = F.when(F.col("ts").isNull(), "sin_hora").when(F.col("evento") == "", "incompleta")
+    return _tokenize(lines).select("num_linea", "linea", fault.alias("motivo")).dropna(subset="motivo")
 
 
 def customer_events(events: DataFrame) -> DataFrame:
@@ -45,13 +47,13 @@ def customer_events(events: DataFrame) -> DataFrame:
 
 def detail(key: str) -> Column:
     """The value of an event's last ``key:value`` token with this key; null if it has none."""
-    values = F.regexp_extract_all("resto", F.lit(rf"(?<![^ \t])\Q{key}\E:([^ \t]*)"), 1)
+    values = F.regexp_extract_all("resto", F.lit(rf"(?<![^ ])\Q{key}\E:([^ ]*)"), 1)
     return F.try_element_at(values, F.lit(-1))
 
 
 def with_details(events: DataFrame) -> DataFrame:
     """Replace ``resto`` by ``detalle``: all ``key:value`` tokens, sorted by key, the last of a repeated key."""
-    tokens = F.filter(F.split("resto", _SEPARATOR), lambda token: token.contains(":"))
+    tokens = F.filter(F.split("resto", " "), lambda token: token.contains(":"))
     pairs = F.transform(
         tokens,
         lambda token, place: F.struct(
@@ -69,19 +71,18 @@ def with_details(events: DataFrame) -> DataFrame:
 
 
 def _tokenize(lines: DataFrame) -> DataFrame:
+    """The cheap words come first and the costly time last, so a filter on the event spares other lines the latter."""
     line = F.col("linea")
+    after_stamp = F.substr(line, F.lit(_TIME_LENGTH + 3))
+    irregular = line.contains("\t") | line.contains("  ")
+    spaced = F.trim(F.when(irregular, F.regexp_replace(after_stamp, r"[ \t]+", " ")).otherwise(after_stamp))
+    # The padding makes a word that the line lacks come out empty.
+    padded = F.concat(spaced, F.lit(" " * len(_HEAD)))
+    starts = {name: F.substring_index("words", " ", count) for count, name in enumerate(_HEAD, 1)}
     moment = F.when(line.rlike(_STAMP), F.substring(line, 2, _TIME_LENGTH).try_cast("timestamp_ntz"))
-    # The text after the stamp starts with a separator, so the first piece is empty.
-    pieces = F.split(F.substr(line, F.lit(_TIME_LENGTH + 3)), _SEPARATOR, 5)
-    parts = evaluated_once(F.struct(moment.alias("ts"), pieces.alias("pieces")))
-    return lines.withColumn("parts", parts).select(
-        "num_linea",
-        "linea",
-        "parts.ts",
-        *(F.get("parts.pieces", place).alias(name) for place, name in enumerate(["nivel", "actor", "evento"], 1)),
-        F.coalesce(F.get("parts.pieces", 4), F.lit("")).alias("resto"),
+    return (
+        lines.withColumn("words", evaluated_once(padded))
+        .withColumns({name: F.substring_index(start, " ", -1) for name, start in starts.items()})
+        .withColumn("resto", F.trim(F.substr("words", F.length(starts["evento"]) + 1)))
+        .withColumn("ts", evaluated_once(moment))
     )
-
-
-def _fault() -> Column:
-    return F.when(F.col("ts").isNull(), "sin_hora").when(empty_to_null(F.col("evento")).isNull(), "incompleta")

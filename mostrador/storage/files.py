@@ -27,6 +27,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a working folder that this run made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same file or folder."""
     (system, one), (other_system, other) = _locate(spark, first), _locate(spark, second)
@@ -83,5 +89,5 @@ class Journal:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,6 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.storage.datasets import store_parquet
+from mostrador.storage.files import remove_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,11 +33,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+    """Compute ``rows`` once into a new folder in the shared folder, and read them from there.
 
-    Unlike a cache, the copy outlives any executor, ends the lineage and has a known size.
+    Unlike a cache, the copy outlives any executor, ends the lineage and has a known size. It lasts as long as the
+    application.
     """
-    return store_parquet(rows, fresh_folder(rows.sparkSession, "step"))
+    folder = fresh_folder(rows.sparkSession, "step")
+    copy = store_parquet(rows, folder)
+    remove_at_exit(rows.sparkSession, folder)
+    return copy
 
 
 @contextmanager

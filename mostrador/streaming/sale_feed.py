@@ -28,18 +28,20 @@ def follow_sale_documents(
     """Add each sale to the run's collection once, and quarantine messages without a valid price.
 
     Every micro-batch owns one subfolder, which it replaces if it is repeated. The master data is cleaned once per
-    run instead of once per batch.
+    run instead of once per batch, and of the customers only the batch's buyers are shuffled.
     """
     spark = messages.sparkSession
-    masters = side_by_side(spark, *(partial(materialize, master) for master in (customers, listings, ratings)))
+    masters = (partial(materialize, master) for master in (customers, listings, ratings))
+    customers, listings, ratings = side_by_side(spark, *masters)
     collection, quarantine = run.warehouse.collection(run.name), run.warehouse.quarantine(run.name)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        documents = enrich_sales(as_sales(batch.where(has_valid_price())), *masters).select(*SALE_DOCUMENT_FIELDS)
+        buyers = customers.join(batch.select("cliente_id").distinct(), "cliente_id", "left_semi")
+        documents = enrich_sales(as_sales(batch.where(has_valid_price())), buyers, listings, ratings)
         unpriced = batch.withColumn("motivo", price_fault()).where(F.col("motivo").isNotNull())
         side_by_side(
             spark,
-            lambda: publish(documents, f"{collection}/lote={batch_id}"),
+            lambda: publish(documents.select(*SALE_DOCUMENT_FIELDS), f"{collection}/lote={batch_id}"),
             lambda: store_parquet(unpriced, f"{quarantine}/lote={batch_id}"),
         )
 
