@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from mostrador.commands import commands
-from mostrador.session import build_session
+from mostrador.session import build_session, single_machine
 
 _CONVERTERS = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
 _FOLDER_HELP = {"data_dir": "folder with the sources", "output_dir": "folder for the stored results"}
@@ -26,6 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
         _add_parameters(subparser, function)
         subparser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        subparser.add_argument("--local", type=int, metavar="GIB", help="run on this machine with this much memory")
         subparser.add_argument("--save", metavar="PATH", help="also write the result as a new Parquet dataset")
         subparser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         subparser.set_defaults(function=function)
@@ -37,7 +39,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mostrador").setLevel(logging.INFO)
-    spark = build_session(f"mostrador {options.command}", dict(item.partition("=")[::2] for item in options.conf))
+    settings = single_machine(os.cpu_count() or 1, options.local) if options.local else {}
+    settings.update(item.partition("=")[::2] for item in options.conf)
+    spark = build_session(f"mostrador {options.command}", settings)
     _, *parameters = inspect.signature(options.function).parameters
     result = options.function(spark, **{name: getattr(options, name) for name in parameters})
     if options.save:

@@ -61,34 +61,42 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     also covers nodes without outgoing edges. If a step moves no score by more than ``e * jump``, each is within the
     relative error ``e`` of that solution; iteration stops when this proves ``tolerance`` for every node.
     """
-    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, ["src"], ["dst"])
-    links = materialize(shares.select("src", "dst", (damping * F.col("weight") / F.col("outgoing")).alias("share")))
-    jumps = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping).alias("jumps")
-    nodes = materialize(nodes.join(outgoing.withColumnRenamed("src", "node"), "node", "left").select("node", jumps))
+    links = materialize(_walk_links(nodes, edges, damping))
+    score, jumps = F.col("score"), F.col("jumps")
 
     def step(scores: DataFrame, jump: float) -> DataFrame:
         # The scores are already partitioned by node and the links' shuffle is reused, so a step shuffles once.
-        senders = scores.select(F.col("node").alias("src"), "score").hint("shuffle_hash")
-        sent = F.col("score") * F.col("share")
-        flow = links.join(senders, "src").select(F.col("dst").alias("node"), sent.alias("score"))
-        arrivals = stack([nodes.withColumn("score", F.lit(jump)), flow])
-        return arrivals.groupBy("node").agg(F.sum("score").alias("score"), F.max("jumps").alias("jumps"))
-
-    scores = nodes.withColumn("score", F.lit(1.0))
-    (jump,) = nodes.agg(or_zero(F.avg("jumps"))).first()
+        senders = scores.select(F.col("node").alias("src"), score).hint("shuffle_hash")
+        arrivals = links.join(senders, "src").groupBy(F.col("dst").alias("node"))
+        return arrivals.agg(
+            (F.sum(score * F.col("share")) + jump).alias("score"),
+            F.max(F.when(jumps.isNotNull(), score)).alias("before"),
+            F.max(jumps).alias("jumps"),
+        )
+
+    scores = links.dropna(subset="jumps").select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
+    (jump,) = links.agg(or_zero(F.avg(jumps))).first()
     while True:
         for _ in range(_STEPS_PER_PASS):
             scores = step(scores, jump)
         scores = materialize(scores)
-        following, score = step(scores, jump), F.col("score")
-        change, total, balanced_jump = (
-            following.join(scores.select("node", score.alias("before")), "node")
-            .agg(F.max(F.abs(score - F.col("before"))), F.sum(score), F.avg(score * F.col("jumps")))
-            .first()
-        )
+        progress = F.max(F.abs(score - F.col("before"))), F.sum(score), F.avg(score * jumps)
+        change, total, balanced_jump = scores.agg(*progress).first()
         # Half of the tolerance is left for the division by the total.
         if total is None or change <= jump * tolerance / 2:
-            return following.select("node", (score / F.lit(total)).alias("score"))
+            return scores.select("node", (score / F.lit(total)).alias("score"))
         # Feeding back exactly what jumps keeps the total constant, which removes the slowest part of the error.
-        scores, jump = following, balanced_jump
+        jump = balanced_jump
+
+
+def _walk_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the ``share`` of its source's score that it carries, and an idle link from each node to itself.
+
+    The idle link keeps the node in every step, and holds the share of its score that ``jumps``.
+    """
+    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    jumps = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping)
+    carrying = lookup(edges, outgoing, ["src"], ["dst"]).select("src", "dst", share.alias("share"))
+    idle = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).join(outgoing, "src", "left")
+    return stack([carrying, idle.select("src", "dst", F.lit(0.0).alias("share"), jumps.alias("jumps"))])

@@ -69,7 +69,7 @@ def carry_forward(
         return rows.withColumns(last_earlier(keys))
 
     rows = materialize(rows)
-    sliced = _slices(rows.where(hot), keys, order)
+    sliced = _slices(rows.where(hot.matches), keys, order)
     last_of_slice = {
         f"_earlier_{name}": F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
         for name, value in values.items()
@@ -84,7 +84,7 @@ def carry_forward(
         .join(handed_on, [*keys, _SLICE])
         .select(*rows.columns, *(F.coalesce(name, f"_earlier_{name}").alias(name) for name in values))
     )
-    return rows.where(~hot).withColumns(last_earlier(keys)).unionByName(hot_rows)
+    return rows.where(~hot.matches).withColumns(last_earlier(keys)).unionByName(hot_rows)
 
 
 def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

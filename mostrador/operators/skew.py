@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,31 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # The statistics read just enough rows to see the smallest hot key this many times.
 _SIGHTINGS = 100
 _MOST_HOT_KEYS = 1000
+# Salts fall on partitions at random, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 16
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot values of ``keys``, or ``None`` if there is no such value.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of a key, by their ``key_hash``, each with its estimated share of all rows."""
+
+    key_hash: Column
+    shares: dict[int, float]
+
+    @property
+    def matches(self) -> Column:
+        """Whether a row's key is hot; never null."""
+        return self.key_hash.isin(*self.shares)
+
+    def salts(self, partitions: int) -> Column:
+        """Into how many parts a row's key is to be split: in proportion to its size, and one unless it is hot."""
+        parts = [math.ceil(share * partitions * _SALTS_PER_PARTITION) for share in self.shares.values()]
+        by_hash = F.map_from_arrays(F.lit(list(self.shares)).cast("array<bigint>"), F.lit(parts))
+        return F.when(self.matches, by_hash[self.key_hash]).otherwise(1)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys | None:
+    """The hot values of ``keys``, or ``None`` if there is no such value.
 
     A key is hot if it has at least ``spark.mostrador.hotKeyRows`` rows and would fill half a shuffle partition by
     itself. Sizes are estimated from the rows whose ``row_id`` hashes into a narrow range, a filter that Spark
@@ -44,16 +67,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
         return None
     total, *candidates = largest
     least_seen = max(least_rows * rate, total.seen / shuffle_partitions(spark) / 2)
-    hot = [candidate.key for candidate in candidates if candidate.seen >= least_seen]
-    return key_hash.isin(hot) if hot else None
+    shares = {key: seen / total.seen for key, seen in candidates if seen >= least_seen}
+    return HotKeys(key_hash, shares) if shares else None
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """Left-join ``facts`` to a ``dimension`` that has one row per key. A null key matches nothing.
 
     A dimension of checked size is broadcast. Beyond that both sides are shuffled; the facts of each hot key,
-    null included, are salted over all partitions by their ``row_id``, and only those keys' dimension rows are
-    copied. The salt is a function of the row, so a task that is run again sends every row to the same place.
+    null included, are salted by their ``row_id``, and only those keys' dimension rows are copied.
+    The salt is a function of the row, so a task that is run again sends every row to the same place.
     """
     keys = list(keys)
     if is_small(dimension):
@@ -61,7 +84,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id:
     hot = find_hot_keys(facts, keys, row_id)
     if hot is None:
         return facts.join(dimension, keys, "left")
-    salts = F.when(hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    salts = hot.salts(shuffle_partitions(facts.sparkSession))
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")

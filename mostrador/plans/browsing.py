@@ -17,7 +17,7 @@ from mostrador.operators.skew import lookup
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.retail import Retail
 from mostrador.sources.deliveries import csv_as
-from mostrador.sources.schemas import LONG, MONEY, TEXT, record
+from mostrador.sources.schemas import MONEY
 from mostrador.sources.store_log import (
     ADD_CART,
     LOGIN,
@@ -33,8 +33,6 @@ from mostrador.storage.scratch import materialize
 # Two events of a customer belong together if they are at most this far apart.
 ATTENTION_SECONDS = 1800
 
-ACTIVITY = record(cliente_id=TEXT, compras_en_log=LONG, sesiones_log=LONG)
-
 
 def is_event(*names: str) -> Column:
     """Whether the event is exactly one of ``names``."""

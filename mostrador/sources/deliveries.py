@@ -146,13 +146,14 @@ def _csv_fields(line: Column) -> Column:
 def _parse_json(files: DataFrame) -> DataFrame:
     """Values are kept as variants, so their JSON types can be told apart afterwards."""
     # Spark stops reading after the first value. Text that trails the array breaks this envelope instead.
-    enveloped = F.concat(F.lit('{"objects":'), "contenido", F.lit(',"complete":true}'))
-    envelope = "objects array<map<string,variant>>, complete boolean, unparsed string"
-    parsed = F.col("parsed")
-    readable = parsed.complete & parsed.unparsed.isNull() & F.forall(parsed.objects, lambda item: item.isNotNull())
+    enveloped = F.concat(F.lit('{"arrays":['), "contenido", F.lit('],"complete":true}'))
+    envelope = "arrays array<array<map<string,variant>>>, complete boolean, unparsed string"
+    parsed, array = F.col("parsed"), F.get("parsed.arrays", 0)
+    one_array = parsed.complete & parsed.unparsed.isNull() & (F.size(parsed.arrays) == 1)
+    readable = one_array & F.forall(array, lambda item: item.isNotNull())
     checked = files.withColumn("parsed", evaluated_once(F.from_json(enveloped, envelope, _STRICT_JSON))).select(
         *_DELIVERY,
-        F.when(readable, parsed.objects).alias("objects"),
+        F.when(readable, array).alias("objects"),
         F.when(readable, None).otherwise(without_mail(F.col("contenido"))).alias("texto"),
     )
     objects = checked.select(

@@ -1,4 +1,7 @@
-"""The six nightly sources in their own formats: CSV, JSON arrays, text and XML. Reading undoes writing exactly."""
+"""The six nightly sources in their own formats: CSV, JSON arrays, text and XML.
+
+Reading undoes writing, except that log lines are numbered anew and a stock file always ends in a line break.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from mostrador.functions.arithmetic import or_zero
 from mostrador.functions.parsing import empty_to_null, iso_date
 from mostrador.operators.sizing import across_cores
 from mostrador.sources.schemas import DAY, SCHEMAS, TEXT
-from mostrador.storage.datasets import CSV_MULTILINE_OPTIONS, CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 # The nightly sources and the format that each arrives in.
 RAW_FORMATS = {
@@ -58,7 +61,8 @@ def write_raw(rows: DataFrame, path: str, source: str) -> None:
         case "txt":
             rows.sortWithinPartitions("num_linea").select("linea").write.mode("overwrite").text(path)
         case _:
-            across_cores(rows).write.mode("overwrite").partitionBy("archivo").option("maxRecordsPerFile", 1).text(path)
+            files = across_cores(rows).withColumn("contenido", F.regexp_replace("contenido", r"\n\z", ""))
+            files.write.mode("overwrite").partitionBy("archivo").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
@@ -66,7 +70,7 @@ def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, multil
 
     ``multiline`` admits line breaks inside quoted values, at the price of one task per file.
     """
-    text = spark.read.options(**CSV_READ_OPTIONS, **(CSV_MULTILINE_OPTIONS if multiline else {})).csv(path)
+    text = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline).csv(path)
 
     def declared(field: StructField) -> Column:
         value = F.col(field.name) if field.name in text.columns else F.lit(None).cast("string")

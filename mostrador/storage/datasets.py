@@ -14,8 +14,6 @@ from mostrador.storage.files import exists
 CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark tells a quoted empty field from a bare one only if its null marker is something else.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "enforceSchema": False}
-# For files whose quoted values may hold line breaks. Such a file cannot be split between tasks.
-CSV_MULTILINE_OPTIONS = {"multiLine": True, "lineSep": "\n"}
 
 
 def store_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -40,7 +38,7 @@ def store_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A dataset that :func:`store_csv` wrote."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, **CSV_MULTILINE_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, multiLine=True).csv(path)
 
 
 def completed(spark: SparkSession, path: str) -> str:

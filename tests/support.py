@@ -5,14 +5,18 @@ from __future__ import annotations
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import shutil
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -20,6 +24,7 @@ from pyspark.sql.types import DataType
 from mostrador.jobs.incremental import BUCKET_BYTES_SETTING
 from mostrador.operators.skew import HOT_KEY_ROWS_SETTING
 from mostrador.sources.schemas import SCHEMAS
+from mostrador.specs import spec_sql
 
 Rows = DataFrame | pa.Table
 
@@ -57,6 +62,21 @@ def write_sources(folder: Path, **sources: Sequence[Mapping[str, Any]]) -> str:
     return str(folder)
 
 
+class Arrivals:
+    """An input folder like ``like_dir``, except that ``source`` starts empty and grows file by file."""
+
+    def __init__(self, folder: Path, like_dir: str, source: str) -> None:
+        self.data_dir = str(folder)
+        self._source, self._files = source, folder / f"{source}.parquet"
+        self._files.mkdir(parents=True)
+        for name in SCHEMAS.keys() - {source}:
+            shutil.copyfile(f"{like_dir}/{name}.parquet", folder / f"{name}.parquet")
+
+    def add(self, rows: Sequence[Mapping[str, Any]]) -> None:
+        """Let one more file arrive."""
+        write_table(self._files / f"{len(list(self._files.iterdir()))}.parquet", self._source, rows)
+
+
 def source_rows(data_dir: str, source: str) -> list[dict[str, Any]]:
     """The rows of a source, read without Spark."""
     return pq.read_table(f"{data_dir}/{source}.parquet").to_pylist()
@@ -91,9 +111,13 @@ def dicts(rows: Rows) -> list[dict[str, Any]]:
 
 
 def tuples(rows: Rows, *columns: str) -> list[tuple]:
-    """The named columns, or all, as sorted tuples with nulls first."""
-    table = _table(rows)
-    return sorted((tuple(row[name] for name in columns or table.column_names) for row in table.to_pylist()), key=_order)
+    """The named columns, or all, as tuples :func:`in_order`."""
+    return in_order(tuple(row[name] for name in columns or row) for row in dicts(rows))
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """``rows`` sorted, with nulls first."""
+    return sorted(rows, key=_order)
 
 
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
@@ -121,6 +145,29 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(target: str) -> Iterator[None]:
+    """Expect the block to be stopped when it calls the function that ``target`` names."""
+    with patch(target, side_effect=Stop("stopped on purpose")), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def together(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at the same time, since one small query leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        running = [pool.submit(action) for action in actions]
+    return [action.result() for action in running]
+
+
+def assert_as_specified(actual: Rows, name: str, data_dir: str) -> None:
+    """The rows are those of the SQL statement ``name`` on the sources in ``data_dir``."""
+    assert_same_rows(actual, duck(data_dir, spec_sql(name)))
+
+
 def _table(rows: Rows) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
