@@ -1,15 +1,16 @@
 """The chance that a customer buys again within a quarter: logistic regression on the rhythm of their purchases.
 
 The model learns from two earlier moments whose outcome is known by the cut-off: one quarter before it, which shows
-current behaviour, and one year before it, which shows the coming quarter's season.
+current behaviour, and one year before it, which shows the coming quarter's season. With so few inputs it is fitted by
+reweighted least squares, which needs a handful of passes where gradient descent needs dozens.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +45,15 @@ def buying_rhythm(sales: DataFrame, cutoff: date) -> DataFrame:
 def repurchase_chances(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each customer with a sale before ``cutoff``, with the learned ``probabilidad`` and the real outcome."""
     same_season = (F.col("months_back") != HORIZON_MONTHS).cast("double")
-    rhythm = buying_rhythm(sales, cutoff)
-    moments = materialize(rhythm.withColumn("inputs", F.array_append("history", same_season)).drop("history"))
+    features = array_to_vector(F.array_append("history", same_season))
+    moments = materialize(buying_rhythm(sales, cutoff)).withColumn("features", features)
     training, current = moments.where("months_back > 0"), moments.where("months_back = 0")
     examples, repeats = training.agg(F.count("*"), F.count_if("recompro")).first()
     if 0 < repeats < examples:
-        inputs = F.col("inputs")
-        outcomes = training.select(array_to_vector(inputs).alias("features"), F.col("recompro").cast("double"))
-        model = LogisticRegression(labelCol="recompro", regParam=1 / examples, maxIter=50, tol=1e-5).fit(outcomes)
-        log_odds = sum(inputs[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
-        scored = current.withColumn("probabilidad", 1 / (1 + F.exp(-log_odds - model.intercept)))
+        regression = GeneralizedLinearRegression(
+            family="binomial", predictionCol="probabilidad", regParam=1 / examples, tol=1e-3
+        )
+        scored = regression.fit(training.withColumn("label", F.col("recompro").cast("double"))).transform(current)
     else:
         # With one outcome or none there is nothing to tell customers apart by, so all get the smoothed rate.
         scored = current.withColumn("probabilidad", F.lit((repeats + 1) / (examples + 2)))

@@ -1,46 +1,48 @@
-"""Estimating a review's score from its whole text: ridge regression on hashed words and word pairs."""
+"""Estimating a review's score from its whole text: naive Bayes over words and word pairs.
+
+Training only counts, so it takes two passes over the texts however many there are.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import HashingTF, NGram, Normalizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, NGram
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.parsing import iso_date
 from mostrador.operators.sizing import across_cores
 from mostrador.sources.tables import read_source
-from mostrador.storage.scratch import cached
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 5
 
 
-def with_text_features(reviews: DataFrame) -> DataFrame:
-    """Add ``features``, a function of title and comment alone. Hashing needs no vocabulary to be gathered."""
+def with_terms(reviews: DataFrame) -> DataFrame:
+    """Add ``terms``: the words and symbols of title and comment, and each pair of neighbours, which catches negation."""
 
     def words(name: str) -> Column:
         return F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0)
 
     worded = reviews.withColumn("words", F.concat(words("titulo"), F.lit(["|"]), words("comentario")))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
-    termed = paired.withColumn("terms", F.concat("words", "pairs"))
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=2**16).transform(termed)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counted).select(*reviews.columns, "features")
+    return paired.select(*reviews.columns, F.concat("words", "pairs").alias("terms"))
 
 
 def estimate_scores(training: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add ``puntuacion_estimada`` to ``reviews``; the middle of the scale if there is nothing to learn from."""
-    with cached(with_text_features(training).select("puntuacion", "features")) as examples:
-        if examples.count() == 0:
-            return reviews.withColumn("puntuacion_estimada", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
-        regression = LinearRegression(
-            labelCol="puntuacion", solver="l-bfgs", regParam=1e-3, standardization=False, maxIter=40, tol=1e-4
-        )
-        model = regression.fit(examples)
-    on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-    return model.transform(with_text_features(reviews)).select(*reviews.columns, on_scale.alias("puntuacion_estimada"))
+    """Add ``puntuacion_estimada``, the expected score; the middle of the scale if there is nothing to learn from."""
+    scores = sorted(training.agg(F.collect_set("puntuacion")).first()[0])
+    if not scores:
+        return reviews.withColumn("puntuacion_estimada", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
+    presence = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
+    model = Pipeline(stages=[presence, NaiveBayes(labelCol="puntuacion")]).fit(with_terms(training))
+    chances = model.transform(with_terms(reviews)).withColumn("chances", vector_to_array(F.col("probability")))
+    expected = sum(F.col("chances")[place] * score for place, score in enumerate(scores))
+    on_scale = F.least(F.greatest(expected, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
+    return chances.select(*reviews.columns, on_scale.alias("puntuacion_estimada"))
 
 
 def review_score_model(spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1)) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import sum_or_zero
 from mostrador.operators.types import plain_numbers
+from mostrador.plans.estimates import distinct_sketch
 from mostrador.plans.retail import Retail
 from mostrador.storage.scratch import materialize
 
@@ -29,13 +30,15 @@ def buying_measures(sales: DataFrame) -> DataFrame:
 def assign_segments(measures: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add ``segmento``. The measures are skewed, so their logarithms are clustered, scaled to equal variance."""
     logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    customers, *deviations = measures.agg(F.count("*"), *map(F.stddev_pop, logarithms)).first()
-    if customers == 0:
+    # A sketch counts exactly while there are few values, and k-means fails on fewer points than segments.
+    variety = F.hll_sketch_estimate(distinct_sketch(F.array(*logarithms)))
+    different, *deviations = measures.agg(variety, *map(F.stddev_pop, logarithms)).first()
+    if different < 2:
         return measures.withColumn("segmento", F.lit(0))
     scaled = (value * (1 / deviation if deviation > 1e-12 else 0.0) for value, deviation in zip(logarithms, deviations))
     points = measures.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segmento").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=min(segments, different), seed=seed, maxIter=100, tol=5e-3, predictionCol="segmento")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 1) -> DataFrame:

@@ -29,21 +29,21 @@ def district_best_sellers(sales: DataFrame, size: int) -> DataFrame:
     return best_sellers(totals, group, size)
 
 
-def sales_per_tag(sales: DataFrame, games: DataFrame, listings: DataFrame) -> DataFrame:
+def sales_per_tag(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """Totals per normalised tag; a sale counts once for each distinct tag of its game.
 
     Totals are taken per game before the tags multiply them. Only the count of buyers needs finer rows.
     """
-    tags = games.select("juego_id", F.explode(F.array_distinct(F.transform("tags", match_form))).alias("tag")).dropna()
-    listed = with_listing(sales, listings.withColumn("listed", F.lit(True)), ["listed"]).where("listed")
+    tags, each_tag = F.array_distinct(F.array_compact(F.transform("tags", match_form))), F.explode("tags")
+    tagged = with_listing(sales, listings.withColumn("tags", tags), ["tags"])
     totals = (
-        listed.groupBy("juego_id")
+        tagged.groupBy("juego_id", "tags")
         .agg(*volume_measures())
-        .join(tags, "juego_id")
+        .withColumn("tag", each_tag)
         .groupBy("tag")
         .agg(F.count("*").alias("juegos"), *(F.sum(name).alias(name) for name in ("ventas", "unidades", "ingresos")))
     )
-    buyers = listed.join(tags, "juego_id").groupBy("tag").agg(F.count_distinct("cliente_id").alias("clientes"))
+    buyers = tagged.withColumn("tag", each_tag).groupBy("tag").agg(F.count_distinct("cliente_id").alias("clientes"))
     return totals.join(buyers, "tag")
 
 
@@ -108,7 +108,7 @@ def tag_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalogue tags sell: games, sales, revenue and buyers per tag."""
     retail = Retail(spark, data_dir)
     sales = retail.sales("cliente_id", *LISTING_KEY, "cantidad", "total")
-    return plain_numbers(sales_per_tag(sales, retail.games(), retail.listings()))
+    return plain_numbers(sales_per_tag(sales, retail.listings()))
 
 
 def sales_by_rating_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,5 +164,12 @@ def _parse_json(files: DataFrame) -> DataFrame:
         F.when(F.col("campos").isNotNull(), F.col("place") + 1).alias("posicion"),
         F.when(F.col("campos").isNull(), "json_mal_formado").alias("motivo"),
         "texto",
-        "campos",
+        _last_of_each_name(F.col("campos")).alias("campos"),
     )
+
+
+def _last_of_each_name(fields: Column) -> Column:
+    """If an object repeats a name, Spark's map keeps both and finds the first, whereas JSON readers take the last."""
+    names, entries = F.reverse(F.map_keys(fields)), F.reverse(F.map_entries(fields))
+    last = F.filter(entries, lambda entry, at: F.array_position(names, entry.key) == at + 1)
+    return F.when(F.size(F.array_distinct(names)) < F.size(fields), F.map_from_entries(last)).otherwise(fields)

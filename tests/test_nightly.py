@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock, patch
@@ -17,6 +18,7 @@ from mostrador.jobs.nightly import count_outputs, nightly_run, run_stages
 from mostrador.jobs.publishing import export_documents, store_documents, verify_collections
 from mostrador.jobs.reporting import REPORTS, store_reports, store_sql_report
 from mostrador.jobs.serving import find_games, find_sales, game_documents, look_up_reports
+from mostrador.jobs.upkeep import audit_documents
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.reports import report_platforms, report_top_games
 from mostrador.plans.retail import CLEANED_DIR_SETTING
@@ -177,6 +179,14 @@ def test_an_export_hands_the_connector_the_published_documents(spark, odd_dir, o
         assert sorted(map(json.dumps, exported)) == sorted(map(json.dumps, published))
 
 
+def test_an_audit_finds_an_altered_document_that_a_count_would_miss(spark, output_dir, tmp_path):
+    shutil.copytree(output_dir, tmp_path, ignore=shutil.ignore_patterns("*.crc"), dirs_exist_ok=True)
+    (summary,) = (tmp_path / "documentos" / "resumen_ejecutivo").glob("*.json")
+    summary.write_text(json.dumps(json.loads(summary.read_text()) | {"juegos_vendidos": 0}))
+
+    assert tuples(audit_documents(spark, str(tmp_path)).where("NOT conforme")) == [("resumen_ejecutivo", 1, 1, False)]
+
+
 def test_a_collection_that_reads_back_short_fails_the_load(spark, tmp_path):
     with pytest.raises(RuntimeError, match="holds 2 documents, but 3 were written"):
         verify_collections({"ventas": Published(spark.range(2), written=3)}, Warehouse(str(tmp_path)))

@@ -6,7 +6,7 @@ from datetime import date
 
 from mostrador.jobs.etl import log_customer_activity
 from mostrador.jobs.extracts import log_events, sales_load_balance
-from mostrador.plans import browsing, cleaning, customers, reports, stock
+from mostrador.plans import browsing, cleaning, customers, reports, returns, stock
 from tests.rows import customer, game, log, review, sale, stock_file
 from tests.support import dicts, tuples, write_sources
 
@@ -109,6 +109,19 @@ def test_a_value_class_ends_once_its_share_is_reached(spark, tmp_path):
     assert tuples(classes, "posicion", "pct_acumulado", "clase") == [(1, 80.0, "A"), (2, 95.0, "B"), (3, 100.0, "C")]
 
 
+def test_a_return_is_traced_to_the_last_purchase_up_to_its_day(spark, tmp_path):
+    purchases = [sale("P1", "30.00", fecha="2024-03-01"), sale("P2", "20.00"), sale("P3", cliente_id=None)]
+    refunds = [sale(f"D{day}", "25.00", fecha=f"2024-{day}", cantidad=-1) for day in ("02-28", "03-04", "03-05")]
+    data_dir = write_sources(tmp_path, ventas=[*purchases, *refunds, sale("DX", cliente_id=None, cantidad=-1)])
+
+    assert tuples(returns.returns_against_purchases(spark, data_dir), "venta_id", "compra_id", "dias", "estado") == [
+        ("D02-28", None, None, "sin_compra"),
+        ("D03-04", "P1", 3, "conforme"),
+        ("D03-05", "P2", 0, "reembolso_mayor"),
+        ("DX", None, None, "sin_compra"),
+    ]
+
+
 def test_transfers_move_only_spare_units_and_only_as_many_as_are_missing(spark, tmp_path):
     shelves = [stock_file(store, ("J1", "Orbe5", units, 3)) for store, units in zip("ABCDE", (9, 6, 4, 0, 2))]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,8 +105,19 @@ def test_a_stopped_commit_changes_no_table(spark, store):
     assert [folder.split("/")[-1][:7] for folder in store.unused_folders()] == ["v000001"]
 
 
+@patch("mostrador.storage.snapshots.MOST_WRITES", 2)
+def test_a_partition_with_many_appends_is_rewritten_in_one_piece(spark, store):
+    for value in "xy":
+        with store.commit():
+            store.append("rows", table(spark, COLUMNS, [(1, value)]), F.col("part"))
+
+    assert tuples(store.read("rows", [1]), "value") == [("a",), ("x",), ("y",)]
+    assert store.writes_per_partition("rows") == {1: 1, 2: 1, 3: 1}
+
+
+@patch("mostrador.storage.snapshots.MOST_WRITES", 2)
 def test_a_live_table_shows_the_newest_rows_before_and_after_compaction(spark, store):
-    live, expected = LiveTable("live", ("part",), lambda: F.col("part") % 2, most_writes=2), {}
+    live, expected = LiveTable("live", ("part",), lambda: F.col("part") % 2), {}
     for changes in ({1: "a", 2: "b", 3: "c"}, {1: None, 2: "B"}, {3: "C"}, {1: "again"}, {1: None, 4: "d"}):
         rows = table(spark, COLUMNS, changes.items()).withColumn("gone", F.col("value").isNull())
         with store.commit():

@@ -7,6 +7,7 @@ import random
 from datetime import date, datetime
 from functools import partial
 
+from mostrador.jobs.upkeep import read_table
 from mostrador.sources.tables import FILES_PER_BATCH_SETTING
 from mostrador.streaming import dashboards
 from mostrador.streaming.monthly import stream_monthly_report
@@ -118,6 +119,15 @@ def test_a_late_sale_withdraws_an_anomaly(spark, tmp_path, empty_dir):
     assert anomalies_after(15) == []
 
 
+def test_a_live_table_can_be_read_from_outside_its_job(spark, tmp_path, empty_dir):
+    arrivals = Arrivals(tmp_path / "in", empty_dir, "ventas_tpv")
+    for sale in "AB":
+        arrivals.add([message(sale, "2025-01-01T10:00:00")])
+        dashboards.stream_daily_sales(spark, arrivals.data_dir, str(tmp_path))
+
+    assert tuples(read_table(spark, str(tmp_path), job="ventas_del_dia", table="dias"), "ingresos") == [(20.0,)]
+
+
 def test_messages_without_a_valid_price_are_quarantined(spark, odd_dir, tmp_path):
     stream_sale_documents(spark, odd_dir, str(tmp_path))
 

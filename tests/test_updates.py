@@ -9,6 +9,7 @@ import pytest
 
 from mostrador.jobs import ingest, updates
 from mostrador.jobs.incremental import QUARANTINE
+from mostrador.jobs.upkeep import unused_folders
 from mostrador.storage.snapshots import SnapshotStore
 from tests.odd_rows import ODD_SOURCES
 from tests.rows import SALES_HEADER, delivery, game, json_delivery, sale
@@ -78,7 +79,8 @@ def test_a_games_extra_attributes_stay_in_its_document_through_later_merges(spar
         arrivals.add([json_delivery(number, "catalogo_juegos", record)])
         updates.upsert_games(spark, arrivals.data_dir, str(tmp_path))
 
-    latest = max((tmp_path / "tablas" / "catalogo_juegos" / "catalogo_juegos").iterdir())
+    *replaced, latest = sorted((tmp_path / "tablas" / "catalogo_juegos" / "catalogo_juegos").iterdir())
+    assert tuples(unused_folders(spark, str(tmp_path))) == [(str(folder),) for folder in replaced]
     assert {game["juego_id"]: game["atributos_extra"] for game in stored_documents(latest)} == {"J1": extras, "J2": {}}
 
 
