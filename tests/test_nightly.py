@@ -15,7 +15,7 @@ from pyspark.sql import DataFrameWriter
 
 from mostrador.jobs.etl import etl_enriched_sales
 from mostrador.jobs.nightly import count_outputs, nightly_run, run_stages
-from mostrador.jobs.publishing import export_documents, store_documents, verify_collections
+from mostrador.jobs.publishing import export_documents, run_manifest, store_documents, verify_collections
 from mostrador.jobs.reporting import REPORTS, store_reports, store_sql_report
 from mostrador.jobs.serving import find_games, find_sales, game_documents, look_up_reports
 from mostrador.jobs.upkeep import audit_documents
@@ -27,7 +27,7 @@ from mostrador.storage.documents import Published
 from mostrador.storage.files import Journal
 from mostrador.storage.warehouse import Warehouse
 from tests.odd_rows import CATALOG, CUSTOMERS, LOG, REVIEWS
-from tests.support import Stop, assert_as_specified, settings, stopping_at, stored_documents, tuples
+from tests.support import Stop, assert_as_specified, dicts, settings, stopping_at, stored_documents, tuples
 
 DATASET_SPECS = {
     "ventas_enriquecidas": "etl_enriched_sales",
@@ -80,9 +80,10 @@ def test_the_later_jobs_run_alone_and_replace_their_outputs(spark, odd_dir, outp
     assert_as_specified(look_up_reports(spark, output_dir), "document_report_lookups", odd_dir)
 
 
-def test_the_manifest_is_one_document_with_measured_counts(output_dir):
-    (manifest,) = stored_documents(f"{output_dir}/documentos/metadata_ejecucion")
+def test_the_manifest_stays_one_document_with_measured_counts(spark, odd_dir, output_dir):
+    (manifest,) = dicts(run_manifest(spark, odd_dir, output_dir))
 
+    assert stored_documents(f"{output_dir}/documentos/metadata_ejecucion") == [manifest]
     assert [tuple(source.values()) for source in manifest["fuentes"]] == [
         ("ventas.csv", "CSV", 19),
         ("clientes.csv", "CSV", len(CUSTOMERS)),
