@@ -9,17 +9,16 @@ from mostrador.operators.types import plain_numbers
 from mostrador.plans.estimates import buyers_per_period, daily_buyer_sketches
 from mostrador.plans.quality import dropped_sales, load_balance
 from mostrador.plans.retail import Retail
-from mostrador.sources.store_log import invalid_lines, with_details
+from mostrador.sources.store_log import invalid_lines, parse_events, with_details
 from mostrador.storage.datasets import store_parquet
 from mostrador.storage.warehouse import Warehouse
 
 
 def log_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the store log into typed events with their details; quarantine invalid lines with their numbers."""
-    retail = Retail(spark, data_dir)
-    rejected = invalid_lines(across_cores(retail.raw("logs_tienda")))
-    store_parquet(rejected, Warehouse.at(spark, output_dir).quarantine("logs_tienda"))
-    return with_details(retail.events())
+    lines = Retail(spark, data_dir).raw("logs_tienda")
+    store_parquet(invalid_lines(lines), Warehouse.at(spark, output_dir).quarantine("logs_tienda"))
+    return with_details(parse_events(across_cores(lines)))
 
 
 def sales_load_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ LOWEST_SCORE, HIGHEST_SCORE = 1, 5
 
 
 def with_terms(reviews: DataFrame) -> DataFrame:
-    """Add ``terms``: the words and symbols of title and comment, and each pair of neighbours, which catches negation."""
+    """Add ``terms``: the words and symbols of title and comment, and neighbouring pairs, which catch negation."""
 
     def words(name: str) -> Column:
         return F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"[\p{L}\p{N}]+|\p{So}"), 0)

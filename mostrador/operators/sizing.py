@@ -13,6 +13,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest input behind ``rows``. Unlike the estimate of a result, no join inflates it."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, and so fits any single task."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

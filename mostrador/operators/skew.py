@@ -9,14 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.sizing import is_small, shuffle_partitions
+from mostrador.operators.sizing import is_small, scanned_bytes, shuffle_partitions
 from mostrador.storage.scratch import materialize
 
-HOT_KEY_ROWS_SETTING = "spark.mostrador.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-
-# The statistics read just enough rows to see the smallest hot key this many times.
-_SIGHTINGS = 100
+# The statistics look at this much input per shuffle partition, and trust no count below the least sightings.
+_INSPECTED_BYTES = 32 << 10
+_LEAST_SIGHTINGS = 20
 _MOST_HOT_KEYS = 1000
 # Salts fall on partitions at random, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 16
@@ -44,16 +42,15 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys | None:
     """The hot values of ``keys``, or ``None`` if there is no such value.
 
-    A key is hot if it has at least ``spark.mostrador.hotKeyRows`` rows and would fill half a shuffle partition by
-    itself. Sizes are estimated from the rows whose ``row_id`` hashes into a narrow range, a filter that Spark
-    pushes below parsing and deduplication. The estimate only decides where rows are processed, and all that is
-    collected is a thousand hashes at most.
+    A key is hot if it would fill half a shuffle partition by itself. Sizes are estimated from the rows whose
+    ``row_id`` hashes into a narrow range, a filter that Spark pushes below parsing and deduplication. The estimate
+    only decides where rows are processed, and all that is collected is a thousand hashes at most.
     """
     if is_small(rows):
         return None
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    rate = min(1.0, _SIGHTINGS / least_rows)
+    partitions = shuffle_partitions(rows.sparkSession)
+    inspected = partitions * _INSPECTED_BYTES
+    rate = inspected / max(scanned_bytes(rows), inspected)
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     largest = (
         rows.where(F.hash(*row_id) < int((rate - 0.5) * 2**32))
@@ -66,7 +63,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
     if not largest:
         return None
     total, *candidates = largest
-    least_seen = max(least_rows * rate, total.seen / shuffle_partitions(spark) / 2)
+    least_seen = max(_LEAST_SIGHTINGS, total.seen / partitions / 2)
     shares = {key: seen / total.seen for key, seen in candidates if seen >= least_seen}
     return HotKeys(key_hash, shares) if shares else None
 

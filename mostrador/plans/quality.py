@@ -143,7 +143,7 @@ def format_problems(sales: DataFrame, reviews: DataFrame, log_lines: DataFrame,
     faults = {
         "ventas": sales.select(each(date_fault(F.col("fecha")), price_fault())),
         "resenas": reviews.select(each(date_fault(F.col("fecha")), several_lines)),
-        "logs_tienda": invalid_lines(across_cores(log_lines)),
+        "logs_tienda": invalid_lines(log_lines),
         "inventario": malformed_files(parse_stock_files(across_cores(stock_files))),
     }
     counts = labelled(faults, "fuente").groupBy("fuente", "motivo").agg(F.count("motivo").alias("filas"))

@@ -156,9 +156,10 @@ def low_stock(inventory: DataFrame) -> DataFrame:
     return (
         inventory.where(F.col("stock") <= F.col("umbral"))
         .withColumnsRenamed({"titulo_inv": "titulo", "precio_inv": "precio"})
-        .select("tienda", "juego_id", "titulo", "plataforma", "stock", "umbral", "precio")
+        .select("tienda", "juego_id", "titulo", "plataforma", "stock", "umbral", "precio", "archivo")
         .hint("rebalance")
-        .orderBy("stock", "tienda", "juego_id", "plataforma")
+        .orderBy("stock", "tienda", "juego_id", "plataforma", "archivo")
+        .drop("archivo")
     )
 
 

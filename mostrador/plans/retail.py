@@ -76,7 +76,7 @@ class Retail:
 
     def events(self) -> DataFrame:
         """One row per valid line of the store log."""
-        return parse_events(across_cores(self.raw("logs_tienda")))
+        return parse_events(self.raw("logs_tienda"))
 
     def _stored(self, dataset: str) -> DataFrame | None:
         cleaned_dir = self.spark.conf.get(CLEANED_DIR_SETTING, None)

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sales that are read month by month need no sort to be written month by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Otherwise a delivered JSON file is quarantined if one of its nested objects repeats a name.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Most jobs start with the same cleaning steps. These three let them share the code compiled for those steps.

@@ -54,8 +54,7 @@ def write_raw(rows: DataFrame, path: str, source: str) -> None:
     """Replace the folder at ``path`` with a source's rows as raw files, written in parallel."""
     match RAW_FORMATS[source]:
         case "csv":
-            writer = across_cores(rows).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE)
-            writer.mode("overwrite").csv(path)
+            rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
         case "json":
             _json_arrays(rows).write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
         case "txt":

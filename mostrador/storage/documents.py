@@ -59,3 +59,8 @@ def read_collection(
         return reader.schema(schema).option("recursiveFileLookup", True).json(path)
     with_partition = StructType([*schema, StructField(PARTITION, IntegerType())])
     return reader.schema(with_partition).json(path).where(partitions).drop(PARTITION)
+
+
+def document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each document as unparsed text, which is all that counting them takes."""
+    return spark.read.text(path, recursiveFileLookup=True)

@@ -9,39 +9,39 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system of ``path``, and the path in the form that it takes."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make sure that there is a folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a working folder that this run made removed when the application ends."""
-    system, location = _locate(spark, path)
-    system.deleteOnExit(location)
-
-
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same file or folder."""
-    (system, one), (other_system, other) = _locate(spark, first), _locate(spark, second)
+    (system, one), (other_system, other) = locate(spark, first), locate(spark, second)
     return system.makeQualified(one).equals(other_system.makeQualified(other))
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -49,7 +49,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder at ``path`` is replaced or added to."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     changed = system.getFileStatus(location).getModificationTime()
     return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{changed}"
@@ -67,8 +67,8 @@ class Journal:
 
     def append(self, entry: dict[str, Any]) -> None:
         """Add the next entry; fails if another writer has added it since this journal was opened."""
-        system, final = _locate(self._spark, f"{self._folder}/{self.length:010d}.json")
-        _, draft = _locate(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
+        system, final = locate(self._spark, f"{self._folder}/{self.length:010d}.json")
+        _, draft = locate(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(json.dumps(entry).encode())
@@ -80,14 +80,9 @@ class Journal:
         self.latest = entry
 
     def _read(self, name: str) -> dict[str, Any]:
-        system, location = _locate(self._spark, f"{self._folder}/{name}")
+        system, location = locate(self._spark, f"{self._folder}/{name}")
         stream = system.open(location)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

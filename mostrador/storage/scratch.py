@@ -1,4 +1,7 @@
-"""Working space in the folder that all executors share, ``spark.checkpoint.dir``."""
+"""Working space in the folder that all executors share, ``spark.checkpoint.dir``.
+
+The working copies made here, each in a newly named folder, are the only things that the library ever removes.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.storage.datasets import store_parquet
-from mostrador.storage.files import remove_at_exit
+from mostrador.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,10 +43,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = fresh_folder(rows.sparkSession, "step")
     copy = store_parquet(rows, folder)
-    remove_at_exit(rows.sparkSession, folder)
+    system, location = locate(rows.sparkSession, folder)
+    system.deleteOnExit(location)
     return copy
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the length of a block, as befits a job that never ends."""
+    folder = fresh_folder(rows.sparkSession, "batch")
+    system, location = locate(rows.sparkSession, folder)
+    try:
+        yield store_parquet(rows, folder)
+    finally:
+        system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block writes them to several places. Lost blocks are recomputed."""

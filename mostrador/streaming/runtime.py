@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mostrador.storage.scratch import cached
+from mostrador.storage.scratch import materialized
 from mostrador.storage.snapshots import SnapshotStore
 from mostrador.storage.warehouse import Warehouse
 
@@ -37,10 +37,11 @@ class StreamRun:
         """Give each non-empty micro-batch and its id to ``handle``. After a stop, the last may be given again."""
 
         def handle_rows(batch: DataFrame, batch_id: int) -> None:
-            # Counting evaluates every partition, which is what makes Spark save the batch's state.
-            with cached(batch):
-                if batch.count():
-                    handle(batch, batch_id)
+            # Each evaluation of a batch loads and saves the stream's state, and two at once lock each other out. A
+            # cache does not prevent that, because Spark bypasses it where a plan uses the batch twice.
+            with materialized(batch) as rows:
+                if not rows.isEmpty():
+                    handle(rows, batch_id)
 
         trigger = {"processingTime": self.follow} if self.follow else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_rows).trigger(**trigger)

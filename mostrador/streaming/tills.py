@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +35,21 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     A repeat may come at any later time, so there is no watermark and every id is remembered. The state holds
     nothing but the ids and is spread evenly by them.
     """
-    return messages.dropDuplicates(["venta_id"])
+    return without_close_repeats(messages).dropDuplicates(["venta_id"])
+
+
+def without_close_repeats(messages: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, in the task that reads it.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a till that is stuck resending one message would
+    otherwise flood a single task.
+    """
+
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["venta_id"]), batch["venta_id"]))
+
+    return messages.mapInArrow(first_of_each_id, messages.schema)
 
 
 def as_sales(messages: DataFrame) -> DataFrame:

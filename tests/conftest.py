@@ -15,21 +15,17 @@ from tests.support import AS_IF_LARGE, settings, write_sources
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
-        "mostrador tests",
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.driver.memory": "6g",
-            # Tests run thousands of tiny plans, on which the JVM's optimising compiler and large pages only cost time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-            "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
-        },
-    )
+    values = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.driver.memory": "6g",
+        # Tests run thousands of tiny plans, on which the JVM's optimising compiler and large pages only cost time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
+    }
+    session = build_session("mostrador tests", values)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -22,7 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from mostrador.jobs.incremental import BUCKET_BYTES_SETTING
-from mostrador.operators.skew import HOT_KEY_ROWS_SETTING
 from mostrador.sources.schemas import SCHEMAS
 from mostrador.specs import spec_sql
 
@@ -32,7 +31,6 @@ Rows = DataFrame | pa.Table
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    HOT_KEY_ROWS_SETTING: 20,
     BUCKET_BYTES_SETTING: 4096,
 }
 

@@ -27,7 +27,8 @@ def crowded_dir(tmp_path_factory) -> str:
 
     def any_sale(number):
         buyer, day = f"C{chance.randrange(90_000)}", f"2024-0{chance.randint(3, 4)}-1{chance.randint(0, 1)}"
-        return sale(str(number), str(chance.randint(1, 999)), cliente_id=buyer, fecha=day, plataforma=chance.choice("AAB"))
+        price, platform = str(chance.randint(1, 999)), chance.choice("AAB")
+        return sale(str(number), price, cliente_id=buyer, fecha=day, plataforma=platform)
 
     return write_sources(tmp_path_factory.mktemp("crowded"), ventas=list(map(any_sale, range(120_000))))
 

@@ -102,8 +102,10 @@ def test_the_measures_that_models_report_are_exact(spark, tmp_path):
     sales = [sale(f"{buyer}{day}", cliente_id=buyer, fecha=day) for buyer in days for day in days[buyer]]
     data_dir = write_sources(tmp_path, ventas=sales)
 
-    assert [row[:4] for row in tuples(customer_segments(spark, data_dir))] == [("C1", 1, 3, 30.0), ("C2", 0, 2, 20.0)]
-    assert [row[:4] for row in tuples(repeat_purchase_model(spark, data_dir))] == [("C1", 2, 1, True), ("C2", 1, 10, False)]
+    segments, chances = (tuples(model(spark, data_dir)) for model in (customer_segments, repeat_purchase_model))
+
+    assert [row[:4] for row in segments] == [("C1", 1, 3, 30.0), ("C2", 0, 2, 20.0)]
+    assert [row[:4] for row in chances] == [("C1", 2, 1, True), ("C2", 1, 10, False)]
 
 
 def test_a_score_is_estimated_from_the_whole_text_and_nothing_else(spark, tmp_path):
@@ -132,7 +134,8 @@ def test_recommendations_are_the_best_scoring_games_not_yet_owned(spark, page_ce
         chances = [owners(owned, game) / (owners(owned) + 5) for owned in library]
         return (owners(game) / len(libraries) + sum(chances)) / (len(library) + 1)
 
-    sales = table(spark, "cliente_id string, juego_id string", [(who, game) for who in libraries for game in libraries[who]])
+    owned = [(who, game) for who in libraries for game in libraries[who]]
+    sales = table(spark, "cliente_id string, juego_id string", owned)
 
     found = tuples(recommend(sales, size=2, page_cells=page_cells))
 

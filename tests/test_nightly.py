@@ -23,7 +23,7 @@ from mostrador.operators.types import plain_numbers
 from mostrador.plans.reports import report_platforms, report_top_games
 from mostrador.plans.retail import CLEANED_DIR_SETTING
 from mostrador.plans.stored import stored_dataset
-from mostrador.storage.documents import Published
+from mostrador.storage.documents import publish
 from mostrador.storage.files import Journal
 from mostrador.storage.warehouse import Warehouse
 from tests.odd_rows import CATALOG, CUSTOMERS, LOG, REVIEWS
@@ -189,8 +189,11 @@ def test_an_audit_finds_an_altered_document_that_a_count_would_miss(spark, outpu
 
 
 def test_a_collection_that_reads_back_short_fails_the_load(spark, tmp_path):
+    warehouse = Warehouse(str(tmp_path))
+    publish(spark.range(2), warehouse.collection("ventas"))
+
     with pytest.raises(RuntimeError, match="holds 2 documents, but 3 were written"):
-        verify_collections({"ventas": Published(spark.range(2), written=3)}, Warehouse(str(tmp_path)))
+        verify_collections(spark, warehouse, {"ventas": 3})
 
 
 def test_a_run_starts_over_after_it_ended_or_its_inputs_changed(spark, tmp_path):

@@ -83,12 +83,14 @@ def test_stock_at_the_threshold_alerts_and_the_lowest_comes_first(spark, tmp_pat
 
 def test_log_activity_belongs_to_the_actor_and_not_to_the_level(spark, tmp_path):
     # The log lines are made up for the test.
-    events = ["INFO C1 LOGIN", "WARN C1 LOGIN desde:SISTEMA", "INFO C2 PURCHASE V1", "INFO C3 VIEW_GAME PURCHASE", "INFO"]
-    data_dir = write_sources(tmp_path / "in", logs_tienda=log(*(f"[2024-03-05 10:00:00] {text}" for text in events)))
+    events = ["INFO C1 LOGIN", "WARN C1 LOGIN desde:SISTEMA", "INFO C2 PURCHASE V1", "INFO C3 VIEW_GAME PURCHASE"]
+    lines = log(*(f"[2024-03-05 10:00:00] {text}" for text in [*events, "INFO"]))
+    data_dir = write_sources(tmp_path / "in", logs_tienda=lines)
 
     assert tuples(log_customer_activity(spark, data_dir)) == [("C1", 0, 2), ("C2", 1, 0)]
     assert log_events(spark, data_dir, str(tmp_path)).count() == 4
-    assert tuples(spark.read.parquet(f"{tmp_path}/cuarentena/logs_tienda"), "num_linea", "motivo") == [(5, "incompleta")]
+    quarantined = spark.read.parquet(f"{tmp_path}/cuarentena/logs_tienda")
+    assert tuples(quarantined, "num_linea", "motivo") == [(5, "incompleta")]
 
 
 def test_a_purchase_settles_the_carts_of_the_half_hour_before_it(spark, tmp_path):

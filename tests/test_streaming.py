@@ -4,24 +4,34 @@ from __future__ import annotations
 
 import json
 import random
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 
 from mostrador.jobs.upkeep import read_table
-from mostrador.sources.tables import FILES_PER_BATCH_SETTING
+from mostrador.sources.tables import FILES_PER_BATCH_SETTING, read_source
+from mostrador.storage.scratch import materialized
+from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming import dashboards
 from mostrador.streaming.monthly import stream_monthly_report
+from mostrador.streaming.runtime import StreamRun
 from mostrador.streaming.sale_feed import stream_sale_documents
 from mostrador.streaming.stock_alerts import stream_stock_alerts
-from mostrador.streaming.tills import from_broker
+from mostrador.streaming.tills import from_broker, till_feed, till_sales, without_close_repeats
 from mostrador.streaming.visits import stream_log_visits
 from tests.odd_rows import TILLS
 from tests.rows import log, message, stock_file
 from tests.support import (
     Arrivals,
+    Stop,
     assert_as_specified,
     assert_same_rows,
     frame,
+    plan_of,
     settings,
     source_rows,
     stopping_at,
@@ -42,6 +52,14 @@ TILL_JOBS = (
 )
 
 
+@contextmanager
+def stop_afterwards(batch):
+    """Let a job store its batch, and stop it before Spark learns of that."""
+    with materialized(batch) as rows:
+        yield rows
+    raise Stop
+
+
 def check_restarts(spark, tmp_path, data_dir, source, jobs):
     """Feed the source shuffled in four files, with one stop before a batch is stored and one right after."""
     arrivals, rows = Arrivals(tmp_path / "in", data_dir, source), source_rows(data_dir, source)
@@ -60,7 +78,7 @@ def check_restarts(spark, tmp_path, data_dir, source, jobs):
     with stopping_at("mostrador.storage.files.Journal.append"):
         together(*runs)
     arrivals.add(rows[2::4])
-    with stopping_at("pyspark.sql.classic.dataframe.DataFrame.unpersist"):
+    with patch("mostrador.streaming.runtime.materialized", stop_afterwards), pytest.raises(Exception, match="Stop"):
         together(*runs)
     arrivals.add(rows[3::4])
 
@@ -76,6 +94,18 @@ def test_visits_survive_disorder_and_stops(spark, tmp_path, sample_dir):
     check_restarts(spark, tmp_path, sample_dir, "logs_tienda", [stream_log_visits])
 
 
+def test_a_batch_is_handled_from_a_copy_that_is_gone_afterwards(spark, odd_dir, tmp_path):
+    plans = []
+
+    def join_with_itself(batch, _):
+        plans.append(plan_of(batch.join(batch.select("venta_id"), "venta_id")))
+
+    StreamRun("copia", Warehouse(str(tmp_path))).for_each_batch(till_sales(till_feed(spark, odd_dir)), join_with_itself)
+
+    assert len(plans) == 1 and "ExistingRDD" not in plans[0]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/batch-*"))
+
+
 def test_a_late_line_unites_two_visits_across_the_end_of_a_month(spark, tmp_path, empty_dir):
     arrivals = Arrivals(tmp_path / "in", empty_dir, "logs_tienda")
 
@@ -128,6 +158,15 @@ def test_a_live_table_can_be_read_from_outside_its_job(spark, tmp_path, empty_di
     assert tuples(read_table(spark, str(tmp_path), job="ventas_del_dia", table="dias"), "ingresos") == [(20.0,)]
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path):
+    flood = [message("stuck", "2025-01-01T10:00:00")] * 30_000 + TILLS
+    messages = read_source(spark, write_sources(tmp_path, ventas_tpv=flood), "ventas_tpv")
+
+    thinned = tuples(without_close_repeats(messages))
+
+    assert set(thinned) == set(tuples(messages)) and len(thinned) < 2 * len(TILLS)
+
+
 def test_messages_without_a_valid_price_are_quarantined(spark, odd_dir, tmp_path):
     stream_sale_documents(spark, odd_dir, str(tmp_path))
 

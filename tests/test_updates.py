@@ -12,7 +12,7 @@ from mostrador.jobs.incremental import QUARANTINE
 from mostrador.jobs.upkeep import unused_folders
 from mostrador.storage.snapshots import SnapshotStore
 from tests.odd_rows import ODD_SOURCES
-from tests.rows import SALES_HEADER, delivery, game, json_delivery, sale
+from tests.rows import delivery, game, json_delivery, sale
 from tests.support import (
     Arrivals,
     assert_as_specified,
@@ -63,8 +63,8 @@ def test_a_moved_sale_rewrites_only_its_two_months(spark, tmp_path):
 
     run()
     before = january_files()
-    lines = ["V2,2024-03-01,C1,J1,Orbe5,7.00,2,,", ",2024-01-01,C1,J1,Orbe5,1.00,1,,", "V1,2024-01-01,C1,J1,Orbe5,0,1,,"]
-    arrivals.add([delivery(1, "ventas", SALES_HEADER, *lines)])
+    lines = ["venta_id,fecha,precio,cantidad", "V2,2024-03-01,7.00,2", ",2024-01-01,1.00,1", "V1,2024-01-01,0,1"]
+    arrivals.add([delivery(1, "ventas", *lines)])
 
     assert tuples(run(), "mes", "ingresos_mes", "actualizado") == [(1, 10.0, False), (3, 14.0, True)]
     assert january_files() == before
@@ -111,8 +111,10 @@ def test_inferred_columns_take_new_fields_and_lose_no_value(spark, tmp_path):
         ("dlc", "struct<idiomas:array<string>,precio:bigint>", False, 2, 0),
         ("saldo", "decimal(2,1)", False, 5, 1),
     ]
-    assert tuples(spark.read.parquet(f"{tmp_path}/procesado/inferido_clientes"), "rescatado")[-1] == ([("saldo", "mucho")],)
-    assert tuples(spark.read.parquet(f"{tmp_path}/procesado/inferido_catalogo_juegos"), "posicion", "dlc", "rescatado") == [
+    customers = spark.read.parquet(f"{tmp_path}/procesado/inferido_clientes")
+    games = spark.read.parquet(f"{tmp_path}/procesado/inferido_catalogo_juegos")
+    assert tuples(customers, "rescatado")[-1] == ([("saldo", "mucho")],)
+    assert tuples(games, "posicion", "dlc", "rescatado") == [
         (1, {"idiomas": None, "precio": 4}, []),
         (2, {"idiomas": ["es"], "precio": None}, [("DLC", "2")]),
     ]
