@@ -16,7 +16,7 @@ from mostrador.functions.arithmetic import or_zero
 from mostrador.functions.parsing import empty_to_null, iso_date
 from mostrador.operators.sizing import across_cores
 from mostrador.sources.schemas import DAY, SCHEMAS, TEXT
-from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, replacing
 
 # The nightly sources and the format that each arrives in.
 RAW_FORMATS = {
@@ -54,14 +54,14 @@ def write_raw(rows: DataFrame, path: str, source: str) -> None:
     """Replace the folder at ``path`` with a source's rows as raw files, written in parallel."""
     match RAW_FORMATS[source]:
         case "csv":
-            rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
+            replacing(rows).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
         case "json":
-            _json_arrays(rows).write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+            replacing(_json_arrays(rows)).option("maxRecordsPerFile", 1).text(path)
         case "txt":
-            rows.sortWithinPartitions("num_linea").select("linea").write.mode("overwrite").text(path)
+            replacing(rows.sortWithinPartitions("num_linea").select("linea")).text(path)
         case _:
             files = across_cores(rows).withColumn("contenido", F.regexp_replace("contenido", r"\n\z", ""))
-            files.write.mode("overwrite").partitionBy("archivo").option("maxRecordsPerFile", 1).text(path)
+            replacing(files).partitionBy("archivo").option("maxRecordsPerFile", 1).text(path)
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:

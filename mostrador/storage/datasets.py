@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from mostrador.operators.types import named
@@ -15,10 +15,17 @@ CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": F
 # Spark tells a quoted empty field from a bare one only if its null marker is something else.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "enforceSchema": False}
 
+_REPLACE_WHOLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves no old partition behind and marks a finished write, whatever the cluster's defaults."""
+    return rows.write.mode("overwrite").options(**_REPLACE_WHOLE)
+
 
 def store_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet dataset at ``path``."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(rows).partitionBy(*partition_by).parquet(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -32,7 +39,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV dataset at ``path``; every file has a header."""
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    replacing(rows).options(**CSV_WRITE_OPTIONS).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from mostrador.operators.types import convert_types
+from mostrador.storage.datasets import replacing
 
 log = logging.getLogger(__name__)
 
@@ -33,15 +34,15 @@ def as_documents(rows: DataFrame) -> DataFrame:
     return convert_types(rows, DOCUMENT_TYPES)
 
 
-def publish(rows: DataFrame, path: str, partition: Column | None = None, *, replace: bool = True) -> Published:
-    """Write one document per row, null fields included, in place of the collection at ``path`` or added to it.
+def publish(rows: DataFrame, path: str, partition: Column | None = None) -> Published:
+    """Write one document per row, null fields included, in place of the collection at ``path``.
 
     The integer ``partition`` sorts the documents into subfolders that a search can skip; it is not a field.
     """
     documents, tally = as_documents(rows), Observation()
     folders = {} if partition is None else {PARTITION: partition}
     counted = documents.observe(tally, F.count("*").alias("written")).withColumns(folders)
-    counted.write.partitionBy(*folders).mode("overwrite" if replace else "append").options(**JSON_OPTIONS).json(path)
+    replacing(counted).partitionBy(*folders).options(**JSON_OPTIONS).json(path)
     written = tally.get["written"]
     log.info("%d documents written to %s", written, path)
     return Published(read_collection(rows.sparkSession, path, documents.schema), written)

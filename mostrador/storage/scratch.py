@@ -13,7 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mostrador.storage.datasets import store_parquet
+from mostrador.storage.datasets import read_parquet
 from mostrador.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     application.
     """
     folder = fresh_folder(rows.sparkSession, "step")
-    copy = store_parquet(rows, folder)
+    copy = _copy(rows, folder)
     system, location = locate(rows.sparkSession, folder)
     system.deleteOnExit(location)
     return copy
@@ -54,7 +54,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     folder = fresh_folder(rows.sparkSession, "batch")
     system, location = locate(rows.sparkSession, folder)
     try:
-        yield store_parquet(rows, folder)
+        yield _copy(rows, folder)
     finally:
         system.delete(location, True)
 
@@ -69,6 +69,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="mostrador-")

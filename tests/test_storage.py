@@ -15,7 +15,7 @@ from mostrador.storage.files import Journal
 from mostrador.storage.live import LiveTable
 from mostrador.storage.scratch import materialize, shared_folder
 from mostrador.storage.snapshots import SnapshotStore
-from tests.support import Stop, assert_same_rows, stored_documents, table, tuples
+from tests.support import Stop, assert_same_rows, settings, stored_documents, table, tuples
 
 COLUMNS = "part int, value string"
 
@@ -35,7 +35,8 @@ def test_an_empty_result_replaces_a_collection_with_an_empty_one(spark, tmp_path
     rows, path = table(spark, COLUMNS, [(1, "a")]), str(tmp_path / "documents")
     publish(rows, path, F.col("part"))
 
-    documents, written = publish(rows.where("part > 1"), path, F.col("part"))
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        documents, written = publish(rows.where("part > 1"), path, F.col("part"))
 
     assert (documents.columns, documents.count(), written) == (["part", "value"], 0, 0)
 
