@@ -21,7 +21,9 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> Warehouse:
         """The warehouse at ``output_dir``; without one, a new warehouse in the session's shared folder."""
-        root = str(output_dir).rstrip("/") if output_dir else fresh_folder(spark, "output")
+        if output_dir:
+            return cls(str(output_dir).rstrip("/"))
+        root = fresh_folder(spark, "output")
         log.info("outputs go to %s", root)
         return cls(root)
 
