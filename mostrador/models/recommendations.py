@@ -7,7 +7,6 @@ game or walk-in account can unbalance, and every candidate is scored.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterable, Iterator
 from datetime import date
@@ -21,10 +20,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.cooccurrence import pair_counts
-from mostrador.operators.ordered import rank_rows
+from mostrador.operators.cooccurrence import count_together
 from mostrador.operators.selection import stack, top_per_group
-from mostrador.plans.baskets import game_libraries, owners_per_game
+from mostrador.plans.baskets import game_libraries
 from mostrador.plans.retail import Retail
 from mostrador.storage.scratch import materialize
 
@@ -40,65 +38,54 @@ _SCORES = "cliente_id string, juego_id string, puntaje double"
 
 
 class _Page(NamedTuple):
-    """``chances[i, j]`` that an owner of ``owned[i]`` has ``offered[j]``, and each offered game's overall share."""
+    """``chances[i, j]`` that an owner of ``games[i]`` has ``offered[j]``, and each offered game's overall share."""
 
-    owned: pa.Array
+    games: pa.Array
     offered: pa.Array
     chances: np.ndarray
     popularity: np.ndarray
 
 
-def recommend(sales: DataFrame, size: int, page_cells: int = PAGE_CELLS) -> DataFrame:
+def recommend(sales: DataFrame, size: int) -> DataFrame:
     """For each customer in ``sales``, the ``size`` best-scoring games there that they have not bought."""
     libraries = game_libraries(sales)
-    owners = rank_rows(owners_per_game(libraries), [], ["item"], "number")
-    customers, games = libraries.count(), owners.count()
-    per_page = max(1, page_cells // max(games, 1))
-    pages = owners.select(F.col("item").alias("other"), F.floor((F.col("number") - 1) / per_page).alias("page"))
-    # A game's chance given itself is never used, so that cell carries the game's popularity.
-    base = F.when(F.col("item") == F.col("other"), customers).otherwise(F.col("owners") + SHRINKAGE)
-    model = pair_counts(libraries).join(owners, "item").join(pages, "other")
-    model = model.select("page", "item", "other", (F.col("baskets") / base).cast("float").alias("chance"))
-
-    def scored(chances: DataFrame) -> DataFrame:
-        return libraries.mapInArrow(partial(_score, page=_to_page(chances.drop("page").toArrow()), size=size), _SCORES)
-
-    if games <= per_page:
-        candidates = scored(model)
+    counted, pairs = count_together(libraries)
+    customers, games = libraries.count(), counted.toArrow().sort_by("item")
+    per_page = max(1, PAGE_CELLS // max(len(games), 1))
+
+    def scored(offered: pa.Table, their_pairs: DataFrame) -> DataFrame:
+        page = _model_page(games, offered, their_pairs.toArrow(), customers)
+        return libraries.mapInArrow(partial(_score, page=page, size=size), _SCORES)
+
+    if len(games) <= per_page:
+        candidates = scored(games, pairs)
     else:
-        model = materialize(model)
-        paged = (model.where(F.col("page") == page) for page in range(math.ceil(games / per_page)))
-        candidates = stack(materialize(scored(chances)) for chances in paged)
+        pairs, pages = materialize(pairs), (games.slice(start, per_page) for start in range(0, len(games), per_page))
+        in_page = ((page, pairs.where(F.col("other").isin(page["item"].to_pylist()))) for page in pages)
+        candidates = stack(materialize(scored(*page)) for page in in_page)
     best = top_per_group(candidates, ["cliente_id"], [F.desc("puntaje"), F.asc("juego_id")], size)
     return best.select("cliente_id", "posicion", "juego_id", "puntaje")
 
 
-def _to_page(cells: pa.Table) -> _Page:
-    owned, offered = (pc.unique(cells[name]).sort() for name in ("item", "other"))
-    chances = np.zeros((len(owned) + 1, len(offered)), np.float32)
-    chances[_places(cells["item"], owned), _places(cells["other"], offered)] = cells["chance"].to_numpy()
-    return _Page(owned, offered, chances, chances[_places(offered, owned), np.arange(len(offered))])
+def _model_page(games: pa.Table, offered: pa.Table, pairs: pa.Table, customers: int) -> _Page:
+    rows, columns = (table["item"].combine_chunks() for table in (games, offered))
+    together = np.bitwise_count(games["marks"].to_numpy()[:, None] & offered["marks"].to_numpy()).astype(np.int64)
+    together[_places(pairs["item"], rows), _places(pairs["other"], columns)] += pairs["baskets"].to_numpy()
+    chances = together / (games["holders"].to_numpy()[:, None] + SHRINKAGE)
+    popularity = offered["holders"].to_numpy() / customers
+    return _Page(rows, columns, chances.astype(np.float32), popularity.astype(np.float32))
 
 
 def _places(games: pa.Array, among: pa.Array) -> np.ndarray:
-    """Each game's place in ``among``, or -1, which in the chances is a spare row of zeros."""
+    """Each game's place in ``among``, or -1."""
     return pc.index_in(games, among).fill_null(-1).to_numpy()
 
 
 def _score(batches: Iterable[pa.RecordBatch], page: _Page, size: int) -> Iterator[pa.RecordBatch]:
-    step = max(1, _SCORE_CELLS // max(len(page.offered), 1))
+    """The best ``size`` games of the page for each library, a block of libraries at a time."""
+    step, kept = max(1, _SCORE_CELLS // max(len(page.offered), 1)), min(size, len(page.offered))
     for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        games, lengths = block["items"].flatten(), block["items"].value_lengths().to_numpy()
-        rows, starts = _places(games, page.owned), np.cumsum(lengths) - lengths
-        scores = np.tile(page.popularity, (len(block), 1))
-        for nth in range(lengths.max()):
-            longer = np.flatnonzero(lengths > nth)
-            scores[longer] += page.chances[rows[starts[longer] + nth]]
-        scores /= lengths[:, None] + 1
-
-        owner, column = np.repeat(np.arange(len(block)), lengths), _places(games, page.offered)
-        scores[owner[column >= 0], column[column >= 0]] = -1
-        kept = min(size, len(page.offered))
+        scores = _library_scores(block["items"], page)
         customer = np.repeat(np.arange(len(block)), kept)
         game = np.argpartition(scores, -kept, axis=1)[:, -kept:].ravel()
         score = scores[customer, game].astype(np.float64)
@@ -106,6 +93,20 @@ def _score(batches: Iterable[pa.RecordBatch], page: _Page, size: int) -> Iterato
         yield pa.record_batch(best).filter(score >= 0)
 
 
+def _library_scores(libraries: pa.ListArray, page: _Page) -> np.ndarray:
+    """A row per library and a column per offered game; -1 for a game that is already owned."""
+    games, lengths = libraries.flatten(), libraries.value_lengths().to_numpy()
+    rows, starts = _places(games, page.games), np.cumsum(lengths) - lengths
+    scores = np.tile(page.popularity, (len(libraries), 1))
+    for nth in range(lengths.max()):
+        longer = np.flatnonzero(lengths > nth)
+        scores[longer] += page.chances[rows[starts[longer] + nth]]
+    scores /= lengths[:, None] + 1
+    owner, column = np.repeat(np.arange(len(libraries)), lengths), _places(games, page.offered)
+    scores[owner[column >= 0], column[column >= 0]] = -1
+    return scores
+
+
 def game_recommendations(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1), size: int = 10
 ) -> DataFrame:

@@ -1,77 +1,120 @@
-"""Exact counts of items that occur together in baskets, without a row for each pair within a basket.
+"""Exact counts of items that occur together, without a row for each pair within a basket.
 
-Every task indexes a block of baskets by item and tallies each item's companions in Arrow, as in a sparse matrix
-product. It emits one subtotal per combination, so its output is bounded by the catalogue however many baskets it
-reads, and a basket with every item adds nothing to the shuffle beyond that.
+Baskets have a unique ``basket`` and a list ``items`` of distinct strings. Tasks emit subtotals for whole blocks of
+them, and a basket that holds nearly every item is never expanded into its pairs at all.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import sum_or_zero
-from mostrador.operators.selection import stack
+from mostrador.operators.basket_blocks import count_extensions, count_pairs
+from mostrador.operators.selection import stack, top_per_group
+from mostrador.operators.skew import lookup
 from mostrador.storage.scratch import materialize
 
-# Sending the functions themselves spares the executors an installation of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # What one task holds in memory at a time: the items of a block of baskets, and a page of sets to extend.
 BLOCK_ITEMS = 2_000_000
 PAGE_SETS = 200_000
 
+# Of the baskets with more items than this, so many of the longest are counted by a bit each instead of by pairs.
+LONG_BASKET = 200
+MARKED_BASKETS = 8
 
-def pair_counts(baskets: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """``(item, other, baskets)`` for any two items that share a basket, in both orders and each item with itself.
 
-    The column ``items`` of ``baskets`` lists distinct strings.
-    """
-    subtotals = baskets.select("items").mapInArrow(
-        partial(_count_pairs, block_items=block_items), "item string, other string, baskets bigint"
+class Cooccurrence(NamedTuple):
+    """Two items share the ``baskets`` of their row in ``pairs``, if any, and one more per bit in both ``marks``."""
+
+    items: DataFrame
+    """``(item, holders, marks)``: how many baskets hold the item, and which of the marked ones."""
+    pairs: DataFrame
+    """``(item, other, baskets)`` in both orders, over the unmarked baskets."""
+
+
+def count_together(baskets: DataFrame) -> Cooccurrence:
+    """How often each item occurs, and each two items together."""
+    size = F.size("items")
+    longest = baskets.where(size > LONG_BASKET).orderBy(size.desc(), "basket").select("basket").take(MARKED_BASKETS)
+    mark = F.coalesce(*(F.when(F.col("basket") == row.basket, 1 << bit) for bit, row in enumerate(longest)), F.lit(0))
+    items = (
+        baskets.select(F.explode("items").alias("item"), mark.alias("mark"))
+        .groupBy("item")
+        .agg(F.count("*").alias("holders"), F.bit_or("mark").alias("marks"))
     )
-    halves = subtotals.groupBy("item", "other").agg(F.sum("baskets").alias("baskets"))
-    mirrored = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
-    return halves.select(F.inline(F.array_distinct(mirrored)), "baskets")
+    swapped = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    pairs = _pair_counts(baskets.where(mark == 0))
+    both_orders = pairs.select(F.inline(F.array(F.struct("item", "other"), swapped)), "baskets")
+    return Cooccurrence(materialize(items), both_orders)
+
+
+def top_companions(baskets: DataFrame, limit: int) -> DataFrame:
+    """For each ``item``, the ``limit`` others that share most ``baskets`` with it; ties go by ``other``.
+
+    The rows are numbered by ``position`` and also give ``holders`` and ``other_holders``.
+    """
+    items, pairs = count_together(baskets)
+    others = items.toDF("other", "other_holders", "other_marks")
+    marked = F.bit_count(F.col("marks").bitwiseAND(F.col("other_marks")))
+
+    def best(candidates: DataFrame, key: str, size: int) -> DataFrame:
+        return top_per_group(candidates, [key], [F.desc("baskets"), F.asc("other")], size, "position")
+
+    described = lookup(lookup(pairs, items, ["item"], ["other"]), others, ["other"], ["item"])
+    paired = best(described.withColumn("baskets", F.col("baskets") + marked), "item", limit)
+
+    # Items that meet in marked baskets only rank by marks and name alone, so the best few for each value of the marks
+    # stand in for all of them. One more than the limit is kept because an item may find itself among those.
+    first_by_name = top_per_group(others, ["other_marks"], [F.asc("other")], limit + 1, "position")
+    offers = first_by_name.withColumn("marks", F.explode(F.sequence(F.lit(1), F.lit(2**MARKED_BASKETS - 1))))
+    stand_ins = best(offers.withColumn("baskets", marked).where(F.col("baskets") > 0), "marks", limit + 1)
+    unpaired = items.join(F.broadcast(stand_ins), "marks").where(F.col("item") != F.col("other"))
+
+    contenders = stack([paired, unpaired]).groupBy("item", "other", "holders", "other_holders")
+    return best(contenders.agg(F.max("baskets").alias("baskets")), "item", limit)
 
 
-def frequent_sets(
-    baskets: DataFrame, least_baskets: int, largest: int, block_items: int = BLOCK_ITEMS, page_sets: int = PAGE_SETS
-) -> DataFrame:
-    """``(items, baskets)`` for every sorted set of 2 to ``largest`` items that ``least_baskets`` baskets contain.
+def frequent_sets(baskets: DataFrame, least_baskets: int, largest: int) -> DataFrame:
+    """``(items, baskets)`` for every sorted set of up to ``largest`` items that ``least_baskets`` baskets contain.
 
-    Sets grow one item per pass, and only frequent sets are extended (Agrawal and Srikant, 1994). Besides ``items``,
-    ``baskets`` needs a unique column ``basket``.
+    Rare items are taken out of the baskets first. Sets then grow one item per pass, and only frequent sets are
+    extended (Agrawal and Srikant, 1994).
     """
 
     def frequent(counts: DataFrame) -> DataFrame:
         return materialize(counts.where(F.col("baskets") >= least_baskets))
 
-    pairs = pair_counts(baskets, block_items).where(F.col("item") < F.col("other"))
-    levels = [frequent(pairs.select(F.array("item", "other").alias("items"), "baskets"))]
-    blocks = math.ceil(baskets.agg(sum_or_zero(F.size("items"))).first()[0] / block_items)
-    cores = baskets.sparkSession.sparkContext.defaultParallelism
-    for size in range(3, largest + 1):
-        known = levels[-1].count()
-        if known == 0:
-            break
-        pages = max(math.ceil(known / page_sets), cores // blocks)
-        levels.append(frequent(_extensions(baskets.where(F.size("items") >= size), levels[-1], blocks, pages)))
+    held = baskets.select("basket", F.explode("items").alias("item"))
+    common = frequent(held.groupBy("item").agg(F.count("*").alias("baskets")))
+    kept = lookup(held, common, ["item"], ["basket"]).dropna(subset="baskets")
+    baskets = materialize(kept.groupBy("basket").agg(F.collect_list("item").alias("items")))
+
+    blocks = math.ceil(common.agg(sum_or_zero("baskets")).first()[0] / BLOCK_ITEMS)
+    levels = [common.select(F.array("item").alias("items"), "baskets")]
+    while len(levels) < largest and (known := levels[-1].count()):
+        long_enough = baskets.where(F.size("items") > len(levels))
+        if len(levels) == 1:
+            counts = _pair_counts(long_enough).select(F.array("item", "other").alias("items"), "baskets")
+        else:
+            counts = _extensions(long_enough, levels[-1], blocks, pages=math.ceil(known / PAGE_SETS))
+        levels.append(frequent(counts))
     return stack(levels)
 
 
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    counter = partial(count_pairs, block_items=BLOCK_ITEMS)
+    subtotals = baskets.select("items").mapInArrow(counter, "item string, other string, baskets bigint")
+    return subtotals.groupBy("item", "other").agg(F.sum("baskets").alias("baskets"))
+
+
 def _extensions(baskets: DataFrame, sets: DataFrame, blocks: int, pages: int) -> DataFrame:
     """Count each of ``sets`` with one later item added. Every block of baskets meets every page of sets once."""
+    pages = max(pages, baskets.sparkSession.sparkContext.defaultParallelism // blocks)
 
     def one_of(parts: int, by: str) -> Column:
         return F.pmod(F.hash(by), F.lit(parts))
@@ -84,65 +127,7 @@ def _extensions(baskets: DataFrame, sets: DataFrame, blocks: int, pages: int) ->
     return (
         blocked.groupBy("block", "page")
         .cogroup(paged.groupBy("block", "page"))
-        .applyInArrow(_count_extensions, "prefix array<string>, other string, baskets bigint")
+        .applyInArrow(count_extensions, "prefix array<string>, other string, baskets bigint")
         .groupBy(F.array_append("prefix", F.col("other")).alias("items"))
         .agg(F.sum("baskets").alias("baskets"))
     )
-
-
-class _Block:
-    """Baskets with their items coded in sorted order, and for each item the baskets that hold it."""
-
-    def __init__(self, baskets: pa.ListArray) -> None:
-        self.items = pc.unique(baskets.flatten()).sort()
-        codes = pc.index_in(baskets.flatten(), self.items)
-        self._baskets = pa.ListArray.from_arrays(baskets.offsets, codes)
-        by_item = pc.list_parent_indices(baskets).to_numpy()[np.argsort(codes.to_numpy(), kind="stable")]
-        self._holders = np.split(by_item, np.cumsum(np.bincount(codes.to_numpy()))[:-1])
-
-    def companions(self, codes: list[int], first: int) -> tuple[np.ndarray, np.ndarray]:
-        """The item codes from ``first`` on that occur in baskets with all of ``codes``, and how often."""
-        holders = reduce(partial(np.intersect1d, assume_unique=True), (self._holders[code] for code in codes))
-        counts = np.bincount(self._baskets.take(holders).flatten().to_numpy())[first:]
-        present = np.flatnonzero(counts)
-        return present + first, counts[present]
-
-    def subtotals(self, name: str, labels: pa.Array, tallies: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        """One row per label and companion."""
-        others, counts = zip(*tallies)
-        repeated = labels.take(np.repeat(np.arange(len(labels)), [len(found) for found in others]))
-        columns = {name: repeated, "other": self.items.take(np.concatenate(others)), "baskets": np.concatenate(counts)}
-        return pa.record_batch(columns)
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], block_items: int) -> Iterator[_Block]:
-    pending, size = [], 0
-    for batch in batches:
-        pending.append(batch.column(0))
-        size += len(batch.column(0).flatten())
-        if size >= block_items:
-            yield _Block(pa.concat_arrays(pending))
-            pending, size = [], 0
-    if size:
-        yield _Block(pa.concat_arrays(pending))
-
-
-def _count_pairs(batches: Iterable[pa.RecordBatch], block_items: int) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, block_items):
-        for codes in _portions(range(len(block.items))):
-            yield block.subtotals("item", block.items.take(codes), [block.companions([code], code) for code in codes])
-
-
-def _count_extensions(baskets: pa.Table, sets: pa.Table) -> pa.Table:
-    block = _Block(baskets["items"].combine_chunks())
-    code = {item: place for place, item in enumerate(block.items.to_pylist())}
-    prefixes = [prefix for prefix in sets["items"].to_pylist() if all(item in code for item in prefix)]
-    if not prefixes:
-        return pa.table({})
-    tallies = [block.companions([code[item] for item in prefix], code[prefix[-1]] + 1) for prefix in prefixes]
-    return pa.table(block.subtotals("prefix", pa.array(prefixes, sets["items"].type), tallies))
-
-
-def _portions(values: Iterable, size: int = 128) -> Iterator[list]:
-    remaining = iter(values)
-    return iter(lambda: list(islice(remaining, size)), [])

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import ratio
-from mostrador.operators.cooccurrence import frequent_sets, pair_counts
-from mostrador.operators.selection import top_per_group
+from mostrador.operators.cooccurrence import frequent_sets, top_companions
 from mostrador.plans.retail import Retail
 from mostrador.storage.scratch import materialize
 
@@ -24,29 +23,17 @@ def game_libraries(sales: DataFrame) -> DataFrame:
     return materialize(owned.agg(F.sort_array(F.collect_set("juego_id")).alias("items")))
 
 
-def owners_per_game(libraries: DataFrame) -> DataFrame:
-    """``(item, owners)`` for every owned game."""
-    return libraries.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("owners"))
-
-
 def companion_games(sales: DataFrame, size: int) -> DataFrame:
     """For each game, the ``size`` others with most owners in common, with confidence and lift."""
     libraries = game_libraries(sales)
-    owners = owners_per_game(libraries)
-    pairs = pair_counts(libraries).where(F.col("item") != F.col("other"))
-    confidence = ratio("baskets", "owners")
-    return (
-        top_per_group(pairs, ["item"], [F.desc("baskets"), F.asc("other")], size)
-        .join(owners, "item")
-        .join(owners.toDF("other", "other_owners"), "other")
-        .select(
-            F.col("item").alias("juego_id"),
-            "posicion",
-            F.col("other").alias("otro_juego_id"),
-            F.col("baskets").alias("clientes"),
-            confidence.alias("confianza"),
-            (confidence / ratio("other_owners", F.lit(libraries.count()))).alias("afinidad"),
-        )
+    confidence = ratio("baskets", "holders")
+    return top_companions(libraries, size).select(
+        F.col("item").alias("juego_id"),
+        F.col("position").alias("posicion"),
+        F.col("other").alias("otro_juego_id"),
+        F.col("baskets").alias("clientes"),
+        confidence.alias("confianza"),
+        (confidence / ratio("other_holders", F.lit(libraries.count()))).alias("afinidad"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -137,7 +138,8 @@ def test_recommendations_are_the_best_scoring_games_not_yet_owned(spark, page_ce
     owned = [(who, game) for who in libraries for game in libraries[who]]
     sales = table(spark, "cliente_id string, juego_id string", owned)
 
-    found = tuples(recommend(sales, size=2, page_cells=page_cells))
+    with patch("mostrador.models.recommendations.PAGE_CELLS", page_cells):
+        found = tuples(recommend(sales, size=2))
 
     assert found == [
         (who, place, game, pytest.approx(score(library, game), rel=1e-5))

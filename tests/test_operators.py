@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise, product
+from itertools import combinations, pairwise, permutations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from mostrador.operators.cooccurrence import frequent_sets, pair_counts
+from mostrador.operators.cooccurrence import count_together, frequent_sets, top_companions
 from mostrador.operators.graphs import connected_components, page_rank
 from mostrador.operators.merge import plan_merge
 from mostrador.operators.ordered import carry_forward, rank_rows
@@ -164,25 +165,44 @@ def test_page_rank_reaches_the_stationary_probabilities(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.fixture(scope="module")
-def baskets() -> list[list[str]]:
-    chance, items = random.Random(5), [*"abcdefghij", "", "ﬁ", "😀"]
-    return [sorted(items), *(sorted(chance.sample(items, chance.randint(1, 7))) for _ in range(150))]
+def random_baskets(count: int, longest: int) -> list[list[str]]:
+    """One basket with every item, and ``count`` others."""
+    chance, items = random.Random(5), [*"abcdefghijklmnopq", "", "ﬁ", "😀"]
+    return [sorted(items), *(sorted(chance.sample(items, chance.randint(1, longest))) for _ in range(count))]
 
 
-def test_pair_counts_add_up_over_blocks(spark, baskets):
-    expected = Counter(pair for basket in baskets for pair in product(basket, repeat=2))
+def basket_table(spark, baskets):
+    return table(spark, "basket int, items array<string>", enumerate(baskets))
 
-    found = pair_counts(table(spark, "items array<string>", zip(baskets)), block_items=40)
 
-    assert tuples(found) == sorted((*pair, count) for pair, count in expected.items())
+@pytest.mark.parametrize("count, long_basket", [(150, 99), (14, 3), (5, 3)], ids=["unmarked", "mixed", "mostly marked"])
+def test_top_companions_count_every_basket(spark, count, long_basket):
+    baskets = random_baskets(count, longest=9)
+    together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    ranked = {item: sorted((-n, other) for (one, other), n in together.items() if one == item) for item in baskets[0]}
 
+    with patch.multiple("mostrador.operators.cooccurrence", BLOCK_ITEMS=40, LONG_BASKET=long_basket):
+        found = top_companions(basket_table(spark, baskets), 3)
 
-def test_frequent_sets_add_up_over_blocks_and_pages(spark, baskets):
-    expected = Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(basket, size))
-    rows = table(spark, "basket int, items array<string>", enumerate(baskets))
+    assert tuples(found, "item", "position", "other", "baskets") == [
+        (item, place, other, -negated) for item in ranked for place, (negated, other) in enumerate(ranked[item][:3], 1)
+    ]
+
+
+def test_a_basket_with_every_item_gives_no_pairs(spark):
+    baskets = basket_table(spark, [[f"{number:05}" for number in range(20_000)], ["00007", "19999"]])
+
+    assert count_together(baskets).pairs.count() == 2
+    found = top_companions(baskets, 2).where("item IN ('00000', '00007')")
+    assert tuples(found, "other", "baskets") == [("00000", 1), ("00001", 1), ("00002", 1), ("19999", 2)]
+
+
+def test_frequent_sets_add_up_over_blocks_and_pages(spark):
+    baskets = [*random_baskets(150, longest=10), ["a", "rare"]]
+    expected = Counter(items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(basket, size))
 
-    found = frequent_sets(rows, least_baskets=6, largest=4, block_items=200, page_sets=50)
+    with patch.multiple("mostrador.operators.cooccurrence", BLOCK_ITEMS=200, PAGE_SETS=50):
+        found = tuples(frequent_sets(basket_table(spark, baskets), least_baskets=6, largest=4))
 
-    assert tuples(found) == sorted((list(items), count) for items, count in expected.items() if count >= 6)
-    assert any(len(items) == 4 for items, _ in tuples(found))
+    assert found == sorted((list(items), count) for items, count in expected.items() if count >= 6)
+    assert any(len(items) == 4 for items, _ in found)
