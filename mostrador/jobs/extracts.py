@@ -15,20 +15,32 @@ from mostrador.storage.warehouse import Warehouse
 
 
 def log_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse the store log into typed events with their details; quarantine invalid lines with their numbers."""
+    """The store log as a table.
+
+    One row per valid line. ``objeto`` is the game or sale that it names, and ``detalle`` its key and value pairs.
+    Other lines are quarantined with their numbers.
+    """
     lines = Retail(spark, data_dir).raw("logs_tienda")
     store_parquet(invalid_lines(lines), Warehouse.at(spark, output_dir).quarantine("logs_tienda"))
     return with_details(parse_events(across_cores(lines)))
 
 
 def sales_load_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Account for every raw sales row, loaded or dropped, and quarantine the dropped ones with their reason."""
+    """Show that cleaning loses no sales row unexplained.
+
+    One row per fate, loaded or dropped, with rows, units and amount; together they make up the raw table. The dropped
+    rows are quarantined.
+    """
     raw = Retail(spark, data_dir).raw("ventas")
     dropped = store_parquet(dropped_sales(raw), Warehouse.at(spark, output_dir).quarantine("ventas"))
     return plain_numbers(load_balance(raw, dropped))
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a sketch of each platform's daily buyers, and estimate distinct buyers by day, month, quarter and year."""
+    """Estimate each platform's buyers per day, month, quarter and year.
+
+    Stores one mergeable sketch per platform and day, from which any longer period is answered without the sales.
+    Sales are counted exactly.
+    """
     daily = daily_buyer_sketches(Retail(spark, data_dir).sales("plataforma", "fecha", "cliente_id"))
     return buyers_per_period(store_parquet(daily, Warehouse.at(spark, output_dir).dataset("compradores_diarios")))

@@ -52,34 +52,58 @@ def ingest_inferred(deliveries: DataFrame, source: str, warehouse: Warehouse) ->
 
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered sales CSV files into typed rows, coping with changed columns and malformed lines."""
+    """Load the sales files that stores deliver, whatever columns each one has.
+
+    One typed row per readable line, identified by delivery and line number. Files without a ``venta_id`` column and
+    lines with broken quotes or the wrong number of fields are quarantined.
+    """
     return ingest(read_source(spark, data_dir, "entregas"), "ventas", Warehouse.at(spark, output_dir))
 
 
 def ingest_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered customer CSV files into typed rows, leaving out mail addresses."""
+    """Load the customer files that stores deliver, without their mail addresses.
+
+    One typed row per readable line, identified by delivery and line number. Rejected lines are recorded without their
+    text.
+    """
     return ingest(read_source(spark, data_dir, "entregas"), "clientes", Warehouse.at(spark, output_dir))
 
 
 def ingest_catalog_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered JSON catalogue files into typed rows; a field of the wrong JSON type is null."""
+    """Load the catalogue files that publishers deliver.
+
+    One typed row per object, identified by delivery and position. A field of the wrong JSON type is null; a file that
+    is not one array of objects is quarantined.
+    """
     return ingest(read_source(spark, data_dir, "entregas"), "catalogo_juegos", Warehouse.at(spark, output_dir))
 
 
 def ingest_reviews_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read delivered JSON review files into typed rows, keeping their free text intact."""
+    """Load the delivered review files, with every character of their texts.
+
+    One typed row per object, identified by delivery and position. A field of the wrong JSON type is null; a file that
+    is not one array of objects is quarantined.
+    """
     return ingest(read_source(spark, data_dir, "entregas"), "resenas", Warehouse.at(spark, output_dir))
 
 
 def ingest_inferred_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load all delivered files with types inferred from their content, and describe every stored column."""
+    """Load all deliveries under the schema that their own values suggest, so that new fields are kept.
+
+    One row per stored column: its type, whether the source declares it, and how many values fit it or had to be
+    rescued as text.
+    """
     deliveries, warehouse = read_source(spark, data_dir, "entregas"), Warehouse.at(spark, output_dir)
     loads = (partial(ingest_inferred, deliveries, source, warehouse) for source in RECORD_SCHEMAS)
     return stack(side_by_side(spark, *loads))
 
 
 def catalog_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check delivered catalogue records against the games collection's rules; store valid and rejected ones apart."""
+    """Tell publishers which delivered games cannot be admitted, and why.
+
+    One row per record, with every missing or wrongly typed field in ``motivos``. Valid and rejected records are
+    stored apart.
+    """
     warehouse, source = Warehouse.at(spark, output_dir), "catalogo_juegos"
     delivered = records(parse_deliveries(read_source(spark, data_dir, "entregas"), source))
     checked = delivered.withColumns({"motivos": game_violations(), "registro": F.to_json("campos")})

@@ -69,7 +69,11 @@ def count_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
 def nightly_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, multiline_csv: bool = False
 ) -> DataFrame:
-    """The whole nightly run, from raw files to verified documents. After a stop it resumes at the failed stage."""
+    """The job to schedule each night: land the raw files, clean, report, publish and verify.
+
+    One row per output with its stage and number of rows. If a stage fails the run ends there, and the next run with
+    the same output folder and unchanged sources takes up at that stage.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     inputs = [fingerprint(spark, source_path(spark, data_dir, name)) for name in RAW_FORMATS]
     stages = {

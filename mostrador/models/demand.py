@@ -74,7 +74,10 @@ def _calendar_features(cutoff: date) -> Column:
 def demand_forecast(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 12, 1), days: int = 31
 ) -> DataFrame:
-    """Forecast daily units per game category for the month from the cut-off, to plan stock for seasonal peaks."""
+    """How many units each category will sell per day, learned from the sales before the ``cutoff``.
+
+    One row per category and each of ``days`` days from then on, with the real units beside the forecast.
+    """
     retail = Retail(spark, data_dir)
     sales = with_listing(retail.sales(*LISTING_KEY, "fecha", "cantidad"), retail.listings())
     return forecast_units(sales, cutoff, days)

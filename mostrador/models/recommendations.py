@@ -110,6 +110,9 @@ def _library_scores(libraries: pa.ListArray, page: _Page) -> np.ndarray:
 def game_recommendations(
     spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1), size: int = 10
 ) -> DataFrame:
-    """Learn customers' tastes from their purchases before the cut-off, and recommend games they have not bought."""
+    """What to offer each customer next, learned from the sales before the ``cutoff``.
+
+    The ``size`` best-scoring games that the customer had not bought by then, numbered.
+    """
     sales = Retail(spark, data_dir).sales("cliente_id", "juego_id", "fecha")
     return recommend(sales.where(F.col("fecha") < cutoff), size)

@@ -61,5 +61,8 @@ def repurchase_chances(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1)) -> DataFrame:
-    """Learn how likely each customer is to buy again in the next quarter, to find those who are drifting away."""
+    """Who is likely to come back within three months, learned from the sales before the ``cutoff``.
+
+    One row per earlier buyer with the ``probabilidad``, and in ``recompro`` what really happened.
+    """
     return repurchase_chances(Retail(spark, data_dir).sales("cliente_id", "fecha"), cutoff)

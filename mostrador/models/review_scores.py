@@ -46,7 +46,11 @@ def estimate_scores(training: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def review_score_model(spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1)) -> DataFrame:
-    """Learn scores from the texts of well-formed reviews before the cut-off, and estimate those of all others."""
+    """What score a review's text suggests, learned from the well-formed reviews before the ``cutoff``.
+
+    One row for every other review. A large gap to the given score points to a slip, and a missing score can be filled
+    in.
+    """
     reviews = across_cores(read_source(spark, data_dir, "resenas"))
     usable = F.col("puntuacion").between(LOWEST_SCORE, HIGHEST_SCORE) & (iso_date(F.col("fecha")) < cutoff)
     estimated = estimate_scores(reviews.where(usable), reviews.where(~usable.eqNullSafe(True)))

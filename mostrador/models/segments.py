@@ -42,6 +42,10 @@ def assign_segments(measures: DataFrame, segments: int, seed: int) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Learn customer segments from how recently, how often and how much each customer buys."""
+    """Group the buyers for marketing by recency, frequency and spend.
+
+    One row per customer with a dated sale, with the three measures and the learned ``segmento``, whose number has no
+    meaning of its own.
+    """
     sales = Retail(spark, data_dir).sales("cliente_id", "fecha", "total")
     return assign_segments(buying_measures(sales), segments, seed)

@@ -49,13 +49,21 @@ def bundle_candidates(sales: DataFrame, least_customers: int, least_share: float
 
 
 def games_bought_together(spark: SparkSession, data_dir: str, *, size: int = 5) -> DataFrame:
-    """For each game, the other games that most of its buyers also bought."""
+    """What to suggest beside each game.
+
+    Its ``size`` companions with most owners in common. ``confianza`` is the share of its owners who have the other,
+    and ``afinidad`` that share relative to all customers.
+    """
     return companion_games(Retail(spark, data_dir).sales("cliente_id", "juego_id"), size)
 
 
 def frequent_game_bundles(
     spark: SparkSession, data_dir: str, *, least_customers: int = 10, least_share: float = 0.005, largest: int = 4
 ) -> DataFrame:
-    """Sets of two to four games that many customers own together, as candidates for bundles."""
+    """Which games could be sold as a pack.
+
+    One row per set of two to ``largest`` games that at least ``least_customers`` customers and ``least_share`` of all
+    buyers own whole.
+    """
     sales = Retail(spark, data_dir).sales("cliente_id", "juego_id")
     return bundle_candidates(sales, least_customers, least_share, largest)

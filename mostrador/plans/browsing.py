@@ -189,33 +189,56 @@ def rank_by_browsing(events: DataFrame) -> DataFrame:
 
 
 def log_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily counts of log events by level and kind, to watch errors, timeouts and system activity."""
+    """Watch the store system for days with unusual errors or activity.
+
+    One row per day, level and event, with its lines, those from the system, the customers affected and its share of
+    the day.
+    """
     return daily_event_counts(Retail(spark, data_dir).events())
 
 
 def log_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers' sessions from login to logout, with their length and what happened in them."""
+    """What customers do between logging in and leaving.
+
+    One row per login, with its duration and its numbers of views, carts and purchases. ``cerrada`` is false if the
+    customer never logged out.
+    """
     return rebuild_sessions(Retail(spark, data_dir).events())
 
 
 def log_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase in the store log, checked against the recorded sale's customer and total."""
+    """Whether the log and the sales tell the same story.
+
+    One row per logged purchase. ``estado`` says if its sale is missing, belongs to another customer, has another
+    total, or agrees.
+    """
     retail = Retail(spark, data_dir)
     return plain_numbers(reconcile_purchases(retail.events(), retail.sales("cliente_id", "total")))
 
 
 def game_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion per game from view to cart to purchase."""
+    """Where each game loses its shoppers.
+
+    One row per viewed game, counting the customer-days with a view, those that went on to the cart and those that
+    went on to buy, in that order and on that day.
+    """
     retail = Retail(spark, data_dir)
     return conversion_funnel(retail.events(), retail.sales("juego_id"))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games that were put in the cart but not bought by that customer within half an hour."""
+    """Whom to remind of a game left in the cart.
+
+    One row per cart event after which the customer did not buy that game within 30 minutes.
+    """
     retail = Retail(spark, data_dir)
     return carts_not_bought(retail.events(), retail.sales("juego_id"))
 
 
 def game_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games ranked by how browsing flows towards them, from the order in which customers view games."""
+    """Which games customers end up looking at, wherever they start.
+
+    One row per viewed game. A view within 30 minutes of another is a step between two games; ``entradas`` counts the
+    steps to a game and ``puntaje`` is its PageRank.
+    """
     return rank_by_browsing(Retail(spark, data_dir).events())

@@ -121,20 +121,33 @@ def rate_games(reviews: DataFrame) -> DataFrame:
 
 
 def sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales with a valid price, one per id, with parsed date, calendar fields and total."""
+    """The sales that every other query counts.
+
+    One row per id among the rows priced above zero, with month, year, quarter and ``total``. Returns have negative
+    units.
+    """
     return plain_numbers(clean_sales(read_source(spark, data_dir, "ventas")))
 
 
 def customers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer master, trimmed, with one row per id and without mail addresses."""
+    """The customers that every other query knows.
+
+    One row per id, with district and membership level trimmed and without the mail address.
+    """
     return clean_customers(read_source(spark, data_dir, "clientes"))
 
 
 def catalog_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with exactly one row per game and platform."""
+    """What is on offer: each game on each platform that it lists.
+
+    The pair is unique whatever the catalogue repeats, which makes it safe to join to sales.
+    """
     return plain_numbers(platform_listings(catalog_entries(read_source(spark, data_dir, "catalogo_juegos"))))
 
 
 def game_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean score, number of reviews and helpful votes per game."""
+    """How well each game is liked.
+
+    One row per reviewed game with its mean score to two decimals, its number of reviews and their helpful votes.
+    """
     return rate_games(read_source(spark, data_dir, "resenas"))

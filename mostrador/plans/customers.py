@@ -117,7 +117,11 @@ def age_rating_breaches(sales: DataFrame, customers: DataFrame, listings: DataFr
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per customer: purchases, favourite category and platform, reviews and log activity."""
+    """Everything that the sources know about each customer.
+
+    One row per customer in the master, with purchases, spend, the category and platform bought most often, reviews
+    and log activity.
+    """
     retail = Retail(spark, data_dir)
     sales = with_listing(retail.sales("cliente_id", *LISTING_KEY, "fecha", "total"), retail.listings())
     activity = customer_activity(retail.events())
@@ -125,25 +129,41 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by spend, in classes A, B and C by their cumulative share of revenue."""
+    """Which customers the revenue depends on.
+
+    One row per customer with positive spend, ranked. Class A brings the first 80 percent of revenue, B the next 15
+    and C the rest.
+    """
     return plain_numbers(classify_by_value(Retail(spark, data_dir).sales("cliente_id", "total")))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sign-up month, how many customers still buy in each later month, and what they spend."""
+    """How long customers keep buying after they sign up.
+
+    One row per sign-up month and number of months since, with the cohort's size, its active customers, their share
+    and their revenue.
+    """
     retail = Retail(spark, data_dir)
     return plain_numbers(retention_by_cohort(retail.customers(), retail.sales("cliente_id", "anio", "mes", "total")))
 
 
 def category_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which game categories each age band and gender prefers, compared with all buyers."""
+    """What each age band and gender buys more of than others do.
+
+    One row per ten-year band, gender and category. ``afinidad`` is above 1 where the category has a larger share of
+    the segment's sales than of all sales.
+    """
     retail = Retail(spark, data_dir)
     sales = with_listing(retail.sales("cliente_id", *LISTING_KEY), retail.listings())
     return preferences_by_segment(sales, retail.customers())
 
 
 def underage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per seller, how many sales went to customers younger than the game's age rating."""
+    """Which sellers hand out games to buyers below the age rating.
+
+    One row per seller, with the sales whose age and rating are both known and the number and percentage that broke
+    the rule.
+    """
     retail = Retail(spark, data_dir)
     sales = retail.sales("cliente_id", *LISTING_KEY, "vendedor")
     return age_rating_breaches(sales, retail.customers(), retail.listings())

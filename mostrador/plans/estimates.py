@@ -79,11 +79,17 @@ def audience_overlap(sales: DataFrame) -> DataFrame:
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of customer spend at each membership level."""
+    """Estimate how spend is spread among the buyers of each membership level.
+
+    One row per level and percentile, from the lower quartile to the top hundredth.
+    """
     retail = Retail(spark, data_dir)
     return spend_quantiles(retail.sales("cliente_id", "total"), retail.customers())
 
 
 def approx_platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers each two platforms share, estimated, to plan cross-platform promotions."""
+    """Estimate which platforms have an audience in common.
+
+    One row per two platforms, with the customers who bought on either and on both.
+    """
     return audience_overlap(Retail(spark, data_dir).sales("cliente_id", "plataforma"))

@@ -97,7 +97,10 @@ def reviews_against_purchases(reviews: DataFrame, sales: DataFrame) -> DataFrame
 
 
 def top_games_per_district(spark: SparkSession, data_dir: str, *, size: int = 3) -> DataFrame:
-    """The best-selling games in each customer district and quarter."""
+    """What to stock where: the local best sellers.
+
+    The first ``size`` games by units for each buyers' district and quarter. Ties go by revenue, then id.
+    """
     retail = Retail(spark, data_dir)
     sales = retail.sales("cliente_id", *LISTING_KEY, "anio", "trimestre", "cantidad", "total")
     located = with_listing(with_customer(sales, retail.customers(), ["distrito"]), retail.listings())
@@ -105,19 +108,31 @@ def top_games_per_district(spark: SparkSession, data_dir: str, *, size: int = 3)
 
 
 def tag_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which catalogue tags sell: games, sales, revenue and buyers per tag."""
+    """Which themes sell.
+
+    One row per catalogue tag, ignoring case and padding, with its games, sales, units, revenue and buyers. A sale
+    counts in full for each tag of its game.
+    """
     retail = Retail(spark, data_dir)
     sales = retail.sales("cliente_id", *LISTING_KEY, "cantidad", "total")
     return plain_numbers(sales_per_tag(sales, retail.listings()))
 
 
 def sales_by_rating_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale with the rating that its game had on the day of purchase, without looking ahead."""
+    """What each buyer could have read about a game before buying it.
+
+    One row per sale with the number and mean score of the game's reviews from earlier days, so that later opinion
+    never leaks in.
+    """
     retail = Retail(spark, data_dir)
     return plain_numbers(rating_as_of_sale(retail.sales("juego_id", "fecha", "total"), retail.raw("resenas")))
 
 
 def review_purchase_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews' verified marks against actual purchases, and each game's rating by its real buyers."""
+    """Whether reviews marked as verified really come from buyers.
+
+    One row per game. A review is backed if its author bought the game on its day or before;
+    ``puntuacion_compradores`` is the mean score of those.
+    """
     retail = Retail(spark, data_dir)
     return reviews_against_purchases(retail.raw("resenas"), retail.sales("cliente_id", "juego_id", "fecha"))

@@ -47,5 +47,9 @@ def group_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts of one person, found through chains of a shared mail address or a shared name and district."""
+    """Recognise people who hold several accounts.
+
+    One row per account. Accounts with the same mail address, or the same name and district, are linked, also through
+    others; ``persona_id`` is the group's smallest id.
+    """
     return group_accounts(Retail(spark, data_dir).raw("clientes"))

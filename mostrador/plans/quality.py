@@ -173,31 +173,49 @@ def tills_against_sales(messages: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that should be unique but repeat in the raw sources; one variant means plain copies."""
+    """Where the raw sources break the uniqueness of their keys.
+
+    One row per source and repeated key, with its number of rows. ``variantes`` is 1 for harmless copies and more
+    where the rows disagree.
+    """
     retail = Retail(spark, data_dir)
     return repeated_source_keys({name: retail.raw(name) for name in KEYED_SOURCES})
 
 
 def unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that find no customer or no catalogue match, and so drop out of some reports."""
+    """Why some sales are missing from the reports by customer or category.
+
+    One row per sale and reason: its customer is unknown, its game is unknown, or its game is not listed on its
+    platform.
+    """
     retail = Retail(spark, data_dir)
     sales = retail.sales("cliente_id", *LISTING_KEY, "total")
     return plain_numbers(sales_without_match(sales, retail.raw("clientes"), retail.games()))
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls, blanks and approximate distinct values of every column of the large raw sources."""
+    """A first look at the raw sales, customers and reviews that reveals no value.
+
+    One row per column with its exact numbers of nulls and blank texts and an estimate of its distinct values.
+    """
     retail = Retail(spark, data_dir)
     return labelled({name: profile_columns(retail.raw(name)) for name in PROFILED_SOURCES}, "tabla")
 
 
 def source_format_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad dates and prices, multi-line texts, invalid log lines and broken stock files, counted per nightly source."""
+    """How many raw rows of each nightly source are malformed, and in what way.
+
+    One row per source and problem: kinds of bad date and price, multi-line texts, invalid log lines and broken stock
+    files.
+    """
     retail = Retail(spark, data_dir)
     return format_problems(*map(retail.raw, ("ventas", "resenas", "logs_tienda", "inventario")))
 
 
 def till_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, whether the sales that the tills reported live have reached the nightly sales unchanged."""
+    """Whether the sales that the tills reported live have reached the nightly sales unchanged.
+
+    One row per day, with the till sales that are confirmed, recorded differently or still pending.
+    """
     retail = Retail(spark, data_dir)
     return tills_against_sales(retail.raw("ventas_tpv"), retail.sales(*SALE_PRECEDENCE))

@@ -176,7 +176,11 @@ def executive_summary(sales: DataFrame) -> DataFrame:
 
 
 def report_top_games(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
-    """The best-selling games by units, with revenue and rating; ties go by revenue, then id."""
+    """Which catalogued games sell the most units.
+
+    The first ``size`` games with their transactions, revenue and rating. Ties go by revenue, then id. A sale on a
+    platform that its game does not list is left out.
+    """
     retail = Retail(spark, data_dir)
     sales = with_listing(retail.sales(*LISTING_KEY, "cantidad", "total"), retail.listings())
     rated = game_totals(sales, "titulo", "categoria").join(retail.ratings(), "juego_id", "left")
@@ -184,61 +188,94 @@ def report_top_games(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE
 
 
 def report_top_games_all_sales(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
-    """The best-selling games by units when sales without a catalogue match compete too, as rows without a title."""
+    """Which games sell the most units when sales that match no catalogue entry compete too.
+
+    Such sales form a row of their own per game, without title or category.
+    """
     retail = Retail(spark, data_dir)
     sales = with_listing(retail.sales(*LISTING_KEY, "cantidad", "total"), retail.listings())
     return plain_numbers(most_sold(game_totals(sales, "titulo", "categoria"), size).drop("num_transacciones"))
 
 
 def report_top_games_by_revenue(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
-    """The games with most revenue, including games that the catalogue lacks."""
+    """Which games bring in the most money, on whatever platform.
+
+    The first ``size`` games, numbered; ties go by units, then id. A game unknown to the catalogue has no title.
+    """
     retail = Retail(spark, data_dir)
     return plain_numbers(top_earners(retail.sales("juego_id", "cantidad", "total"), retail.games(), size))
 
 
 def report_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, units, revenue, mean price and share of sales per game category."""
+    """Which kinds of game customers prefer.
+
+    One row per category, highest revenue first. ``precio_promedio`` is per sale rather than per unit, and
+    ``pct_ventas`` is the share of all sales that have a category.
+    """
     retail = Retail(spark, data_dir)
     sales = with_listing(retail.sales(*LISTING_KEY, "precio", "cantidad", "total"), retail.listings())
     return plain_numbers(category_shares(sales))
 
 
 def report_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, revenue, market share and current stock per platform."""
+    """How each platform sells, and how much of it is on the shelves.
+
+    One row per platform that sold, highest revenue first. ``ticket_promedio`` is the mean unit price,
+    ``cuota_mercado_pct`` the share of sales and ``stock_actual`` the stock of all stores.
+    """
     retail = Retail(spark, data_dir)
     return plain_numbers(platform_shares(retail.sales("plataforma", "precio", "cantidad", "total"), retail.inventory()))
 
 
 def report_platform_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The platforms ranked by their number of sales, with their market share; needs no stock files."""
+    """Which platforms are bought most often; needs no stock files.
+
+    One row per platform with its number and share of sales, most sales first.
+    """
     return plain_numbers(platform_popularity(Retail(spark, data_dir).sales("plataforma")))
 
 
 def report_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly trend of sales, units, revenue, mean ticket and distinct customers."""
+    """How business develops from month to month.
+
+    One row per month in calendar order, with transactions, units, revenue, mean ticket and the exact number of
+    buyers. Undated sales come first, as a row without a month.
+    """
     return plain_numbers(monthly_trend(Retail(spark, data_dir).sales("anio", "mes", "cliente_id", "cantidad", "total")))
 
 
 def report_top_customers(spark: SparkSession, data_dir: str, *, size: int = TOP_SIZE) -> DataFrame:
-    """The customers who spent most, with their profile and last purchase."""
+    """Who the best customers are.
+
+    The ``size`` named customers with the highest spend, with level, district, mean ticket and day of last purchase.
+    """
     retail = Retail(spark, data_dir)
     totals = customer_totals(retail.sales("cliente_id", "fecha", "total"))
     return plain_numbers(_biggest_spenders(totals.join(retail.customers(), "cliente_id"), size))
 
 
 def report_payment_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each payment method is used at each membership level."""
+    """How the members of each level like to pay.
+
+    One row per level and payment method with its number of sales, each level's favourite first.
+    """
     retail = Retail(spark, data_dir)
     sales = retail.sales("cliente_id", "metodo_pago")
     return payment_habits(with_customer(sales, retail.customers(), ["nivel_membresia"]))
 
 
 def report_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restock alerts: inventory entries whose stock is at or below their reorder threshold."""
+    """What each store must reorder.
+
+    Every stock entry that has reached its threshold, lowest stock first. Entries are judged one by one.
+    """
     return low_stock(Retail(spark, data_dir).inventory())
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executive summary: overall sales, units, revenue, mean ticket, active customers and games sold."""
+    """The whole business in one row.
+
+    Sales, units, revenue and mean ticket, with the exact numbers of customers who bought and of games that sold.
+    """
     sales = Retail(spark, data_dir).sales("cliente_id", "juego_id", "cantidad", "total")
     return plain_numbers(executive_summary(sales))

@@ -40,6 +40,9 @@ def trace_returns(sales: DataFrame) -> DataFrame:
 
 
 def returns_against_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each return with the purchase that it undoes, flagging refunds without one or above the price that was paid."""
+    """Find suspect refunds: those without a purchase, or above the price that was paid.
+
+    One row per return, with the purchase that it undoes, the days in between and the verdict in ``estado``.
+    """
     sales = Retail(spark, data_dir).sales(*OWNER_KEY, "fecha", "precio", "cantidad", "total")
     return plain_numbers(trace_returns(sales))

@@ -109,17 +109,28 @@ def plan_transfers(inventory: DataFrame) -> DataFrame:
 
 
 def catalog_inventory_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed games that no store carries, stock that is not listed, and shelf prices that differ from list prices."""
+    """Where the shelves and the catalogue disagree.
+
+    One row per game and platform that is listed but not stocked, stocked but not listed, or shelved at another price,
+    with its stock and range of shelf prices.
+    """
     retail = Retail(spark, data_dir)
     return stock_mismatches(retail.listings(), retail.inventory())
 
 
 def restock_plan(spark: SparkSession, data_dir: str, *, day: date = date(2024, 12, 31)) -> DataFrame:
-    """What to reorder on the planning day: days of stock left per game and platform, and the units needed."""
+    """How much of each game the chain should order on the planning ``day``.
+
+    One row per stocked game and platform. ``dias_cobertura`` is how long the stock lasts at the pace of the last 30
+    days, and ``pedido`` what keeps it at the threshold for 30 more.
+    """
     retail = Retail(spark, data_dir)
     return plan_restock(retail.inventory(), retail.sales(*LISTING_KEY, "fecha", "cantidad"), day)
 
 
 def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which restock alerts other stores can clear from their spare stock: who sends how many units to whom."""
+    """Clear restock alerts from other stores' spare stock before ordering.
+
+    One row per shipment of a game and platform from one store to another. No sender falls to its own threshold.
+    """
     return plan_transfers(Retail(spark, data_dir).inventory())

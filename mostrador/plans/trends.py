@@ -105,30 +105,50 @@ def volume_measures() -> list[Column]:
 
 
 def month_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Peak months: how far each month's revenue lies above or below its year's monthly mean."""
+    """Which months stand out from their year.
+
+    One row per month with its revenue, the year's mean over months with sales and the percentage between them.
+    ``es_pico`` marks the year's best.
+    """
     return plain_numbers(months_against_mean(Retail(spark, data_dir).sales("anio", "mes", "total")))
 
 
 def platform_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which platforms to promote: monthly revenue against the month and the year before, and the year to date."""
+    """Which platforms are gaining and which are fading.
+
+    One row per platform and month, with its revenue, the change on the previous month and year (null without sales
+    then) and the year's revenue so far.
+    """
     return plain_numbers(growth_by_platform(Retail(spark, data_dir).sales("plataforma", "anio", "mes", "total")))
 
 
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales, revenue, customers served and rank of every seller."""
+    """How each seller did against the others, month by month.
+
+    One row per seller and month with sales, units, revenue and customers. ``posicion`` goes by revenue, and tied
+    sellers share it.
+    """
     sales = Retail(spark, data_dir).sales("vendedor", "anio", "mes", "cliente_id", "cantidad", "total")
     return plain_numbers(rank_sellers(sales))
 
 
 def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much revenue is given away against list prices, per category and month."""
+    """What discounts cost.
+
+    One row per category and month, comparing the revenue taken with what the same units would have brought at list
+    price. Returns are left out.
+    """
     retail = Retail(spark, data_dir)
     sales = retail.sales(*LISTING_KEY, "anio", "mes", "precio", "cantidad", "total")
     return plain_numbers(discounts(sales, retail.listings()))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales by category, platform and month in every combination, with subtotals and the grand total."""
+    """Totals for drilling down by category, platform and month.
+
+    One row per combination at every level of detail, with an exact count of buyers. ``nivel`` adds 4, 2 and 1 for a
+    rolled-up category, platform and month, which tells those from real nulls.
+    """
     retail = Retail(spark, data_dir)
     sales = retail.sales(*LISTING_KEY, "fecha", "cliente_id", "cantidad", "total")
     return plain_numbers(cube_of_sales(with_listing(sales, retail.listings())))

@@ -134,7 +134,11 @@ def follow_feed_health(messages: DataFrame, run: StreamRun) -> DataFrame:
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Live dashboard of transactions, units and revenue per day, updated as till messages arrive."""
+    """Follow the day's takings as the tills report them.
+
+    One row per day with sales, units, revenue and the time of the last sale. A late message counts for the day of its
+    sale.
+    """
     run = StreamRun("ventas_del_dia", Warehouse.at(spark, output_dir), follow)
     return plain_numbers(follow_daily_sales(till_feed(spark, data_dir), run))
 
@@ -142,7 +146,10 @@ def stream_daily_sales(
 def stream_top_games_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Live ranking of each day's ten best-selling games."""
+    """Follow which games lead each day.
+
+    Each day's first ten catalogued games by units. Ties go by revenue, then id.
+    """
     run = StreamRun("juegos_del_dia", Warehouse.at(spark, output_dir), follow)
     return plain_numbers(follow_top_games(till_feed(spark, data_dir), Retail(spark, data_dir).listings(), run))
 
@@ -150,13 +157,21 @@ def stream_top_games_daily(
 def stream_sales_anomalies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Live list of the days on which a platform sells far more or less than in the two weeks before."""
+    """Flag the days on which a platform's sales jump or collapse.
+
+    One row per platform and day more than three standard deviations from the mean of the 14 days before. A late sale
+    may raise or withdraw a flag.
+    """
     return follow_anomalies(till_feed(spark, data_dir), StreamRun("anomalias", Warehouse.at(spark, output_dir), follow))
 
 
 def stream_late_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Live health of the till feed: per store, how many messages arrive over an hour late or more than once."""
+    """Find the stores whose tills report badly.
+
+    One row per store with its messages, how many were sent again, how many came more than an hour late and the
+    longest delay.
+    """
     run = StreamRun("salud_tpv", Warehouse.at(spark, output_dir), follow)
     return plain_numbers(follow_feed_health(till_feed(spark, data_dir), run))

@@ -94,6 +94,10 @@ def _added_up(amounts: DataFrame) -> DataFrame:
 def stream_monthly_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Keep the monthly report live: start from the nightly history and fold in till sales, none of them twice."""
+    """Carry the nightly monthly report forward with what the tills sell.
+
+    Gives the whole report. A till sale that the nightly sales already hold is not counted again, and buyers are
+    counted exactly.
+    """
     run = StreamRun("meses_en_vivo", Warehouse.at(spark, output_dir), follow)
     return plain_numbers(follow_months(till_feed(spark, data_dir), Retail(spark, data_dir).sales(*_SALE_COLUMNS), run))

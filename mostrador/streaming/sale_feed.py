@@ -53,7 +53,11 @@ def follow_sale_documents(
 def stream_sale_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Clean and enrich till sales as they arrive, and add each exactly once to a live collection of documents."""
+    """Publish each till sale as a document as soon as it is reported.
+
+    The documents have the fields of the nightly ones, and a repeated message adds nothing. Messages without a valid
+    price are quarantined.
+    """
     retail, run = Retail(spark, data_dir), StreamRun("ventas_en_vivo", Warehouse.at(spark, output_dir), follow)
     messages = till_feed(spark, data_dir)
     return follow_sale_documents(messages, retail.customers(), retail.listings(), retail.ratings(), run)

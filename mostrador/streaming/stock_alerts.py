@@ -69,6 +69,10 @@ def follow_stock(messages: DataFrame, inventory: DataFrame, run: StreamRun) -> D
 def stream_stock_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Raise restock alerts live, when till sales bring a store's stock of a game down to its reorder threshold."""
+    """Alert a store as soon as its sales bring a game down to the reorder threshold.
+
+    Gives the open alerts, one per store, game and platform: the stock counted, the units sold since and what is left.
+    A return can close an alert.
+    """
     run = StreamRun("alertas_stock", Warehouse.at(spark, output_dir), follow)
     return follow_stock(till_feed(spark, data_dir), Retail(spark, data_dir).inventory(), run)

@@ -79,6 +79,10 @@ def _united() -> list[Column]:
 def stream_log_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, follow: str | None = None
 ) -> DataFrame:
-    """Follow the store log live and group each customer's events into visits that end after 30 idle minutes."""
+    """Follow customers' visits in the store log as it is written.
+
+    One row per visit, open ones included; a visit ends after more than 30 minutes without an event. A late line can
+    extend a visit or unite two.
+    """
     run = StreamRun("visitas", Warehouse.at(spark, output_dir), follow)
     return follow_visits(stream_source(spark, data_dir, "logs_tienda"), run)
