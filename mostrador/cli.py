@@ -23,8 +23,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mostrador", description="Retail analytics on Apache Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands().items():
-        description = inspect.getdoc(function)
-        subparser = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        text = inspect.getdoc(function).replace("``", "")
+        subparser = subparsers.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         _add_parameters(subparser, function)
         subparser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         subparser.add_argument("--local", type=int, metavar="GIB", help="run on this machine with this much memory")

@@ -17,7 +17,7 @@ from mostrador.sources.inference import RESCUED, InferredColumn, apply_columns,
 from mostrador.sources.schemas import LONG, TEXT, record
 from mostrador.sources.tables import read_source
 from mostrador.storage.datasets import store_parquet
-from mostrador.storage.scratch import cached
+from mostrador.storage.scratch import cached, materialized
 from mostrador.storage.warehouse import Warehouse
 
 _COLUMN_DESCRIPTION = record(columna=TEXT, tipo=TEXT, declarada=BooleanType(), con_valor=LONG, rescatados=LONG)
@@ -33,7 +33,7 @@ def ingest(deliveries: DataFrame, source: str, warehouse: Warehouse) -> DataFram
 
 def ingest_inferred(deliveries: DataFrame, source: str, warehouse: Warehouse) -> DataFrame:
     """Store a source's delivered records with inferred columns, and describe each column as stored."""
-    with cached(loose_records(parse_deliveries(deliveries, source))) as loose:
+    with materialized(loose_records(parse_deliveries(deliveries, source))) as loose:
         columns = infer_columns(loose)
         stored = store_parquet(apply_columns(loose, columns), warehouse.dataset(f"inferido_{source}"))
 

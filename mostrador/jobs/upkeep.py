@@ -62,7 +62,10 @@ def audit_documents(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def published_documents_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Do a full load, and check that every value of every document equals the stored result that it came from."""
+    """Do a full load, and check that every value of every document equals the stored result that it came from.
+
+    One row per collection, with its stored rows, its documents and whether they are the same.
+    """
     root = Warehouse.at(spark, output_dir).root
     load_documents(spark, data_dir, root)
     return audit_documents(spark, root)

@@ -12,6 +12,9 @@ from mostrador.operators.types import plain_numbers
 from mostrador.plans.enrichment import LISTING_KEY, with_listing
 from mostrador.plans.retail import Retail
 
+# The cube's dimensions, and what each adds to ``nivel`` when it is rolled up.
+_ROLLED_UP = {"categoria": 4, "plataforma": 2, "periodo": 1}
+
 
 def months_against_mean(sales: DataFrame) -> DataFrame:
     """Each month's revenue against the mean of its year's months with sales."""
@@ -79,22 +82,46 @@ def discounts(sales: DataFrame, listings: DataFrame) -> DataFrame:
 def cube_of_sales(sales: DataFrame) -> DataFrame:
     """Totals for every combination of category, platform and month.
 
-    ``nivel`` adds 4 where the category is rolled up, 2 for the platform and 1 for the month. Sales are first summed
-    per buyer and cell, so the eightfold expansion that exact buyer counts need starts from fewer rows.
+    ``nivel`` adds 4 where the category is rolled up, 2 for the platform and 1 for the month. A distinct count inside
+    the cube would shuffle the sales eight times over. Instead each buyer is counted in just one cell of every total,
+    which makes the counts add up, and only the few summed cells are rolled up.
     """
-    dimensions = ["categoria", "plataforma", "periodo"]
+    dimensions, measures = list(_ROLLED_UP), ["ventas", "unidades", "ingresos"]
     monthly = sales.withColumn("periodo", F.trunc("fecha", "month"))
-    cells = monthly.groupBy(*dimensions, "cliente_id").agg(*volume_measures())
+    flags = {f"buyers_{level}": flag & F.isnotnull("cliente_id") for level, flag in sorted(_first_cells().items())}
+    cells = (
+        monthly.groupBy("cliente_id", *dimensions)
+        .agg(*volume_measures())
+        .withColumns(flags)
+        .groupBy(*dimensions)
+        .agg(*(F.sum(name).alias(name) for name in measures), *(F.count_if(name).alias(name) for name in flags))
+    )
     totals = cells.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("nivel"),
-        *(F.sum(name).alias(name) for name in ("ventas", "unidades", "ingresos")),
-        F.count_distinct("cliente_id").alias("clientes"),
+        F.grouping_id().cast("int").alias("nivel"), *(F.sum(name).alias(name) for name in [*measures, *flags])
     )
     return totals.withColumn("periodo", F.date_format("periodo", "yyyy-MM")).select(
-        "nivel", *dimensions, "ventas", "unidades", "ingresos", "clientes"
+        "nivel", *dimensions, *measures, F.get(F.array(*flags), "nivel").alias("clientes")
     )
 
 
+def _first_cells() -> dict[int, Column]:
+    """For each level of the cube, whether a buyer's cell is their first in its total at that level.
+
+    Every level keeps the start of one of the three rotations of the dimensions, so three sorts serve them all. A
+    buyer has one row per cell at most, however much they buy.
+    """
+    dimensions, flags = list(_ROLLED_UP), {0: F.lit(True)}
+    for turn in range(len(dimensions)):
+        order = dimensions[turn:] + dimensions[:turn]
+        of_buyer = Window.partitionBy("cliente_id").orderBy(*order)
+        level = sum(_ROLLED_UP.values())
+        first = flags[level] = F.row_number().over(of_buyer) == 1
+        for name in order[:-1]:
+            level -= _ROLLED_UP[name]
+            first = flags[level] = first | ~F.lag(name).over(of_buyer).eqNullSafe(F.col(name))
+    return flags
+
+
 def volume_measures() -> list[Column]:
     """Aggregates: ``ventas``, ``unidades`` and ``ingresos``, with unknown quantities counting as zero."""
     return [

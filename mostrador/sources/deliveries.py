@@ -38,13 +38,12 @@ RECORD_SCHEMAS = {
 # What a CSV field must look like, apart from surrounding spaces, to be read as each type.
 _CSV_FORMS = {DAY: ISO_DAY, MONEY: r"-?\d{1,16}(?:\.\d{1,2})?", INT: r"-?\d{1,9}"}
 # One RFC 4180 field. The possessive quantifiers keep matching linear on lines of any length.
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_CSV_FIELD = r'"((?:[^"]++|"")*+)"|([^",]*+)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_LINE_END = r"\r?\n"
 _DELIVERY = ("entrega_id", "fuente", "recibido")
 
 
@@ -66,8 +65,8 @@ def typed_field(source: str, name: str) -> Column:
 
 
 def csv_as(text: Column, data_type: DataType) -> Column:
-    """A CSV field as text, a day, an amount or a whole number."""
-    return text if data_type == TEXT else cast_matching(F.trim(text), _CSV_FORMS[data_type], data_type)
+    """A CSV field as text, a day, an amount or a whole number; an empty field is null."""
+    return empty_to_null(text) if data_type == TEXT else cast_matching(F.trim(text), _CSV_FORMS[data_type], data_type)
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -91,7 +90,8 @@ def rejections(parsed: DataFrame) -> DataFrame:
 
 def without_mail(text: Column) -> Column:
     """``text`` with mail addresses masked, for text that is stored without knowing which column it came from."""
-    return F.regexp_replace(text, r'(?<![^\s,;"@])[^\s,;"@]++@[^\s,;"]++', "[email]")
+    masked = F.regexp_replace(text, r'(?<![^\s,;"@])[^\s,;"@]++@[^\s,;"]++', "[email]")
+    return F.when(text.contains("@"), masked).otherwise(text)
 
 
 def _parse_csv(files: DataFrame) -> DataFrame:
@@ -102,8 +102,6 @@ def _parse_csv(files: DataFrame) -> DataFrame:
         .when(cells.isNull(), "comillas_rotas")
         .when(F.size(cells) != F.size(header), "numero_de_campos")
     )
-    fields = F.zip_with(header, cells, lambda name, cell: F.struct(name.alias("field"), empty_to_null(cell)))
-    by_name = F.map_from_entries(F.filter(fields, lambda entry: entry.field.isNotNull()))
     split = evaluated_once(F.when(header.isNotNull(), _csv_fields(F.col("line"))))
     lines = _csv_lines(files).withColumn("cells", split)
     return lines.select(
@@ -111,36 +109,35 @@ def _parse_csv(files: DataFrame) -> DataFrame:
         F.when(header.isNotNull(), F.col("place") + 1).alias("posicion"),
         fault.alias("motivo"),
         F.when(fault.isNotNull() & (F.col("fuente") != "clientes"), without_mail(F.col("line"))).alias("texto"),
-        F.when(fault.isNull(), by_name).alias("campos"),
+        F.when(fault.isNull(), _first_of_each_name(header, cells)).alias("campos"),
     )
 
 
 def _csv_lines(files: DataFrame) -> DataFrame:
     """Each non-empty data line with its file's ``header``. A file without a usable header stays whole, as one line."""
-    text = F.regexp_replace("contenido", r"\A\uFEFF", "")
     key = F.when(F.col("fuente") == "ventas", "venta_id").otherwise("cliente_id")
-    header = F.col("header")
-    # A name that the header repeats means its first column; the later ones lose their name.
-    names = F.transform(header, lambda name, at: F.when(F.array_position(header, name) == at + 1, name))
-    lines = F.when(header.isNull(), F.array(text)).otherwise(F.split(text, _LINE_END))
+    text, header = F.replace("contenido", F.lit("\r\n"), F.lit("\n")), F.col("header")
+    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\A\uFEFF", "")
+    lines = F.when(header.isNull(), F.array("contenido")).otherwise(F.split(text, "\n"))
     return (
-        files.withColumn("header", evaluated_once(_csv_fields(F.get(F.split(text, _LINE_END, 2), 0))))
-        .withColumn("header", evaluated_once(F.when(F.array_contains(header, key), names)))
+        files.withColumn("header", evaluated_once(first_line))
+        .withColumn("header", evaluated_once(_csv_fields(header)))
+        .withColumn("header", evaluated_once(F.when(F.array_contains(header, key), header)))
         .select(*_DELIVERY, "header", F.posexplode(lines).alias("place", "line"))
         .where(header.isNull() | ((F.col("place") > 0) & (F.col("line") != "")))
     )
 
 
 def _csv_fields(line: Column) -> Column:
-    """The unquoted fields of one line; null if its quoting is broken."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+    """The unquoted fields of one line; null if its quoting is broken.
 
+    ``from_csv`` would repair broken quoting without a word, and needs one layout for all files. No field can hold a
+    line break, so that serves as the separator once the quotes are taken off.
+    """
     well_quoted = line.rlike(rf"\A(?>{_CSV_FIELD})(?:,(?>{_CSV_FIELD}))*+\z")
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.transform(fields, unquoted))
+    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_CSV_FIELD})", "\n$1$2")
+    unquoted = F.split(F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unquoted)
 
 
 def _parse_json(files: DataFrame) -> DataFrame:
@@ -164,12 +161,13 @@ def _parse_json(files: DataFrame) -> DataFrame:
         F.when(F.col("campos").isNotNull(), F.col("place") + 1).alias("posicion"),
         F.when(F.col("campos").isNull(), "json_mal_formado").alias("motivo"),
         "texto",
-        _last_of_each_name(F.col("campos")).alias("campos"),
+        # JSON readers let the last of a repeated name count.
+        _first_of_each_name(F.reverse(F.map_keys("campos")), F.reverse(F.map_values("campos"))).alias("campos"),
     )
 
 
-def _last_of_each_name(fields: Column) -> Column:
-    """If an object repeats a name, Spark's map keeps both and finds the first, whereas JSON readers take the last."""
-    names, entries = F.reverse(F.map_keys(fields)), F.reverse(F.map_entries(fields))
-    last = F.filter(entries, lambda entry, at: F.array_position(names, entry.key) == at + 1)
-    return F.when(F.size(F.array_distinct(names)) < F.size(fields), F.map_from_entries(last)).otherwise(fields)
+def _first_of_each_name(names: Column, values: Column) -> Column:
+    """A map of ``names`` to ``values``, which Spark refuses to build if a name repeats."""
+    distinct = F.array_distinct(names)
+    firsts = F.transform(distinct, lambda name: F.get(values, F.array_position(names, name) - 1))
+    return F.map_from_arrays(distinct, F.when(F.size(distinct) == F.size(names), values).otherwise(firsts))

@@ -1,7 +1,7 @@
 """Inferring column types from delivered records, so that new fields are loaded without a change of code.
 
-A column takes the type that most of its values have. One stray value therefore does not turn prices into text, and
-it is not lost either: whatever does not fit a column is kept as text in the ``RESCUED`` map.
+Spark's own inference assumes one header for all files and lets one stray value turn prices into text. Here a column
+takes the type that most of its values have, and whatever does not fit is kept as text in the ``RESCUED`` map.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType, VariantType
 
-from mostrador.functions.parsing import evaluated_once, iso_date
+from mostrador.functions.parsing import iso_date
+from mostrador.operators.types import named
 from mostrador.sources.deliveries import DELIVERY_ORDER, records, without_mail
 from mostrador.sources.schemas import PRIVATE_COLUMNS, TEXT
 
@@ -24,6 +25,7 @@ TYPED_SHARE = 0.8
 MOST_COLUMNS = 500
 
 _JSON_LITERAL = r"\A(?:true|false|-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?)\z"
+_NUMBER_TYPES = "BIGINT|DOUBLE|DECIMAL.*"
 
 
 class InferredColumn(NamedTuple):
@@ -35,27 +37,41 @@ class InferredColumn(NamedTuple):
 
 
 def loose_records(parsed: DataFrame) -> DataFrame:
-    """Parsed CSV or JSON records in one form: ``campos`` maps each filled field to its ``text`` and typed ``value``."""
+    """Parsed CSV or JSON records in one form.
+
+    ``campos`` maps each filled field to its ``text``, its ``kind`` and its typed ``value``.
+    """
 
     def from_csv(text: Column) -> Column:
         literal = F.when(text.rlike(_JSON_LITERAL), F.try_parse_json(text))
-        value = F.coalesce(literal, iso_date(text).cast("variant"), F.lit("").cast("variant"))
-        return F.struct(without_mail(text).alias("text"), value.alias("value"))
+        value = F.coalesce(literal, iso_date(text).cast("variant"))
+        kind = (
+            F.when(text.isin("true", "false"), "BOOLEAN")
+            .when(text.rlike(_JSON_LITERAL), "NUMBER")
+            .when(iso_date(text).isNotNull(), "DATE")
+            .otherwise("STRING")
+        )
+        return F.struct(without_mail(text).alias("text"), kind.alias("kind"), value.alias("value"))
 
     def from_json(value: Column) -> Column:
-        return F.struct(value.cast("string").alias("text"), value.alias("value"))
+        outermost = F.regexp_replace(F.substring_index(F.schema_of_variant(value), "<", 1), _NUMBER_TYPES, "NUMBER")
+        return F.struct(value.cast("string").alias("text"), outermost.alias("kind"), value.alias("value"))
+
+    def filled(name: Column, value: Column) -> Column:
+        return ~name.isin(*PRIVATE_COLUMNS) & ((value != "") if is_csv else ~F.is_variant_null(value))
 
-    describe = from_csv if parsed.schema["campos"].dataType.valueType == TEXT else from_json
-    filled = F.map_filter("campos", lambda name, value: value.cast("string").isNotNull() & ~name.isin(*PRIVATE_COLUMNS))
-    return records(parsed).withColumn("campos", F.transform_values(filled, lambda _, value: describe(value)))
+    is_csv = parsed.schema["campos"].dataType.valueType == TEXT
+    describe = from_csv if is_csv else from_json
+    cells = F.transform_values(F.map_filter("campos", filled), lambda _, value: describe(value))
+    return records(parsed).withColumn("campos", cells)
 
 
 def infer_columns(loose: DataFrame) -> list[InferredColumn]:
     """The columns for :func:`loose_records`, from an aggregation over every value; only the schema is collected."""
-    value = F.col("cell.value")
+    value = F.when(F.col("cell.kind") != "STRING", F.col("cell.value"))
     kinds = (
         loose.select(F.explode("campos").alias("name", "cell"))
-        .groupBy("name", _kind(value).alias("kind"))
+        .groupBy("name", F.col("cell.kind").alias("kind"))
         .agg(F.count("*").alias("values"), F.schema_of_variant_agg(value).alias("schema"))
     )
     commonest = F.max(F.struct("values", "kind", "schema"))
@@ -77,20 +93,17 @@ def apply_columns(loose: DataFrame, columns: list[InferredColumn]) -> DataFrame:
         cell = F.col("campos")[column.name]
         if column.kind is None:
             return cell.text
-        return F.when(_kind(cell.value) == column.kind, cell.value.try_cast(column.data_type))
-
-    placed = F.array(*(F.when(typed(column).isNotNull(), column.name) for column in columns)).cast("array<string>")
-    left_over = F.map_filter("campos", lambda name, _: ~F.array_contains(F.array_compact("placed"), name))
-    return loose.withColumn("placed", evaluated_once(placed)).select(
-        *DELIVERY_ORDER,
-        *(typed(column).alias(column.name) for column in columns),
-        F.transform_values(left_over, lambda _, cell: cell.text).alias(RESCUED),
-    )
+        return F.when(cell.kind == column.kind, cell.value.try_cast(column.data_type))
+
+    typed_columns = (typed(column).alias(column.name) for column in columns)
+    rows = loose.select(*DELIVERY_ORDER, *typed_columns, F.col("campos").alias(RESCUED))
 
+    def is_left_over(name: Column, _: Column) -> Column:
+        unfitting = (F.when(name == column.name, named(column.name).isNull()) for column in columns)
+        return F.coalesce(*unfitting, F.lit(True))
 
-def _kind(value: Column) -> Column:
-    outermost = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
-    return F.when(outermost.isin("BIGINT", "DECIMAL", "DOUBLE"), "NUMBER").otherwise(outermost)
+    left_over = F.map_filter(RESCUED, is_left_over)
+    return rows.withColumn(RESCUED, F.transform_values(left_over, lambda _, cell: cell.text))
 
 
 def _parse_type(variant_schema: str) -> DataType:
