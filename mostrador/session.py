@@ -55,6 +55,11 @@ def build_session(app_name: str = "mostrador", settings: Mapping[str, str] | Non
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently, so that small ones fill the cores that large ones leave idle.
 

@@ -13,6 +13,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mostrador.session import is_single_machine
 from mostrador.storage.datasets import read_parquet
 from mostrador.storage.files import locate
 
@@ -21,11 +22,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if is_single_machine(spark):
         return _local_folder()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mostrador.session import is_single_machine
 from mostrador.storage.scratch import materialized
 from mostrador.storage.snapshots import SnapshotStore
 from mostrador.storage.warehouse import Warehouse
@@ -46,7 +47,7 @@ class StreamRun:
 
         trigger = {"processingTime": self.follow} if self.follow else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_rows).trigger(**trigger)
-        with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+        with _state_defaults(stream.sparkSession):
             query = writer.start(checkpointLocation=self.warehouse.progress(self.name))
         try:
             query.awaitTermination()
@@ -79,8 +80,12 @@ class StreamRun:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a starting query needs to copy them."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open, for as long as a starting query needs to copy them."""
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Spark never merges the partitions of a state, and each of its default 200 would be a database of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, settings[name])
