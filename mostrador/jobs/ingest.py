@@ -33,7 +33,7 @@ def ingest(deliveries: DataFrame, source: str, warehouse: Warehouse) -> DataFram
 
 def ingest_inferred(deliveries: DataFrame, source: str, warehouse: Warehouse) -> DataFrame:
     """Store a source's delivered records with inferred columns, and describe each column as stored."""
-    with materialized(loose_records(parse_deliveries(deliveries, source))) as loose:
+    with materialized(deliveries.sparkSession, loose_records(parse_deliveries(deliveries, source))) as loose:
         columns = infer_columns(loose)
         stored = store_parquet(apply_columns(loose, columns), warehouse.dataset(f"inferido_{source}"))
 

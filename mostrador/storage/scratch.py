@@ -41,20 +41,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives any executor, ends the lineage and has a known size. It lasts as long as the
     application.
     """
-    folder = fresh_folder(rows.sparkSession, "step")
-    copy = _copy(rows, folder)
-    system, location = locate(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "step")
+    rows.write.parquet(folder)
+    system, location = locate(spark, folder)
     system.deleteOnExit(location)
-    return copy
+    return read_parquet(spark, folder, rows.schema)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but only for the length of a block, as befits a job that never ends."""
-    folder = fresh_folder(rows.sparkSession, "batch")
-    system, location = locate(rows.sparkSession, folder)
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the length of a block, as befits a job that never ends.
+
+    The copy is read in ``spark``. A micro-batch comes in a session of its own, which has adaptive execution off.
+    """
+    folder = fresh_folder(spark, "batch")
+    system, location = locate(spark, folder)
     try:
-        yield _copy(rows, folder)
+        rows.write.parquet(folder)
+        yield read_parquet(spark, folder, rows.schema)
     finally:
         system.delete(location, True)
 
@@ -69,11 +74,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _copy(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return read_parquet(rows.sparkSession, folder, rows.schema)
-
-
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="mostrador-")

@@ -41,7 +41,7 @@ class StreamRun:
         def handle_rows(batch: DataFrame, batch_id: int) -> None:
             # Each evaluation of a batch loads and saves the stream's state, and two at once lock each other out. A
             # cache does not prevent that, because Spark bypasses it where a plan uses the batch twice.
-            with materialized(batch) as rows:
+            with materialized(stream.sparkSession, batch) as rows:
                 if not rows.isEmpty():
                     handle(rows, batch_id)
 

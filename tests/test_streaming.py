@@ -53,9 +53,9 @@ TILL_JOBS = (
 
 
 @contextmanager
-def stop_afterwards(batch):
+def stop_afterwards(spark, batch):
     """Let a job store its batch, and stop it before Spark learns of that."""
-    with materialized(batch) as rows:
+    with materialized(spark, batch) as rows:
         yield rows
     raise Stop
 
