@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,13 +36,16 @@ def forecast_units(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
         "categoria",
         or_zero(ratio("weight", weights.agg(F.sum("weight")).scalar())).alias("share"),
         F.explode(F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(days=days - 1)))).alias("fecha"),
-    ).withColumn("features", _calendar_features(cutoff))
+    ).withColumn("calendar", _calendar_features(cutoff))
 
     if past.isEmpty():
         forecast = horizon.withColumn("prediction", F.lit(0.0))
     else:
+        # An input that never varies, such as a month that the history lacks, would make the equations singular.
+        varying = VarianceThresholdSelector(featuresCol="calendar", outputCol="features")
         regression = GeneralizedLinearRegression(family="poisson", labelCol="units", regParam=1e-3, tol=1e-4)
-        forecast = regression.fit(materialize(_chain_history(past, cutoff))).transform(horizon)
+        model = Pipeline(stages=[varying, regression]).fit(materialize(_chain_history(past, cutoff)))
+        forecast = model.transform(horizon)
     return forecast.join(daily, ["categoria", "fecha"], "left").select(
         "categoria",
         "fecha",
@@ -59,7 +64,7 @@ def _chain_history(past: DataFrame, cutoff: date) -> DataFrame:
         .groupBy(F.date_add("fecha", later).alias("fecha"))
         .agg(F.greatest(F.sum(F.when(later == 0, F.col("units"))), F.lit(0)).alias("units"))
         .where(F.col("fecha") < cutoff)
-        .withColumn("features", _calendar_features(cutoff))
+        .withColumn("calendar", _calendar_features(cutoff))
     )
 
 

@@ -102,14 +102,18 @@ def _share_of_sales() -> Column:
     return rounded_ratio(F.col("num_ventas") * 100, F.sum("num_ventas").over(Window.partitionBy()), 1)
 
 
-def month_totals(sales: DataFrame) -> DataFrame:
-    """Volume, revenue, mean ticket and exact number of buyers per month; undated sales form a month of their own."""
+def month_totals(sales: DataFrame, *further: Column) -> DataFrame:
+    """Volume, revenue, mean ticket and exact number of buyers per month; undated sales form a month of their own.
+
+    Any ``further`` aggregates are taken in the same pass.
+    """
     return sales.groupBy("anio", "mes").agg(
         F.count("venta_id").alias("num_transacciones"),
         F.sum("cantidad").alias("total_unidades"),
         F.sum("total").alias("ingresos_mes"),
         rounded_mean("total").alias("ticket_promedio"),
         F.count_distinct("cliente_id").alias("clientes_unicos"),
+        *further,
     )
 
 

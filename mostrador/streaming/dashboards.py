@@ -13,11 +13,12 @@ from mostrador.plans.games import best_sellers
 from mostrador.plans.reports import TOP_SIZE
 from mostrador.plans.retail import Retail
 from mostrador.plans.trends import volume_measures
+from mostrador.sources.till_messages import till_feed
 from mostrador.storage.live import LiveTable
 from mostrador.storage.snapshots import SnapshotStore, partitions_of
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
-from mostrador.streaming.tills import first_deliveries, till_feed, till_sales
+from mostrador.streaming.tills import first_deliveries, till_sales
 
 LATE_SECONDS = 3600
 BASELINE_DAYS = 14

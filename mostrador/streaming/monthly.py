@@ -13,11 +13,12 @@ from mostrador.operators.selection import stack
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.retail import Retail
 from mostrador.session import side_by_side
+from mostrador.sources.till_messages import till_feed
 from mostrador.storage.scratch import cached
 from mostrador.storage.snapshots import SnapshotStore, partitions_of
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
-from mostrador.streaming.tills import till_feed, till_sales
+from mostrador.streaming.tills import till_sales
 
 HISTORY = "historico"
 BUYERS = "compradores"

@@ -13,13 +13,14 @@ from mostrador.plans.documents import SALE_DOCUMENT, SALE_DOCUMENT_FIELDS
 from mostrador.plans.enrichment import enrich_sales
 from mostrador.plans.retail import Retail
 from mostrador.session import side_by_side
+from mostrador.sources.till_messages import till_feed
 from mostrador.storage.datasets import store_parquet
 from mostrador.storage.documents import DOCUMENT_TYPES, publish, read_collection
 from mostrador.storage.files import make_folder
 from mostrador.storage.scratch import materialize
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
-from mostrador.streaming.tills import as_sales, first_deliveries, till_feed
+from mostrador.streaming.tills import as_sales, first_deliveries
 
 
 def follow_sale_documents(

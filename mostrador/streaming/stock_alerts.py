@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from mostrador.functions.arithmetic import sum_or_zero
 from mostrador.plans.retail import Retail
 from mostrador.plans.stock import ITEM_KEY, store_items
+from mostrador.sources.till_messages import till_feed
 from mostrador.storage.live import LiveTable
 from mostrador.storage.scratch import cached
 from mostrador.storage.snapshots import SnapshotStore
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
-from mostrador.streaming.tills import till_feed, till_sales
+from mostrador.streaming.tills import till_sales
 
 ITEMS = LiveTable("existencias", ITEM_KEY)
 ALERTS = LiveTable("alertas", ITEM_KEY)

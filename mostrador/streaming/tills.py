@@ -1,4 +1,4 @@
-"""The till feed: messages that may arrive late, out of order and more than once."""
+"""From till messages to sales, although messages may arrive late, out of order and more than once."""
 
 from __future__ import annotations
 
@@ -6,27 +6,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.plans.cleaning import has_valid_price, with_sale_fields
-from mostrador.sources.schemas import TILL_MESSAGES, WALL_CLOCK
-from mostrador.sources.tables import stream_source
-
-
-def till_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages as a file stream. The ``follow_*`` functions take any stream with the same columns."""
-    return stream_source(spark, data_dir, "ventas_tpv")
-
-
-def from_broker(records: DataFrame) -> DataFrame:
-    """The messages in a broker's records, such as Spark's Kafka source gives: a JSON ``value`` and a ``timestamp``.
-
-    The time stamp becomes ``recibido`` in the session's time zone. A value that cannot be read is an error.
-    """
-    message = F.from_json(F.col("value").cast("string"), TILL_MESSAGES, {"mode": "FAILFAST"})
-    decoded = records.select(F.inline(F.array(message)), "timestamp")
-    return decoded.withColumn("recibido", F.col("timestamp").cast(WALL_CLOCK)).drop("timestamp")
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from mostrador.models.review_scores import review_score_model
 from mostrador.models.segments import customer_segments
 from tests import measures
 from tests.plain_parsers import day
-from tests.rows import review, sale
+from tests.rows import game, review, sale
 from tests.support import source_rows, table, together, tuples, write_sources
 
 AUTUMN, DECEMBER = date(2024, 10, 1), date(2024, 12, 1)
@@ -109,6 +109,15 @@ def test_the_measures_that_models_report_are_exact(spark, tmp_path):
     assert [row[:4] for row in chances] == [("C1", 2, 1, True), ("C2", 1, 10, False)]
 
 
+@pytest.mark.parametrize("sold_on, units", [("2024-11-30", 4), ("2024-11-30", -1), ("2024-11-01", 0)])
+def test_a_single_sale_is_enough_history_for_a_forecast(spark, tmp_path, sold_on, units):
+    data_dir = write_sources(tmp_path, ventas=[sale("V1", fecha=sold_on, cantidad=units)], catalogo_juegos=[game("J1")])
+
+    forecast = tuples(demand_forecast(spark, data_dir, days=2), "unidades_previstas")
+
+    assert forecast == [(pytest.approx(max(units, 0), abs=0.01),)] * 2
+
+
 def test_a_score_is_estimated_from_the_whole_text_and_nothing_else(spark, tmp_path):
     opinions = {5: "una maravilla", 1: "un desastre"}
     training = [review(f"R{score}", score, comentario=text) for score, text in opinions.items()] * 20

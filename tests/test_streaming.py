@@ -14,6 +14,7 @@ import pytest
 
 from mostrador.jobs.upkeep import read_table
 from mostrador.sources.tables import FILES_PER_BATCH_SETTING, read_source
+from mostrador.sources.till_messages import from_broker, till_feed
 from mostrador.storage.scratch import materialized
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming import dashboards
@@ -21,7 +22,7 @@ from mostrador.streaming.monthly import stream_monthly_report
 from mostrador.streaming.runtime import StreamRun
 from mostrador.streaming.sale_feed import stream_sale_documents
 from mostrador.streaming.stock_alerts import stream_stock_alerts
-from mostrador.streaming.tills import from_broker, till_feed, till_sales, without_close_repeats
+from mostrador.streaming.tills import till_sales, without_close_repeats
 from mostrador.streaming.visits import stream_log_visits
 from tests.odd_rows import TILLS
 from tests.rows import log, message, stock_file

@@ -72,6 +72,18 @@ def test_a_moved_sale_rewrites_only_its_two_months(spark, tmp_path):
     assert quarantined == [(3, "falta:venta_id"), (4, "precio_no_positivo")]
 
 
+def test_a_month_that_a_sale_only_passed_through_is_not_marked(spark, tmp_path):
+    start = write_sources(tmp_path / "start", ventas=[sale("V1", fecha="2024-01-10")])
+    arrivals = Arrivals(tmp_path / "in", start, "entregas")
+
+    def months_after(number, day):
+        arrivals.add([delivery(number, "ventas", "venta_id,fecha,precio", f"V2,{day},1.00")])
+        return tuples(updates.refresh_changed_months(spark, arrivals.data_dir, str(tmp_path)), "mes", "actualizado")
+
+    assert months_after(1, "2024-01-20") == [(1, True)]
+    assert months_after(2, "2024-02-20") == [(1, False), (2, True)]
+
+
 def test_a_games_extra_attributes_stay_in_its_document_through_later_merges(spark, tmp_path):
     arrivals = Arrivals(tmp_path / "in", write_sources(tmp_path / "start"), "entregas")
     extras = {"dlc": {"nombre": "Más", "precios": [4.5, 5]}, "online": True}
