@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -127,13 +128,13 @@ class Tokenizer:
             # A control id is silent, but no character is put together from bytes on both sides of it.
             borders = starts[[first, *silent[low:high], end]]
             text = "".join(_characters(data[start:stop]) for start, stop in pairwise(borders))
-            opens_with_mark = text[:1] == " " and ids[np.searchsorted(starts, borders[0], "right") - 1] != self._space
+            opens_with_mark = text and ids[np.searchsorted(starts, borders[0], "right") - 1] in self._word_starts
             texts.append(text[1:] if opens_with_mark else text)
         return pa.array(texts, pa.string())
 
-    @property
-    def _space(self) -> int:
-        return self._vocabulary.byte_ids[ord(" ")]
+    @cached_property
+    def _word_starts(self) -> set[int]:
+        return {number for piece, number in self._vocabulary.ids.items() if piece.startswith(" ")}
 
     @cached_property
     def _surfaces(self) -> pa.Array:
@@ -148,7 +149,7 @@ class Tokenizer:
         return separable.ravel()
 
     @cached_property
-    def _segment_ids(self):
+    def _segment_ids(self) -> Callable[[bytes], bytes]:
         table, ids, byte_ids = PrefixTable(self._vocabulary.scores), self._vocabulary.ids, self._vocabulary.byte_ids
 
         @lru_cache(_CACHED_SEGMENTS)
