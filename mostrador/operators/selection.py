@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def ascending(rows: DataFrame, names: Sequence[str]) -> list[Column]:
@@ -48,6 +48,11 @@ def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def label_rows(spark: SparkSession, names: Iterable[str], label: str) -> DataFrame:
     """One row per name. Stacked under rows that are about to be grouped, it keeps the groups that have no rows."""
     return spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))

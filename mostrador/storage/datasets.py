@@ -1,4 +1,4 @@
-"""Datasets that are replaced whole. Each function returns the rows as read back from storage."""
+"""Datasets that are replaced whole or by subfolder. What stores a dataset returns its rows as read back."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": F
 # Spark tells a quoted empty field from a bare one only if its null marker is something else.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\uffff", "enforceSchema": False}
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _REPLACE_WHOLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
@@ -29,6 +30,22 @@ def store_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def replace_folders(
+    rows: DataFrame, path: str, replaced: DataFrame, filled: DataFrame, file_format: str = "parquet", **options: object
+) -> None:
+    """Let ``rows`` take the place of some subfolders of a partitioned dataset, and leave the others untouched.
+
+    ``replaced`` has the few values of the integer partition columns that name those subfolders, and ``filled`` at
+    least those of them that ``rows`` have. The others are emptied.
+    """
+    writer = rows.write.mode("overwrite").options(**options, partitionOverwriteMode="dynamic")
+    writer.save(path, file_format, partitionBy=replaced.columns)
+    for values in replaced.subtract(filled).collect():
+        labels = (_NULL_FOLDER if value is None else value for value in values)
+        folder = "/".join(f"{name}={label}" for name, label in zip(replaced.columns, labels))
+        replacing(rows.drop(*replaced.columns).limit(0)).save(f"{path}/{folder}", file_format)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A Parquet dataset with the columns of ``schema`` in their order, partition columns included."""
     if schema is None:

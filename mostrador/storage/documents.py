@@ -6,6 +6,7 @@ Any document store's bulk importer can load such a folder as it is.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from mostrador.operators.types import convert_types
-from mostrador.storage.datasets import replacing
+from mostrador.storage.datasets import replace_folders, replacing
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,25 @@ def publish(rows: DataFrame, path: str, partition: Column | None = None) -> Publ
     return Published(read_collection(rows.sparkSession, path, documents.schema), written)
 
 
+@dataclass(frozen=True)
+class LiveCollection:
+    """A published collection that is kept current one subfolder at a time; ``partition`` says which holds a row."""
+
+    path: str
+    partition: Column
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows`` in place of whatever the collection holds."""
+        publish(rows, self.path, self.partition)
+
+    def refresh(self, rows: DataFrame, changed: DataFrame) -> None:
+        """Rewrite the subfolders that the ``changed`` rows fall in, from ``rows``, which are all current ones."""
+        replaced = changed.select(self.partition.alias(PARTITION)).distinct()
+        concerned = rows.where(self.partition.isin([label for (label,) in replaced.collect()]))
+        documents = as_documents(concerned).withColumn(PARTITION, self.partition)
+        replace_folders(documents, self.path, replaced, documents.select(PARTITION), "json", **JSON_OPTIONS)
+
+
 def read_collection(
     spark: SparkSession, path: str, schema: StructType | str, partitions: Column | None = None
 ) -> DataFrame:

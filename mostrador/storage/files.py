@@ -52,7 +52,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     summary = system.getContentSummary(location)
     changed = system.getFileStatus(location).getModificationTime()
-    return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{changed}"
+    return f"{system.makeQualified(location).toString()}:{summary.getFileCount()}:{summary.getLength()}:{changed}"
 
 
 class Journal:

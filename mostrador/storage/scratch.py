@@ -5,11 +5,10 @@ The working copies made here, each in a newly named folder, are the only things
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +17,16 @@ from mostrador.storage.datasets import read_parquet
 from mostrador.storage.files import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WORK_FOLDER_VARIABLE = "MOSTRADOR_WORK_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may do without one."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if is_single_machine(spark):
-        return _local_folder()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    """The session's checkpoint folder. Only on a single machine may ``MOSTRADOR_WORK_DIR`` stand in for it."""
+    stand_in = os.environ.get(WORK_FOLDER_VARIABLE) if is_single_machine(spark) else None
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir() or stand_in
+    if not folder:
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -35,15 +34,15 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/mostrador-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *subfolders: str) -> DataFrame:
     """Compute ``rows`` once into a new folder in the shared folder, and read them from there.
 
     Unlike a cache, the copy outlives any executor, ends the lineage and has a known size. It lasts as long as the
-    application.
+    application. A filter on the columns named in ``subfolders`` opens only the matching files.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(subfolders) or None)
     system, location = locate(spark, folder)
     system.deleteOnExit(location)
     return read_parquet(spark, folder, rows.schema)
@@ -72,8 +71,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="mostrador-")

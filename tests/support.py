@@ -21,17 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from mostrador.jobs.incremental import BUCKET_BYTES_SETTING
+from mostrador.operators.ranges import RANGE_BYTES_SETTING
 from mostrador.sources.schemas import SCHEMAS
 from mostrador.specs import spec_sql
+from mostrador.storage.snapshots import SnapshotStore
 
 Rows = DataFrame | pa.Table
 
-# Under these settings small tables take the paths of large ones: no broadcasts, hot keys, many slices and buckets.
+# Under these settings small tables take the paths of large ones: no broadcasts, hot keys, many slices and ranges.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    BUCKET_BYTES_SETTING: 4096,
+    RANGE_BYTES_SETTING: 4096,
 }
 
 
@@ -154,6 +155,20 @@ def stopping_at(target: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def opened_files(table: str) -> Iterator[set[str]]:
+    """The files of a stored table that the block asks for."""
+    files: set[str] = set()
+
+    def read(store: SnapshotStore, name: str, *arguments: Any, unpatched: Callable = SnapshotStore.read) -> DataFrame:
+        rows = unpatched(store, name, *arguments)
+        files.update(rows.inputFiles() if name == table else ())
+        return rows
+
+    with patch.object(SnapshotStore, "read", read):
+        yield files
+
+
 def together(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, since one small query leaves most cores idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 from unittest.mock import patch
@@ -14,6 +15,7 @@ from mostrador.operators.cooccurrence import count_together, frequent_sets, top_
 from mostrador.operators.graphs import connected_components, page_rank
 from mostrador.operators.merge import plan_merge
 from mostrador.operators.ordered import carry_forward, rank_rows
+from mostrador.operators.ranges import range_of, range_starts
 from mostrador.operators.selection import ascending, keep_first, row_counts
 from mostrador.operators.skew import find_hot_keys, lookup, possible_repeats
 from tests.measures import stationary_scores
@@ -121,6 +123,18 @@ def test_values_are_carried_forward_over_slices_that_have_none(request, spark, l
     assert tuples(carried, "id", "before") == expected
 
 
+def test_keys_fall_in_ranges_of_similar_size_and_new_ones_in_the_last(spark, as_if_large):
+    keys = [f"{prefix}{number:04}" for prefix in ("V", "ñ", "😀") for number in range(1000)]
+    starts = range_starts(table(spark, "key string", zip(keys)), "key")
+    asked = table(spark, "key string", zip([None, "", *keys, "😀1000"]))
+
+    found = tuples(asked.select("key", range_of("key", starts)))
+
+    assert found == [(key, bisect_right(starts, key or "")) for (key,) in tuples(asked)]
+    sizes = Counter(number for _, number in found)
+    assert sizes[len(starts)] == 1 and len(starts) > 4 and max(sizes.values()) < 3 * len(keys) / len(starts)
+
+
 def test_a_merge_takes_only_changes_newer_than_the_stored_row(spark):
     columns = "key string, version int, value string"
     stored = [("a", None, "start"), ("a", None, "start again"), ("b", 5, "newer"), ("c", 2, "same"), (None, None, "x")]

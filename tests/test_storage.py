@@ -13,7 +13,7 @@ from mostrador.storage.datasets import completed, store_csv
 from mostrador.storage.documents import publish
 from mostrador.storage.files import Journal
 from mostrador.storage.live import LiveTable
-from mostrador.storage.scratch import materialize, shared_folder
+from mostrador.storage.scratch import WORK_FOLDER_VARIABLE, materialize, shared_folder
 from mostrador.storage.snapshots import SnapshotStore
 from tests.support import Stop, assert_same_rows, settings, stored_documents, table, tuples
 
@@ -58,12 +58,18 @@ def test_working_copies_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    session = Mock(conf={})
-    session.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+def test_only_a_single_machine_may_take_its_working_folder_from_the_environment(monkeypatch):
+    def session(master):
+        return Mock(conf={}, sparkContext=Mock(master=master, **{"getCheckpointDir.return_value": None}))
 
+    monkeypatch.setenv(WORK_FOLDER_VARIABLE, "/work/here/")
+    assert shared_folder(session("local[2]")) == "/work/here"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session)
+        shared_folder(session("yarn"))
+
+    monkeypatch.delenv(WORK_FOLDER_VARIABLE)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("local[2]"))
 
 
 def test_a_second_writer_cannot_take_the_same_journal_entry(spark, tmp_path):
@@ -116,6 +122,18 @@ def test_a_partition_with_many_appends_is_rewritten_in_one_piece(spark, store):
     assert store.writes_per_partition("rows") == {1: 1, 2: 1, 3: 1}
 
 
+@patch("mostrador.storage.snapshots.MOST_WRITES", 1)
+def test_merged_appends_are_only_merged_with_their_equals(spark, store):
+    writes = []
+    for value in "stuvwxy":
+        with store.commit():
+            store.append("rows", table(spark, COLUMNS, [(1, value)]), F.col("part"))
+        writes.append(store.writes_per_partition("rows")[1])
+
+    assert writes == [1, 2, 1, 2, 2, 3, 1]
+    assert tuples(store.read("rows", [1]), "value") == [(value,) for value in "astuvwxy"]
+
+
 @patch("mostrador.storage.snapshots.MOST_WRITES", 2)
 def test_a_live_table_shows_the_newest_rows_before_and_after_compaction(spark, store):
     live, expected = LiveTable("live", ("part",), lambda: F.col("part") % 2), {}
