@@ -10,26 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mostrador.jobs.etl import run_etl
-from mostrador.jobs.publishing import store_documents, verified_counts
+from mostrador.jobs.publishing import store_documents, verified_counts, withdraw_manifest
 from mostrador.jobs.reporting import REPORTS, store_reports
 from mostrador.operators.selection import labelled, row_counts
 from mostrador.plans.retail import Retail
 from mostrador.plans.stored import COUNTS_DATASET, DATASETS, stored_dataset
 from mostrador.session import side_by_side
 from mostrador.sources.raw_files import RAW_FORMATS, raw_name, write_raw
-from mostrador.sources.tables import source_path
 from mostrador.storage.datasets import read_parquet
-from mostrador.storage.files import Journal, fingerprint, same_location
+from mostrador.storage.files import Journal, same_location
 from mostrador.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def land_sources(retail: Retail, raw_dir: str) -> None:
-    """Lay the six sources down in ``raw_dir`` in their own formats, unless that is where they already are."""
-    if same_location(retail.spark, retail.data_dir, raw_dir):
-        return
-    writes = (partial(write_raw, retail.raw(name), f"{raw_dir}/{raw_name(name)}", name) for name in RAW_FORMATS)
+    """Lay the sources that are tables down in ``raw_dir`` in their own formats. Raw files are read where they lie."""
+    tables = filter(retail.is_table, RAW_FORMATS)
+    writes = (partial(write_raw, retail.raw(name), f"{raw_dir}/{raw_name(name)}", name) for name in tables)
     side_by_side(retail.spark, *writes)
 
 
@@ -75,12 +73,14 @@ def nightly_run(
     the same output folder and unchanged sources takes up at that stage.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    inputs = [fingerprint(spark, source_path(spark, data_dir, name)) for name in RAW_FORMATS]
+    landed_dir = None if same_location(spark, data_dir, warehouse.raw) else warehouse.raw
+    retail = Retail(spark, data_dir, multiline_csv, landed_dir)
+    withdraw_manifest(spark, warehouse)
     stages = {
-        "raw": lambda: land_sources(Retail(spark, data_dir, multiline_csv), warehouse.raw),
-        "etl": lambda: run_etl(Retail(spark, warehouse.raw, multiline_csv=True), warehouse),
+        "raw": lambda: landed_dir and land_sources(Retail(spark, data_dir), landed_dir),
+        "etl": lambda: run_etl(retail, warehouse),
         "reportes": lambda: store_reports(spark, warehouse.root),
         "documentos": lambda: store_documents(spark, warehouse.root),
     }
-    run_stages(Journal(spark, warehouse.progress("nocturno")), inputs, stages)
+    run_stages(Journal(spark, warehouse.progress("nocturno")), retail.fingerprints(RAW_FORMATS), stages)
     return count_outputs(spark, warehouse.root)

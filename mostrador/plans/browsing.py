@@ -43,11 +43,15 @@ def _named_game() -> Column:
     return F.col("objeto").alias("juego_id")
 
 
+def activity_events(events: DataFrame) -> DataFrame:
+    """``(actor, evento)`` of each purchase and login."""
+    return events.where(is_event(PURCHASE, LOGIN)).select("actor", "evento")
+
+
 def customer_activity(events: DataFrame) -> DataFrame:
     """Purchases and logins per customer who has either."""
     return (
-        customer_events(events)
-        .where(is_event(PURCHASE, LOGIN))
+        customer_events(activity_events(events))
         .groupBy("cliente_id")
         .agg(F.count_if(is_event(PURCHASE)).alias("compras_en_log"), F.count_if(is_event(LOGIN)).alias("sesiones_log"))
     )

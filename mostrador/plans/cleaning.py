@@ -39,9 +39,9 @@ def has_valid_price() -> Column:
     return F.col("precio") > 0
 
 
-def price_fault() -> Column:
-    """Why a row fails :func:`has_valid_price`; null if it does not."""
-    return F.when(F.col("precio").isNull(), "precio_nulo").when(~has_valid_price(), "precio_no_positivo")
+def price_fault(name: str = "precio") -> Column:
+    """Why a price is not above zero; null if it is."""
+    return F.when(F.col(name).isNull(), "precio_nulo").when(F.col(name) <= 0, "precio_no_positivo")
 
 
 def with_sale_fields(sales: DataFrame) -> DataFrame:

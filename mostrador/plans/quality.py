@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,12 @@ from mostrador.plans.cleaning import SALE_PRECEDENCE, has_valid_price, price_fau
 from mostrador.plans.enrichment import LISTING_KEY, with_customer
 from mostrador.plans.estimates import distinct_sketch
 from mostrador.plans.retail import Retail
-from mostrador.sources.schemas import TEXT
+from mostrador.sources.raw_files import RAW_FORMATS
+from mostrador.sources.schemas import PRIVATE_COLUMNS, SCHEMAS, TEXT
+from mostrador.sources.screening import ACCEPTED
 from mostrador.sources.stock_xml import malformed_files, parse_stock_files
 from mostrador.sources.store_log import invalid_lines
+from mostrador.sources.tables import Source
 from mostrador.storage.scratch import materialize
 
 KEYED_SOURCES = ("ventas", "clientes", "catalogo_juegos", "resenas")
@@ -133,21 +136,33 @@ def date_fault(text: Column) -> Column:
     )
 
 
-def format_problems(sales: DataFrame, reviews: DataFrame, log_lines: DataFrame, stock_files: DataFrame) -> DataFrame:
-    """How many raw rows of each source have each kind of problem. A row counts once for every problem it has."""
+def format_problems(sources: Iterable[Source]) -> DataFrame:
+    """How many raw rows of each source have each kind of problem.
+
+    A refused file or rejected record counts once, under its reason. Any other row counts for every problem it has.
+    """
+
+    def faults(source: Source) -> DataFrame:
+        parts = [] if source.table is None else [_value_faults(source.table, source.name)]
+        if source.screened:
+            parts.append(_value_faults(source.screened.as_written(), source.name))
+            parts.append(source.screened.verdicts().where(F.col("motivo") != ACCEPTED))
+        return stack(parts)
+
+    found = labelled({source.name: faults(source) for source in sources}, "fuente")
+    return found.groupBy("fuente", "motivo").agg(F.count("motivo").alias("filas")).where(F.col("filas") > 0)
 
-    def each(*faults: Column) -> Column:
-        return F.explode(F.array(*faults)).alias("motivo")
 
-    several_lines = F.when(F.col("comentario").contains("\n"), "texto_multilinea")
-    faults = {
-        "ventas": sales.select(each(date_fault(F.col("fecha")), price_fault())),
-        "resenas": reviews.select(each(date_fault(F.col("fecha")), several_lines)),
-        "logs_tienda": invalid_lines(log_lines),
-        "inventario": malformed_files(parse_stock_files(across_cores(stock_files))),
-    }
-    counts = labelled(faults, "fuente").groupBy("fuente", "motivo").agg(F.count("motivo").alias("filas"))
-    return counts.where(F.col("filas") > 0)
+def _value_faults(rows: DataFrame, source: str) -> DataFrame:
+    if source == "logs_tienda":
+        return invalid_lines(rows).select("motivo")
+    if source == "inventario":
+        return malformed_files(parse_stock_files(across_cores(rows))).select("motivo")
+    texts = [field.name for field in SCHEMAS[source] if field.dataType == TEXT and field.name not in PRIVATE_COLUMNS]
+    faults = [F.when(F.concat_ws("", *texts).contains("\n"), "texto_multilinea")]
+    faults += [date_fault(F.col(name).cast(TEXT)) for name in ("fecha", "fecha_registro") if name in rows.columns]
+    faults += [price_fault(name) for name in ("precio", "precio_base") if name in rows.columns]
+    return rows.select(F.explode(F.array(*faults)).alias("motivo"))
 
 
 def tills_against_sales(messages: DataFrame, sales: DataFrame) -> DataFrame:
@@ -206,10 +221,10 @@ def source_format_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows of each nightly source are malformed, and in what way.
 
     One row per source and problem: kinds of bad date and price, multi-line texts, invalid log lines and broken stock
-    files.
+    files. Raw CSV and JSON files add refused files, broken quotes, wrong field counts, decimal commas and wrong types.
     """
     retail = Retail(spark, data_dir)
-    return format_problems(*map(retail.raw, ("ventas", "resenas", "logs_tienda", "inventario")))
+    return format_problems(map(retail.source, RAW_FORMATS))
 
 
 def till_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

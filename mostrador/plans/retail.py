@@ -2,11 +2,12 @@
 
 Removing repeated sales shuffles them all, which is most of what a query costs. Set ``spark.mostrador.cleanedDir`` to
 the output folder of a nightly run, and queries read the sales, ratings and inventory stored there instead: the
-shuffle and the XML parsing are then paid once a night.
+shuffle and the XML parsing are then paid once a night. It is an error if they were made from other sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,26 +24,45 @@ from mostrador.plans.cleaning import (
 from mostrador.plans.stored import INVENTORY_DATASET, RATINGS_DATASET, SALES_DATASET, stored_dataset
 from mostrador.sources.stock_xml import parse_stock_files, stock_entries
 from mostrador.sources.store_log import parse_events
-from mostrador.sources.tables import read_source
+from mostrador.sources.tables import Source, open_source, source_path
+from mostrador.storage.files import Journal, fingerprint
 from mostrador.storage.warehouse import Warehouse
 
 CLEANED_DIR_SETTING = "spark.mostrador.cleanedDir"
+ORIGIN_JOURNAL = "origen"
 
 
 @dataclass(frozen=True)
 class Retail:
-    """Lazy views over ``data_dir``, which holds each source as a Parquet table or as raw files."""
+    """Lazy views over ``data_dir``, which holds each source as a Parquet table or as raw files.
+
+    With ``landed_dir``, the tables are read from the raw files that they were landed as there.
+    """
 
     spark: SparkSession
     data_dir: str
     multiline_csv: bool = False
-    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
+    landed_dir: str | None = None
+    opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+
+    def is_table(self, source: str) -> bool:
+        """Whether ``data_dir`` holds the source as Parquet."""
+        return source_path(self.spark, self.data_dir, source).endswith(".parquet")
+
+    def source(self, name: str) -> Source:
+        """A source with the findings on its raw files."""
+        folder = self.landed_dir if self.landed_dir and self.is_table(name) else self.data_dir
+        return open_source(self.spark, folder, name, multiline_csv=self.multiline_csv)
 
     def raw(self, source: str) -> DataFrame:
         """A source as it is, repeats and bad values included. Its files are listed once, so all uses see the same."""
-        if source not in self._opened:
-            self._opened[source] = read_source(self.spark, self.data_dir, source, multiline_csv=self.multiline_csv)
-        return self._opened[source]
+        if source not in self.opened:
+            self.opened[source] = self.source(source).rows()
+        return self.opened[source]
+
+    def fingerprints(self, sources: Iterable[str] = ("ventas", "resenas", "inventario")) -> list[str]:
+        """Texts that change when the sources do; by default, those behind the datasets that queries can start from."""
+        return [fingerprint(self.spark, source_path(self.spark, self.data_dir, name)) for name in sources]
 
     def sales(self, *columns: str) -> DataFrame:
         """The cleaned sales: ``venta_id`` and the named columns, or all columns if none is named."""
@@ -80,4 +100,9 @@ class Retail:
 
     def _stored(self, dataset: str) -> DataFrame | None:
         cleaned_dir = self.spark.conf.get(CLEANED_DIR_SETTING, None)
-        return stored_dataset(self.spark, Warehouse(cleaned_dir), dataset) if cleaned_dir else None
+        if not cleaned_dir:
+            return None
+        warehouse = Warehouse(cleaned_dir)
+        if Journal(self.spark, warehouse.progress(ORIGIN_JOURNAL)).latest != {"sources": self.fingerprints()}:
+            raise ValueError(f"the datasets in {cleaned_dir} were not made from {self.data_dir} as it is now")
+        return stored_dataset(self.spark, warehouse, dataset)

@@ -1,6 +1,19 @@
 WITH written_dates AS (
     SELECT 'ventas' AS fuente, fecha FROM ventas
     UNION ALL SELECT 'resenas', fecha FROM resenas
+    UNION ALL SELECT 'clientes', fecha_registro::VARCHAR FROM clientes
+),
+prices AS (
+    SELECT 'ventas' AS fuente, precio FROM ventas
+    UNION ALL SELECT 'catalogo_juegos', precio_base FROM catalogo_juegos
+),
+written_texts (fuente, texto) AS (
+    SELECT 'ventas', concat(venta_id, fecha, cliente_id, juego_id, plataforma, metodo_pago, vendedor) FROM ventas
+    UNION ALL SELECT 'clientes', concat(cliente_id, nombre, genero, distrito, nivel_membresia) FROM clientes
+    UNION ALL SELECT 'resenas', concat(resena_id, juego_id, cliente_id, titulo, comentario, fecha) FROM resenas
+    UNION ALL
+    SELECT 'catalogo_juegos', concat(juego_id, titulo, categoria, desarrollador, publicador, descripcion)
+    FROM catalogo_juegos
 ),
 dates AS (
     SELECT fuente, fecha, regexp_full_match(fecha, '\d\d/\d\d/\d{4}') AS regional,
@@ -14,9 +27,9 @@ faults (fuente, motivo) AS (
                 WHEN try_cast(iso AS DATE) IS NULL THEN 'fecha_imposible'
                 WHEN regional THEN 'fecha_regional' END
     FROM dates
-    UNION ALL SELECT 'ventas', 'precio_nulo' FROM ventas WHERE precio IS NULL
-    UNION ALL SELECT 'ventas', 'precio_no_positivo' FROM ventas WHERE precio <= 0
-    UNION ALL SELECT 'resenas', 'texto_multilinea' FROM resenas WHERE contains(comentario, chr(10))
+    UNION ALL SELECT fuente, 'precio_nulo' FROM prices WHERE precio IS NULL
+    UNION ALL SELECT fuente, 'precio_no_positivo' FROM prices WHERE precio <= 0
+    UNION ALL SELECT fuente, 'texto_multilinea' FROM written_texts WHERE contains(texto, chr(10))
     UNION ALL
     SELECT 'logs_tienda',
            CASE WHEN regexp_matches(linea, '^\[\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d\][ \t]') AND linea >= '[0001'

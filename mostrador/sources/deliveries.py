@@ -102,7 +102,7 @@ def _parse_csv(files: DataFrame) -> DataFrame:
         .when(cells.isNull(), "comillas_rotas")
         .when(F.size(cells) != F.size(header), "numero_de_campos")
     )
-    split = evaluated_once(F.when(header.isNotNull(), _csv_fields(F.col("line"))))
+    split = evaluated_once(F.when(header.isNotNull(), csv_fields(F.col("line"))))
     lines = _csv_lines(files).withColumn("cells", split)
     return lines.select(
         *_DELIVERY,
@@ -121,48 +121,57 @@ def _csv_lines(files: DataFrame) -> DataFrame:
     lines = F.when(header.isNull(), F.array("contenido")).otherwise(F.split(text, "\n"))
     return (
         files.withColumn("header", evaluated_once(first_line))
-        .withColumn("header", evaluated_once(_csv_fields(header)))
+        .withColumn("header", evaluated_once(csv_fields(header)))
         .withColumn("header", evaluated_once(F.when(F.array_contains(header, key), header)))
         .select(*_DELIVERY, "header", F.posexplode(lines).alias("place", "line"))
         .where(header.isNull() | ((F.col("place") > 0) & (F.col("line") != "")))
     )
 
 
-def _csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, separator: str = "\n") -> Column:
     """The unquoted fields of one line; null if its quoting is broken.
 
-    ``from_csv`` would repair broken quoting without a word, and needs one layout for all files. No field can hold a
-    line break, so that serves as the separator once the quotes are taken off.
+    ``from_csv`` would repair broken quoting without a word, and needs one layout for all files. ``separator``, which
+    no field may hold, parts the fields once the quotes are taken off.
     """
     well_quoted = line.rlike(rf"\A(?>{_CSV_FIELD})(?:,(?>{_CSV_FIELD}))*+\z")
-    one_per_line = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_CSV_FIELD})", "\n$1$2")
-    unquoted = F.split(F.replace(F.substr(one_per_line, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    parted = F.regexp_replace(F.concat(F.lit(","), line), f",(?:{_CSV_FIELD})", f"{separator}$1$2")
+    unquoted = F.split(F.replace(F.substr(parted, F.lit(2)), F.lit('""'), F.lit('"')), separator)
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, unquoted)
 
 
-def _parse_json(files: DataFrame) -> DataFrame:
-    """Values are kept as variants, so their JSON types can be told apart afterwards."""
+def with_json_objects(files: DataFrame) -> DataFrame:
+    """Add the ``objects`` of each file's ``contenido``; null unless that is one well-formed array of objects.
+
+    Values are kept as variants, so their JSON types can be told apart afterwards.
+    """
     # Spark stops reading after the first value. Text that trails the array breaks this envelope instead.
     enveloped = F.concat(F.lit('{"arrays":['), "contenido", F.lit('],"complete":true}'))
     envelope = "arrays array<array<map<string,variant>>>, complete boolean, unparsed string"
-    parsed, array = F.col("parsed"), F.get("parsed.arrays", 0)
+    parsed, array = F.col("objects"), F.get("objects.arrays", 0)
     one_array = parsed.complete & parsed.unparsed.isNull() & (F.size(parsed.arrays) == 1)
     readable = one_array & F.forall(array, lambda item: item.isNotNull())
-    checked = files.withColumn("parsed", evaluated_once(F.from_json(enveloped, envelope, _STRICT_JSON))).select(
+    opened = files.withColumn("objects", evaluated_once(F.from_json(enveloped, envelope, _STRICT_JSON)))
+    return opened.withColumn("objects", F.when(readable, array))
+
+
+def json_fields(fields: Column) -> Column:
+    """The fields of a parsed object, of which JSON readers let the last of a repeated name count."""
+    return _first_of_each_name(F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields)))
+
+
+def _parse_json(files: DataFrame) -> DataFrame:
+    objects = with_json_objects(files).select(
         *_DELIVERY,
-        F.when(readable, array).alias("objects"),
-        F.when(readable, None).otherwise(without_mail(F.col("contenido"))).alias("texto"),
-    )
-    objects = checked.select(
-        *_DELIVERY, "texto", F.posexplode(F.coalesce("objects", F.array(F.lit(None)))).alias("place", "campos")
+        F.when(F.col("objects").isNull(), without_mail(F.col("contenido"))).alias("texto"),
+        F.coalesce("objects", F.array(F.lit(None))).alias("objects"),
     )
-    return objects.select(
+    return objects.select(*_DELIVERY, "texto", F.posexplode("objects").alias("place", "campos")).select(
         *_DELIVERY,
         F.when(F.col("campos").isNotNull(), F.col("place") + 1).alias("posicion"),
         F.when(F.col("campos").isNull(), "json_mal_formado").alias("motivo"),
         "texto",
-        # JSON readers let the last of a repeated name count.
-        _first_of_each_name(F.reverse(F.map_keys("campos")), F.reverse(F.map_values("campos"))).alias("campos"),
+        json_fields(F.col("campos")).alias("campos"),
     )
 
 

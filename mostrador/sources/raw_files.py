@@ -1,6 +1,7 @@
 """The six nightly sources in their own formats: CSV, JSON arrays, text and XML.
 
-Reading undoes writing, except that log lines are numbered anew and a stock file always ends in a line break.
+Reading undoes landing, except that log lines are numbered anew and a stock file always ends in a line break. CSV and
+JSON files that came from elsewhere are read by :mod:`mostrador.sources.screening` instead.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from mostrador.functions.arithmetic import or_zero
-from mostrador.functions.parsing import empty_to_null, iso_date
+from mostrador.functions.parsing import empty_to_null
+from mostrador.operators.selection import keep_first
 from mostrador.operators.sizing import across_cores
-from mostrador.sources.schemas import DAY, SCHEMAS, TEXT
-from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, replacing
+from mostrador.sources.schemas import SCHEMAS
+from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_parquet, replacing
+from mostrador.storage.files import child_names, exists, is_file, make_folder
 
 # The nightly sources and the format that each arrives in.
 RAW_FORMATS = {
@@ -30,6 +32,8 @@ RAW_FORMATS = {
 
 # A landed CSV file may hold line breaks inside values and is then read by a single task, so it is kept short.
 _ROWS_PER_CSV_FILE = 1_000_000
+# With this mark in a folder, the files directly inside it whose names start as Spark's do are a landed table.
+_LANDED_MARK, _LANDED_PREFIX = "_aterrizado", "part-"
 
 
 def raw_name(source: str) -> str:
@@ -37,57 +41,48 @@ def raw_name(source: str) -> str:
     return f"{source}.{RAW_FORMATS[source]}"
 
 
-def read_raw(spark: SparkSession, path: str, source: str, *, multiline_csv: bool = False) -> DataFrame:
-    """Read a source's raw file, or folder of files, into its declared schema."""
-    match RAW_FORMATS[source]:
-        case "csv":
-            return read_csv_files(spark, path, SCHEMAS[source], multiline=multiline_csv)
-        case "json":
-            return read_json_arrays(spark, path, SCHEMAS[source])
-        case "txt":
-            return read_numbered_lines(spark, path)
-        case _:
-            return read_whole_files(spark, path)
-
-
 def write_raw(rows: DataFrame, path: str, source: str) -> None:
-    """Replace the folder at ``path`` with a source's rows as raw files, written in parallel."""
+    """Land a source: replace the folder at ``path`` with its rows as raw files, written in parallel."""
     match RAW_FORMATS[source]:
         case "csv":
             replacing(rows).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
         case "json":
             replacing(_json_arrays(rows)).option("maxRecordsPerFile", 1).text(path)
         case "txt":
-            replacing(rows.sortWithinPartitions("num_linea").select("linea")).text(path)
+            # A reader takes one carriage return for a part of the line's end.
+            line = F.concat("linea", F.when(F.col("linea").endswith("\r"), "\r").otherwise(""))
+            replacing(rows.sortWithinPartitions("num_linea").select(line)).text(path)
         case _:
-            files = across_cores(rows).withColumn("contenido", F.regexp_replace("contenido", r"\n\z", ""))
-            replacing(files).partitionBy("archivo").option("maxRecordsPerFile", 1).text(path)
+            _write_whole_files(rows, path)
+    make_folder(rows.sparkSession, f"{path}/{_LANDED_MARK}")
 
 
-def read_csv_files(spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False) -> DataFrame:
-    """CSV files that share one header. Columns go by name; a missing column or an unreadable value is null.
+def read_landed(spark: SparkSession, path: str, source: str) -> DataFrame | None:
+    """The rows of a CSV or JSON source that :func:`write_raw` landed at ``path``, if any. Damage is an error."""
+    if not _is_landed(spark, path):
+        return None
+    reader = spark.read.schema(SCHEMAS[source]).options(multiLine=True, mode="FAILFAST")
+    files = f"{path}/{_LANDED_PREFIX}*"
+    return reader.options(**CSV_READ_OPTIONS).csv(files) if RAW_FORMATS[source] == "csv" else reader.json(files)
 
-    ``multiline`` admits line breaks inside quoted values, at the price of one task per file.
-    """
-    text = spark.read.options(**CSV_READ_OPTIONS, multiLine=multiline).csv(path)
 
-    def declared(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in text.columns else F.lit(None).cast("string")
-        return (iso_date(value) if field.dataType == DAY else value.try_cast(field.dataType)).alias(field.name)
+def has_foreign_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds anything but a landed table."""
+    own = ("_", ".", _LANDED_PREFIX)
+    return not _is_landed(spark, path) or not all(name.startswith(own) for name in child_names(spark, path))
 
-    return text.select(*map(declared, schema))
 
+def is_foreign(spark: SparkSession, path: str, location: Column) -> Column:
+    """Whether the file at the URI ``location`` is not a part of a table landed at ``path``."""
+    is_part = location.rlike(rf"{_folder_pattern(path)}{_LANDED_PREFIX}[^/]*\z")
+    return ~is_part if _is_landed(spark, path) else F.lit(True)
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Files that each hold one JSON array of objects, laid out in any way; one row per object.
 
-    A value of the wrong type is null. A file that cannot be read at all is an error rather than a silent loss.
-    """
-    with_unparsed = StructType([*schema, StructField("unparsed", TEXT)])
-    objects = spark.read.json(path, with_unparsed, multiLine=True, columnNameOfCorruptRecord="unparsed")
-    has_value = F.greatest(*(F.col(name).isNotNull() for name in schema.names))
-    complaint = F.concat(F.lit("not a JSON array of objects: "), F.col("_metadata.file_path"))
-    return objects.where(F.assert_true(has_value | F.col("unparsed").isNull(), complaint).isNull()).drop("unparsed")
+def relative_name(path: str, location: Column) -> Column:
+    """The path below ``path`` of the file at the URI ``location``, or its name if it is ``path`` itself."""
+    plain = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
+    below = empty_to_null(F.regexp_extract(plain, f"{_folder_pattern(path)}(.+)", 1))
+    return F.coalesce(below, F.substring_index(plain, "/", -1))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -112,18 +107,35 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or below ``path``: ``archivo``, its relative name, and ``contenido``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    location = _unescape(F.col("_metadata.file_path"))
-    landed_as = _unescape(empty_to_null(F.regexp_extract(location, r"/archivo=([^/]+)/[^/]+\z", 1)))
-    folder = path.rstrip("/").rpartition("/")[2]
-    relative = empty_to_null(F.regexp_extract(location, rf"/\Q{folder}\E/(.+)", 1))
-    name = F.coalesce(landed_as, relative, _unescape(F.col("_metadata.file_name")))
-    return files.select(name.alias("archivo"), F.col("value").alias("contenido"))
-
-
-def _unescape(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    """One row per file at or below ``path``: ``archivo``, its relative or its landed name, and ``contenido``."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        relative_name(path, F.col("_metadata.file_path")).alias("archivo"), F.col("value").alias("contenido")
+    )
+    if not _is_landed(spark, path):
+        return files
+    named = files.join(read_parquet(spark, _names_path(path)), F.sha2("contenido", 256) == F.col("digest"), "left")
+    return named.select(F.coalesce("landed_as", "archivo").alias("archivo"), "contenido")
+
+
+def _write_whole_files(files: DataFrame, path: str) -> None:
+    """Spark names the files itself, so their own names are kept beside them, by the digest of the content."""
+    content = F.regexp_replace("contenido", r"\n\z", "")
+    digested = files.withColumn("digest", F.sha2(F.concat(content, F.lit("\n")), 256))
+    replacing(digested.select("digest", F.col("archivo").alias("landed_as"))).parquet(_names_path(path))
+    distinct = across_cores(keep_first(digested, ["digest"], [F.col("archivo")]))
+    replacing(distinct.select(content)).option("maxRecordsPerFile", 1).text(path)
+
+
+def _names_path(path: str) -> str:
+    return f"{path}.nombres"
+
+
+def _is_landed(spark: SparkSession, path: str) -> bool:
+    return not is_file(spark, path) and exists(spark, f"{path}/{_LANDED_MARK}")
+
+
+def _folder_pattern(path: str) -> str:
+    return rf"/\Q{path.rstrip('/').rpartition('/')[2]}\E/"
 
 
 def _json_arrays(rows: DataFrame) -> DataFrame:

@@ -87,5 +87,16 @@ SCHEMAS = {
     "entregas": DELIVERIES,
 }
 
+# The fields without which a raw file of each CSV or JSON source is of no use.
+REQUIRED_FIELDS = {
+    "ventas": ("venta_id", "precio"),
+    "clientes": ("cliente_id",),
+    "catalogo_juegos": ("juego_id", "titulo", "categoria", "precio_base"),
+    "resenas": ("juego_id", "puntuacion"),
+}
+
+# The one account under which the counters book all walk-in buyers.
+WALK_IN_ACCOUNT = "C000000000"
+
 # Personal data that no job may write anywhere but the raw landing folder.
 PRIVATE_COLUMNS = ("email",)

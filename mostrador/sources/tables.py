@@ -2,16 +2,69 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.sources.raw_files import RAW_FORMATS, raw_name, read_raw
-from mostrador.sources.schemas import SCHEMAS
+from mostrador.operators.selection import stack
+from mostrador.sources.raw_files import (
+    RAW_FORMATS,
+    has_foreign_files,
+    raw_name,
+    read_landed,
+    read_numbered_lines,
+    read_whole_files,
+)
+from mostrador.sources.schemas import PRIVATE_COLUMNS, SCHEMAS, TEXT
+from mostrador.sources.screening import ACCEPTED, REFUSED_STATES, Screened, screen_files
 from mostrador.storage.files import exists, is_file
+from mostrador.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 FILES_PER_BATCH_SETTING = "spark.mostrador.filesPerBatch"
 
 
+@dataclass(frozen=True)
+class Source:
+    """A source's ``table`` of rows that need no screening, its ``screened`` raw files, or both."""
+
+    name: str
+    table: DataFrame | None
+    screened: Screened | None = None
+    is_raw: bool = True
+
+    def rows(self) -> DataFrame:
+        """The uncleaned rows that were accepted. It is an error if the source has nothing but refused files."""
+        if self.screened is None:
+            return self.table
+        states = dict(self.screened.files.groupBy("estado").count().collect())
+        if self.table is None and states and states.keys() <= set(REFUSED_STATES):
+            raise ValueError(f"every raw file of {self.name} was refused, such as {self.screened.files.first()}")
+        if states.keys() - {"conforme", "vacio"}:
+            log.warning("raw files of %s by state: %s", self.name, states)
+        return self.screened.accepted() if self.table is None else self.table.union(self.screened.accepted())
+
+    def verdicts(self) -> DataFrame:
+        """The ``motivo`` of each record and refused file."""
+        parts = [] if self.table is None else [self.table.select(F.lit(ACCEPTED).alias("motivo"))]
+        return stack([*parts, self.screened.verdicts()] if self.screened else parts)
+
+    def parsed_once(self) -> Source:
+        """The source with its raw files parsed into working copies, which lack personal data."""
+
+        def copy(rows: DataFrame) -> DataFrame:
+            blanks = {name: F.lit(None).cast(TEXT) for name in PRIVATE_COLUMNS if name in rows.columns}
+            return materialize(rows.withColumns(blanks))
+
+        if not self.is_raw:
+            return self
+        screened = self.screened and replace(self.screened, rows=copy(self.screened.rows))
+        return Source(self.name, None if self.table is None else copy(self.table), screened, is_raw=False)
+
+
 def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where source ``name`` lies: ``NAME.parquet``, or else its raw form such as ``ventas.csv``.
 
@@ -24,12 +77,23 @@ def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise FileNotFoundError(f"{data_dir} has no {' or '.join(candidates)}")
 
 
-def read_source(spark: SparkSession, data_dir: str, name: str, *, multiline_csv: bool = False) -> DataFrame:
-    """The uncleaned rows of a source, with its declared schema."""
+def open_source(spark: SparkSession, data_dir: str, name: str, *, multiline_csv: bool = False) -> Source:
+    """A source in whichever form it has. ``multiline_csv`` admits line breaks inside quoted CSV values."""
     path = source_path(spark, data_dir, name)
-    if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    return read_raw(spark, path, name, multiline_csv=multiline_csv)
+    match path.rpartition(".")[2]:
+        case "parquet":
+            return Source(name, spark.read.schema(SCHEMAS[name]).parquet(path), is_raw=False)
+        case "txt":
+            return Source(name, read_numbered_lines(spark, path))
+        case "xml":
+            return Source(name, read_whole_files(spark, path))
+    screened = screen_files(spark, path, name, multiline_csv=multiline_csv) if has_foreign_files(spark, path) else None
+    return Source(name, read_landed(spark, path, name), screened)
+
+
+def read_source(spark: SparkSession, data_dir: str, name: str, *, multiline_csv: bool = False) -> DataFrame:
+    """The uncleaned rows of a source, with its declared schema and without faulty raw records."""
+    return open_source(spark, data_dir, name, multiline_csv=multiline_csv).rows()
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -129,6 +129,21 @@ def test_queries_can_start_from_the_stored_datasets(spark, odd_dir, output_dir,
     assert_as_specified(report, query.__name__, odd_dir)
 
 
+def test_stored_datasets_of_other_sources_are_refused(spark, empty_dir, output_dir):
+    with settings(spark, {CLEANED_DIR_SETTING: output_dir}), pytest.raises(ValueError, match="not made from"):
+        report_top_games(spark, empty_dir)
+
+
+def test_a_load_that_stops_halfway_leaves_no_completed_manifest(spark, output_dir, tmp_path):
+    shutil.copytree(output_dir, tmp_path, dirs_exist_ok=True)
+
+    with stopping_at("mostrador.jobs.publishing.replace_collection"):
+        store_documents(spark, str(tmp_path))
+
+    (manifest,) = stored_documents(tmp_path / "documentos/metadata_ejecucion")
+    assert manifest["estado"] == "EN_CURSO"
+
+
 def test_a_search_of_sales_applies_every_given_condition(spark, output_dir):
     def found(**conditions):
         return [sale for (sale,) in tuples(find_sales(spark, output_dir, **conditions), "venta_id")]

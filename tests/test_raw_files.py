@@ -2,63 +2,182 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from mostrador.sources.raw_files import RAW_FORMATS, raw_name, read_raw, write_raw
-from mostrador.sources.tables import read_source
+from mostrador.jobs.admission import admission_report, check_raw_files
+from mostrador.jobs.nightly import nightly_run
+from mostrador.plans.quality import source_format_problems
+from mostrador.sources.raw_files import RAW_FORMATS, raw_name, write_raw
+from mostrador.sources.tables import open_source, read_source
 from tests.odd_rows import ODD_SOURCES, STOCK
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.rows import SALES_HEADER, log, sale
+from tests.support import assert_same_rows, frame, settings, stored_documents, tuples
+
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1}
+FAULTY_FOLDER = {
+    "ventas.csv/a.csv": "\n".join(
+        [
+            SALES_HEADER,
+            "V1,2024-01-01,C1,J1,Orbe5,19.90,2,E,A",
+            "",
+            "V3,2024-01-01,C1,J1,Orbe5,19,90,1,E,A",
+            'V4,2024-01-01,C1,J1,Orbe5," 9,90",1,E,A',
+            "V5,2024-01-01,C1,J1,Orbe5,,1,E,A",
+            'V6,2024-01-01,C1,J1,Orbe5,5.00,1,E,"A',
+            "V7,2024-01-01,C1,J1,Orbe5,5.00,uno,E,A",
+            "V8,31/01/2024,C1,J1,Orbe5,5.00,1,E,A",
+        ]
+    ),
+    "ventas.csv/b.csv": "\ufeffprecio,canal,venta_id,cantidad,fecha\r\n1.50,web,V2,2,2024-01-02\r\n",
+    "ventas.csv/renamed.csv": SALES_HEADER.replace("precio", "importe") + "\nV9,2024-01-01,C1,J1,Orbe5,7.00,1,E,A",
+    "ventas.csv/zero bytes.csv": "",
+    "clientes.csv/a.csv": "cliente_id,email,fecha_registro\nC1,a@correo.invalid,2023-02-30\nC2,b@correo.invalid,,x",
+    "clientes.csv/no header.csv": "C3,c@correo.invalid",
+    "catalogo_juegos.json": '[{"juego_id": "J1", "titulo": "Dos\\nlíneas", "categoria": null, "precio_base": -1}, {}]',
+    "resenas.json/a.json": '[{"juego_id": "J1", "puntuacion": 4, "fecha": "ayer"}, {"puntuacion": "cinco"}]',
+    "resenas.json/cut.json": '[{"resena_id": "R1"}, {"resena_id": "R',
+    "resenas.json/none.json": "[]",
+    "logs_tienda.txt": "sin hora\n",
+    "inventario.xml": "<inventario>",
+}
+
+
+def write_files(folder, files):
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def faulty_dir(tmp_path_factory):
+    return write_files(tmp_path_factory.mktemp("faulty"), FAULTY_FOLDER)
+
+
+def landed(spark, folder, source, rows):
+    write_raw(frame(spark, source, rows), str(folder / raw_name(source)), source)
+    return read_source(spark, str(folder), source)
 
 
 @pytest.mark.parametrize("source", [source for source in RAW_FORMATS if source != "inventario"])
 @pytest.mark.parametrize("rows", [ODD_SOURCES, {}], ids=["odd", "empty"])
 def test_landed_files_read_back_unchanged(spark, tmp_path, source, rows):
-    original, path = frame(spark, source, rows.get(source, [])), str(tmp_path / raw_name(source))
+    assert_same_rows(landed(spark, tmp_path, source, rows.get(source, [])), frame(spark, source, rows.get(source, [])))
 
-    write_raw(original, path, source)
 
-    assert_same_rows(read_raw(spark, path, source, multiline_csv=True), original)
+def test_a_landed_log_line_keeps_its_carriage_return(spark, tmp_path):
+    assert tuples(landed(spark, tmp_path, "logs_tienda", log("LOGIN\r", "\r"))) == [(1, "LOGIN\r"), (2, "\r")]
 
 
-@pytest.mark.parametrize("files", [STOCK, []], ids=["odd", "empty"])
+@pytest.mark.parametrize("files", [[*STOCK, STOCK[0] | {"archivo": "a/" * 300}], []], ids=["odd", "empty"])
 def test_landed_stock_files_keep_name_and_text_and_end_in_a_line_break(spark, tmp_path, files):
-    path = str(tmp_path / "inventario.xml")
-
-    write_raw(frame(spark, "inventario", files), path, "inventario")
-
     expected = sorted((file["archivo"], file["contenido"].removesuffix("\n") + "\n") for file in files)
-    assert tuples(read_raw(spark, path, "inventario")) == expected
+
+    assert tuples(landed(spark, tmp_path, "inventario", files)) == expected
 
 
-def test_csv_columns_go_by_name_and_bad_values_are_null(spark, tmp_path):
-    (tmp_path / "ventas.csv").write_bytes('﻿precio,canal,venta_id\r\n9.90,web,V1\r\n"9,90",web,"V,2"\r\n'.encode())
+def test_files_beside_a_landed_table_are_screened(spark, tmp_path):
+    landed(spark, tmp_path, "ventas", [sale("V1", vendedor="dos\nlíneas")])
+    write_files(tmp_path, {"ventas.csv/late.csv": 'venta_id,precio\n"V,2",9.90\nV3,9,90'})
 
     sales = read_source(spark, str(tmp_path), "ventas")
 
-    assert tuples(sales, "venta_id", "precio", "cantidad") == [("V,2", None, None), ("V1", Decimal("9.90"), None)]
+    assert tuples(sales, "venta_id", "precio") == [("V,2", Decimal("9.90")), ("V1", Decimal("10.00"))]
+
+
+def test_each_file_is_judged_by_its_fields(spark, faulty_dir):
+    findings = {row[:2]: row[2:] for row in tuples(check_raw_files(spark, faulty_dir))}
+
+    assert {file: state for file, (state, _, _) in findings.items()} == {
+        ("ventas", "a.csv"): "conforme",
+        ("ventas", "b.csv"): "cambiado",
+        ("ventas", "renamed.csv"): "rechazado",
+        ("ventas", "zero bytes.csv"): "ilegible",
+        ("clientes", "a.csv"): "cambiado",
+        ("clientes", "no header.csv"): "rechazado",
+        ("catalogo_juegos", "catalogo_juegos.json"): "cambiado",
+        ("resenas", "a.json"): "cambiado",
+        ("resenas", "cut.json"): "ilegible",
+        ("resenas", "none.json"): "vacio",
+    }
+    assert findings["ventas", "renamed.csv"][1:] == (["importe"], ["precio"])
+    assert findings["ventas", "b.csv"][1] == ["canal"] and findings["clientes", "no header.csv"][1] == ["C3"]
+    assert findings["resenas", "none.json"][1:] == findings["resenas", "cut.json"][1:] == ([], [])
+
+
+def test_a_night_loads_sound_records_and_quarantines_the_rest_and_fails_without_any(spark, faulty_dir, tmp_path):
+    output = str(tmp_path / "out")
+
+    nightly_run(spark, faulty_dir, output)
+
+    quarantine = spark.read.parquet(f"{output}/cuarentena/archivos_nocturnos")
+    assert tuples(quarantine, "fuente", "archivo", "posicion", "motivo") == [
+        ("clientes", "a.csv", 3, "numero_campos"),
+        ("clientes", "no header.csv", None, "archivo"),
+        ("resenas", "a.json", 2, "tipo"),
+        ("resenas", "cut.json", None, "archivo"),
+        ("ventas", "a.csv", 4, "numero_campos"),
+        ("ventas", "a.csv", 5, "coma_decimal"),
+        ("ventas", "a.csv", 7, "comillas"),
+        ("ventas", "a.csv", 8, "tipo"),
+        ("ventas", "renamed.csv", None, "archivo"),
+        ("ventas", "zero bytes.csv", None, "archivo"),
+    ]
+    assert "@" not in str(tuples(quarantine))
+    report = {row[:2]: row[2:] for row in tuples(admission_report(spark, output))}
+    assert [report["ventas", name] for name in ("aceptado", "archivo", "cargado")] == [(4, None), (2, None), (3, 47.8)]
+
+    others = {name: text for name, text in FAULTY_FOLDER.items() if not name.startswith("ventas")}
+    with pytest.raises(ValueError, match="every raw file of ventas was refused"):
+        nightly_run(spark, write_files(tmp_path / "in", others | {"ventas.csv": "venta_id,importe\nV1,1"}), output)
+    (manifest,) = stored_documents(f"{output}/documentos/metadata_ejecucion")
+    assert manifest["estado"] == "EN_CURSO"
+
+
+def test_format_problems_are_told_apart_in_all_six_sources(spark, faulty_dir):
+    assert tuples(source_format_problems(spark, faulty_dir)) == [
+        ("catalogo_juegos", "precio_no_positivo", 1),
+        ("catalogo_juegos", "precio_nulo", 1),
+        ("catalogo_juegos", "texto_multilinea", 1),
+        ("clientes", "archivo", 1),
+        ("clientes", "fecha_imposible", 1),
+        ("clientes", "numero_campos", 1),
+        ("inventario", "xml_mal_formado", 1),
+        ("logs_tienda", "sin_hora", 1),
+        ("resenas", "archivo", 1),
+        ("resenas", "fecha_ilegible", 1),
+        ("resenas", "tipo", 1),
+        ("ventas", "archivo", 2),
+        ("ventas", "coma_decimal", 1),
+        ("ventas", "comillas", 1),
+        ("ventas", "fecha_regional", 1),
+        ("ventas", "numero_campos", 1),
+        ("ventas", "precio_nulo", 1),
+        ("ventas", "tipo", 1),
+    ]
+
+
+def test_a_large_csv_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, as_if_large, tmp_path):
+    lines = [f"V{number},{'caro' if number % 150 == 0 else 1}" for number in range(2, 400)]
+    write_files(tmp_path, {"ventas.csv": "\n".join(["venta_id,precio", *lines])})
+
+    with settings(spark, SMALL_SPLITS):
+        screened = open_source(spark, str(tmp_path), "ventas").parsed_once().screened
+
+    assert screened.rows.select("split").distinct().count() > 4
+    assert tuples(screened.rejections(), "posicion", "texto") == [(150, "V150,caro"), (300, "V300,caro")]
+    assert screened.accepted().count() == len(lines) - 2
 
 
 def test_csv_values_may_span_lines_in_a_file_with_windows_line_ends(spark, tmp_path):
-    (tmp_path / "ventas.csv").write_bytes(b'venta_id,vendedor\r\nV1,"Ana\ny Bea"\r\nV2,Cris\r\n')
-
-    sales = read_source(spark, str(tmp_path), "ventas", multiline_csv=True)
-
-    assert tuples(sales, "venta_id", "vendedor") == [("V1", "Ana\ny Bea"), ("V2", "Cris")]
-
-
-def test_a_json_value_of_the_wrong_type_costs_only_that_value(spark, tmp_path):
-    (tmp_path / "catalogo_juegos.json").write_text('[\n {"juego_id": "J1", "pegi": "doce"},\n {"pegi": 7}\n]')
-
-    assert tuples(read_source(spark, str(tmp_path), "catalogo_juegos"), "juego_id", "pegi") == [(None, 7), ("J1", None)]
-
+    text = '\ufeffcliente_id,nombre,fecha_registro\r\nC1,"Ana\ny Bea",ayer\r\nC2,Cris,2024-01-02\r\n'
 
-def test_a_cut_json_file_is_an_error(spark, tmp_path):
-    (tmp_path / "resenas.json").write_text('[{"resena_id": "R1"}, {"resena_id": "R')
+    customers = read_source(spark, write_files(tmp_path, {"clientes.csv": text}), "clientes", multiline_csv=True)
 
-    with pytest.raises(Exception, match="not a JSON array of objects"):
-        read_source(spark, str(tmp_path), "resenas").collect()
+    assert tuples(customers, "nombre", "fecha_registro") == [("Ana\ny Bea", None), ("Cris", date(2024, 1, 2))]
 
 
 def test_log_lines_are_numbered_across_files_and_splits(spark, tmp_path):
@@ -67,7 +186,7 @@ def test_log_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     (folder / "1.log").write_bytes("\r\n".join(lines[:100]).encode())
     (folder / "2.log").write_bytes("\n".join(lines[100:]).encode() + b"\n")
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1}):
+    with settings(spark, SMALL_SPLITS):
         assert tuples(read_source(spark, str(tmp_path), "logs_tienda")) == list(enumerate(lines, 1))
 
 
