@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import or_zero, ratio, sum_or_zero
+from mostrador.operators.selection import stack
 from mostrador.plans.enrichment import LISTING_KEY, with_listing
 from mostrador.plans.retail import Retail
 from mostrador.storage.scratch import materialize
 
 SHARE_HALF_LIFE_DAYS = 120
-# A longer silence is taken for a gap in the records, or for the distance to a mistyped date, and not for zero demand.
-LONGEST_LULL_DAYS = 60
 
 
 def forecast_units(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
@@ -44,7 +43,7 @@ def forecast_units(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
         # An input that never varies, such as a month that the history lacks, would make the equations singular.
         varying = VarianceThresholdSelector(featuresCol="calendar", outputCol="features")
         regression = GeneralizedLinearRegression(family="poisson", labelCol="units", regParam=1e-3, tol=1e-4)
-        model = Pipeline(stages=[varying, regression]).fit(materialize(_chain_history(past, cutoff)))
+        model = Pipeline(stages=[varying, regression]).fit(materialize(chain_history(past, cutoff)))
         forecast = model.transform(horizon)
     return forecast.join(daily, ["categoria", "fecha"], "left").select(
         "categoria",
@@ -54,16 +53,13 @@ def forecast_units(sales: DataFrame, cutoff: date, days: int) -> DataFrame:
     )
 
 
-def _chain_history(past: DataFrame, cutoff: date) -> DataFrame:
-    """The chain's units per day before the cut-off, with zeros for the quiet days in between."""
-    later = F.col("later")
+def chain_history(past: DataFrame, cutoff: date) -> DataFrame:
+    """The chain's units on every day from its first sale to the cut-off, zero on days without a sale."""
+    days = past.agg(F.explode(F.sequence(F.min("fecha"), F.lit(cutoff - timedelta(days=1)))).alias("fecha"))
     return (
-        past.groupBy("fecha")
-        .agg(F.sum("units").alias("units"))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_LULL_DAYS))))
-        .groupBy(F.date_add("fecha", later).alias("fecha"))
-        .agg(F.greatest(F.sum(F.when(later == 0, F.col("units"))), F.lit(0)).alias("units"))
-        .where(F.col("fecha") < cutoff)
+        stack([days, past])
+        .groupBy("fecha")
+        .agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
         .withColumn("calendar", _calendar_features(cutoff))
     )
 

@@ -1,118 +1,78 @@
-"""Item-based game recommendations.
+"""Game recommendations from each game's nearest neighbours.
 
-The model is the chance that an owner of one game also owns another, learned from exact counts over all customers.
-A customer's score for a game is the mean of those chances over their library. Training is one pass that no popular
-game or walk-in account can unbalance, and every candidate is scored.
+The model is the chance that an owner of one game also owns each of its closest companions, learned from exact counts
+over all customers. A customer's score for a game is the mean of those chances over their library and of the game's
+overall share of owners. The model stays a DataFrame, and the work grows with the games that customers own.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
 from datetime import date
-from functools import partial
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.cooccurrence import count_together
-from mostrador.operators.selection import stack, top_per_group
+from mostrador.operators.cooccurrence import top_companions
+from mostrador.operators.ordered import rank_rows
+from mostrador.operators.selection import top_per_group
+from mostrador.operators.sizing import across_cores, shuffle_partitions
+from mostrador.operators.skew import lookup
 from mostrador.plans.baskets import game_libraries
 from mostrador.plans.retail import Retail
 from mostrador.storage.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The most chances that are held in memory and sent to the tasks at once. A larger model is applied page by page.
-PAGE_CELLS = 4_000_000
 # Imagined extra owners who own nothing else; they keep a rarely sold game from dictating its owners' scores.
 SHRINKAGE = 5
 
-_SCORE_CELLS = 2_000_000
-_SCORES = "cliente_id string, juego_id string, puntaje double"
-
+# Chances are added up as whole multiples of its inverse, so that ties do not depend on the order of the rows.
+_PRECISION = 10**12
 
-class _Page(NamedTuple):
-    """``chances[i, j]`` that an owner of ``games[i]`` has ``offered[j]``, and each offered game's overall share."""
 
-    games: pa.Array
-    offered: pa.Array
-    chances: np.ndarray
-    popularity: np.ndarray
+def recommend(sales: DataFrame, size: int, neighbours: int = 30) -> DataFrame:
+    """For each customer in ``sales``, the ``size`` best-scoring games there that they have not bought; ties go by id.
 
-
-def recommend(sales: DataFrame, size: int) -> DataFrame:
-    """For each customer in ``sales``, the ``size`` best-scoring games there that they have not bought."""
+    A game that is no neighbour of any of theirs scores by its popularity alone. So beside the neighbours, only as many
+    of the most popular games as the customer owns, plus ``size``, can be among the best.
+    """
     libraries = game_libraries(sales)
-    counted, pairs = count_together(libraries)
-    customers, games = libraries.count(), counted.toArrow().sort_by("item")
-    per_page = max(1, PAGE_CELLS // max(len(games), 1))
-
-    def scored(offered: pa.Table, their_pairs: DataFrame) -> DataFrame:
-        page = _model_page(games, offered, their_pairs.toArrow(), customers)
-        return libraries.mapInArrow(partial(_score, page=page, size=size), _SCORES)
-
-    if len(games) <= per_page:
-        candidates = scored(games, pairs)
-    else:
-        pairs, pages = materialize(pairs), (games.slice(start, per_page) for start in range(0, len(games), per_page))
-        in_page = ((page, pairs.where(F.col("other").isin(page["item"].to_pylist()))) for page in pages)
-        candidates = stack(materialize(scored(*page)) for page in in_page)
-    best = top_per_group(candidates, ["cliente_id"], [F.desc("puntaje"), F.asc("juego_id")], size)
+    chance = F.floor(F.col("baskets") / (F.col("holders") + SHRINKAGE) * _PRECISION)
+    companions = top_companions(libraries, neighbours).groupBy("item")
+    model = materialize(companions.agg(F.collect_list(_offer("other", "other_holders", chance)).alias("offers")))
+    owners = across_cores(libraries).withColumn("owned", F.size("items"))
+    holdings = owners.select("basket", "owned", F.explode("items").alias("item"))
+    ranking = materialize(rank_rows(holdings.groupBy("item").count(), [], [F.desc("count"), "item"], "rank"))
+
+    # An offer without a chance marks a game as owned.
+    with_own_game = F.array_append(F.coalesce("offers", F.array()), _offer("item", "owned", F.lit(None)))
+    related = lookup(holdings, model, ["item"], ["basket"]).select("basket", "owned", with_own_game.alias("offers"))
+    ranks = owners.select("basket", "owned", F.explode(F.sequence(F.lit(1), F.col("owned") + size)).alias("rank"))
+    popular = lookup(ranks, ranking, ["rank"], ["basket"]).select("basket", "owned", F.array(_offer("item", "count")))
+    evidence = F.sum("chance") / _PRECISION + F.max("holders") / max(libraries.count(), 1)
+    scored = (
+        related.union(popular)
+        .repartition(shuffle_partitions(sales.sparkSession), "basket")
+        .select(F.col("basket").alias("cliente_id"), "owned", F.inline("offers"))
+        .groupBy("cliente_id", "juego_id")
+        .agg(F.when(F.count("chance") == F.count("*"), evidence / (F.max("owned") + 1)).alias("puntaje"))
+        .dropna(subset="puntaje")
+    )
+    best = top_per_group(scored, ["cliente_id"], [F.desc("puntaje"), F.asc("juego_id")], size)
     return best.select("cliente_id", "posicion", "juego_id", "puntaje")
 
 
-def _model_page(games: pa.Table, offered: pa.Table, pairs: pa.Table, customers: int) -> _Page:
-    rows, columns = (table["item"].combine_chunks() for table in (games, offered))
-    together = np.bitwise_count(games["marks"].to_numpy()[:, None] & offered["marks"].to_numpy()).astype(np.int64)
-    together[_places(pairs["item"], rows), _places(pairs["other"], columns)] += pairs["baskets"].to_numpy()
-    chances = together / (games["holders"].to_numpy()[:, None] + SHRINKAGE)
-    popularity = offered["holders"].to_numpy() / customers
-    return _Page(rows, columns, chances.astype(np.float32), popularity.astype(np.float32))
-
-
-def _places(games: pa.Array, among: pa.Array) -> np.ndarray:
-    """Each game's place in ``among``, or -1."""
-    return pc.index_in(games, among).fill_null(-1).to_numpy()
-
-
-def _score(batches: Iterable[pa.RecordBatch], page: _Page, size: int) -> Iterator[pa.RecordBatch]:
-    """The best ``size`` games of the page for each library, a block of libraries at a time."""
-    step, kept = max(1, _SCORE_CELLS // max(len(page.offered), 1)), min(size, len(page.offered))
-    for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-        scores = _library_scores(block["items"], page)
-        customer = np.repeat(np.arange(len(block)), kept)
-        game = np.argpartition(scores, -kept, axis=1)[:, -kept:].ravel()
-        score = scores[customer, game].astype(np.float64)
-        best = {"cliente_id": block["basket"].take(customer), "juego_id": page.offered.take(game), "puntaje": score}
-        yield pa.record_batch(best).filter(score >= 0)
-
-
-def _library_scores(libraries: pa.ListArray, page: _Page) -> np.ndarray:
-    """A row per library and a column per offered game; -1 for a game that is already owned."""
-    games, lengths = libraries.flatten(), libraries.value_lengths().to_numpy()
-    rows, starts = _places(games, page.games), np.cumsum(lengths) - lengths
-    scores = np.tile(page.popularity, (len(libraries), 1))
-    for nth in range(lengths.max()):
-        longer = np.flatnonzero(lengths > nth)
-        scores[longer] += page.chances[rows[starts[longer] + nth]]
-    scores /= lengths[:, None] + 1
-    owner, column = np.repeat(np.arange(len(libraries)), lengths), _places(games, page.offered)
-    scores[owner[column >= 0], column[column >= 0]] = -1
-    return scores
+def _offer(game: str, holders: str, chance: Column | int = 0) -> Column:
+    counts = {"holders": F.col(holders), "chance": F.lit(chance)}
+    whole = (value.cast("bigint").alias(name) for name, value in counts.items())
+    return F.struct(F.col(game).alias("juego_id"), *whole)
 
 
 def game_recommendations(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1), size: int = 10
+    spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1), size: int = 10, neighbours: int = 30
 ) -> DataFrame:
     """What to offer each customer next, learned from the sales before the ``cutoff``.
 
-    The ``size`` best-scoring games that the customer had not bought by then, numbered.
+    The ``size`` best-scoring games that the customer had not bought by then, numbered. Each game that they own speaks
+    for its ``neighbours`` closest companions.
     """
     sales = Retail(spark, data_dir).sales("cliente_id", "juego_id", "fecha")
-    return recommend(sales.where(F.col("fecha") < cutoff), size)
+    return recommend(sales.where(F.col("fecha") < cutoff), size, neighbours)

@@ -1,6 +1,6 @@
 """Estimating a review's score from its whole text: naive Bayes over words and word pairs.
 
-Training only counts, so it takes two passes over the texts however many there are.
+Terms are hashed and training only counts, so it takes one pass and leaves no term out, however many there are.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, NGram
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ from mostrador.sources.tables import read_source
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 5
 
+_TERM_BUCKETS = 1 << 18
+# Empty buckets are smoothed too, and with the usual 1 they would outweigh the texts of a rare score.
+_SMOOTHING = 0.01
+
 
 def with_terms(reviews: DataFrame) -> DataFrame:
     """Add ``terms``: the words and symbols of title and comment, and neighbouring pairs, which catch negation."""
@@ -37,8 +41,9 @@ def estimate_scores(training: DataFrame, reviews: DataFrame) -> DataFrame:
     scores = sorted(training.agg(F.collect_set("puntuacion")).first()[0])
     if not scores:
         return reviews.withColumn("puntuacion_estimada", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
-    presence = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
-    model = Pipeline(stages=[presence, NaiveBayes(labelCol="puntuacion")]).fit(with_terms(training))
+    presence = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=_TERM_BUCKETS)
+    learner = NaiveBayes(labelCol="puntuacion", smoothing=_SMOOTHING)
+    model = Pipeline(stages=[presence, learner]).fit(with_terms(training))
     chances = model.transform(with_terms(reviews)).withColumn("chances", vector_to_array(F.col("probability")))
     expected = sum(F.col("chances")[place] * score for place, score in enumerate(scores))
     on_scale = F.least(F.greatest(expected, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))

@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 from datetime import date
 from functools import partial
-from unittest.mock import patch
 
 import pytest
 
-from mostrador.models.demand import demand_forecast
+from mostrador.models.demand import chain_history, demand_forecast
 from mostrador.models.recommendations import game_recommendations, recommend
 from mostrador.models.repeat_purchase import repeat_purchase_model
 from mostrador.models.review_scores import review_score_model
@@ -17,7 +16,7 @@ from mostrador.models.segments import customer_segments
 from tests import measures
 from tests.plain_parsers import day
 from tests.rows import game, review, sale
-from tests.support import source_rows, table, together, tuples, write_sources
+from tests.support import AS_IF_LARGE, settings, source_rows, table, together, tuples, write_sources
 
 AUTUMN, DECEMBER = date(2024, 10, 1), date(2024, 12, 1)
 
@@ -133,22 +132,42 @@ def test_a_score_is_estimated_from_the_whole_text_and_nothing_else(spark, tmp_pa
     assert praised == praised_too > panned
 
 
-@pytest.mark.parametrize("page_cells", [1000, 12], ids=["one page", "three pages"])
-def test_recommendations_are_the_best_scoring_games_not_yet_owned(spark, page_cells):
+def test_a_long_lull_is_learned_as_days_without_demand(spark):
+    past = table(spark, "fecha date, units long", [(date(2024, 8, 31), 5), (date(2024, 11, 30), 7)])
+
+    assert [units for _, units in tuples(chain_history(past, DECEMBER).select("fecha", "units"))] == [5, *[0] * 90, 7]
+
+
+def test_a_rare_term_counts_among_hundreds_of_thousands_of_commoner_ones(spark, tmp_path):
+    filler = " ".join(f"palabra{number}" for number in range(140_000))
+    training = [review("R", score, comentario=text) for score in (1, 5) for text in (filler, f"raro{score}")]
+    held_out = [review(f"H{score}", fecha="2024-10-01", comentario=f"raro{score}") for score in (1, 5)]
+
+    low, high = tuples(review_score_model(spark, write_sources(tmp_path, resenas=training + held_out)))
+
+    assert low[-1] < 2.9 and high[-1] > 3.1
+
+
+@pytest.mark.parametrize("neighbours", [1, 30])
+@pytest.mark.parametrize("plans", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_recommendations_are_the_best_scoring_games_not_yet_owned(spark, neighbours, plans):
     libraries = {"all": "abcdef", "most": "abcde", "C1": "ab", "C2": "abc", "C3": "a", "C4": "ef", "C5": "f"}
 
     def owners(*games):
         return sum(set(games) <= set(library) for library in libraries.values())
 
+    def closest(owned):
+        return sorted(set("abcdef") - {owned}, key=lambda other: (-owners(owned, other), other))[:neighbours]
+
     def score(library, game):
-        chances = [owners(owned, game) / (owners(owned) + 5) for owned in library]
+        chances = [owners(owned, game) / (owners(owned) + 5) for owned in library if game in closest(owned)]
         return (owners(game) / len(libraries) + sum(chances)) / (len(library) + 1)
 
     owned = [(who, game) for who in libraries for game in libraries[who]]
     sales = table(spark, "cliente_id string, juego_id string", owned)
 
-    with patch("mostrador.models.recommendations.PAGE_CELLS", page_cells):
-        found = tuples(recommend(sales, size=2))
+    with settings(spark, plans):
+        found = tuples(recommend(sales, 2, neighbours))
 
     assert found == [
         (who, place, game, pytest.approx(score(library, game), rel=1e-5))
