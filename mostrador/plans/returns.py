@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.ordered import carry_forward
+from mostrador.operators.ordered import carry_forward, rank_rows
+from mostrador.operators.selection import stack
+from mostrador.operators.skew import lookup
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.enrichment import LISTING_KEY
 from mostrador.plans.retail import Retail
+from mostrador.sources.schemas import WALK_IN_ACCOUNT
+from mostrador.storage.scratch import materialize
 
 OWNER_KEY = ("cliente_id", *LISTING_KEY)
 
@@ -16,19 +20,29 @@ OWNER_KEY = ("cliente_id", *LISTING_KEY)
 def trace_returns(sales: DataFrame) -> DataFrame:
     """Each return with the customer's last purchase of that game and platform, on the same day or before.
 
-    Purchases and returns are laid on one timeline and the latest purchase is carried forward, so no return is ever
-    paired with all earlier purchases. Of a day's purchases the one with the highest id is the last. A return that
-    lacks its date, customer, game or platform has no purchase.
+    Purchases and returns are laid on one timeline, a day's purchases first and each kind by id. The latest purchase
+    and the units still held are carried along it, so no return is ever paired with all earlier purchases. A return
+    that lacks its date, customer, game or platform has no purchase, and nobody knows that of a walk-in buyer.
     """
-    is_return = F.col("cantidad") < 0
-    timeline = sales.where(F.col("cantidad") != 0).withColumns({"owner": F.struct(*OWNER_KEY), "returned": is_return})
-    traceable = F.least(*map(F.isnotnull, [*OWNER_KEY, "fecha"]))
-    bought = F.when(~is_return & traceable, F.struct("venta_id", "fecha", "precio"))
-    traced = carry_forward(timeline, ["owner"], ["fecha", "returned", "venta_id"], {"purchase": bought}, ["venta_id"])
+    is_return, is_walk_in = F.col("cantidad") < 0, F.col("cliente_id").eqNullSafe(WALK_IN_ACCOUNT)
+    traceable = F.least(*map(F.isnotnull, [*OWNER_KEY, "fecha"])) & ~is_walk_in
+    sales = materialize(sales.where(is_return | traceable & (F.col("cantidad") > 0)))
+    returners = sales.where(is_return).select(*OWNER_KEY, F.struct(*OWNER_KEY).alias("owner")).distinct()
+    timeline = lookup(sales.where(traceable), materialize(returners), OWNER_KEY, ["venta_id"]).dropna(subset="owner")
+    order = ["fecha", "returned", "venta_id"]
+    timeline = timeline.withColumn("returned", is_return)
+    counted = rank_rows(timeline, ["owner"], order, "step", running={"held": "cantidad"})
+    bought = F.when(~is_return, F.struct("venta_id", "fecha", "precio"))
+    traced = carry_forward(counted, ["owner"], order, {"purchase": bought}, ["venta_id"])
 
     purchase = F.col("purchase")
-    status = F.when(purchase.isNull(), "sin_compra").when(F.col("precio") > purchase.precio, "reembolso_mayor")
-    return traced.where(is_return).select(
+    status = (
+        F.when(is_walk_in, "mostrador")
+        .when(purchase.isNull(), "sin_compra")
+        .when(F.col("held") < 0, "unidades_de_mas")
+        .when(F.col("precio") > purchase.precio, "reembolso_mayor")
+    )
+    return stack([traced.where(is_return), sales.where(~traceable)]).select(
         "venta_id",
         "fecha",
         *OWNER_KEY,
@@ -40,9 +54,10 @@ def trace_returns(sales: DataFrame) -> DataFrame:
 
 
 def returns_against_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find suspect refunds: those without a purchase, or above the price that was paid.
+    """Find suspect refunds: without a purchase, of more units than were bought, or above the price that was paid.
 
-    One row per return, with the purchase that it undoes, the days in between and the verdict in ``estado``.
+    One row per return, with the purchase that it undoes, the days in between and the verdict in ``estado``. Returns
+    of the walk-in account cannot be traced and are marked ``mostrador``.
     """
     sales = Retail(spark, data_dir).sales(*OWNER_KEY, "fecha", "precio", "cantidad", "total")
     return plain_numbers(trace_returns(sales))
