@@ -21,11 +21,13 @@ from mostrador.sources.schemas import PRIVATE_COLUMNS, TEXT
 RESCUED = "rescatado"
 # The share of a field's values that must be of one kind for its column to be typed.
 TYPED_SHARE = 0.8
-# Rarer fields than these many stay in the rescue map, so that garbage headers cannot blow up the schema.
-MOST_COLUMNS = 500
 
 _JSON_LITERAL = r"\A(?:true|false|-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?)\z"
 _NUMBER_TYPES = "BIGINT|DOUBLE|DECIMAL.*"
+# A name with an @ is a mail address itself, from a file that has lost its header.
+_PRIVATE_NAME = rf"""(?i:{"|".join(PRIVATE_COLUMNS)})|[^"]*@[^"]*"""
+_PRIVATE_JSON_TEXT = rf'("(?:{_PRIVATE_NAME})":)"(?:[^"\\]|\\.)*+"'
+_MAIL_IN_JSON = r'(?<![^\s,;"@])(?:\\[^"]|[^\s,;"@\\])++@(?:\\[^"]|[^\s,;"\\])++'
 
 
 class InferredColumn(NamedTuple):
@@ -39,7 +41,8 @@ class InferredColumn(NamedTuple):
 def loose_records(parsed: DataFrame) -> DataFrame:
     """Parsed CSV or JSON records in one form.
 
-    ``campos`` maps each filled field to its ``text``, its ``kind`` and its typed ``value``.
+    ``campos`` maps each field to its ``text``, its ``kind`` and its typed ``value``, or to null if it is not filled.
+    Private fields are left out at any depth and in any case, and mail addresses are masked wherever else they stand.
     """
 
     def from_csv(text: Column) -> Column:
@@ -51,18 +54,22 @@ def loose_records(parsed: DataFrame) -> DataFrame:
             .when(iso_date(text).isNotNull(), "DATE")
             .otherwise("STRING")
         )
-        return F.struct(without_mail(text).alias("text"), kind.alias("kind"), value.alias("value"))
+        return F.when(text != "", F.struct(without_mail(text).alias("text"), kind.alias("kind"), value.alias("value")))
+
+    def without_private(value: Column) -> Column:
+        text = F.regexp_replace(F.to_json(value), _PRIVATE_JSON_TEXT, "$1null")
+        masked = F.try_parse_json(F.regexp_replace(text, _MAIL_IN_JSON, "[email]"))
+        return F.when(F.to_json(value).rlike(f"(?i)@|{'|'.join(PRIVATE_COLUMNS)}"), masked).otherwise(value)
 
     def from_json(value: Column) -> Column:
         outermost = F.regexp_replace(F.substring_index(F.schema_of_variant(value), "<", 1), _NUMBER_TYPES, "NUMBER")
-        return F.struct(value.cast("string").alias("text"), outermost.alias("kind"), value.alias("value"))
-
-    def filled(name: Column, value: Column) -> Column:
-        return ~name.isin(*PRIVATE_COLUMNS) & ((value != "") if is_csv else ~F.is_variant_null(value))
+        cell = F.struct(value.cast("string").alias("text"), outermost.alias("kind"), value.alias("value"))
+        return F.when(value.isNotNull() & ~F.is_variant_null(value), cell)
 
     is_csv = parsed.schema["campos"].dataType.valueType == TEXT
-    describe = from_csv if is_csv else from_json
-    cells = F.transform_values(F.map_filter("campos", filled), lambda _, value: describe(value))
+    cells = F.map_filter("campos", lambda name, _: ~name.rlike(rf"\A(?:{_PRIVATE_NAME})\z"))
+    for step in [from_csv] if is_csv else [without_private, from_json]:
+        cells = F.transform_values(cells, lambda _, value: step(value))
     return records(parsed).withColumn("campos", cells)
 
 
@@ -72,15 +79,15 @@ def infer_columns(loose: DataFrame) -> list[InferredColumn]:
     kinds = (
         loose.select(F.explode("campos").alias("name", "cell"))
         .groupBy("name", F.col("cell.kind").alias("kind"))
-        .agg(F.count("*").alias("values"), F.schema_of_variant_agg(value).alias("schema"))
+        .agg(F.count("cell").alias("values"), F.schema_of_variant_agg(value).alias("schema"))
     )
     commonest = F.max(F.struct("values", "kind", "schema"))
     fields = kinds.groupBy("name").agg(F.sum("values").alias("values"), commonest.alias("main"))
     columns, taken = [], {"", RESCUED, *DELIVERY_ORDER}
-    for field in fields.orderBy(F.desc("values"), "name").take(MOST_COLUMNS):
+    for field in fields.orderBy(F.desc("values"), "name").collect():
         if field.name.lower() not in taken:
             taken.add(field.name.lower())
-            typed = field.main.kind != "STRING" and field.main["values"] >= TYPED_SHARE * field["values"]
+            typed = field.main.kind not in ("STRING", None) and field.main["values"] >= TYPED_SHARE * field["values"]
             column = (_parse_type(field.main.schema), field.main.kind) if typed else (TEXT, None)
             columns.append(InferredColumn(field.name, *column))
     return sorted(columns)
@@ -98,11 +105,14 @@ def apply_columns(loose: DataFrame, columns: list[InferredColumn]) -> DataFrame:
     typed_columns = (typed(column).alias(column.name) for column in columns)
     rows = loose.select(*DELIVERY_ORDER, *typed_columns, F.col("campos").alias(RESCUED))
 
-    def is_left_over(name: Column, _: Column) -> Column:
-        unfitting = (F.when(name == column.name, named(column.name).isNull()) for column in columns)
-        return F.coalesce(*unfitting, F.lit(True))
+    names = F.lit([column.name for column in columns]).cast(ArrayType(TEXT))
+    filled = F.array(*(named(column.name).isNotNull() for column in columns))
+    taken = F.array_compact(F.zip_with(names, filled.cast("array<boolean>"), lambda name, fits: F.when(fits, name)))
+
+    def without(fitting: Column) -> Column:
+        return F.map_filter(RESCUED, lambda name, cell: cell.isNotNull() & ~F.array_contains(fitting, name))
 
-    left_over = F.map_filter(RESCUED, is_left_over)
+    left_over = F.transform(F.array(taken), without)[0]
     return rows.withColumn(RESCUED, F.transform_values(left_over, lambda _, cell: cell.text))
 
 
@@ -116,7 +126,8 @@ def _storable(data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_storable(data_type.elementType))
     if isinstance(data_type, StructType):
-        if not 0 < len(data_type) == len({name.lower() for name in data_type.names}):
+        fields = [field for field in data_type if not re.fullmatch(_PRIVATE_NAME, field.name)]
+        if not 0 < len(fields) == len({field.name.lower() for field in fields}):
             return TEXT
-        return StructType([StructField(field.name, _storable(field.dataType)) for field in data_type])
+        return StructType([StructField(field.name, _storable(field.dataType)) for field in fields])
     return TEXT if isinstance(data_type, (NullType, VariantType)) else data_type
