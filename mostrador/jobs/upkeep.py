@@ -9,7 +9,7 @@ from mostrador.functions.arithmetic import sum_or_zero
 from mostrador.jobs.publishing import collection_sources, load_documents
 from mostrador.operators.selection import label_rows, labelled, stack
 from mostrador.operators.types import plain_numbers
-from mostrador.storage.documents import as_documents, read_collection
+from mostrador.storage.documents import JSON_OPTIONS, as_documents, document_lines
 from mostrador.storage.files import child_names
 from mostrador.storage.live import current_rows
 from mostrador.storage.snapshots import SnapshotStore
@@ -34,8 +34,8 @@ def unused_folders(spark: SparkSession, output_dir: str) -> DataFrame:
 def audit_documents(spark: SparkSession, output_dir: str) -> DataFrame:
     """Whether each collection in the output folder still holds exactly the stored rows that it was made from.
 
-    A count misses a collection that is stale or altered. So both sides are also reduced to the sum of their rows'
-    hashes, which takes one scan of each and shuffles no row.
+    A count misses a collection that is stale or altered. So both sides are also reduced to the sum of the hashes of
+    their rows' values and field names, which takes one scan of each and shuffles no row.
     """
     warehouse = Warehouse.at(spark, output_dir)
 
@@ -47,8 +47,12 @@ def audit_documents(spark: SparkSession, output_dir: str) -> DataFrame:
     both_sides = {}
     for name, rows in collection_sources(spark, warehouse).items():
         wanted = as_documents(rows)
-        published = read_collection(spark, warehouse.collection(name), wanted.schema)
-        both_sides[name] = hashes(wanted, 1).unionByName(hashes(published, -1))
+        published = document_lines(spark, warehouse.collection(name)).select(
+            F.inline(F.array(F.from_json("value", wanted.schema, JSON_OPTIONS))),
+            F.sort_array(F.json_object_keys("value")).alias("_names"),
+        )
+        with_names = wanted.withColumn("_names", F.lit(sorted(wanted.columns)))
+        both_sides[name] = hashes(with_names, 1).unionByName(hashes(published, -1))
     side = F.col("side")
     return (
         stack([labelled(both_sides, "coleccion"), label_rows(spark, both_sides, "coleccion")])
