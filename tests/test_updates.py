@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from mostrador.jobs import ingest, updates
 from mostrador.jobs.incremental import QUARANTINE
 from mostrador.jobs.upkeep import unused_folders
+from mostrador.plans.retail import Retail
 from mostrador.storage.snapshots import SnapshotStore
+from mostrador.storage.warehouse import Warehouse
 from tests.odd_rows import ODD_SOURCES
-from tests.rows import delivery, game, json_delivery, sale
+from tests.rows import customer, delivery, game, json_delivery, sale
 from tests.support import (
     Arrivals,
     assert_as_specified,
     dicts,
+    opened_files,
     source_rows,
     stopping_at,
     stored_documents,
@@ -52,26 +56,46 @@ def test_deliveries_may_come_in_any_order_and_jobs_may_be_stopped(request, spark
         assert_as_specified(table, job.__name__, data_dir)
 
 
-def test_a_moved_sale_rewrites_only_its_two_months(spark, tmp_path):
+def test_a_moved_sale_changes_only_its_two_months_whichever_job_merges_it(spark, tmp_path):
     sales = [sale("V1", fecha="2024-01-10"), sale("V2", fecha="2024-02-10")]
     arrivals = Arrivals(tmp_path / "in", write_sources(tmp_path / "start", ventas=sales), "entregas")
     run = partial(updates.refresh_changed_months, spark, arrivals.data_dir, str(tmp_path))
-    open_store = partial(SnapshotStore, spark, f"{tmp_path}/tablas/ventas_mensuales")
-
-    def january_files():
-        return [open_store().read(name, [202401]).inputFiles() for name in ("ventas", "ventas_mensuales")]
+    open_store = partial(SnapshotStore, spark, f"{tmp_path}/tablas/ventas")
 
     run()
-    before = january_files()
+    january = open_store().read("meses", [202401]).inputFiles()
     lines = ["venta_id,fecha,precio,cantidad", "V2,2024-03-01,7.00,2", ",2024-01-01,1.00,1", "V1,2024-01-01,0,1"]
     arrivals.add([delivery(1, "ventas", *lines)])
+    updates.merge_sales(spark, arrivals.data_dir, str(tmp_path))
 
     assert tuples(run(), "mes", "ingresos_mes", "actualizado") == [(1, 10.0, False), (3, 14.0, True)]
-    assert january_files() == before
+    assert open_store().read("meses", [202401]).inputFiles() == january
+    assert [folder.name for folder in (tmp_path / "tablas").iterdir()] == ["ventas"]
+    assert [folder.rpartition("/")[2] for folder in open_store().unused_folders()] == ["particion=202402"]
     quarantined = tuples(open_store().read(QUARANTINE), "posicion", "motivo")
     assert quarantined == [(3, "falta:venta_id"), (4, "precio_no_positivo")]
 
 
+def test_a_delivery_writes_only_its_rows_and_reads_only_their_ranges(spark, as_if_large, tmp_path):
+    ids = [f"C{number:04}" for number in range(3000)]
+    start = write_sources(tmp_path / "start", clientes=list(map(customer, ids)))
+    arrivals = Arrivals(tmp_path / "in", start, "entregas")
+
+    def deliver(number, changed):
+        arrivals.add([delivery(number, "clientes", "cliente_id", *changed)])
+        customers = updates.Customers(Retail(spark, arrivals.data_dir), Warehouse(str(tmp_path)))
+        with opened_files("clientes") as files:
+            customers.catch_up()
+        return customers, {Path(file).parent.name for file in files}
+
+    _, all_ranges = deliver(1, ids[::30])
+    customers, one_range = deliver(2, ids[1500:1501])
+
+    assert len(all_ranges) > 4 and len(one_range) == 1
+    assert (customers.store.read("clientes").count(), customers.rows().count()) == (3101, 3000)
+    assert not customers.store.unused_folders()
+
+
 def test_a_month_that_a_sale_only_passed_through_is_not_marked(spark, tmp_path):
     start = write_sources(tmp_path / "start", ventas=[sale("V1", fecha="2024-01-10")])
     arrivals = Arrivals(tmp_path / "in", start, "entregas")
@@ -132,6 +156,30 @@ def test_inferred_columns_take_new_fields_and_lose_no_value(spark, tmp_path):
     ]
 
 
+def test_every_field_of_a_wide_delivery_gets_a_column_even_without_a_value(spark, tmp_path):
+    fields = {f"campo{number:03}": number if number % 3 else None for number in range(600)}
+    data_dir = write_sources(tmp_path, entregas=[json_delivery(1, "resenas", fields)])
+
+    report = tuples(ingest.ingest_inferred_schema(spark, data_dir), "columna", "tipo", "con_valor")
+
+    assert report == [(name, "bigint", 1) if value else (name, "string", 0) for name, value in fields.items()]
+
+
+def test_inference_stores_no_mail_address(spark, tmp_path):
+    # The mail address is made up for the test.
+    mail = "ana@correo.invalid"
+    nested = {"autor": {"EMAIL": mail, "alias": "ana"}, "Email": mail, "nota": f'dice "{mail}" y\n{mail}', "cc": [mail]}
+    lines = f"cliente_id,eMail,{mail}", f"{mail},{mail},x"
+    files = [json_delivery(1, "resenas", nested), delivery(2, "clientes", *lines)]
+
+    ingest.ingest_inferred_schema(spark, write_sources(tmp_path / "in", entregas=files), str(tmp_path))
+
+    (stored,) = dicts(spark.read.parquet(f"{tmp_path}/procesado/inferido_resenas"))
+    (account,) = dicts(spark.read.parquet(f"{tmp_path}/procesado/inferido_clientes"))
+    assert (stored["autor"], stored["cc"], stored["nota"]) == ({"alias": "ana"}, ["[email]"], 'dice "[email]" [email]')
+    assert "correo" not in str([stored, account]) and not {"Email", "eMail"} & {*stored, *account}
+
+
 @pytest.mark.parametrize("files", [ODD_SOURCES["entregas"], []], ids=["odd", "empty"])
 def test_inference_loads_the_same_records_as_the_declared_schema(spark, tmp_path, files):
     data_dir = write_sources(tmp_path, entregas=files)
