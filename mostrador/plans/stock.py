@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import or_zero, ratio, sum_or_zero
@@ -17,8 +17,11 @@ ITEM_KEY = ("tienda", *LISTING_KEY)
 PLANNING_DAYS = 30
 
 
-def store_items(inventory: DataFrame) -> DataFrame:
-    """Each store's stock of a game on a platform, with its highest threshold and the day it was last counted."""
+def store_items(inventory: DataFrame, *further: Column) -> DataFrame:
+    """Each store's stock of a game on a platform, with its highest threshold and the day it was last counted.
+
+    Any ``further`` aggregates are taken in the same pass.
+    """
     return (
         inventory.dropna(subset=[*ITEM_KEY, "stock", "umbral"])
         .groupBy(*ITEM_KEY)
@@ -26,6 +29,7 @@ def store_items(inventory: DataFrame) -> DataFrame:
             F.sum("stock").alias("stock"),
             F.max("umbral").alias("umbral"),
             F.max("fecha_actualizacion").alias("contado"),
+            *further,
         )
     )
 

@@ -2,94 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from mostrador.functions.arithmetic import rounded_ratio, sum_or_zero
-from mostrador.functions.calendar import month_key
-from mostrador.operators.selection import stack
+from mostrador.jobs.running_months import MONTHS, move_months, start_months
+from mostrador.operators.ranges import range_of, range_starts
 from mostrador.operators.types import plain_numbers
+from mostrador.plans.month_tallies import REPORT_COLUMNS, TALLIED_COLUMNS, signed
 from mostrador.plans.retail import Retail
 from mostrador.session import side_by_side
 from mostrador.sources.till_messages import till_feed
-from mostrador.storage.scratch import cached
+from mostrador.storage.scratch import materialized
 from mostrador.storage.snapshots import SnapshotStore, partitions_of
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
 from mostrador.streaming.tills import till_sales
 
 HISTORY = "historico"
-BUYERS = "compradores"
-MONTHS = "meses"
-
-_SALE_COLUMNS = ("anio", "mes", "cliente_id", "cantidad", "total")
-_BUYER_KEY = ("anio", "mes", "cliente_id")
 
 
 def follow_months(messages: DataFrame, history: DataFrame, run: StreamRun) -> DataFrame:
     """Start from the report of the cleaned sales ``history``, and add every till sale that is not part of it.
 
-    A month is stored as sums and counts that a batch adds to. The exact number of buyers adds up as well, because
-    the buyers of each month are stored and only unseen ones count.
+    The history's ids are stored in ranges, and a batch opens only those that its own ids fall in.
     """
+    spark = messages.sparkSession
+
+    def id_range(store: SnapshotStore) -> Column:
+        return range_of("venta_id", store.properties["range_starts"])
 
     def start(store: SnapshotStore) -> None:
-        store.replace(HISTORY, history.select("venta_id", *_SALE_COLUMNS).sortWithinPartitions("venta_id"))
-        store.replace(BUYERS, _buyers(store.read(HISTORY)), month_key())
-        store.replace(MONTHS, _added_up(_amounts(store.read(HISTORY), store.read(BUYERS))), month_key())
+        with materialized(spark, history) as sales:
+            ids = sales.select("venta_id")
+            store.properties["range_starts"] = range_starts(ids, "venta_id")
+            ranges = id_range(store)
+            side_by_side(spark, lambda: store.replace(HISTORY, ids, ranges), lambda: start_months(store, sales))
 
     def update(store: SnapshotStore, batch: DataFrame) -> None:
-        # The history's files are sorted by id, so the batch's range of ids skips most of their pages.
-        lowest, highest = batch.agg(F.min("venta_id"), F.max("venta_id")).first()
-        nearby = store.read(HISTORY).where(F.col("venta_id").between(lowest, highest))
-        with cached(_not_in(batch, nearby, ["venta_id"])) as sales:
-            months = partitions_of(sales, month_key())
-            buyers = _not_in(_buyers(sales), store.read(BUYERS, months), _BUYER_KEY)
-            report = _added_up(stack([store.read(MONTHS, months), _amounts(sales, buyers)]))
-            side_by_side(
-                store.spark,
-                lambda: store.append(BUYERS, buyers, month_key()),
-                lambda: store.replace(MONTHS, report, month_key(), only=months),
-            )
-
-    report = run.maintain(till_sales(messages, *_SALE_COLUMNS), start, update).read(MONTHS)
-    return report.select(
-        "anio", "mes", "num_transacciones", "total_unidades", "ingresos_mes", "ticket_promedio", "clientes_unicos"
-    )
-
-
-def _not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An anti-join would shuffle all of ``stored``; the semi-join first lets Spark merely scan it for the few rows."""
-    return rows.join(stored.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
-
-
-def _buyers(sales: DataFrame) -> DataFrame:
-    return sales.select(*_BUYER_KEY).dropna(subset="cliente_id").distinct()
-
-
-def _amounts(sales: DataFrame, buyers: DataFrame) -> DataFrame:
-    from_sales = sales.select(
-        "anio",
-        "mes",
-        F.col("venta_id").isNotNull().cast("bigint").alias("num_transacciones"),
-        F.col("cantidad").alias("total_unidades"),
-        F.col("total").alias("ingresos_mes"),
-        F.col("total").isNotNull().cast("bigint").alias("con_total"),
-    )
-    return stack([from_sales, buyers.select("anio", "mes", F.lit(1).alias("clientes_unicos"))])
+        nearby = store.read(HISTORY, partitions_of(batch, id_range(store)))
+        # An anti-join alone would shuffle these ids; with the semi-join first, Spark merely scans them.
+        unseen = batch.join(nearby.join(batch, "venta_id", "left_semi"), "venta_id", "left_anti")
+        with materialized(spark, signed(unseen)) as sales:
+            move_months(store, sales)
 
+    def report(store: SnapshotStore) -> DataFrame:
+        return store.read(MONTHS).select(*REPORT_COLUMNS)
 
-def _added_up(amounts: DataFrame) -> DataFrame:
-    return (
-        amounts.groupBy("anio", "mes")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("total_unidades", "ingresos_mes")),
-            *(sum_or_zero(name).alias(name) for name in ("num_transacciones", "con_total", "clientes_unicos")),
-        )
-        .withColumn("ticket_promedio", rounded_ratio(F.col("ingresos_mes"), F.col("con_total"), 2))
-    )
+    return report(run.maintain(till_sales(messages, *TALLIED_COLUMNS), start, update, shown=report))
 
 
 def stream_monthly_report(
@@ -101,4 +59,5 @@ def stream_monthly_report(
     counted exactly.
     """
     run = StreamRun("meses_en_vivo", Warehouse.at(spark, output_dir), follow)
-    return plain_numbers(follow_months(till_feed(spark, data_dir), Retail(spark, data_dir).sales(*_SALE_COLUMNS), run))
+    history = Retail(spark, data_dir).sales(*TALLIED_COLUMNS)
+    return plain_numbers(follow_months(till_feed(spark, data_dir), history, run))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.session import is_single_machine
+from mostrador.storage.documents import LiveCollection
 from mostrador.storage.scratch import materialized
 from mostrador.storage.snapshots import SnapshotStore
 from mostrador.storage.warehouse import Warehouse
@@ -21,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Streams that share a session start one at a time, because each sets and unsets these.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -28,12 +32,13 @@ class StreamRun:
     """One run of a streaming job: the name under which it keeps its tables and progress, and its trigger.
 
     ``follow`` is the interval at which to keep looking for input, such as ``"30 seconds"``. Without it the run ends
-    when it has caught up.
+    when it has caught up. With a ``collection``, the job's result is also kept published there.
     """
 
     name: str
     warehouse: Warehouse
     follow: str | None = None
+    collection: LiveCollection | None = None
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Give each non-empty micro-batch and its id to ``handle``. After a stop, the last may be given again."""
@@ -47,33 +52,44 @@ class StreamRun:
 
         trigger = {"processingTime": self.follow} if self.follow else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_rows).trigger(**trigger)
-        with _state_defaults(stream.sparkSession):
+        with _STARTING, _state_defaults(stream.sparkSession):
             query = writer.start(checkpointLocation=self.warehouse.progress(self.name))
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def tables(self, spark: SparkSession, start: Callable[[SnapshotStore], None]) -> SnapshotStore:
+        """The job's tables, which ``start`` makes on the first run."""
+        store = SnapshotStore(spark, self.warehouse.tables(self.name))
+        if store.version == 0:
+            with store.commit():
+                start(store)
+        return store
+
     def maintain(
         self,
         stream: DataFrame,
         start: Callable[[SnapshotStore], None],
         update: Callable[[SnapshotStore, DataFrame], None],
         mode: str = "append",
+        shown: Callable[[SnapshotStore], DataFrame] | None = None,
     ) -> SnapshotStore:
-        """Keep the job's tables current: ``start`` makes them on the first run, ``update`` applies a micro-batch.
+        """Keep the job's :meth:`tables` current, and its collection equal to the rows ``shown`` of them.
 
-        The commit that holds a batch's writes also records its id, so a repeated batch is recognised and skipped.
+        ``update`` applies a micro-batch. The commit that holds its writes also records its id, so a repeated batch is
+        recognised and skipped. Documents are written before that commit, and so again if it fails.
         """
-        store = SnapshotStore(stream.sparkSession, self.warehouse.tables(self.name))
-        if store.version == 0:
-            with store.commit():
-                start(store)
+        store = self.tables(stream.sparkSession, start)
+        if self.collection:
+            self.collection.replace(shown(store))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if not store.holds_batch(batch_id):
                 with store.commit(batch_id):
                     update(store, batch)
+                    if self.collection:
+                        self.collection.refresh(shown(store), batch)
 
         self.for_each_batch(stream, apply, mode)
         return store

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.operators.ranges import range_of, range_starts
+from mostrador.operators.sizing import gathered_by
 from mostrador.operators.types import replace_types
 from mostrador.plans.cleaning import has_valid_price, price_fault
 from mostrador.plans.documents import SALE_DOCUMENT, SALE_DOCUMENT_FIELDS
@@ -14,41 +16,51 @@ from mostrador.plans.enrichment import enrich_sales
 from mostrador.plans.retail import Retail
 from mostrador.session import side_by_side
 from mostrador.sources.till_messages import till_feed
-from mostrador.storage.datasets import store_parquet
-from mostrador.storage.documents import DOCUMENT_TYPES, publish, read_collection
-from mostrador.storage.files import make_folder
+from mostrador.storage.documents import DOCUMENT_TYPES, as_documents
 from mostrador.storage.scratch import materialize
+from mostrador.storage.snapshots import SnapshotStore, partitions_of
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
 from mostrador.streaming.tills import as_sales, first_deliveries
 
+DOCUMENTS = "documentos"
+QUARANTINE = "cuarentena"
+
 
 def follow_sale_documents(
     messages: DataFrame, customers: DataFrame, listings: DataFrame, ratings: DataFrame, run: StreamRun
 ) -> DataFrame:
     """Add each sale to the run's collection once, and quarantine messages without a valid price.
 
-    Every micro-batch owns one subfolder, which it replaces if it is repeated. The master data is cleaned once per
-    run instead of once per batch, and of the customers only the batch's buyers are shuffled.
+    The documents are stored as JSON lines by day, and small batches are merged as they pile up. The master data is
+    cleaned once per run, with the customers in ranges of ids, of which a batch opens only those of its buyers.
     """
     spark = messages.sparkSession
-    masters = (partial(materialize, master) for master in (customers, listings, ratings))
-    customers, listings, ratings = side_by_side(spark, *masters)
-    collection, quarantine = run.warehouse.collection(run.name), run.warehouse.quarantine(run.name)
+    id_range = range_of("cliente_id", range_starts(customers, "cliente_id"))
+    customers, listings, ratings = side_by_side(
+        spark,
+        partial(materialize, gathered_by(customers.withColumn("id_range", id_range), "id_range"), "id_range"),
+        partial(materialize, listings),
+        partial(materialize, ratings),
+    )
+
+    def start(store: SnapshotStore) -> None:
+        store.create(DOCUMENTS, replace_types(SALE_DOCUMENT, DOCUMENT_TYPES))
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        buyers = customers.join(batch.select("cliente_id").distinct(), "cliente_id", "left_semi")
-        documents = enrich_sales(as_sales(batch.where(has_valid_price())), buyers, listings, ratings)
+    def add(store: SnapshotStore, batch: DataFrame) -> None:
+        nearby = customers.where(F.col("id_range").isin(partitions_of(batch, id_range)))
+        buyers = nearby.join(batch.select("cliente_id").distinct(), "cliente_id", "left_semi")
+        sales = enrich_sales(as_sales(batch.where(has_valid_price())), buyers, listings, ratings)
+        documents = as_documents(sales.select(*SALE_DOCUMENT_FIELDS)).hint("rebalance", "fecha")
+        day = F.replace("fecha", F.lit("-")).cast("int")
         unpriced = batch.withColumn("motivo", price_fault()).where(F.col("motivo").isNotNull())
         side_by_side(
             spark,
-            lambda: publish(documents.select(*SALE_DOCUMENT_FIELDS), f"{collection}/lote={batch_id}"),
-            lambda: store_parquet(unpriced, f"{quarantine}/lote={batch_id}"),
+            lambda: store.append(DOCUMENTS, documents, day, file_format="json"),
+            lambda: store.append(QUARANTINE, unpriced),
         )
 
-    make_folder(spark, collection)
-    run.for_each_batch(first_deliveries(messages), add)
-    return read_collection(spark, collection, replace_types(SALE_DOCUMENT, DOCUMENT_TYPES))
+    return run.maintain(first_deliveries(messages), start, add).read(DOCUMENTS)
 
 
 def stream_sale_documents(

@@ -1,70 +1,77 @@
-"""Restock alerts that open and close as the tills sell and take back stock."""
+"""Restock alerts that open and close as the tills sell and take back stock.
+
+The counted items enter the stream once, with its first batch. From then on each item's figures live in Spark's keyed
+state, so a batch touches the items that it sells and reads no table of them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import sum_or_zero
+from mostrador.operators.selection import stack
+from mostrador.operators.skew import lookup
 from mostrador.plans.retail import Retail
 from mostrador.plans.stock import ITEM_KEY, store_items
+from mostrador.session import side_by_side
 from mostrador.sources.till_messages import till_feed
 from mostrador.storage.live import LiveTable
-from mostrador.storage.scratch import cached
 from mostrador.storage.snapshots import SnapshotStore
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
 from mostrador.streaming.tills import till_sales
 
-ITEMS = LiveTable("existencias", ITEM_KEY)
+ITEMS = "existencias"
+# A store counts its stock on one day. Only the few items that were counted on another are listed one by one.
+STORE_DAYS = "recuento_por_tienda"
+ITEM_DAYS = "recuento_por_articulo"
 ALERTS = LiveTable("alertas", ITEM_KEY)
+ALERT_COLUMNS = (*ITEM_KEY, "stock_inicial", "vendidas", "stock", "umbral")
 
 
-def counted_items(inventory: DataFrame) -> DataFrame:
-    """Each store's stock of a game on a platform as it was counted, with nothing sold yet."""
-    nothing_sold = F.lit(0).cast("bigint").alias("vendidas")
-    return store_items(inventory).select(
-        *ITEM_KEY, F.col("stock").alias("stock_inicial"), nothing_sold, "stock", "umbral", "contado"
-    )
-
-
-def after_sales(items: DataFrame, sales: DataFrame) -> DataFrame:
-    """The items whose stock these sales move, with the new figures and the units ``moved``.
-
-    Sales up to the day of the count are already reflected in it.
-    """
-    daily = sales.groupBy(*ITEM_KEY, "fecha").agg(sum_or_zero("cantidad").alias("units"))
-    moved = F.col("moved")
-    return (
-        items.join(daily, list(ITEM_KEY))
-        .where(F.col("contado").isNull() | (F.col("fecha") > F.col("contado")))
-        .groupBy(*items.columns)
-        .agg(F.sum("units").alias("moved"))
-        .where(moved != 0)
-        .withColumns({"vendidas": F.col("vendidas") + moved, "stock": F.col("stock") - moved})
-    )
+def sales_since_count(sales: DataFrame, store_days: DataFrame, item_days: DataFrame) -> DataFrame:
+    """The sales after the day on which their item was counted; the earlier ones are already reflected in the count."""
+    dated = sales.join(store_days, "tienda", "left").join(item_days, list(ITEM_KEY), "left")
+    counted = F.when(F.col("own_day").isNull(), F.col("store_day")).otherwise(F.col("own_day.contado"))
+    return dated.where(counted.isNull() | (F.col("fecha") > counted)).select(*ITEM_KEY, "cantidad")
 
 
-def follow_stock(messages: DataFrame, inventory: DataFrame, run: StreamRun) -> DataFrame:
-    """Keep one stored alert per item at or below its threshold. A batch writes only the items that it moves."""
+def follow_stock(
+    messages: DataFrame, items: DataFrame, run: StreamRun, columns: Sequence[str] = ALERT_COLUMNS
+) -> DataFrame:
+    """Keep one stored alert with these ``columns`` for each of the stores' ``items`` at or below its threshold."""
+    spark, is_low = messages.sparkSession, F.col("stock") <= F.col("umbral")
 
-    def is_low(stock: Column) -> Column:
-        return stock <= F.col("umbral")
+    def store_days(store: SnapshotStore) -> None:
+        store.replace(STORE_DAYS, store.read(ITEMS).groupBy("tienda").agg(F.max("contado").alias("store_day")))
+        dated = lookup(store.read(ITEMS), store.read(STORE_DAYS), ["tienda"], ITEM_KEY)
+        differing = dated.where(~F.col("contado").eqNullSafe(F.col("store_day")))
+        store.replace(ITEM_DAYS, differing.select(*ITEM_KEY, F.struct("contado").alias("own_day")))
 
     def start(store: SnapshotStore) -> None:
-        ITEMS.put(store, counted_items(inventory))
-        ALERTS.put(store, ITEMS.read(store).where(is_low(F.col("stock"))).drop("contado"))
-
-    def update(store: SnapshotStore, sales: DataFrame) -> None:
-        sold = sales.select(*ITEM_KEY).distinct()
-        sold_items = ITEMS.read(store, narrow=lambda items: items.join(sold, list(ITEM_KEY), "left_semi"))
-        low_now, low_before = is_low(F.col("stock")), is_low(F.col("stock") + F.col("moved"))
-        with cached(after_sales(sold_items, sales)) as items:
-            ITEMS.put(store, items.drop("moved"))
-            alerts = items.where(low_now | low_before).drop("contado", "moved")
-            ALERTS.put(store, alerts.withColumn("closed", ~low_now), removed="closed")
-
-    return ALERTS.read(run.maintain(till_sales(messages, *ITEM_KEY, "fecha", "cantidad"), start, update))
+        store.replace(ITEMS, items.withColumnRenamed("stock", "stock_inicial"))
+        unsold = store.read(ITEMS).withColumns({"vendidas": F.lit(0).cast("bigint"), "stock": F.col("stock_inicial")})
+        side_by_side(spark, lambda: store_days(store), lambda: ALERTS.put(store, unsold.where(is_low).select(*columns)))
+
+    def update(store: SnapshotStore, moved: DataFrame) -> None:
+        ALERTS.put(store, moved.select(*columns, (~is_low).alias("closed")), removed="closed")
+
+    tables = run.tables(spark, start)
+    counted = tables.stream(ITEMS).drop("contado")
+    sales = till_sales(messages, *ITEM_KEY, "fecha", "cantidad")
+    as_counted = (F.max(name).alias(name) for name in counted.columns if name not in ITEM_KEY)
+    levels = (
+        stack([counted, sales_since_count(sales, tables.read(STORE_DAYS), tables.read(ITEM_DAYS))])
+        .groupBy(*ITEM_KEY)
+        .agg(*as_counted, sum_or_zero("cantidad").alias("vendidas"), F.min("cantidad").alias("fewest"))
+        .withColumn("stock", F.col("stock_inicial") - F.col("vendidas"))
+    )
+    # Only an item that has had a return can have had an alert that is now closed.
+    moved = levels.dropna(subset=["stock", "fewest"]).where(is_low | (F.col("fewest") < 0))
+    return ALERTS.read(run.maintain(moved, start, update, "update", ALERTS.read))
 
 
 def stream_stock_alerts(
@@ -76,4 +83,4 @@ def stream_stock_alerts(
     A return can close an alert.
     """
     run = StreamRun("alertas_stock", Warehouse.at(spark, output_dir), follow)
-    return follow_stock(till_feed(spark, data_dir), Retail(spark, data_dir).inventory(), run)
+    return follow_stock(till_feed(spark, data_dir), store_items(Retail(spark, data_dir).inventory()), run)

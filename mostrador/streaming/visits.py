@@ -14,12 +14,16 @@ from mostrador.plans.browsing import ATTENTION_SECONDS, is_event
 from mostrador.sources.store_log import PURCHASE, customer_events, parse_events
 from mostrador.sources.tables import stream_source
 from mostrador.storage.live import LiveTable
-from mostrador.storage.snapshots import SnapshotStore
+from mostrador.storage.scratch import materialized
+from mostrador.storage.snapshots import SnapshotStore, partitions_of
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming.runtime import StreamRun
 
 VISITS = LiveTable("visitas", ("cliente_id", "inicio"), lambda: month_key_of("inicio"))
 
+# Visits are stored by the month of their start. This property has the last month that each month's visits extend to.
+_REACH = "reach"
+
 
 def event_spans(lines: DataFrame) -> DataFrame:
     """Each customer event as a visit of its own."""
@@ -54,15 +58,22 @@ def follow_visits(lines: DataFrame, run: StreamRun) -> DataFrame:
     spans = event_spans(lines)
 
     def update(store: SnapshotStore, batch: DataFrame) -> None:
-        period = batch.agg(F.min("inicio").cast("string"), F.max("fin").cast("string")).first()
-        first, last = (F.lit(moment).cast("timestamp_ntz") for moment in period)
+        first, last = F.col("inicio") - _gap(), F.col("fin") + _gap()
+        periods = batch.groupBy("cliente_id").agg(F.min(first), F.max(last)).toDF("visitor", "first", "last")
+        near = (F.col("fin") >= F.col("first")) & (F.col("inicio") <= F.col("last"))
 
         # A visit's end only ever moves later, so a version that passes this filter is never the outdated one alone.
         def within_reach(visits: DataFrame) -> DataFrame:
-            near = visits.where((F.col("fin") >= first - _gap()) & (F.col("inicio") <= last + _gap()))
-            return near.join(batch.select("cliente_id").distinct(), "cliente_id", "left_semi")
-
-        VISITS.put(store, visit_changes(VISITS.read(store, narrow=within_reach), batch), removed="absorbed")
+            return visits.join(periods, (F.col("cliente_id") == F.col("visitor")) & near, "left_semi")
+
+        months = partitions_of(batch, F.explode(F.array(month_key_of(first), month_key_of(last))))
+        reach = store.properties.setdefault(_REACH, {})
+        spanning = [int(start) for start, end in reach.items() if any(int(start) < month <= end for month in months)]
+        stored = VISITS.read(store, {*months, *spanning}, within_reach)
+        with materialized(store.spark, visit_changes(stored, batch)) as changes:
+            VISITS.put(store, changes, removed="absorbed")
+            for start, end in changes.groupBy(month_key_of("inicio")).agg(F.max(month_key_of("fin"))).collect():
+                reach[str(start)] = max(end, reach.get(str(start), end))
 
     return VISITS.read(run.maintain(spans, lambda store: VISITS.create(store, spans), update))
 

@@ -12,26 +12,30 @@ from unittest.mock import patch
 
 import pytest
 
+from mostrador.jobs.serving import look_up_reports
 from mostrador.jobs.upkeep import read_table
 from mostrador.sources.tables import FILES_PER_BATCH_SETTING, read_source
 from mostrador.sources.till_messages import from_broker, till_feed
+from mostrador.storage.live import LiveTable
 from mostrador.storage.scratch import materialized
 from mostrador.storage.warehouse import Warehouse
 from mostrador.streaming import dashboards
 from mostrador.streaming.monthly import stream_monthly_report
+from mostrador.streaming.report_feed import stream_report_documents
 from mostrador.streaming.runtime import StreamRun
 from mostrador.streaming.sale_feed import stream_sale_documents
 from mostrador.streaming.stock_alerts import stream_stock_alerts
 from mostrador.streaming.tills import till_sales, without_close_repeats
 from mostrador.streaming.visits import stream_log_visits
 from tests.odd_rows import TILLS
-from tests.rows import log, message, stock_file
+from tests.rows import log, message, sale, stock_file
 from tests.support import (
     Arrivals,
     Stop,
     assert_as_specified,
     assert_same_rows,
     frame,
+    opened_files,
     plan_of,
     settings,
     source_rows,
@@ -50,6 +54,7 @@ TILL_JOBS = (
     stream_monthly_report,
     stream_stock_alerts,
     stream_sale_documents,
+    stream_report_documents,
 )
 
 
@@ -139,6 +144,69 @@ def test_an_alert_opens_with_a_sale_and_closes_with_a_return(spark, tmp_path):
     assert alerts_after(sold, message("B", "2025-01-02T10:00:00", cantidad=-1)) == []
 
 
+def test_a_later_batch_reads_no_item_and_respects_each_count_day(spark, tmp_path):
+    undated = stock_file("T1", ("J2", "Orbe5", 5, 3), counted="?", name="b.xml")
+    shelves = [stock_file("T1", ("J1", "Orbe5", 5, 3)), undated]
+    arrivals = Arrivals(tmp_path / "in", write_sources(tmp_path / "start", inventario=shelves), "ventas_tpv")
+    stream_stock_alerts(spark, arrivals.data_dir, str(tmp_path))
+    for file in tmp_path.glob("tablas/alertas_stock/existencias/*/*.parquet"):
+        file.write_text("made unreadable for the test")
+
+    arrivals.add([message(game, "2024-12-30T10:00:00", juego_id=game, cantidad=2) for game in ("J1", "J2")])
+
+    assert tuples(stream_stock_alerts(spark, arrivals.data_dir, str(tmp_path)), "juego_id", "stock") == [("J2", 3)]
+
+
+def test_a_batch_opens_only_the_history_that_its_ids_fall_in(spark, as_if_large, tmp_path):
+    start = write_sources(tmp_path / "start", ventas=[sale(f"V{number:05}") for number in range(20_000)])
+    arrivals = Arrivals(tmp_path / "in", start, "ventas_tpv")
+    arrivals.add([message(key, "2024-03-06T10:00:00") for key in ("V00007", "V20000", "V99999")])
+
+    with opened_files("historico") as files:
+        report = stream_monthly_report(spark, arrivals.data_dir, str(tmp_path))
+
+    assert tuples(report, "num_transacciones", "clientes_unicos") == [(20_002, 1)]
+    assert len({Path(file).parent for file in files}) == 1
+    assert len(list(tmp_path.glob("tablas/*/historico/*/particion=*"))) > 1
+
+
+def test_a_batch_opens_only_the_months_of_visits_in_its_reach(spark, tmp_path, empty_dir):
+    arrivals = Arrivals(tmp_path / "in", empty_dir, "logs_tienda")
+    for times in (["2023-11-05 10:00:00", "2024-01-31 23:50:00", "2024-02-01 00:15:00"], ["2024-02-01 00:40:00"]):
+        arrivals.add(log(*(f"[{time}] INFO C1 LOGIN" for time in times)))
+        with patch.object(LiveTable, "read", autospec=True, side_effect=LiveTable.read) as read:
+            visits = stream_log_visits(spark, arrivals.data_dir, str(tmp_path))
+
+    assert read.call_args_list[0].args[2] == {202401, 202402}
+    assert tuples(visits, "eventos") == [(1,), (3,)]
+
+
+@patch("mostrador.storage.snapshots.MOST_WRITES", 2)
+def test_small_batches_of_documents_are_merged_within_their_day(spark, tmp_path, empty_dir):
+    arrivals = Arrivals(tmp_path / "in", empty_dir, "ventas_tpv")
+    for key in "ABC":
+        arrivals.add([message(key, "2025-01-02T10:00:00")])
+
+    with settings(spark, {FILES_PER_BATCH_SETTING: 1}):
+        documents = stream_sale_documents(spark, arrivals.data_dir, str(tmp_path))
+
+    (folder,) = {Path(file).parent for file in documents.inputFiles()}
+    assert (folder.name, documents.count()) == ("particion=20250102", 3)
+
+
+def test_lookups_see_live_documents_come_and_go(spark, tmp_path):
+    start = write_sources(tmp_path / "start", ventas=[sale("V1")], inventario=[stock_file("T1", ("J1", "Orbe5", 5, 3))])
+    arrivals = Arrivals(tmp_path / "in", start, "ventas_tpv")
+
+    def lookups_after(key, units):
+        arrivals.add([message(key, "2025-01-02T10:00:00", cantidad=units)])
+        stream_report_documents(spark, arrivals.data_dir, str(tmp_path))
+        return tuples(look_up_reports(spark, str(tmp_path), only="alertas,meses"), "clave", "valor")
+
+    assert lookups_after("A", 2) == [("2024-03", 10.0), ("2025-01", 20.0), ("J1", 3.0)]
+    assert lookups_after("B", -1) == [("2024-03", 10.0), ("2025-01", 10.0)]
+
+
 def test_a_late_sale_withdraws_an_anomaly(spark, tmp_path, empty_dir):
     arrivals = Arrivals(tmp_path / "in", empty_dir, "ventas_tpv")
 
@@ -171,7 +239,7 @@ def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path):
 def test_messages_without_a_valid_price_are_quarantined(spark, odd_dir, tmp_path):
     stream_sale_documents(spark, odd_dir, str(tmp_path))
 
-    quarantined = spark.read.parquet(f"{tmp_path}/cuarentena/ventas_en_vivo")
+    quarantined = read_table(spark, str(tmp_path), job="ventas_en_vivo", table="cuarentena")
     assert tuples(quarantined, "venta_id", "motivo") == [("T4", "precio_nulo")]
 
 
