@@ -17,9 +17,9 @@ def spec_names() -> set[str]:
     return set(_statements())
 
 
-def spec_sql(name: str) -> str:
-    """The statement ``name`` as one query, with the statements that it builds on as common table expressions."""
-    statements, needs, pending = _statements(), {}, [name]
+def spec_sql(name: str, statement: str | None = None) -> str:
+    """The statement ``name``, or a given one, as one query with those that it builds on as common table expressions."""
+    statements, needs, pending = _statements() | ({name: statement} if statement else {}), {}, [name]
     while pending:
         current = pending.pop()
         read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[current])
