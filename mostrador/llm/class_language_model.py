@@ -10,7 +10,6 @@ broadcast, which takes all hot keys out of the join that looks up the others.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -106,13 +105,13 @@ def _tag(texts: DataFrame, classes: WordClasses, max_broadcast_words: int) -> Da
     # The numbers are only used once they are written, so a task that is run again cannot mix them up.
     tagged = materialize(with_fields(texts, tags).drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    count, guessed = F.col("count"), F.col("slot") % _SLOT
+    count, learned, guessed = F.col("count"), F.col("word_class"), F.col("slot") % _SLOT
     rare = tagged.select("row", F.inline("rare")).join(classes.vocabulary, "word", "left")
     looked_up = rare.groupBy("row").agg(
         F.count(count).alias("rare_n_known"),
         F.sum(F.log10(count + UNIGRAM_PSEUDOCOUNT)).alias("rare_log_counts"),
         F.sum(F.log10(count - DISCOUNT)).alias("rare_log_discounted"),
-        F.collect_list(F.when(F.col("word_class") != guessed, F.col("slot") - guessed + F.col("word_class"))).alias("moved"),
+        F.collect_list(F.when(learned != guessed, F.col("slot") - guessed + learned)).alias("moved"),
         F.collect_list(F.when(count.isNull(), guessed.cast("int"))).alias("unknown"),
     )
     sums = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _SUMS}
@@ -125,7 +124,8 @@ def _tag_frequent(texts: pa.Array, frequent: Broadcast, ending_classes: np.ndarr
     entries = table.drop_columns("word").take(pc.index_in(words.distinct, table["word"]))
     counts, own_classes = (entries[name].fill_null(0).to_numpy() for name in ("count", "word_class"))
     known = counts > 0
-    word_classes = np.where(known, own_classes, ending_classes[endings_of(words.distinct)]).astype(np.uint8)[words.codes]
+    guessed = ending_classes[endings_of(words.distinct)]
+    word_classes = np.where(known, own_classes, guessed).astype(np.uint8)[words.codes]
     owners = owners_of(words.offsets)
     values = (known, np.log10(counts + UNIGRAM_PSEUDOCOUNT), np.log10(np.maximum(counts, 1) - DISCOUNT))
     sums = [np.bincount(owners, (known * value)[words.codes], len(texts)).astype(float) for value in values]

@@ -115,7 +115,12 @@ FRAMES = (
 )
 
 # Licences outside the families, and prose that borrows the words of notices. Both belong to the unknown class.
-OTHER_LICENSES = ("the Artistic License 2.0", "the Boost Software License", "the Eclipse Public License", "this license")
+OTHER_LICENSES = (
+    "the Artistic License 2.0",
+    "the Boost Software License",
+    "the Eclipse Public License",
+    "this license",
+)
 LOOKALIKES = (
     "A driving license is required under the law.",
     "All seats are reserved, and the rights to the film were sold.",

@@ -109,7 +109,8 @@ def sanitize(
             return pa.array([_sanitize(text, policy, set(own or ())) for text, own in pairs], _FINDINGS)
 
         listed = attach(docs, _terms_by_document(docs, revealing, policy), row_identity(), F.col("doc_id"))
-        found = with_fields(listed, F.arrow_udf(sanitize_each, from_arrow_type(_FINDINGS))(valid_text(), "private_spans"))
+        findings = F.arrow_udf(sanitize_each, from_arrow_type(_FINDINGS))
+        found = with_fields(listed, findings(valid_text(), "private_spans"))
     return found.withColumn("sanitized_text", F.coalesce("sanitized_text", whole_text()))
 
 

@@ -154,7 +154,8 @@ def _suffix(labels: int) -> Column:
 
 def _suffix_statistics(rows: DataFrame, fold: Column) -> DataFrame:
     """For each host suffix, its URLs and blocked URLs without each of the folds, and last with all of them."""
-    suffixes = rows.select("label", fold.alias("fold"), F.explode(F.array(*map(_suffix, _SUFFIX_LABELS))).alias("suffix"))
+    suffix = F.explode(F.array(*map(_suffix, _SUFFIX_LABELS)))
+    suffixes = rows.select("label", fold.alias("fold"), suffix.alias("suffix"))
     counted = [F.col("fold") != left_out for left_out in range(_FOLDS + 1)]
     counts = [F.array(F.count_if(row), F.count_if(row & (F.col("label") == 1))) for row in counted]
     return suffixes.groupBy("suffix").agg(F.array(*counts).alias("counts"))

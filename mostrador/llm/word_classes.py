@@ -90,7 +90,8 @@ def count_bigrams(
                 chain = bordered(offsets, symbols, size - 1)
                 counts += np.bincount(chain[:-1] * size + chain[1:], minlength=size * size).reshape(size, size)
         seen = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"first": seen, "counts": as_lists(np.arange(len(seen) + 1) * size, counts[seen].ravel())})
+        lists = as_lists(np.arange(len(seen) + 1) * size, counts[seen].ravel())
+        yield pa.record_batch({"first": seen, "counts": lists})
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(from_lists(batch["counts"])[1].reshape(-1, size).sum(axis=0) for batch in batches)

@@ -64,11 +64,13 @@ def write_corpus(folder: Path, texts: list[str | None], toxic: dict[int, int], i
     """A data folder with these documents, toxicity labels and benchmark items, and without pages."""
 
     def write(name: str, **columns: tuple[Iterable, pa.DataType]) -> None:
-        pq.write_table(pa.table({key: pa.array(*column) for key, column in columns.items()}), folder / f"{name}.parquet")
+        rows = pa.table({key: pa.array(*column) for key, column in columns.items()})
+        pq.write_table(rows, folder / f"{name}.parquet")
 
     unknown, lengths = ([None] * len(texts), pa.string()), [text and len(text) or None for text in texts]
     ids = range(len(texts)), pa.int64()
-    write("documents", doc_id=ids, text=(texts, pa.string()), lang=unknown, source=unknown, n_chars=(lengths, pa.int64()))
+    details = {"lang": unknown, "source": unknown, "n_chars": (lengths, pa.int64())}
+    write("documents", doc_id=ids, text=(texts, pa.string()), **details)
     write("labels", doc_id=(toxic, pa.int64()), toxic=(toxic.values(), pa.int32()))
     write("benchmark", item_id=(range(len(items)), pa.int64()), text=(items, pa.string()))
     write("pages", page_id=([], pa.int64()), url=([], pa.string()))

@@ -87,5 +87,6 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
 
     expected = [(None, None), (0, 0), (0, 0), (1, 0), (2, 0), (3, 3), (4, 4), (5, 5), (5, 5)]
     assert tuples(groups, "doc_id", "component_id") == expected
-    assert [(row["doc_id"], row["text"]) for row in kept] == [(0, text), (3, None), (4, ""), (5, prose(1, 50)), (None, text)]
+    assert [row["doc_id"] for row in kept] == [0, 3, 4, 5, None]
+    assert [row["text"] for row in kept] == [text, None, "", prose(1, 50), text]
     assert list(kept[0]) == docs.columns

@@ -11,12 +11,14 @@ from tests.support import plan_of
 
 UNSEEN_WORDINGS = {
     "Copyright 2021 Acme. This library is offered under the MIT licence, have fun.": "MIT",
-    '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file otherwise': "Apache",
+    '# Licensed under the Apache License, Version 2.0 (the "License");\n'
+    "# you may not use this file otherwise": "Apache",
     "You may copy the game under the terms of the GNU General Public License, version 2 or later.": "GPL",
     "The bindings fall under the GNU Lesser General Public License.": "LGPL",
     "Our server comes under the GNU Affero General Public License v3.": "AGPL",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
-    "Redistribution and use in source and binary forms, with or\nwithout modification, are permitted provided that": "BSD",
+    "Redistribution and use in source and binary forms, with or\n"
+    "without modification, are permitted provided that": "BSD",
     "Photo by A. Nobody, shared under CC BY 2.0": "CC-BY",
     "Articles are shared under a Creative Commons Attribution-ShareAlike licence.": "CC-BY-SA",
     "Slides (c) 2020, under CC BY-NC-SA 4.0": "CC-BY-NC",
@@ -62,7 +64,7 @@ def test_odd_rows(spark, model):
 
 
 def test_the_query_finds_exactly_the_licence_lines_of_the_sample(spark, larger_dir):
-    marks = {"Apache": "Apache Lic", "CC-BY-NC": "BY-NC", "GPL": "GNU Gen", "MIT": "MIT Lic", "proprietary": "All rights"}
+    marks = {"Apache": "Apache L", "CC-BY-NC": "BY-NC", "GPL": "GNU Gen", "MIT": "MIT Lic", "proprietary": "All rights"}
 
     assert column(license_findings(spark, larger_dir), "licenses") == [
         [family for family, mark in marks.items() if mark in text] for text in texts_in(larger_dir)

@@ -41,7 +41,7 @@ def corpus():
 
 def test_forms_equal_their_plain_patterns():
     draw = random.Random(0)
-    parts = ["a", "b.c", "@", "@x.y", ".", "-", " ", "+1", "(2)", "4111", "4111 1111 1111 1111", "1.", "0255.", "256.", "é"]
+    parts = "a|b.c|@|@x.y|.|-| |+1|(2)|4111|4111 1111 1111 1111|1.|0255.|256.|é".split("|")
     texts = ["".join(draw.choices(parts, k=25)) for _ in range(5000)]
 
     assert list(map(personal_spans, texts)) == list(map(plain_spans, texts))

@@ -31,7 +31,7 @@ def random_keys(encoding, length, count):
 
 def test_known_forms_equal_their_plain_patterns(spark):
     draw = random.Random(0)
-    parts = ["PassWord", "token", "api_key", "ſecret", "toKen", "=", ": ", '"', " ", "é😀", "AKIA", "ABCD1234", "0a1b" * 4]
+    parts = [*'PassWord|token|api_key|ſecret|toKen|=|: |"| |é😀|AKIA|ABCD1234'.split("|"), "0a1b" * 4]
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(500)]
 
     found = column(scan_secrets(documents(spark, texts)), "secret_spans")
@@ -44,7 +44,7 @@ def test_known_forms_equal_their_plain_patterns(spark):
 def test_the_query_reports_known_forms_and_leaves_prose_alone(spark, larger_dir):
     for row, text in zip(by_id(secret_findings(spark, larger_dir)), texts_in(larger_dir), strict=True):
         spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
-        assert [row[f"n_{kind}"] for kind in ("assign", "access", "hex")] == [*map(spelled.count, ("ass", "acc", "hex"))]
+        assert all(row[f"n_{kind}"] == spelled.count(kind) for kind in ("assign", "access", "hex"))
         assert (row["base_sha256"], row["spans"]) == (sha256(spelled), spelled)
 
 
@@ -66,7 +66,7 @@ def test_each_test_sees_its_own_kind_of_structure():
 
 
 def test_the_smallest_fitting_encoding_is_inferred():
-    names = {"0a": "hex", "0A": "hex", "Z7": "base32", "z0": "base36", "aZ": "base62", "a+1": "base64", "a_1": "base64url"}
+    names = dict(zip("0a 0A Z7 z0 aZ a+1 a_1".split(), "hex hex base32 base36 base62 base64 base64url".split()))
 
     assert {token: randomness.infer_encoding(token).name for token in names} == names
     assert not any(map(randomness.infer_encoding, ["2024", "word", "WORD", "snake_case", "a/b_C"]))

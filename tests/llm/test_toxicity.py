@@ -53,7 +53,8 @@ def test_the_query_separates_held_out_documents(spark, larger_dir):
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     assert all(row["predicted"] == (row["score"] >= 0.7) for row in rows)
     clean, toxic = (
-        np.array([row["score"] for row in rows if row["held_out"] and marks.get(row["doc_id"]) == mark]) for mark in (0, 1)
+        np.array([row["score"] for row in rows if row["held_out"] and marks.get(row["doc_id"]) == mark])
+        for mark in (0, 1)
     )
     assert np.mean(toxic[:, None] > clean) >= 0.9
     assert np.mean(toxic >= 0.7) >= 0.7 and np.mean(clean >= 0.7) <= 0.01

@@ -72,7 +72,7 @@ def test_trees_learn_spelling_and_suffixes_and_apply_them_to_new_hosts(spark, as
     def example(seed):
         name, kind = prose(seed, 3).replace(" ", ""), seed % 4
         machine_made = f"http://{name}-{draw.getrandbits(30)}.test/{draw.getrandbits(60):x}?a=1&b=2"
-        return [machine_made, f"http://{name}.junk/news"][kind] if kind < 2 else f"http://{name}.test/news", int(kind < 2)
+        return [machine_made, f"http://{name}.junk/news", *[f"http://{name}.test/news"] * 2][kind], int(kind < 2)
 
     training, held_out = list(map(example, range(600))), list(map(example, range(600, 800)))
 
