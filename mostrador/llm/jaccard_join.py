@@ -50,7 +50,8 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_s
         raise ValueError("percent must lie between 1 and 100, and width be at least 1")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     profiles = materialize(with_fields(texts, per_text(partial(_profiles, width=width), _PROFILE)).drop("text"))
-    documents = keep_first(profiles.dropna(subset="id"), ["id"], [F.desc("n_shingles"), F.col("digest")])
+    linkable = profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    documents = keep_first(linkable, ["id"], [F.desc("n_shingles"), F.col("digest")])
     originals = materialize(documents.groupBy("digest", "set_key").agg(F.min("id").alias("original")))
 
     scheme = PartEnum(percent)
@@ -62,7 +63,8 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_s
     copies = lookup(documents.select("id", "digest"), originals.drop("set_key"), ["digest"], ["id"])
     grouped = lookup(materialize(copies.drop("digest")), roots, ["original"], ["id"])
     components = grouped.select("id", F.coalesce("root", "original").alias("component_id"))
-    return profiles.join(components, "id", "left").select(F.col("id").alias("doc_id"), "n_shingles", "component_id")
+    component = F.coalesce("component_id", "id").alias("component_id")
+    return profiles.join(components, "id", "left").select(F.col("id").alias("doc_id"), "n_shingles", component)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
