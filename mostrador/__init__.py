@@ -1,3 +1,3 @@
 """Retail analytics on Apache Spark, from the stores' raw files to reports, documents, live tables and models."""
 
-__version__ = "1.0.0"
+__version__ = "2.0.0"
