@@ -74,6 +74,15 @@ def attach(rows: DataFrame, table: DataFrame, keys: dict[str, Column], spread_by
     return joined.select(*(F.col(alias).alias(name) for alias, name in carried.items()), *added)
 
 
+def smallest_hashes(rows: DataFrame, row_hash: Column, limit: int) -> DataFrame:
+    """A sample that does not depend on the order of the rows: those of the ``limit`` smallest 64-bit ``row_hash``.
+
+    Only about twice as many get as far as the task that makes the cut, however many tasks there are.
+    """
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(row_hash / 2.0**64 + 0.5 <= share).orderBy(row_hash).limit(limit)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Mark a written table of fixed-width keys for broadcast if they are few, which spares the texts a shuffle."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.llm.columns import aliased, bind, constant, matches, whole_text, with_fields
+from mostrador.llm.columns import aliased, bind, constant, matches, smallest_hashes, whole_text, with_fields
 from mostrador.llm.license_notices import FAMILIES, FRAMES, LOOKALIKES, OTHER_LICENSES, Family
 from mostrador.storage.scratch import materialize
 
@@ -57,7 +57,7 @@ def fit_license_model(
         templates.setdefault(classes[label], []).append(template)
 
     paragraphs = docs.select("doc_id", F.posexplode(F.split(whole_text(), PARAGRAPH_BREAK)).alias("place", "text"))
-    drawn = paragraphs.withColumn("draw", F.xxhash64("doc_id", "place")).orderBy("draw", "text").limit(max_background)
+    drawn = smallest_hashes(paragraphs, F.xxhash64(*paragraphs.columns), max_background)
     background = materialize(drawn.select(F.lit(0).alias("label"), "text", _grams(F.col("text")).alias("grams")))
     any_template = constant(sum(templates.values(), []), "array<array<string>>")
     notices = materialize(_with_grams(spark, _notices(families)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.llm.batches import as_lists, from_lists, hashes, owners_of, per_text, sorted_distinct, split_words
-from mostrador.llm.columns import aliased, row_identity, whole_text, with_fields
+from mostrador.llm.columns import aliased, row_identity, smallest_hashes, whole_text, with_fields
 from mostrador.llm.factorization import FactorizationMachine, fit_machine
 from mostrador.operators.selection import keep_first, stack
 from mostrador.storage.scratch import materialize
@@ -33,8 +33,8 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Learn from the texts of the ``docs`` that ``labels`` ``(doc_id, toxic)`` marks with 0 or 1.
 
-    The model is fitted on a sample, which also bounds its size: of each class, the documents with the smallest id
-    hashes, up to ``max_rows_per_class`` and until they reach ``max_bytes_per_class``. Copies of a text count once, and
+    The model is fitted on a sample, which also bounds its size: of each class, documents drawn by their hashes,
+    up to ``max_rows_per_class`` and until they reach ``max_bytes_per_class``. Copies of a text count once, and
     null labels and ids not at all. With one class or none, every text scores the smoothed share of toxic labels.
     """
     keys = list(row_identity())
@@ -42,7 +42,8 @@ def fit_toxicity(
     sizes = docs.select("doc_id", *aliased(row_identity()), F.octet_length(whole_text()).alias("size"))
     labelled = materialize(sizes.join(marks.distinct(), "doc_id").distinct())
     bytes_before = F.sum("size").over(Window.partitionBy("label").orderBy(*keys)) - F.col("size")
-    drawn = stack(labelled.where(F.col("label") == label).orderBy(*keys).limit(max_rows_per_class) for label in (0, 1))
+    classes = (labelled.where(F.col("label") == label) for label in (0, 1))
+    drawn = stack(smallest_hashes(rows, F.xxhash64(*keys), max_rows_per_class) for rows in classes)
     distinct = keep_first(drawn, ["label", "text_hash"], [F.col("id_hash")]).withColumn("before", bytes_before)
     sample = distinct.where(F.col("before") < max_bytes_per_class).select(*keys, "label")
 

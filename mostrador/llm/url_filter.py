@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.columns import aliased, ascii_lower, attach, matches, with_fields
+from mostrador.llm.columns import aliased, ascii_lower, attach, matches, smallest_hashes, with_fields
 from mostrador.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -78,7 +78,7 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 100_000, trees: int = 15,
     if blocked in (0, total):
         return untrained
 
-    sample = materialize(rows.orderBy(F.xxhash64(url), label).limit(max_rows))
+    sample = materialize(smallest_hashes(rows, F.xxhash64(url, label), max_rows))
     examples = materialize(_with_features(sample, untrained, fold)).coalesce(1).sortWithinPartitions(url, label)
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, featureSubsetStrategy="0.7", seed=0)
     fitted = learner.fit(examples.select(array_to_vector(F.col("features")).alias("features"), label))
@@ -163,9 +163,11 @@ def _suffix_statistics(rows: DataFrame, fold: Column) -> DataFrame:
 
 def _with_features(rows: DataFrame, model: UrlModel, fold: Column) -> DataFrame:
     features = list(lexical_features(F.coalesce(F.col("url"), F.lit(""))).values())
+    # Even the copies of one URL are spread, by the task that reads them.
+    spread = F.struct("url", F.spark_partition_id())
     for labels in _SUFFIX_LABELS:
         name = f"suffix_{labels}"
-        rows = attach(rows, model.suffixes.toDF("suffix", name), {"suffix": _suffix(labels)}, F.col("url"))
+        rows = attach(rows, model.suffixes.toDF("suffix", name), {"suffix": _suffix(labels)}, spread)
         urls, blocked = (F.coalesce(F.col(name)[fold][place], F.lit(0)) for place in (0, 1))
         features += [F.log1p(urls), (blocked + _PRIOR_URLS * model.blocked_share) / (urls + _PRIOR_URLS)]
     return with_fields(rows, F.struct(F.array(*features).cast("array<double>").alias("features")))
