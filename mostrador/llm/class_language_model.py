@@ -4,13 +4,14 @@
 frequencies as Witten and Bell do. Emissions are discounted, and what a class saves goes to its unknown word.
 
 The vocabulary is the whole of the training texts and is never gathered in one place. Its most frequent words are
-broadcast, which takes all hot keys out of the join that looks up the others.
+broadcast, which leaves only a small share of the tokens to the join that looks up the others.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 from mostrador.llm.batches import as_binary, as_lists, from_binary, from_lists, owners_of, per_text, split_words
 from mostrador.llm.columns import aliased, with_fields
 from mostrador.llm.word_classes import MAX_CLASSES, WordClasses, bordered, cluster_words, count_bigrams, endings_of
+from mostrador.operators.skew import lookup
 from mostrador.storage.scratch import materialize
 
 DISCOUNT = 0.75
 UNIGRAM_PSEUDOCOUNT = 0.5
 
+_SHORT_WORD_BYTES = 64
 _SUMS = ("n_known", "log_counts", "log_discounted")
 _RARE_WORD = pa.struct({"word": pa.string(), "slot": pa.int64()})
 _TAGGED = pa.struct({"classes": pa.binary(), "rare": pa.list_(_RARE_WORD), **dict.fromkeys(_SUMS, pa.float64())})
@@ -98,15 +101,13 @@ def _tag(texts: DataFrame, classes: WordClasses, max_broadcast_words: int) -> Da
 
     A word that was not broadcast has its ending's class there, and a slot in ``moved`` if the exchange changed that.
     """
-    short = classes.vocabulary.where(F.octet_length("word") <= 64)
-    frequent = short.orderBy(F.desc("count"), "word").limit(max_broadcast_words).toArrow().combine_chunks()
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = texts.sparkSession.sparkContext.broadcast(_frequent_words(classes.vocabulary, max_broadcast_words))
     tags = per_text(partial(_tag_frequent, frequent=shared, ending_classes=classes.ending_classes), _TAGGED)
     # The numbers are only used once they are written, so a task that is run again cannot mix them up.
     tagged = materialize(with_fields(texts, tags).drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     count, learned, guessed = F.col("count"), F.col("word_class"), F.col("slot") % _SLOT
-    rare = tagged.select("row", F.inline("rare")).join(classes.vocabulary, "word", "left")
+    rare = lookup(tagged.select("row", F.inline("rare")), classes.vocabulary, ["word"], ["row"])
     looked_up = rare.groupBy("row").agg(
         F.count(count).alias("rare_n_known"),
         F.sum(F.log10(count + UNIGRAM_PSEUDOCOUNT)).alias("rare_log_counts"),
@@ -119,6 +120,14 @@ def _tag(texts: DataFrame, classes: WordClasses, max_broadcast_words: int) -> Da
     return joined.select("doc_id", "held_out", "classes", "moved", "unknown", *aliased(sums))
 
 
+def _frequent_words(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words, down to the lowest band of counts that still fits whole. Nothing is sorted."""
+    short, band = vocabulary.where(F.octet_length("word") <= _SHORT_WORD_BYTES), F.floor(8 * F.log2("count"))
+    sizes = sorted(short.groupBy(band).count().collect(), reverse=True)
+    fitting = [level for (level, _), words in zip(sizes, accumulate(size for _, size in sizes)) if words <= limit]
+    return short.where(band.isin(fitting)).toArrow().combine_chunks()
+
+
 def _tag_frequent(texts: pa.Array, frequent: Broadcast, ending_classes: np.ndarray) -> pa.Array:
     words, table = split_words(texts), frequent.value
     entries = table.drop_columns("word").take(pc.index_in(words.distinct, table["word"]))
