@@ -15,7 +15,7 @@ import numpy as np
 from mostrador.llm.batches import offsets_of, owners_of
 
 _LEAST_DOCUMENTS = 2
-_PRIOR_ODDS_OF_RELEVANCE = 1e-3
+_PRIOR_ODDS_OF_RELEVANCE = 0.01
 _BACKGROUND_NORM = 0.5
 _BATCH_ROWS = 64
 _LEAST_STEPS = 300
