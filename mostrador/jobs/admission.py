@@ -36,7 +36,7 @@ def store_verdicts(spark: SparkSession, sources: list[Source], warehouse: Wareho
     rejections = {source.name: source.screened.rejections() for source in sources if source.screened}
     store_parquet(_by_source(spark, rejections, REJECTIONS), warehouse.quarantine(RAW_QUARANTINE))
     verdicts = labelled({source.name: source.verdicts() for source in sources}, "fuente")
-    counts = verdicts.groupBy("fuente", "motivo").agg(F.count("*").alias("registros"))
+    counts = verdicts.groupBy("fuente", "motivo").agg(F.sum("registros").alias("registros")).where("registros > 0")
     return store_parquet(counts, warehouse.dataset(VERDICTS_DATASET))
 
 

@@ -48,9 +48,10 @@ class Source:
         return self.screened.accepted() if self.table is None else self.table.union(self.screened.accepted())
 
     def verdicts(self) -> DataFrame:
-        """The ``motivo`` of each record and refused file."""
-        parts = [] if self.table is None else [self.table.select(F.lit(ACCEPTED).alias("motivo"))]
-        return stack([*parts, self.screened.verdicts()] if self.screened else parts)
+        """Subtotals of the ``registros`` with each ``motivo``. Of a Parquet table, only the footers are read."""
+        count, accepted = F.count("*").alias("registros"), F.lit(ACCEPTED).alias("motivo")
+        parts = [] if self.table is None else [self.table.agg(accepted, count)]
+        return stack([*parts, self.screened.verdicts().groupBy("motivo").agg(count)] if self.screened else parts)
 
     def parsed_once(self) -> Source:
         """The source with its raw files parsed into working copies, which lack personal data."""
