@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm import decontamination, jaccard_join, secret_scan, tokenization, toxicity
+from mostrador.llm.columns import whole_text
 from mostrador.llm.queries import TOXIC_FROM, read_table, toxicity_model
 from mostrador.operators.sizing import across_cores
 from mostrador.storage.scratch import materialize
@@ -43,9 +44,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)``: each document's SentencePiece ids, closed by the end id."""
-    encoded = tokenization.encode(docs, tokenization.load_vocabulary())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Each document's SentencePiece ``ids``, closed by the end id, and whether they decode to exactly its text."""
+    encoded = tokenization.round_trip(docs, tokenization.load_vocabulary())
+    lossless = F.col("decoded_text") == whole_text()
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", lossless.alias("lossless"))
 
 
 STAGES = [
