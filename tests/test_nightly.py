@@ -203,6 +203,16 @@ def test_an_audit_finds_an_altered_document_that_a_count_would_miss(spark, outpu
     assert tuples(audit_documents(spark, str(tmp_path)).where("NOT conforme")) == [("resumen_ejecutivo", 1, 1, False)]
 
 
+def test_an_audit_finds_a_lost_null_field_and_an_added_field(spark, output_dir, tmp_path):
+    shutil.copytree(output_dir, tmp_path, ignore=shutil.ignore_patterns("*.crc"), dirs_exist_ok=True)
+    edits = {"ventas_procesadas": ('"nombre":null,', ""), "resumen_ejecutivo": ("{", '{"email":"x",')}
+    for name, edit in edits.items():
+        for file in (tmp_path / "documentos" / name).rglob("*.json"):
+            file.write_text(file.read_text().replace(*edit))
+
+    assert tuples(audit_documents(spark, str(tmp_path)).where("NOT conforme"), "coleccion") == sorted(zip(edits))
+
+
 def test_a_collection_that_reads_back_short_fails_the_load(spark, tmp_path):
     warehouse = Warehouse(str(tmp_path))
     publish(spark.range(2), warehouse.collection("ventas"))

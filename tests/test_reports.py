@@ -112,7 +112,7 @@ def test_a_value_class_ends_once_its_share_is_reached(spark, tmp_path):
 
 
 def test_a_return_is_traced_to_the_last_purchase_up_to_its_day(spark, tmp_path):
-    purchases = [sale("P1", "30.00", fecha="2024-03-01"), sale("P2", "20.00"), sale("P3", cliente_id=None)]
+    purchases = [sale("P1", "30.00", fecha="2024-03-01", cantidad=2), sale("P2", "20.00"), sale("P3", cliente_id=None)]
     refunds = [sale(f"D{day}", "25.00", fecha=f"2024-{day}", cantidad=-1) for day in ("02-28", "03-04", "03-05")]
     data_dir = write_sources(tmp_path, ventas=[*purchases, *refunds, sale("DX", cliente_id=None, cantidad=-1)])
 
