@@ -114,6 +114,7 @@ def reconcile_purchases(events: DataFrame, sales: DataFrame) -> DataFrame:
 def conversion_funnel(events: DataFrame, sales: DataFrame) -> DataFrame:
     """Per game, the customer-days with a view, those that went on to the cart and those that went on to buy."""
     step = ["cliente_id", "ts", "evento"]
+    events = materialize(events.where(is_event(VIEW_GAME, ADD_CART, PURCHASE)).drop("nivel", "resto"))
     browsed = customer_events(events).where(is_event(VIEW_GAME, ADD_CART)).select(*step, _named_game())
     bought = logged_purchases(events, sales).select(*step, "venta.juego_id")
 
@@ -152,6 +153,8 @@ def carts_not_bought(events: DataFrame, sales: DataFrame, seconds: int = ATTENTI
     """
     key = ["cliente_id", "juego_id", "slot"]
     slot, second = time_slot(F.col("ts"), seconds), clock_seconds(F.col("ts"))
+    relevant = events.where(is_event(ADD_CART, PURCHASE)).withColumn("plataforma", detail("plataforma"))
+    events = materialize(relevant.drop("nivel", "resto"))
     deciding = (
         logged_purchases(events, sales)
         .select("cliente_id", "venta.juego_id", "ts", F.explode(F.array(slot, slot - 1)).alias("slot"))
@@ -164,7 +167,7 @@ def carts_not_bought(events: DataFrame, sales: DataFrame, seconds: int = ATTENTI
     carts = (
         customer_events(events)
         .where(is_event(ADD_CART))
-        .select("num_linea", "ts", "cliente_id", _named_game(), detail("plataforma").alias("plataforma"))
+        .select("num_linea", "ts", "cliente_id", _named_game(), "plataforma")
         .dropna(subset="juego_id")
     )
     bought = (F.col("last_in_slot") >= second) | (F.col("first_in_next") <= second + seconds)
