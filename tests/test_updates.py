@@ -43,7 +43,7 @@ def test_deliveries_may_come_in_any_order_and_jobs_may_be_stopped(request, spark
     data_dir = request.getfixturevalue(folder)
     arrivals, files = Arrivals(tmp_path / "in", data_dir, "entregas"), source_rows(data_dir, "entregas")
     random.Random(6).shuffle(files)
-    runs = [partial(job, spark, arrivals.data_dir, str(tmp_path / "out")) for job in JOBS]
+    runs = [partial(job, spark, arrivals.data_dir, str(tmp_path / job.__name__)) for job in JOBS]
 
     arrivals.add(files[::2])
     together(*runs)
