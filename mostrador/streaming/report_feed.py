@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,17 +36,26 @@ def stream_report_documents(
     Gives the documents of both collections, which take the place of the nightly ones. Each micro-batch rewrites only
     the months and groups of stores that it concerns, and a closed alert leaves no document.
     """
-    retail, warehouse = Retail(spark, data_dir), Warehouse.at(spark, output_dir)
+    retail, warehouse, failed = Retail(spark, data_dir), Warehouse.at(spark, output_dir), Event()
     folders = {MONTHS_COLLECTION: month_key(), ALERTS_COLLECTION: F.pmod(F.hash("tienda"), F.lit(_ALERT_FOLDERS))}
     months, alerts = (
-        StreamRun(name, warehouse, follow, LiveCollection(warehouse.collection(name), folder))
+        StreamRun(name, warehouse, follow, LiveCollection(warehouse.collection(name), folder), failed)
         for name, folder in folders.items()
     )
     items = store_items(retail.inventory(), F.min("titulo_inv").alias("titulo"), F.min("precio_inv").alias("precio"))
+
+    def feeding(keep_current: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """If one stream fails the other ends too, or it would hide the failure for as long as it follows the feed."""
+        try:
+            return keep_current(till_feed(spark, data_dir), *arguments)
+        except BaseException:
+            failed.set()
+            raise
+
     results = side_by_side(
         spark,
-        lambda: follow_months(till_feed(spark, data_dir), retail.sales(*TALLIED_COLUMNS), months),
-        lambda: follow_stock(till_feed(spark, data_dir), items, alerts, ALERT_FIELDS),
+        lambda: feeding(follow_months, retail.sales(*TALLIED_COLUMNS), months),
+        lambda: feeding(follow_stock, items, alerts, ALERT_FIELDS),
     )
     published = {
         name: read_collection(spark, warehouse.collection(name), as_documents(rows).schema)

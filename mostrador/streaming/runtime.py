@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from threading import Lock
+from dataclasses import dataclass, field
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,13 +32,15 @@ class StreamRun:
     """One run of a streaming job: the name under which it keeps its tables and progress, and its trigger.
 
     ``follow`` is the interval at which to keep looking for input, such as ``"30 seconds"``. Without it the run ends
-    when it has caught up. With a ``collection``, the job's result is also kept published there.
+    when it has caught up. With a ``collection``, the job's result is also kept published there. Setting
+    ``stop`` ends the run early.
     """
 
     name: str
     warehouse: Warehouse
     follow: str | None = None
     collection: LiveCollection | None = None
+    stop: Event = field(default_factory=Event)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Give each non-empty micro-batch and its id to ``handle``. After a stop, the last may be given again."""
@@ -55,7 +57,8 @@ class StreamRun:
         with _STARTING, _state_defaults(stream.sparkSession):
             query = writer.start(checkpointLocation=self.warehouse.progress(self.name))
         try:
-            query.awaitTermination()
+            while not (query.awaitTermination(1) or self.stop.is_set()):
+                pass
         finally:
             query.stop()
 
