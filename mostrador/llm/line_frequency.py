@@ -67,6 +67,7 @@ def remove_frequent_lines(
     A host's lines travel as one list. Each is in more than ``max_share`` of the host's documents, so the list is
     shorter than the lines of an average document divided by that share, however large the host.
     """
+    # The list borrows the name of a result column, which therefore cannot be one of the caller's.
     per_host = materialize(lines.groupBy("host_hash").agg(F.collect_list("line_hash").alias("n_removed_lines")))
     listed = attach(docs, per_host, {"host_hash": F.xxhash64(host)}, F.col("doc_id"))
     text, frequent = whole_text(), F.coalesce(F.col("n_removed_lines"), F.array())

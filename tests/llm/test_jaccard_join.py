@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +13,7 @@ from mostrador.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from mostrador.llm.partenum import PartEnum
 from mostrador.llm.queries import near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, texts_in, with_odd_rows
-from tests.support import tuples
+from tests.support import together, tuples
 
 
 def plain_groups(texts, width, percent):
@@ -52,8 +53,11 @@ def test_sets_that_are_just_similar_enough_share_the_signatures_they_need(scheme
             )
 
 
-@pytest.mark.parametrize(("width", "percent", "tile_sets"), [(4, 85, 512), (5, 80, 8), (1, 60, 4)])
-def test_groups_equal_those_of_all_pairs(spark, as_if_large, width, percent, tile_sets):
+def test_groups_equal_those_of_all_pairs(spark, as_if_large):
+    together(*(partial(check_groups, spark, *setting) for setting in [(4, 85, 512), (5, 80, 8), (1, 60, 4)]))
+
+
+def check_groups(spark, width, percent, tile_sets):
     draw = random.Random(percent)
     families = [edited(prose(seed, 3 + 7 * seed), draw.randint(0, 4), draw) for seed in range(40) for _ in range(5)]
     crowd = [edited(prose(100, 120), draw.randint(1, 4), draw) for _ in range(150)]
