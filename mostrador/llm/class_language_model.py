@@ -1,7 +1,8 @@
 """Scoring texts with a class-based bigram model (Brown et al., "Class-Based n-gram Models of Natural Language", 1992).
 
 ``P(word | previous word) = P(class | previous class) * P(word | class)``. Transitions are interpolated with the class
-frequencies as Witten and Bell do. Emissions are discounted, and what a class saves goes to its unknown word.
+frequencies as Witten and Bell do. Emissions are discounted, and what a class saves is shared by the words that it has
+not seen, which are taken to be twice as many as those it has. So an unknown word is less likely than any known one.
 
 The vocabulary is the whole of the training texts and is never gathered in one place. Its most frequent words are
 broadcast, which leaves only a small share of the tokens to the join that looks up the others.
@@ -26,7 +27,8 @@ from mostrador.llm.word_classes import MAX_CLASSES, WordClasses, bordered, clust
 from mostrador.operators.skew import lookup
 from mostrador.storage.scratch import materialize
 
-DISCOUNT = 0.75
+DISCOUNT = 0.4
+UNSEEN_PER_SEEN = 2
 UNIGRAM_PSEUDOCOUNT = 0.5
 
 _SHORT_WORD_BYTES = 64
@@ -66,8 +68,8 @@ def score_documents(
         + math.log10(n_texts + UNIGRAM_PSEUDOCOUNT)
         - (n_words + 1) * math.log10(train_tokens + UNIGRAM_PSEUDOCOUNT * (n_distinct + 1))
     )
-    log_saved = F.lit(np.log10(DISCOUNT * class_words + 1).tolist())
-    unknown = F.aggregate("unknown", F.lit(0.0), lambda total, word_class: total + log_saved[word_class])
+    log_unseen = F.lit(np.log10((DISCOUNT * class_words + 1) / (UNSEEN_PER_SEEN * (class_words + 1))).tolist())
+    unknown = F.aggregate("unknown", F.lit(0.0), lambda total, word_class: total + log_unseen[word_class])
     steps = _step_scores(bigrams)
 
     def sum_steps(word_classes: pa.Array, moved: pa.Array) -> pa.Array:

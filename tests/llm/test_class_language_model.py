@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mostrador.llm.class_language_model import DISCOUNT, score_documents
+from mostrador.llm.class_language_model import DISCOUNT, UNSEEN_PER_SEEN, score_documents
 from mostrador.llm.queries import language_model_scores
 from mostrador.llm.word_classes import cluster_words, endings_of, exchange
 from tests.llm.corpus import ODD_TEXTS, by_id, column, documents, lower_words, prose, texts_in, with_odd_rows
@@ -55,7 +55,8 @@ def plain_scores(training, texts, class_of, border):
         return (pairs[first, second] + backoff) / (totals[first] + successors[first] + 1)
 
     def emission(word):
-        mass = counts[word] - DISCOUNT if word in counts else DISCOUNT * class_words[class_of(word)] + 1
+        seen = class_words[class_of(word)]
+        mass = counts[word] - DISCOUNT if word in counts else (DISCOUNT * seen + 1) / (UNSEEN_PER_SEEN * (seen + 1))
         return mass / (totals[class_of(word)] + 1)
 
     assert sum(transition(0, second) for second in range(border + 1)) == pytest.approx(1)
@@ -104,12 +105,13 @@ def test_scores_equal_a_plain_model(spark, as_if_large, max_broadcast_words):
     assert [row["score"] for row in rows] == pytest.approx(list(plain_scores(training, texts, class_of.get, 6)))
 
 
-def test_word_order_matters(spark):
-    docs = documents(spark, ["a dog sees the bird", "dog a the bird sees", *sentences(200)])
+def test_scrambled_and_unknown_words_are_perplexing(spark):
+    texts = ["a dog sees the bird", "dog a the bird sees", "a hotdog foresees the lovebird", *sentences(200)]
 
-    fluent, scrambled, *_ = column(score_documents(docs, F.col("doc_id") > 1, n_classes=3), "perplexity")
+    scored = score_documents(documents(spark, texts), F.col("doc_id") > 2, n_classes=3)
 
-    assert fluent < 6 < 100 < scrambled
+    fluent, scrambled, unknown, *_ = column(scored, "perplexity")
+    assert fluent < 6 and scrambled > 100 and unknown > 30
 
 
 def test_the_query_beats_word_frequencies_on_held_out_documents(spark, larger_dir):
