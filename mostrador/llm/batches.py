@@ -18,6 +18,7 @@ from mostrador.llm.columns import whole_text
 
 SLICE_BYTES = 4 << 20
 WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
+ASCII_PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _GAP = 0xFF  # No UTF-8 text holds this byte.
 
 

@@ -11,7 +11,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.llm.batches import as_lists, from_lists, hashes, owners_of, per_text, sorted_distinct, split_words
+from mostrador.llm.batches import (
+    ASCII_PUNCTUATION,
+    as_lists,
+    from_lists,
+    hashes,
+    owners_of,
+    per_text,
+    sorted_distinct,
+    split_words,
+)
 from mostrador.llm.columns import aliased, row_identity, smallest_hashes, whole_text, with_fields
 from mostrador.llm.factorization import FactorizationMachine, fit_machine
 from mostrador.operators.selection import keep_first, stack
@@ -19,7 +28,6 @@ from mostrador.storage.scratch import materialize
 
 _STEM_LETTERS = 5
 _HASH_BITS = 31
-_ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 
 
@@ -67,7 +75,7 @@ def drop_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float =
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word its text and its code, and for each code the hashes of the word and of its stem."""
-    words = split_words(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "), _ASCII_SEPARATORS)
+    words = split_words(pc.replace_substring_regex(texts, _OTHER_SEPARATORS, " "), ASCII_PUNCTUATION)
     lower = pc.utf8_lower(words.distinct)
     stems = pc.utf8_slice_codeunits(lower, 0, _STEM_LETTERS).dictionary_encode()
     term_hashes = np.stack([hashes(lower), hashes(stems.dictionary)[stems.indices.to_numpy()]])
