@@ -14,7 +14,9 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from mostrador.llm.batches import SLICE_BYTES, per_text, slices, valid_text
+from mostrador.llm.batches import ASCII_PUNCTUATION, owners_of, per_text, slices, split_words, valid_text
 from mostrador.llm.columns import aliased, attach, row_identity, whole_text, with_fields
 from mostrador.llm.personal_data import personal_spans
 from mostrador.llm.spans import SPANS, Span, outermost, rewrite
@@ -61,11 +63,18 @@ class Policy:
         return lower.union(map(self.broader, lower))
 
 
-def measure_disclosure(docs: DataFrame, policy: Policy = Policy(), reach: int = 10, min_contexts: int = 2) -> DataFrame:
+def measure_disclosure(
+    docs: DataFrame,
+    policy: Policy = Policy(),
+    reach: int = 10,
+    min_contexts: int = 2,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
     """``(term, disclosure)`` for the terms seen within ``reach`` words of one entity in ``min_contexts`` wordings.
 
     Counting different wordings keeps copies of a text from passing for evidence. Every row is a document for the
     probabilities, null and empty texts too. Entities are shuffled as digests only, and all counts are pre-aggregated.
+    If the terms in question fit ``max_broadcast_bytes``, the tasks count no others.
     """
     mentions = materialize(docs.select(F.inline(per_text(partial(_mentions, policy=policy, reach=reach), _MENTIONS))))
     wordings = mentions.select("entity", F.explode("contexts").alias("context")).distinct()
@@ -74,9 +83,11 @@ def measure_disclosure(docs: DataFrame, policy: Policy = Policy(), reach: int =
     pairs = beside.groupBy("entity", "term").agg(F.count("*").alias("together"))
     pairs = materialize(pairs.join(attested.where(F.col("count") >= min_contexts), ["entity", "term"], "left_semi"))
 
-    subtotals = docs.select(valid_text()).mapInArrow(partial(_count_terms, policy=policy), "term string, count long")
+    candidates = pairs.select("term").distinct()
+    count = partial(_count_terms, policy=policy, wanted=_broadcast_within(candidates, max_broadcast_bytes))
+    subtotals = docs.select(valid_text()).mapInArrow(count, "term string, count long")
     terms = subtotals.groupBy("term").agg(F.sum("count").alias("with_term"))
-    terms = materialize(terms.join(pairs.select("term").distinct(), "term", "left_semi"))
+    terms = materialize(terms.join(candidates, "term", "left_semi"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     counted = lookup(materialize(lookup(pairs, terms, ["term"], ["entity"])), entities, ["entity"], ["term"])
     # One more document than there are keeps the information of an entity that is in all of them above zero.
@@ -99,8 +110,7 @@ def sanitize(
     first, then these words by start. Revealing terms are broadcast up to ``max_broadcast_bytes`` and joined beyond.
     """
     revealing = disclosure.where(F.col("disclosure") >= threshold).select("term")
-    if (revealing.agg(F.sum(F.octet_length("term"))).first()[0] or 0) <= max_broadcast_bytes:
-        terms = docs.sparkSession.sparkContext.broadcast(frozenset(revealing.toArrow()["term"].to_pylist()))
+    if terms := _broadcast_within(revealing, max_broadcast_bytes):
         found = with_fields(docs, per_text(partial(_sanitize_all, policy=policy, revealing=terms), _FINDINGS))
     else:
 
@@ -114,11 +124,17 @@ def sanitize(
     return found.withColumn("sanitized_text", F.coalesce("sanitized_text", whole_text()))
 
 
+def _broadcast_within(terms: DataFrame, max_bytes: int) -> Broadcast | None:
+    if (terms.agg(F.sum(F.octet_length("term"))).first()[0] or 0) > max_bytes:
+        return None
+    return terms.sparkSession.sparkContext.broadcast(frozenset(terms.toArrow()["term"].to_pylist()))
+
+
 def _terms_by_document(docs: DataFrame, wanted: DataFrame, policy: Policy) -> DataFrame:
     """The ``wanted`` terms of each document, under the name of the column that the findings will take over."""
 
     def terms_of(texts: pa.Array) -> pa.Array:
-        return pa.array([policy.terms(_WORD.findall(text)) for text in texts.to_pylist()], pa.list_(pa.string()))
+        return pa.array(_terms_in(texts, policy), pa.list_(pa.string()))
 
     keys = list(row_identity())
     held = docs.select(*aliased(row_identity()), "text")
@@ -144,21 +160,36 @@ def _contexts(text: str, policy: Policy, reach: int) -> list[tuple[bytes, list[t
     return [(entity, sorted(wordings)) for entity, wordings in contexts.items()]
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    for texts in slices((batch["text"] for batch in batches), 4 * SLICE_BYTES):
-        counts: Counter[str] = Counter()
-        for text in texts:
-            counts.update(policy.terms(_WORD.findall(text.as_py())))
+def _terms_in(texts: pa.Array, policy: Policy, wanted: frozenset[str] | None = None) -> list[set[str]]:
+    """Each text's terms, or the ``wanted`` ones. Python looks at each distinct run of letters only once."""
+    found: list[set[str]] = [set() for _ in texts]
+    if wanted is not None and not wanted:
+        return found
+    runs = split_words(texts, ASCII_PUNCTUATION)
+    terms = (policy.terms([run] if run.isalnum() else _WORD.findall(run)) for run in runs.distinct.to_numpy(False))
+    held = [tuple(own if wanted is None else own & wanted) for own in terms]
+    places = np.flatnonzero(np.fromiter(map(bool, held), bool, len(held))[runs.codes])
+    for text, code in zip(owners_of(runs.offsets)[places].tolist(), runs.codes[places].tolist()):
+        found[text].update(held[code])
+    return found
+
+
+def _count_terms(
+    batches: Iterator[pa.RecordBatch], policy: Policy, wanted: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
+    for texts in slices(batch["text"] for batch in batches):
+        counts = Counter(chain.from_iterable(_terms_in(texts, policy, wanted and wanted.value)))
         yield pa.record_batch({"term": pa.array(counts, pa.string()), "count": pa.array(counts.values(), pa.int64())})
 
 
 def _sanitize_all(texts: pa.Array, policy: Policy, revealing: Broadcast) -> pa.Array:
-    return pa.array([_sanitize(text, policy, revealing.value) for text in texts.to_pylist()], _FINDINGS)
+    pairs = zip(texts.to_pylist(), _terms_in(texts, policy, revealing.value))
+    return pa.array([_sanitize(text, policy, own) for text, own in pairs], _FINDINGS)
 
 
-def _sanitize(text: str, policy: Policy, revealing: set[str] | frozenset[str]) -> tuple[list[Span], str | None]:
+def _sanitize(text: str, policy: Policy, revealing: set[str]) -> tuple[list[Span], str | None]:
     spans = policy.entities(text)
-    if revealing and not revealing.isdisjoint(map(str.lower, _WORD.findall(text))):
+    if revealing:
         words = [
             Span(REMOVED if policy.broader(term) in revealing else GENERALISED, *word.span())
             for word in _WORD.finditer(text)
