@@ -129,7 +129,7 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, tile_sets: int) ->
         return _compare(tile, percent)
 
     def links_in(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(sets.select("id", "shingles"), "id").groupBy("circle", "row", "column")
+        tiles = _with_shingles(materialize(seats), sets).groupBy("circle", "row", "column")
         return materialize(tiles.applyInArrow(compare, "src long, dst long"))
 
     roots = connected_components(links_in(_first_seats(members)))
@@ -142,6 +142,10 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, tile_sets: int) ->
     return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
+def _with_shingles(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    return broadcast_if_few(rows).join(sets.select("id", "shingles"), "id")
+
+
 def _block(blocks: str, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(deal)), F.col(blocks))
 
@@ -160,8 +164,9 @@ def _first_seats(members: DataFrame) -> DataFrame:
 def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members with so many shingles in other groups of their circle that they could link to one."""
     extremes = [F.min("size").alias("smallest"), (F.min("root") != F.max("root")).alias("divided")]
-    members = materialize(lookup(members, members.groupBy("circle").agg(*extremes), ["circle"], ["id"]).where("divided"))
-    held = materialize(members.select("circle", "root", "id").join(sets.select("id", "shingles"), "id"))
+    circles = members.groupBy("circle").agg(*extremes)
+    members = materialize(lookup(members, circles, ["circle"], ["id"]).where("divided"))
+    held = materialize(_with_shingles(members.select("circle", "root", "id"), sets))
     shingles = held.mapInArrow(_shingle_rows, "id long, circle long, root long, shingle long")
     spread = shingles.groupBy("circle", "shingle").agg((F.min("root") != F.max("root")).alias("spread"))
     marked = lookup(shingles, materialize(spread.where("spread")), ["circle", "shingle"], ["id"]).where("spread")
@@ -172,7 +177,7 @@ def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
 
 
 def _remaining_seats(members: DataFrame, blocks: Column) -> DataFrame:
-    """A grid of tiles for each circle: its rows are blocks of the sets outside its largest group, its columns of all."""
+    """A grid of tiles for each circle: rows are blocks of the sets outside its largest group, columns of all sets."""
     groups = members.groupBy("circle", "root").count()
     largest = groups.groupBy("circle").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
     members = materialize(lookup(members, largest, ["circle"], ["id"]))

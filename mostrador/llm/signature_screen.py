@@ -24,7 +24,9 @@ from mostrador.operators.sizing import shuffle_partitions
 
 _SHARD_SIGNATURES = 2_000_000
 _NOBODY = -1
-_PARCELS = "shard long, holders array<long>, signatures array<int>, needs array<int>"
+_NO_SIGNATURES = pa.nulls(1, pa.list_(pa.int32()))
+# The amounts say how many of the signatures are each holder's. In a parcel without signatures, how many it needs.
+_PARCELS = "shard long, holders array<long>, amounts array<int>, signatures array<int>"
 _TALLIES = "holder long, shared long, need long"
 
 
@@ -63,19 +65,22 @@ def _deal(batches: Iterator[pa.RecordBatch], width: int, scheme: PartEnum, shard
         holders = np.array(list(sets))[signed.sets] | signed.bands & 1
         signatures, entries, credited = _combine(signed.signatures, signed.entries)
         needs = signed.needs - np.bincount(credited, minlength=len(holders))
-        yield _parcels(holders[:1] // 2 % shards, np.array([0, len(holders)]), holders, needs=needs)
+        yield _parcels(holders[:1] // 2 % shards, np.array([0, len(holders)]), holders, needs, _NO_SIGNATURES)
 
-        shard = (signatures >> 32) % shards
-        order = np.argsort(shard << 32 | entries + 1)
-        starts = run_starts(shard[order])
-        senders = np.append(holders, _NOBODY)[entries[order]]
-        yield _parcels(shard[order[starts]], np.append(starts, len(order)), senders, signatures=signatures[order])
+        routes = (signatures >> 32) % shards << 32 | entries + 1
+        order = np.argsort(routes)
+        runs = np.append(run_starts(routes[order]), len(order))
+        shard, senders = routes[order[runs[:-1]]] >> 32, np.append(holders, _NOBODY)[entries[order[runs[:-1]]]]
+        offsets = np.append(run_starts(shard), len(shard))
+        content = as_lists(runs[offsets], signatures[order].astype(np.int32))
+        yield _parcels(shard[offsets[:-1]], offsets, senders, np.diff(runs), content)
 
 
-def _parcels(shards: np.ndarray, offsets: np.ndarray, holders: np.ndarray, **content: np.ndarray) -> pa.RecordBatch:
-    columns = dict.fromkeys(["signatures", "needs"], pa.nulls(len(shards), pa.list_(pa.int32())))
-    columns.update({name: as_lists(offsets, values.astype(np.int32)) for name, values in content.items()})
-    return pa.record_batch({"shard": shards, "holders": as_lists(offsets, holders), **columns})
+def _parcels(
+    shards: np.ndarray, offsets: np.ndarray, holders: np.ndarray, amounts: np.ndarray, signatures: pa.Array
+) -> pa.RecordBatch:
+    lists = {"holders": as_lists(offsets, holders), "amounts": as_lists(offsets, amounts.astype(np.int32))}
+    return pa.record_batch({"shard": shards, **lists, "signatures": signatures})
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,11 +94,11 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch({"holder": who, "shared": shared, "need": pa.nulls(len(who), pa.int64())})
 
     for batch in batches:
-        _, who = from_lists(batch["holders"].filter(batch["needs"].is_valid()))
-        needs = from_lists(batch["needs"])[1].astype(np.int64)
-        yield pa.record_batch({"holder": who, "shared": np.zeros_like(needs), "need": needs})
-        signatures.append(from_lists(batch["signatures"])[1])
-        holders.append(from_lists(batch["holders"].filter(batch["signatures"].is_valid()))[1])
+        wanting, sending = batch.filter(batch["signatures"].is_null()), batch.filter(batch["signatures"].is_valid())
+        needs = from_lists(wanting["amounts"])[1].astype(np.int64)
+        yield pa.record_batch({"holder": wanting["holders"].flatten(), "shared": np.zeros_like(needs), "need": needs})
+        signatures.append(from_lists(sending["signatures"])[1])
+        holders.append(np.repeat(from_lists(sending["holders"])[1], from_lists(sending["amounts"])[1]))
         waiting += len(holders[-1])
         if waiting > 2 * _SHARD_SIGNATURES:
             waiting = 0
