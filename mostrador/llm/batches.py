@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mostrador.llm.columns import whole_text
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 WHITESPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 ASCII_PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _GAP = 0xFF  # No UTF-8 text holds this byte.
@@ -27,6 +28,18 @@ def valid_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let Spark hand over a slice at a time. Its buffers lie outside the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
+def release_memory() -> None:
+    """Give back what the allocators have kept. Python workers live on, and would add up the peaks of all their jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The values of ``batches`` in order, in arrays of at most ``size`` bytes plus one value. No value is cut."""
     for values in batches:
@@ -34,6 +47,7 @@ def slices(batches: Iterable[pa.Array], size: int = SLICE_BYTES) -> Iterator[pa.
         starts = run_starts((np.cumsum(lengths) - lengths) // size)
         for start, end in pairwise([*starts, len(values)]):
             yield values[start:end]
+    release_memory()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result: pa.DataType) -> Column:

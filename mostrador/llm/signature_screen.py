@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.batches import as_lists, from_lists, run_starts, slices, valid_text
+from mostrador.llm.batches import as_lists, from_lists, release_memory, run_starts, slices, valid_text
 from mostrador.llm.partenum import PartEnum, shingle_sets
 from mostrador.operators.sizing import shuffle_partitions
 
@@ -49,10 +49,13 @@ def _combine(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, n
     """Each distinct signature with its only holder or nobody, and the holders of the shared ones."""
     order = np.argsort(signatures)
     signatures, holders = signatures[order], holders[order]
-    starts = run_starts(signatures)
-    shared = np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)
-    credited = holders[np.repeat(shared, np.diff(starts, append=len(holders)))]
-    return signatures[starts], np.where(shared, _NOBODY, holders[starts]), credited[credited != _NOBODY]
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = signatures[1:] != signatures[:-1]
+    buckets, shared = np.cumsum(is_first, out=order) - 1, np.zeros(np.count_nonzero(is_first), bool)
+    shared[buckets[1:][~is_first[1:] & (holders[1:] != holders[:-1])]] = True
+    credited, only_holders = holders[shared[buckets] & (holders != _NOBODY)], holders[is_first]
+    only_holders[shared] = _NOBODY
+    return signatures[is_first], only_holders, credited
 
 
 def _deal(batches: Iterator[pa.RecordBatch], width: int, scheme: PartEnum, shards: int) -> Iterator[pa.RecordBatch]:
@@ -104,3 +107,5 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting = 0
             yield settle()
     yield settle()
+    del signatures[:], holders[:]
+    release_memory()

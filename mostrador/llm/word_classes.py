@@ -163,7 +163,7 @@ def _ending_sequences(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.nd
 def _neighbour_counts(batches: Iterator[pa.RecordBatch], ending_classes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """For each word of a slice, how often each class stands left and right of it: the count above the context bits."""
     border = int(ending_classes[-1])
-    for words in map(split_words, slices((batch["text"] for batch in batches), 2 * SLICE_BYTES)):
+    for words in map(split_words, slices((batch["text"] for batch in batches), 4 * SLICE_BYTES)):
         chain = bordered(words.offsets, ending_classes[endings_of(words.distinct)][words.codes], border)
         places, shifted = np.flatnonzero(chain != border), words.codes.astype(np.int64) << _CONTEXT_BITS
         pairs = np.concatenate([shifted | chain[places - 1], shifted | chain[places + 1] + border + 1])
