@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.llm import decontamination, jaccard_join, secret_scan, tokenization, toxicity
+from mostrador.llm.batches import prefer_small_batches
 from mostrador.llm.columns import whole_text
 from mostrador.llm.queries import TOXIC_FROM, read_table, toxicity_model
 from mostrador.operators.sizing import across_cores
@@ -19,11 +20,13 @@ from mostrador.storage.scratch import materialize
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's ``labels`` finds toxic."""
+    prefer_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(docs, sf_dir), TOXIC_FROM)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles link them with a similarity of 0.8 or more."""
+    prefer_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs, width=5, percent=80)
 
 
@@ -35,6 +38,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a placeholder and bring ``n_chars`` up to date. Other documents stay as they are."""
+    prefer_small_batches(spark)
     row, redacted = F.col("row"), F.col("redacted_text")
     scanned = secret_scan.scan_secrets(docs.select(F.struct("*").alias("row"), "text"))
     changed = row.withField("text", redacted)
@@ -45,6 +49,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ``ids``, closed by the end id, and whether they decode to exactly its text."""
+    prefer_small_batches(spark)
     encoded = tokenization.round_trip(docs, tokenization.load_vocabulary())
     lossless = F.col("decoded_text") == whole_text()
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", lossless.alias("lossless"))
