@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from mostrador.llm.batches import ASCII_PUNCTUATION, owners_of, per_text, slices, split_words, valid_text
+from mostrador.llm.batches import ASCII_PUNCTUATION, per_text, slices, split_words, valid_text
 from mostrador.llm.columns import aliased, attach, row_identity, whole_text, with_fields
 from mostrador.llm.personal_data import personal_spans
 from mostrador.llm.spans import SPANS, Span, outermost, rewrite
@@ -34,6 +34,7 @@ from mostrador.storage.scratch import materialize
 ENTITY, GENERALISED, REMOVED = "entity", "generalised", "removed"
 MAX_BROADCAST_BYTES = 8 << 20
 
+_TERMS_IN_MEMORY = 500_000
 _WORD = re.compile(r"[^\W_]+")
 _MENTIONS = pa.list_(pa.struct({"entity": pa.binary(), "contexts": pa.list_(pa.list_(pa.string()))}))
 _FINDINGS = pa.struct({"private_spans": SPANS, "sanitized_text": pa.string()})
@@ -166,20 +167,33 @@ def _terms_in(texts: pa.Array, policy: Policy, wanted: frozenset[str] | None = N
     if wanted is not None and not wanted:
         return found
     runs = split_words(texts, ASCII_PUNCTUATION)
-    terms = (policy.terms([run] if run.isalnum() else _WORD.findall(run)) for run in runs.distinct.to_numpy(False))
-    held = [tuple(own if wanted is None else own & wanted) for own in terms]
-    places = np.flatnonzero(np.fromiter(map(bool, held), bool, len(held))[runs.codes])
-    for text, code in zip(owners_of(runs.offsets)[places].tolist(), runs.codes[places].tolist()):
-        found[text].update(held[code])
+    held: dict[int, list[str]] = defaultdict(list)
+    for code, run in enumerate(runs.distinct.to_numpy(False)):
+        for word in (run.lower(),) if run.isalnum() else map(str.lower, _WORD.findall(run)):
+            for term in (word, policy.broader(word)):
+                if wanted is None or term in wanted:
+                    held[code].append(term)
+    places = np.flatnonzero(np.isin(runs.codes, list(held)))
+    for own, codes in zip(found, np.split(runs.codes[places], np.searchsorted(places, runs.offsets[1:-1]))):
+        own.update(*map(held.get, set(codes.tolist())))
     return found
 
 
 def _count_terms(
     batches: Iterator[pa.RecordBatch], policy: Policy, wanted: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
+    """Subtotals of the documents with each term: one set of them per task, or more if it would not fit in memory."""
+    counts: Counter[str] = Counter()
+
+    def subtotals() -> pa.RecordBatch:
+        return pa.record_batch({"term": pa.array(counts, pa.string()), "count": pa.array(counts.values(), pa.int64())})
+
     for texts in slices(batch["text"] for batch in batches):
-        counts = Counter(chain.from_iterable(_terms_in(texts, policy, wanted and wanted.value)))
-        yield pa.record_batch({"term": pa.array(counts, pa.string()), "count": pa.array(counts.values(), pa.int64())})
+        counts.update(chain.from_iterable(_terms_in(texts, policy, wanted and wanted.value)))
+        if len(counts) > _TERMS_IN_MEMORY:
+            yield subtotals()
+            counts.clear()
+    yield subtotals()
 
 
 def _sanitize_all(texts: pa.Array, policy: Policy, revealing: Broadcast) -> pa.Array:
