@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.llm.batches import from_binary, owners_of, per_text, run_starts, slices
+from mostrador.llm.batches import from_binary, from_lists, owners_of, per_text, run_starts, slices
 from mostrador.llm.columns import broadcast_if_few, with_fields
 from mostrador.llm.partenum import PartEnum, shingle_sets
 from mostrador.llm.signature_screen import screen_sets, set_key
@@ -38,6 +39,15 @@ _PROFILE = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "set_key"
 _SET = pa.struct({"digest": pa.binary(), "shingles": pa.binary()})
 
 
+class _Candidates(NamedTuple):
+    """Each row's set size, each document's ``original``, the sets that passed the screen, and their circles."""
+
+    profiles: DataFrame
+    copies: DataFrame
+    sets: DataFrame
+    members: DataFrame
+
+
 def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = 512) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row: the smallest id that links lead to, its own included.
 
@@ -46,25 +56,31 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_s
     set and no link. A row without an id has no link and a null component. Of rows that share an id, the one with the
     largest set makes the links for all. Other columns are ignored. ``tile_sets`` sizes the tasks, not the result.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("percent must lie between 1 and 100, and width be at least 1")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    profiles = materialize(with_fields(texts, per_text(partial(_profiles, width=width), _PROFILE)).drop("text"))
-    linkable = profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    documents = keep_first(linkable, ["id"], [F.desc("n_shingles"), F.col("digest")])
-    originals = materialize(documents.groupBy("digest", "set_key").agg(F.min("id").alias("original")))
+    return _groups(_candidates(docs, width, percent), percent, tile_sets)
 
-    scheme = PartEnum(percent)
-    passed = screen_sets(texts, width, scheme, profiles.agg(F.sum("n_shingles")).first()[0] or 0)
-    suspects = materialize(originals.join(passed, "set_key", "left_semi").withColumnRenamed("original", "id"))
-    sets = materialize(_sets_of(suspects.select("id", "digest"), texts, width))
-    roots = _link(materialize(_circles(sets, scheme)), sets, percent, tile_sets).toDF("original", "root")
 
-    copies = lookup(documents.select("id", "digest"), originals.drop("set_key"), ["digest"], ["id"])
-    grouped = lookup(materialize(copies.drop("digest")), roots, ["original"], ["id"])
-    components = grouped.select("id", F.coalesce("root", "original").alias("component_id"))
-    component = F.coalesce("component_id", "id").alias("component_id")
-    return profiles.join(components, "id", "left").select(F.col("id").alias("doc_id"), "n_shingles", component)
+def count_links(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = 512) -> DataFrame:
+    """The :func:`similarity_groups` with ``n_links``: to how many other ids a document links, copies included.
+
+    It is 0 for a row without an id or a link, and the same for rows that share an id. Copies are counted without being
+    compared, and a tile returns one subtotal for each set, never pairs. But every two different sets of a circle have
+    to meet, so a crowd of near copies costs tiles by the square of its size, which the groups alone do not.
+    """
+    found = _candidates(docs, width, percent)
+    weights = materialize(found.copies.groupBy(F.col("original").alias("id")).agg(F.count("*").alias("documents")))
+
+    def tally(tile: pa.Table) -> pa.Table:
+        return _tally_links(tile, percent)
+
+    seats = materialize(_all_seats(found.members.join(weights, "id"), tile_sets))
+    before = Window.partitionBy("id").orderBy("circle").rowsBetween(Window.unboundedPreceding, -1)
+    visits = found.members.select("id", "circle", F.collect_list("circle").over(before).alias("earlier"))
+    tiles = broadcast_if_few(seats).join(visits.join(found.sets.select("id", "shingles"), "id"), ["id", "circle"])
+    subtotals = tiles.groupBy("circle", "row", "column").applyInArrow(tally, "id long, links long")
+    links = subtotals.union(weights.select("id", F.col("documents") - 1)).groupBy("id").agg(F.sum("links"))
+    counted = lookup(found.copies, materialize(links.toDF("original", "n_links")), ["original"], ["id"])
+    by_document = counted.select(F.col("id").alias("doc_id"), "n_links")
+    return _groups(found, percent, tile_sets).join(by_document, "doc_id", "left").fillna({"n_links": 0})
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -84,6 +100,31 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return kept.select("row.*")
 
 
+def _candidates(docs: DataFrame, width: int, percent: int) -> _Candidates:
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("percent must lie between 1 and 100, and width be at least 1")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    profiles = materialize(with_fields(texts, per_text(partial(_profiles, width=width), _PROFILE)).drop("text"))
+    linkable = profiles.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
+    documents = keep_first(linkable, ["id"], [F.desc("n_shingles"), F.col("digest")])
+    originals = materialize(documents.groupBy("digest", "set_key").agg(F.min("id").alias("original")))
+    copies = lookup(documents.select("id", "digest"), originals.drop("set_key"), ["digest"], ["id"])
+
+    scheme = PartEnum(percent)
+    passed = screen_sets(texts, width, scheme, profiles.agg(F.sum("n_shingles")).first()[0] or 0)
+    suspects = materialize(originals.join(passed, "set_key", "left_semi").withColumnRenamed("original", "id"))
+    sets = materialize(_sets_of(suspects.select("id", "digest"), texts, width))
+    return _Candidates(profiles, materialize(copies.drop("digest")), sets, materialize(_circles(sets, scheme)))
+
+
+def _groups(found: _Candidates, percent: int, tile_sets: int) -> DataFrame:
+    roots = _link(found.members, found.sets, percent, tile_sets).toDF("original", "root")
+    grouped = lookup(found.copies, roots, ["original"], ["id"])
+    components = grouped.select("id", F.coalesce("root", "original").alias("component_id"))
+    component = F.coalesce("component_id", "id").alias("component_id")
+    return found.profiles.join(components, "id", "left").select(F.col("id").alias("doc_id"), "n_shingles", component)
+
+
 def _sets_of(wanted: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """``(id, shingles, size)`` for the sets ``(id, digest)``. Shingles are packed, eight bytes each."""
     chosen = texts.join(broadcast_if_few(wanted.withColumnRenamed("digest", "wanted")), "id").distinct()
@@ -117,9 +158,8 @@ def _circles(sets: DataFrame, scheme: PartEnum) -> DataFrame:
 
 def _link(members: DataFrame, sets: DataFrame, percent: int, tile_sets: int) -> DataFrame:
     """``(node, root)`` for each set that links lead from to a set with a smaller id."""
-    places = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1)))
     circles = members.groupBy("circle").agg(
-        F.ceil(places / tile_sets).alias("blocks"),
+        _blocks_needed(tile_sets).alias("blocks"),
         F.max_by("id", F.struct("popularity", "id")).alias("centre"),
         F.count("*").alias("members"),
     )
@@ -138,7 +178,7 @@ def _link(members: DataFrame, sets: DataFrame, percent: int, tile_sets: int) ->
         return roots
     grouped = crowded.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_members = materialize(_within_reach(materialize(grouped), sets, percent))
-    links = links_in(_remaining_seats(open_members, F.ceil(places / tile_sets)))
+    links = links_in(_remaining_seats(open_members, _blocks_needed(tile_sets)))
     return roots if links.isEmpty() else connected_components(links.union(roots))
 
 
@@ -146,6 +186,10 @@ def _with_shingles(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return broadcast_if_few(rows).join(sets.select("id", "shingles"), "id")
 
 
+def _blocks_needed(tile_sets: int) -> Column:
+    return F.ceil(F.sum(F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1))) / tile_sets)
+
+
 def _block(blocks: str, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(deal)), F.col(blocks))
 
@@ -161,6 +205,15 @@ def _first_seats(members: DataFrame) -> DataFrame:
     return first.union(members.where("blocks > 1").select("circle", F.lit(1), _block("blocks", deal=1), "id"))
 
 
+def _all_seats(members: DataFrame, tile_sets: int) -> DataFrame:
+    """A tile for each block of a circle and for each two of them."""
+    circles = members.groupBy("circle").agg(_blocks_needed(tile_sets).alias("blocks"))
+    dealt = lookup(members, circles, ["circle"], ["id"]).withColumn("block", _block("blocks"))
+    paired = dealt.withColumn("other", F.explode(_every_block("blocks")))
+    tile = [F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")]
+    return paired.select("circle", *tile, "block", "id", "documents")
+
+
 def _within_reach(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members with so many shingles in other groups of their circle that they could link to one."""
     extremes = [F.min("size").alias("smallest"), (F.min("root") != F.max("root")).alias("divided")]
@@ -228,15 +281,29 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _compare(tile: pa.Table, percent: int) -> pa.Table:
     """Link each set of a tile to the smallest id that similar sets within the tile lead to."""
-    ids, (offsets, shingles) = tile["id"].to_numpy(), _unpack(tile["shingles"].combine_chunks())
-    sizes, overlaps = np.diff(offsets), _overlaps(offsets, shingles)
-    similar = 100 * overlaps >= percent * (sizes[:, None] + sizes - overlaps)
+    ids, similar = tile["id"].to_numpy(), _similar(tile, percent)
     roots, previous = ids, None
     while not np.array_equal(roots, previous):
         roots, previous = np.where(similar, roots, roots[:, None]).min(axis=1).clip(max=roots), roots
     return pa.table({"src": ids[roots != ids], "dst": roots[roots != ids]})
 
 
+def _tally_links(tile: pa.Table, percent: int) -> pa.Table:
+    """The documents behind each set's partners. Two sets count in the first circle that they share, in one tile."""
+    ids, blocks = tile["id"].to_numpy(), tile["block"].to_numpy()
+    sides = ids if tile["row"][0] == tile["column"][0] else blocks
+    first_meeting = (sides[:, None] != sides) & (_overlaps(*from_lists(tile["earlier"])) == 0)
+    links = (_similar(tile, percent) & first_meeting) @ tile["documents"].to_numpy()
+    return pa.table({"id": ids[links > 0], "links": links[links > 0]})
+
+
+def _similar(tile: pa.Table, percent: int) -> np.ndarray:
+    """For each two different sets of a tile, whether they link."""
+    offsets, shingles = _unpack(tile["shingles"].combine_chunks())
+    sizes, overlaps = np.diff(offsets), _overlaps(offsets, shingles)
+    return 100 * overlaps >= percent * (sizes[:, None] + sizes - overlaps)
+
+
 def _overlaps(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     """The intersection sizes of different sets, as the product of the matrix of sets by shared shingles with itself."""
     order, n_sets = np.argsort(shingles), len(offsets) - 1

@@ -9,19 +9,27 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mostrador.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from mostrador.llm.jaccard_join import count_links, drop_near_duplicates, similarity_groups
 from mostrador.llm.partenum import PartEnum
 from mostrador.llm.queries import near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, texts_in, with_odd_rows
 from tests.support import together, tuples
 
 
-def plain_groups(texts, width, percent):
-    sets = [
+def plain_sets(texts, width):
+    return [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1) if words else 0)}
         for words in map(lower_words, texts)
     ]
-    roots = list(range(len(texts)))
+
+
+def plain_link_counts(texts, width, percent):
+    sets = plain_sets(texts, width)
+    return [sum(100 * len(one & two) >= percent * len(one | two) for two in sets) - 1 if one else 0 for one in sets]
+
+
+def plain_groups(texts, width, percent):
+    sets, roots = plain_sets(texts, width), list(range(len(texts)))
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         small, large = sorted([len(first), len(second)])
         if small and 100 * small >= percent * large and roots[one] != roots[other]:
@@ -71,6 +79,24 @@ def check_groups(spark, width, percent, tile_sets):
     assert tuples(groups) == plain_groups(texts, width, percent)
 
 
+def test_link_counts_equal_those_of_all_pairs_among_odd_rows(spark):
+    draw = random.Random(0)
+    crowd = [edited(prose(100, 120), draw.randint(0, 4), draw) for _ in range(80)]
+    chain = [" ".join(prose(101, 400).split()[at : at + 100]) for at in range(0, 300, 3)]
+    texts = crowd + chain + chain[:10] + ["ONE", "", None]
+    draw.shuffle(texts)
+    texts = [crowd[0], *texts, *ODD_TEXTS]
+
+    counted = count_links(with_odd_rows(documents(spark, texts)), tile_sets=8)
+
+    expected = [(*group, links) for group, links in zip(plain_groups(texts, 5, 80), plain_link_counts(texts, 5, 80))]
+    assert tuples(counted) == [(None, expected[0][1], None, 0), expected[0], *expected]
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert count_links(documents(spark, [])).isEmpty()
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{n}" for n in range(60)]
     texts = [" ".join(part) for part in (words[:20], words[:17], words[20:60], words[20:53])]
