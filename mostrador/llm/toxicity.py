@@ -44,6 +44,9 @@ def fit_toxicity(
     The model is fitted on a sample, which also bounds its size: of each class, documents drawn by their hashes,
     up to ``max_rows_per_class`` and until they reach ``max_bytes_per_class``. Copies of a text count once, and
     null labels and ids not at all. With one class or none, every text scores the smoothed share of toxic labels.
+
+    The bounds thin out the larger class more, and the scores follow the balance of the sample. That favours catching
+    toxic texts; where these are very rare in a large corpus, choose a higher threshold.
     """
     keys = list(row_identity())
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(0, 1))
