@@ -145,3 +145,28 @@ def test_a_live_table_shows_the_newest_rows_before_and_after_compaction(spark, s
 
         assert tuples(live.read(store)) == sorted(item for item in expected.items() if item[1])
         assert max(store.writes_per_partition("live").values()) <= 2
+
+
+@patch("mostrador.storage.snapshots.MOST_WRITES", 2)
+def test_few_changes_leave_the_bulk_of_a_live_table_alone_and_removals_last(spark, store):
+    live, value = LiveTable("live", ("part",)), F.sha2(F.col("id").cast("string"), 256)
+    bulk = spark.range(5000).select(F.col("id").cast("int").alias("part"), value.alias("value"))
+    with store.commit():
+        live.put(store, bulk)
+    bulk_files, expected = set(store.read("live").inputFiles()), dict(tuples(bulk))
+
+    for changes in ({1: None, 2: "b"}, {2: "B", 3: None}, {3: "again"}, {5000: "new"}):
+        rows = table(spark, COLUMNS, changes.items()).withColumn("gone", F.col("value").isNull())
+        with store.commit():
+            live.put(store, rows, removed="gone")
+        expected |= changes
+
+        assert tuples(live.read(store)) == sorted(item for item in expected.items() if item[1])
+        assert bulk_files < set(store.read("live").inputFiles())
+        assert store.writes_per_partition("live") == {0: 2}
+
+    with store.commit():
+        live.put(store, bulk.where("part >= 2500"))
+
+    assert store.writes_per_partition("live") == {0: 1}
+    assert tuples(store.read("live"), "part", "value") == sorted(item for item in expected.items() if item[1])
