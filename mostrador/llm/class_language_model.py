@@ -109,7 +109,8 @@ def _tag(texts: DataFrame, classes: WordClasses, max_broadcast_words: int) -> Da
     tagged = materialize(with_fields(texts, tags).drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     count, learned, guessed = F.col("count"), F.col("word_class"), F.col("slot") % _SLOT
-    rare = lookup(tagged.select("row", F.inline("rare")), classes.vocabulary, ["word"], ["row"])
+    # Hot words are found and salted token by token, since a few long texts may hold all occurrences of one.
+    rare = lookup(tagged.select("row", F.inline("rare")), classes.vocabulary, ["word"], ["row", "slot"])
     looked_up = rare.groupBy("row").agg(
         F.count(count).alias("rare_n_known"),
         F.sum(F.log10(count + UNIGRAM_PSEUDOCOUNT)).alias("rare_log_counts"),
