@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.columns import aliased, attach, bind, matches, whole_text, with_fields
+from mostrador.llm.columns import aliased, attach, bind, matches, row_identity, whole_text, with_fields
 from mostrador.operators.skew import lookup
 from mostrador.storage.scratch import materialize
 
@@ -39,21 +39,18 @@ def measure_texts(docs: DataFrame, window: int = 8) -> DataFrame:
     return with_fields(docs, bind(matches(text, WORD), counts))
 
 
-def frequent_lines(docs: DataFrame, host: str = "source", max_documents: int = 5, max_share: float = 0.01) -> DataFrame:
-    """``(host_hash, line_hash, n_documents)`` for the lines that exceed both limits on their host.
+def frequent_lines(docs: DataFrame, host: str = "source", max_documents: int = 5) -> DataFrame:
+    """``(host_hash, line_hash, n_documents)`` for the lines in more than ``max_documents`` of a host of any size.
 
     Lines are compared by their letters alone, in lower case, so that dates and counters do not tell footers apart;
     a line without letters never counts. Rows that share an id are one document, as are rows without an id that share
-    a text. A null host is a host like any other. Both counts are pre-aggregated, so a hot host or line costs nothing.
+    a text. A null host is a host like any other. The count is pre-aggregated, so a hot host or line costs nothing.
     """
     document = F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("document")
     keys = [F.xxhash64(host).alias("host_hash"), document]
     lines = docs.select(*keys, F.explode(F.array_distinct(_line_hashes())).alias("line_hash")).dropna()
     common = lines.groupBy("host_hash", "line_hash").agg(F.count_distinct("document").alias("n_documents"))
-    hosts = docs.select(keys).groupBy("host_hash").agg(F.count_distinct("document").alias("host_documents"))
-    candidates = materialize(common.where(F.col("n_documents") > max_documents))
-    sized = lookup(candidates, materialize(hosts), ["host_hash"], ["line_hash"])
-    return sized.where(F.col("n_documents") > max_share * F.col("host_documents")).drop("host_documents")
+    return materialize(common.where(F.col("n_documents") > max_documents))
 
 
 def remove_frequent_lines(
@@ -64,16 +61,17 @@ def remove_frequent_lines(
     A document is depleted if it lost a line and is left with fewer than ``min_words`` words or less than
     ``min_kept_share`` of its characters. One that lost nothing, such as a null or empty text, is not.
 
-    A host's lines travel as one list. Each is in more than ``max_share`` of the host's documents, so the list is
-    shorter than the lines of an average document divided by that share, however large the host.
+    Lines are looked up one by one, hot ones salted, and their places regrouped by document. So no list is longer than
+    its own document, however many frequent lines a host has.
     """
+    keys = row_identity() | {"host_hash": F.xxhash64(host)}
+    held = docs.select(*aliased(keys), "text").select(*keys, F.posexplode(_line_hashes()).alias("place", "line_hash"))
+    frequent = lines.select("host_hash", "line_hash", F.lit(True).alias("frequent"))
+    matched = lookup(held.dropna(), frequent, ["host_hash", "line_hash"], list(row_identity())).where("frequent")
     # The list borrows the name of a result column, which therefore cannot be one of the caller's.
-    per_host = materialize(lines.groupBy("host_hash").agg(F.collect_list("line_hash").alias("n_removed_lines")))
-    listed = attach(docs, per_host, {"host_hash": F.xxhash64(host)}, F.col("doc_id"))
-    text, frequent = whole_text(), F.coalesce(F.col("n_removed_lines"), F.array())
-
-    def lines_outside(removed: Column, hashes: Column) -> Column:
-        return F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains(removed, hashes[at]).eqNullSafe(True))
+    per_document = materialize(matched.groupBy(*keys).agg(F.collect_set("place").alias("n_removed_lines")))
+    listed = attach(docs, per_document, keys, F.col("doc_id"))
+    text, removed = whole_text(), F.coalesce(F.col("n_removed_lines"), F.array())
 
     def outcome(kept: Column) -> Column:
         clean, n_removed = F.array_join(kept, "\n"), F.size(F.split(text, "\n")) - F.size(kept)
@@ -82,10 +80,10 @@ def remove_frequent_lines(
         fields = {"clean_text": clean, "n_removed_lines": n_removed.cast("long")}
         return F.struct(*aliased(fields), ((n_removed > 0) & too_short).alias("depleted"))
 
-    def kept_lines(hashes: Column) -> Column:
-        return bind(F.array_intersect(frequent, hashes), lambda removed: lines_outside(removed, hashes))
+    def kept_lines(own: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(own) - 1), removed), lambda place: own[place])
 
-    return with_fields(listed, bind(bind(_line_hashes(), kept_lines), outcome))
+    return with_fields(listed, bind(bind(F.split(text, "\n"), kept_lines), outcome))
 
 
 def _line_hashes() -> Column:

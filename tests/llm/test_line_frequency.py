@@ -62,12 +62,22 @@ def test_a_footer_goes_only_on_the_host_that_repeats_it(spark, as_if_large):
     assert [row["depleted"] for row in result] == [False] * 6 + [True, False]
 
 
-def test_a_line_must_exceed_both_limits(spark):
+def test_a_line_must_be_in_more_documents_than_the_limit(spark):
     docs = documents(spark, [prose(seed, 25) + "\nmenu" * 3 * (seed < 6) for seed in range(12)])
 
-    assert frequent_lines(docs, max_documents=5, max_share=0.49).select("n_documents").first() == (6,)
-    assert frequent_lines(docs, max_documents=6, max_share=0.49).isEmpty()
-    assert frequent_lines(docs, max_documents=5, max_share=0.5).isEmpty()
+    assert frequent_lines(docs, max_documents=5).select("n_documents").first() == (6,)
+    assert frequent_lines(docs, max_documents=6).isEmpty()
+    assert column(cleaned(docs), "n_removed_lines") == [3] * 6 + [0] * 6
+
+
+def test_a_passage_in_a_small_share_of_a_large_host_goes(spark, as_if_large):
+    bodies, passage = [prose(seed, 25) for seed in range(5000)], prose(5000, 120, 40)
+    docs = documents(spark, [f"{passage}\n{body}" for body in bodies[:20]] + bodies[20:])
+
+    rows = by_id(cleaned(docs))
+
+    assert [(row["n_removed_lines"], row["depleted"]) for row in rows] == [(3, True)] * 20 + [(0, False)] * 4980
+    assert [row["clean_text"] for row in rows] == bodies
 
 
 def test_a_document_that_is_mostly_stock_text_is_depleted(spark):
