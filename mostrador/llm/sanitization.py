@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from mostrador.llm.batches import ASCII_PUNCTUATION, per_text, slices, split_words, valid_text
-from mostrador.llm.columns import aliased, attach, row_identity, whole_text, with_fields
+from mostrador.llm.columns import aliased, attach, broadcast_if_few, row_identity, whole_text, with_fields
 from mostrador.llm.personal_data import personal_spans
 from mostrador.llm.spans import SPANS, Span, outermost, rewrite
 from mostrador.operators.skew import lookup
@@ -36,7 +36,9 @@ MAX_BROADCAST_BYTES = 8 << 20
 
 _TERMS_IN_MEMORY = 500_000
 _WORD = re.compile(r"[^\W_]+")
-_MENTIONS = pa.list_(pa.struct({"entity": pa.binary(), "contexts": pa.list_(pa.list_(pa.string()))}))
+_ENTITIES = pa.list_(pa.binary())
+_MENTION = pa.struct({"entity": pa.binary(), "own": pa.list_(pa.string())})
+_WORDING = pa.struct({"terms": pa.list_(pa.string()), "mentions": pa.list_(_MENTION)})
 _FINDINGS = pa.struct({"private_spans": SPANS, "sanitized_text": pa.string()})
 
 
@@ -67,29 +69,31 @@ class Policy:
 def measure_disclosure(
     docs: DataFrame,
     policy: Policy = Policy(),
-    reach: int = 10,
     min_contexts: int = 2,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """``(term, disclosure)`` for the terms seen within ``reach`` words of one entity in ``min_contexts`` wordings.
+    """``(term, disclosure)`` for the terms that share a document with one entity in ``min_contexts`` wordings.
 
-    Counting different wordings keeps copies of a text from passing for evidence. Every row is a document for the
-    probabilities, null and empty texts too. Entities are shuffled as digests only, and all counts are pre-aggregated.
+    A wording is the set of a document's terms outside the entity's own mentions, however far from them. Counting
+    different wordings keeps exact copies of a text from passing for evidence. Every row is a document for the
+    probabilities, null and empty texts too. Entities are counted as digests, and all counts are pre-aggregated.
     If the terms in question fit ``max_broadcast_bytes``, the tasks count no others.
     """
-    mentions = materialize(docs.select(F.inline(per_text(partial(_mentions, policy=policy, reach=reach), _MENTIONS))))
-    wordings = mentions.select("entity", F.explode("contexts").alias("context")).distinct()
-    attested = wordings.select("entity", F.explode("context").alias("term")).groupBy("entity", "term").count()
-    beside = mentions.select("entity", F.explode(F.array_distinct(F.flatten("contexts"))).alias("term"))
-    pairs = beside.groupBy("entity", "term").agg(F.count("*").alias("together"))
-    pairs = materialize(pairs.join(attested.where(F.col("count") >= min_contexts), ["entity", "term"], "left_semi"))
+    texts = docs.select(F.xxhash64(whole_text()).alias("text_hash"), "text")
+    found = texts.select("text_hash", F.explode(per_text(partial(_entities, policy=policy), _ENTITIES)).alias("entity"))
+    mentions = materialize(found.groupBy("entity", "text_hash").count())
+    entities = mentions.groupBy("entity").agg(F.sum("count").alias("with_entity"), F.count("*").alias("texts"))
+    entities = materialize(entities.where(F.col("texts") >= min_contexts))
+    recurring = lookup(mentions, entities, ["entity"], ["text_hash"]).dropna(subset="with_entity")
+    beside = _wordings_of(recurring, texts, policy).select("entity", "count", F.explode("wording").alias("term"))
+    pairs = beside.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("wordings"))
+    pairs = materialize(pairs.where(F.col("wordings") >= min_contexts).drop("wordings"))
 
     candidates = pairs.select("term").distinct()
     count = partial(_count_terms, policy=policy, wanted=_broadcast_within(candidates, max_broadcast_bytes))
     subtotals = docs.select(valid_text()).mapInArrow(count, "term string, count long")
     terms = subtotals.groupBy("term").agg(F.sum("count").alias("with_term"))
     terms = materialize(terms.join(candidates, "term", "left_semi"))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     counted = lookup(materialize(lookup(pairs, terms, ["term"], ["entity"])), entities, ["entity"], ["term"])
     # One more document than there are keeps the information of an entity that is in all of them above zero.
     information = F.log((docs.count() + 1) / F.col("with_entity"))
@@ -144,21 +148,52 @@ def _terms_by_document(docs: DataFrame, wanted: DataFrame, policy: Policy) -> Da
     return materialize(matched.groupBy(keys).agg(F.collect_set("term").alias("private_spans")))
 
 
-def _mentions(texts: pa.Array, policy: Policy, reach: int) -> pa.Array:
-    return pa.array([_contexts(text, policy, reach) for text in texts.to_pylist()], _MENTIONS)
+def _wordings_of(mentions: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """``(entity, wording, count)`` for the ``mentions``. Only the texts that hold one are split into terms."""
 
+    def split(values: pa.Array) -> pa.Array:
+        return pa.array([_wording(text, policy) for text in values.to_pylist()], _WORDING)
 
-def _contexts(text: str, policy: Policy, reach: int) -> list[tuple[bytes, list[tuple[str, ...]]]]:
-    """For each entity of a text, the distinct sets of terms around its mentions."""
-    mentions = policy.entities(text)
-    words = list(_WORD.finditer(text)) if mentions else []
-    contexts: dict[bytes, set[tuple[str, ...]]] = {}
-    for _, start, end in mentions:
-        before, after = bisect_right(words, start, key=re.Match.end), bisect_left(words, end, key=re.Match.start)
-        around = [word[0] for word in words[max(before - reach, 0) : before] + words[after : after + reach]]
-        entity = xxhash.xxh3_128_digest(re.sub(r"[ ()-]", "", text[start:end].lower()).encode())
-        contexts.setdefault(entity, set()).add(tuple(sorted(policy.terms(around))))
-    return [(entity, sorted(wordings)) for entity, wordings in contexts.items()]
+    wanted = materialize(mentions.groupBy("text_hash").agg(F.collect_list("entity").alias("wanted")))
+    holders = texts.join(broadcast_if_few(wanted.select("text_hash")), "text_hash", "left_semi")
+    distinct = holders.groupBy("text_hash", "text").count().join(wanted, "text_hash")
+    worded = with_fields(distinct, per_text(split, _WORDING))
+    chosen = F.filter("mentions", lambda mention: F.array_contains("wanted", mention["entity"]))
+    each = worded.select("terms", "count", F.inline(chosen))
+    return each.groupBy("entity", F.array_except("terms", "own").alias("wording")).agg(F.sum("count").alias("count"))
+
+
+def _entities(texts: pa.Array, policy: Policy) -> pa.Array:
+    return pa.array([list(_mentions(text, policy)) for text in texts.to_pylist()], _ENTITIES)
+
+
+def _mentions(text: str, policy: Policy) -> dict[bytes, list[Span]]:
+    """The mentions of each entity of a text, by its digest."""
+    mentions: dict[bytes, list[Span]] = defaultdict(list)
+    for span in policy.entities(text):
+        value = re.sub(r"[ ()-]", "", text[span.start : span.end].lower())
+        mentions[xxhash.xxh3_128_digest(value.encode())].append(span)
+    return mentions
+
+
+def _wording(text: str, policy: Policy) -> tuple[list[str], list[tuple[bytes, list[str]]]]:
+    """The distinct terms of a text, and for each entity those that stand nowhere but in its own mentions."""
+
+    def occurrences(chosen: Iterable[re.Match]) -> Counter[str]:
+        lower = [word[0].lower() for word in chosen]
+        return Counter(chain(lower, map(policy.broader, lower)))
+
+    def own_terms(spans: list[Span]) -> list[str]:
+        places: set[int] = set()
+        for _, start, end in spans:
+            first = bisect_right(words, start, key=re.Match.end)
+            places.update(range(first, bisect_left(words, end, key=re.Match.start)))
+        return [term for term, count in occurrences(words[at] for at in places).items() if count == terms[term]]
+
+    words = list(_WORD.finditer(text))
+    terms = occurrences(words)
+    mentions = [(entity, own_terms(spans)) for entity, spans in _mentions(text, policy).items()]
+    return sorted(policy.terms([word[0] for word in words])), mentions
 
 
 def _terms_in(texts: pa.Array, policy: Policy, wanted: frozenset[str] | None = None) -> list[set[str]]:

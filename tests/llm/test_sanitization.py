@@ -64,6 +64,20 @@ def test_disclosure_is_the_share_of_information_revealed(spark):
     assert not {"noon", "mail", "zq"} & disclosure.keys()
 
 
+@pytest.mark.parametrize("near", [0, 5])
+def test_a_term_counts_however_far_it_stands_from_the_entity(spark, as_if_large, near):
+    footer = f"{prose(99, 15)} {MAIL}"
+    letters = [f"Zorblat {prose(seed, 40)} {footer}" for seed in range(near, 10)]
+    letters += [f"{prose(seed, 40)} {footer} Zorblat {prose(seed, 3)}" for seed in range(near)]
+    others = [f"{prose(seed, 40)} Quillon" for seed in range(10, 30)]
+    texts = [f"Quillon {letter}" for letter in [letters[0], *letters]] + others
+
+    disclosure = dict(tuples(measure_disclosure(documents(spark, texts))))
+
+    assert disclosure["zorblat"] == pytest.approx(1)
+    assert disclosure["quillon"] == pytest.approx(1 + math.log(11 / 31) / math.log(32 / 11))
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 1000])
 def test_revealing_terms_are_generalised_or_removed_even_away_from_the_entity(spark, as_if_large, max_broadcast_bytes):
     disclosure = measure_disclosure(documents(spark, corpus()))
