@@ -1,22 +1,25 @@
-"""Game recommendations from each game's nearest neighbours.
+"""Game recommendations from the games that are owned together.
 
-The model is the chance that an owner of one game also owns each of its closest companions, learned from exact counts
-over all customers. A customer's score for a game is the mean of those chances over their library and of the game's
-overall share of owners. The model stays a DataFrame, and the work grows with the games that customers own.
+The model is the chance that an owner of one game also owns each other game, learned from exact counts over all
+customers. A customer's score for a game is the mean of those chances over their library and of the game's overall
+share of owners. The model stays a DataFrame, and the work grows with the games owned times the games on offer.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.cooccurrence import top_companions
-from mostrador.operators.ordered import rank_rows
-from mostrador.operators.selection import top_per_group
-from mostrador.operators.sizing import across_cores, shuffle_partitions
-from mostrador.operators.skew import lookup
+from mostrador.operators.cooccurrence import count_together, top_companions
+from mostrador.operators.selection import stack, top_per_group
+from mostrador.operators.sizing import shuffle_partitions
 from mostrador.plans.baskets import game_libraries
 from mostrador.plans.retail import Retail
 from mostrador.storage.scratch import materialize
@@ -27,52 +30,96 @@ SHRINKAGE = 5
 # Chances are added up as whole multiples of its inverse, so that ties do not depend on the order of the rows.
 _PRECISION = 10**12
 
+# What one task holds at a time: the games of a block of libraries, and the chances of a page of candidates.
+BLOCK_GAMES = 500_000
+PAGE_CELLS = 2_000_000
 
-def recommend(sales: DataFrame, size: int, neighbours: int = 30) -> DataFrame:
+_SCORES = "cliente_id string, juego_id string, puntaje double"
+
+
+def recommend(sales: DataFrame, size: int, neighbours: int | None = None) -> DataFrame:
     """For each customer in ``sales``, the ``size`` best-scoring games there that they have not bought; ties go by id.
 
-    A game that is no neighbour of any of theirs scores by its popularity alone. So beside the neighbours, only as many
-    of the most popular games as the customer owns, plus ``size``, can be among the best.
+    All pairs of games count, unless the caller asks for each game's closest ``neighbours`` only. Every block of
+    customers meets every page of candidates and ranks them in the final order, so neither size changes the result.
     """
     libraries = game_libraries(sales)
-    chance = F.floor(F.col("baskets") / (F.col("holders") + SHRINKAGE) * _PRECISION)
-    companions = top_companions(libraries, neighbours).groupBy("item")
-    model = materialize(companions.agg(F.collect_list(_offer("other", "other_holders", chance)).alias("offers")))
-    owners = across_cores(libraries).withColumn("owned", F.size("items"))
-    holdings = owners.select("basket", "owned", F.explode("items").alias("item"))
-    ranking = materialize(rank_rows(holdings.groupBy("item").count(), [], [F.desc("count"), "item"], "rank"))
-
-    # An offer without a chance marks a game as owned.
-    with_own_game = F.array_append(F.coalesce("offers", F.array()), _offer("item", "owned", F.lit(None)))
-    related = lookup(holdings, model, ["item"], ["basket"]).select("basket", "owned", with_own_game.alias("offers"))
-    ranks = owners.select("basket", "owned", F.explode(F.sequence(F.lit(1), F.col("owned") + size)).alias("rank"))
-    popular = lookup(ranks, ranking, ["rank"], ["basket"]).select("basket", "owned", F.array(_offer("item", "count")))
-    evidence = F.sum("chance") / _PRECISION + F.max("holders") / max(libraries.count(), 1)
-    scored = (
-        related.union(popular)
-        .repartition(shuffle_partitions(sales.sparkSession), "basket")
-        .select(F.col("basket").alias("cliente_id"), "owned", F.inline("offers"))
-        .groupBy("cliente_id", "juego_id")
-        .agg(F.when(F.count("chance") == F.count("*"), evidence / (F.max("owned") + 1)).alias("puntaje"))
-        .dropna(subset="puntaje")
-    )
+    games, pairs = count_together(libraries)
+    if neighbours is not None:
+        games, pairs = games.withColumn("marks", F.lit(0)), top_companions(libraries, neighbours)
+    customers, (n_games, holdings) = libraries.count(), games.agg(F.count("*"), F.sum("holders")).first()
+    pages = max(math.ceil(n_games**2 / PAGE_CELLS), 1)
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max((holdings or 0) / BLOCK_GAMES, cores / pages))
+
+    def one_of(parts: int, by: str) -> Column:
+        return F.pmod(F.hash(by), F.lit(parts))
+
+    def each_of(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    def tiled(rows: DataFrame) -> GroupedData:
+        tasks = max(blocks * pages, shuffle_partitions(sales.sparkSession))
+        return rows.repartition(tasks, "block", "page").groupBy("block", "page")
+
+    def score(owners: pa.Table, page: pa.Table) -> pa.Table:
+        return _best_of_page(owners, page, customers, size)
+
+    shared = pairs.groupBy("item", one_of(pages, "other").alias("page"))
+    listed = games.withColumn("page", each_of(pages)).withColumn("offered", one_of(pages, "item") == F.col("page"))
+    model = materialize(stack([listed, shared.agg(F.collect_list(F.struct("other", "baskets")).alias("shared"))]))
+    blocked = libraries.select("*", one_of(blocks, "basket").alias("block"), each_of(pages).alias("page"))
+    scored = tiled(blocked).cogroup(tiled(model.withColumn("block", each_of(blocks)))).applyInArrow(score, _SCORES)
     best = top_per_group(scored, ["cliente_id"], [F.desc("puntaje"), F.asc("juego_id")], size)
     return best.select("cliente_id", "posicion", "juego_id", "puntaje")
 
 
-def _offer(game: str, holders: str, chance: Column | int = 0) -> Column:
-    counts = {"holders": F.col(holders), "chance": F.lit(chance)}
-    whole = (value.cast("bigint").alias(name) for name, value in counts.items())
-    return F.struct(F.col(game).alias("juego_id"), *whole)
+def _best_of_page(owners: pa.Table, page: pa.Table, customers: int, size: int) -> pa.Table:
+    """Each owner's best candidates. A page has a row for each game, and another if it has ``shared`` owners there."""
+    games = page.filter(page["holders"].is_valid()).sort_by("item")
+    offered = games.filter(games["offered"])
+    chances = _chances(games, offered, page.filter(page["shared"].is_valid()))
+    popularity = offered["holders"].to_numpy() / customers
+    held = pc.list_flatten(owners["items"])
+    rows, columns = _places(held, games), _places(held, offered)
+    chosen, scores = np.zeros((len(owners), size), int), np.full((len(owners), size), -np.inf)
+    for owner, (start, end) in enumerate(pairwise([0, *np.cumsum(pc.list_value_length(owners["items"]).to_numpy())])):
+        own = (chances[rows[start:end]].sum(axis=0) / _PRECISION + popularity) / (end - start + 1)
+        owned = columns[start:end]
+        own[owned[owned >= 0]] = -np.inf
+        contenders = np.flatnonzero(own >= (np.partition(own, -size)[-size] if size < len(own) else 0))
+        best = contenders[np.argsort(-own[contenders], kind="stable")[:size]]
+        chosen[owner, : len(best)], scores[owner, : len(best)] = best, own[best]
+    found = np.nonzero(scores >= 0)
+    names = {"cliente_id": owners["basket"].take(found[0]), "juego_id": offered["item"].take(chosen[found])}
+    return pa.table(names | {"puntaje": scores[found]})
+
+
+def _chances(games: pa.Table, offered: pa.Table, pairs: pa.Table) -> np.ndarray:
+    """The chance that an owner of each of ``games`` owns each ``offered`` one."""
+    together = np.bitwise_count(games["marks"].to_numpy()[:, None] & offered["marks"].to_numpy()).astype(np.int64)
+    others, baskets = pc.list_flatten(pairs["shared"]).flatten()
+    rows = np.repeat(_places(pairs["item"], games), pc.list_value_length(pairs["shared"]).to_numpy())
+    together[rows, _places(others, offered)] += baskets.to_numpy()
+    return (together / (games["holders"].to_numpy()[:, None] + SHRINKAGE) * _PRECISION).astype(np.int64)
+
+
+def _places(names: pa.ChunkedArray, games: pa.Table) -> np.ndarray:
+    return pc.index_in(names, games["item"].combine_chunks()).fill_null(-1).to_numpy()
 
 
 def game_recommendations(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 10, 1), size: int = 10, neighbours: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2024, 10, 1),
+    size: int = 10,
+    neighbours: int | None = None,
 ) -> DataFrame:
     """What to offer each customer next, learned from the sales before the ``cutoff``.
 
     The ``size`` best-scoring games that the customer had not bought by then, numbered. Each game that they own speaks
-    for its ``neighbours`` closest companions.
+    for all its companions, or for the closest ``neighbours`` if that is given.
     """
     sales = Retail(spark, data_dir).sales("cliente_id", "juego_id", "fecha")
     return recommend(sales.where(F.col("fecha") < cutoff), size, neighbours)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import date
 from functools import partial
 
@@ -174,3 +175,23 @@ def test_recommendations_are_the_best_scoring_games_not_yet_owned(spark, neighbo
         for who, library in sorted(libraries.items())
         for place, game in enumerate(sorted(set("abcdef") - set(library), key=lambda g: (-score(library, g), g))[:2], 1)
     ]
+
+
+@pytest.mark.parametrize("page_cells", [10_000, 1_000_000])
+def test_recommendations_count_every_pair_of_games(spark, monkeypatch, page_cells):
+    monkeypatch.setattr("mostrador.models.recommendations.PAGE_CELLS", page_cells, raising=False)
+    draw, games = random.Random(0), [f"J{n:03d}" for n in range(220)]
+    libraries = {f"C{n:02d}": set(draw.sample(games, 40)) for n in range(12)} | {"counter": set(games[5:])}
+    owners = {game: {who for who in libraries if game in libraries[who]} for game in set().union(*libraries.values())}
+
+    def score(library, game):
+        chances = [int(len(owners[owned] & owners[game]) / (len(owners[owned]) + 5) * 10**12) for owned in library]
+        return (sum(chances) / 10**12 + len(owners[game]) / len(libraries)) / (len(library) + 1)
+
+    sales = table(spark, "cliente_id string, juego_id string", [(who, game) for game in owners for who in owners[game]])
+
+    assert tuples(recommend(sales, 10)) == [
+        (who, place, game, pytest.approx(score(library, game)))
+        for who, library in sorted(libraries.items())
+        for place, game in enumerate(sorted(owners.keys() - library, key=lambda g: (-score(library, g), g))[:10], 1)
+    ]
