@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.arithmetic import or_zero
 from mostrador.functions.parsing import empty_to_null, evaluated_once
 from mostrador.operators.selection import stack
+from mostrador.operators.sizing import shuffle_partitions
 from mostrador.operators.skew import lookup
 from mostrador.sources.deliveries import csv_as, csv_fields, json_fields, typed_field, with_json_objects, without_mail
 from mostrador.sources.raw_files import RAW_FORMATS, is_foreign, relative_name
@@ -129,10 +130,15 @@ def _csv_lines(text: DataFrame, multiline: bool) -> DataFrame:
 def _screen_json(text: DataFrame, path: str, source: str) -> tuple[DataFrame, DataFrame]:
     name = relative_name(path, F.col("_metadata.file_path"))
     parsed = with_json_objects(text.select(name.alias("archivo"), F.col("value").alias("contenido")))
-    names = F.array_distinct(F.flatten(F.transform("objects", lambda fields: F.map_keys(fields))))
-    files = _judged(parsed.withColumn("names", evaluated_once(names)), source, is_empty=F.size("objects") == 0)
-
-    objects = files.where(~_is_refused()).select("archivo", F.posexplode("objects").alias("serial", "campos"))
+    sized = parsed.withColumn("length", F.array_size("objects"))
+    exploded = sized.select("archivo", "length", F.posexplode_outer("objects").alias("serial", "campos"))
+    fields = exploded.select("archivo", "length", F.explode_outer(F.map_keys("campos")).alias("name"))
+    names = F.when(F.col("length").isNotNull(), F.collect_set("name")).alias("names")
+    files = materialize(_judged(fields.groupBy("archivo", "length").agg(names), source, is_empty=F.col("length") == 0))
+
+    # One task has to parse a whole array, but all of them can type and judge its objects.
+    spread = exploded.dropna(subset="serial").repartition(shuffle_partitions(text.sparkSession), "archivo", "serial")
+    objects = lookup(spread, files.select("archivo", "estado"), ["archivo"], ["serial"]).where(~_is_refused())
     rows = objects.withColumn("campos", evaluated_once(json_fields(F.col("campos")))).withColumn("split", F.lit(0))
     typed = {field.name: typed_field(source, field.name).try_cast(field.dataType) for field in SCHEMAS[source]}
     given = {name: F.col("campos")[name].isNotNull() & ~F.is_variant_null(F.col("campos")[name]) for name in typed}

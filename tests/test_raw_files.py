@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from mostrador.jobs.admission import admission_report, check_raw_files
 from mostrador.jobs.nightly import nightly_run
@@ -172,6 +174,18 @@ def test_a_large_csv_file_is_split_over_tasks_and_keeps_its_line_numbers(spark,
     assert screened.accepted().count() == len(lines) - 2
 
 
+def test_the_objects_of_one_json_file_are_typed_by_several_tasks_and_keep_their_numbers(spark, tmp_path):
+    reviews = [{"juego_id": "J1", "puntuacion": "cinco" if number % 150 == 0 else 4} for number in range(1, 401)]
+    reviews[-1]["canal"] = "web"
+
+    screened = open_source(spark, write_files(tmp_path, {"resenas.json": json.dumps(reviews)}), "resenas").screened
+
+    assert len(set(tuples(screened.rows.select(F.spark_partition_id())))) > 4
+    assert tuples(screened.files, "estado", "nuevos") == [("cambiado", ["canal"])]
+    assert tuples(screened.rejections(), "posicion", "motivo") == [(150, "tipo"), (300, "tipo")]
+    assert screened.accepted().count() == 398
+
+
 def test_csv_values_may_span_lines_in_a_file_with_windows_line_ends(spark, tmp_path):
     text = '\ufeffcliente_id,nombre,fecha_registro\r\nC1,"Ana\ny Bea",ayer\r\nC2,Cris,2024-01-02\r\n'
 
