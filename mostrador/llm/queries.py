@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mostrador.llm import decontamination, line_frequency, sanitization, secret_scan, tokenization, url_filter
 from mostrador.llm.class_language_model import score_documents
 from mostrador.llm.factorization import FactorizationMachine
-from mostrador.llm.jaccard_join import similarity_groups
+from mostrador.llm.jaccard_join import count_links
 from mostrador.llm.license_scan import fit_license_model, scan_licenses
 from mostrador.llm.personal_data import FORMS
 from mostrador.llm.toxicity import fit_toxicity, score_toxicity
@@ -103,8 +103,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under a Jaccard similarity of 0.85 or more between four-word shingles."""
-    return similarity_groups(_documents(spark, data_dir), width=4, percent=85)
+    """Each document's group and number of links, at a Jaccard similarity of 0.85 or more of four-word shingles."""
+    return count_links(_documents(spark, data_dir), width=4, percent=85)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

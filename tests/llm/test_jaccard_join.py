@@ -24,8 +24,11 @@ def plain_sets(texts, width):
 
 
 def plain_link_counts(texts, width, percent):
+    def link(one, two):
+        return (100 + percent) * len(one & two) >= percent * (len(one) + len(two))
+
     sets = plain_sets(texts, width)
-    return [sum(100 * len(one & two) >= percent * len(one | two) for two in sets) - 1 if one else 0 for one in sets]
+    return [sum(link(one, two) for two in sets) - 1 if one else 0 for one in sets]
 
 
 def plain_groups(texts, width, percent):
@@ -105,7 +108,10 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_the_query_equals_all_pairs(spark, larger_dir):
-    assert tuples(near_duplicate_groups(spark, larger_dir)) == plain_groups(texts_in(larger_dir), 4, 85)
+    texts = texts_in(larger_dir)
+    expected = [(*group, links) for group, links in zip(plain_groups(texts, 4, 85), plain_link_counts(texts, 4, 85))]
+
+    assert tuples(near_duplicate_groups(spark, larger_dir)) == expected
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
