@@ -16,6 +16,7 @@ from mostrador.functions.arithmetic import or_zero
 from mostrador.functions.parsing import empty_to_null
 from mostrador.operators.selection import keep_first
 from mostrador.operators.sizing import across_cores
+from mostrador.sources.archives import has_archives
 from mostrador.sources.schemas import SCHEMAS
 from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_parquet, replacing
 from mostrador.storage.files import child_names, exists, is_file, make_folder
@@ -69,7 +70,9 @@ def read_landed(spark: SparkSession, path: str, source: str) -> DataFrame | None
 def has_foreign_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds anything but a landed table."""
     own = ("_", ".", _LANDED_PREFIX)
-    return not _is_landed(spark, path) or not all(name.startswith(own) for name in child_names(spark, path))
+    if not _is_landed(spark, path) or has_archives(spark, path):
+        return True
+    return not all(name.startswith(own) for name in child_names(spark, path))
 
 
 def is_foreign(spark: SparkSession, path: str, location: Column) -> Column:

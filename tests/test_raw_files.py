@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tarfile
 from datetime import date
 from decimal import Decimal
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from mostrador.jobs.admission import admission_report, check_raw_files
 from mostrador.jobs.nightly import nightly_run
 from mostrador.plans.quality import source_format_problems
+from mostrador.sources.archives import ARCHIVES, read_archives, write_archives
 from mostrador.sources.raw_files import RAW_FORMATS, raw_name, write_raw
 from mostrador.sources.tables import open_source, read_source
 from tests.odd_rows import ODD_SOURCES, STOCK
@@ -215,3 +217,51 @@ def test_stock_files_are_named_by_their_relative_path(spark, tmp_path):
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ventas.parquet or ventas.csv"):
         read_source(spark, str(tmp_path), "ventas")
+
+
+@pytest.mark.parametrize(("source", "multiline"), [("ventas", False), ("clientes", True), ("resenas", False)])
+def test_packed_files_are_judged_and_read_like_loose_ones(spark, faulty_dir, tmp_path, source, multiline):
+    folder = tmp_path / raw_name(source) / ARCHIVES
+    folder.mkdir(parents=True)
+    with tarfile.open(folder / "noche.tar.gz", "w:gz") as archive:
+        archive.add(f"{faulty_dir}/{raw_name(source)}", "tienda")
+    packed_name = F.concat(F.lit(f"{ARCHIVES}/noche.tar.gz/tienda/"), "archivo")
+
+    loose, packed = (
+        open_source(spark, str(data_dir), source, multiline_csv=multiline).parsed_once().screened
+        for data_dir in (faulty_dir, tmp_path)
+    )
+
+    assert_same_rows(packed.files, loose.files.withColumn("archivo", packed_name))
+    assert_same_rows(packed.rejections(), loose.rejections().withColumn("archivo", packed_name))
+    assert_same_rows(packed.accepted(), loose.accepted())
+
+
+def test_many_files_make_few_archives_that_any_tar_reader_opens(spark, tmp_path):
+    files = [{"archivo": f"año/{number}.xml", "contenido": "ñ\r\n" * number} for number in range(400)]
+    expected = sorted(tuple(file.values()) for file in files)
+
+    write_archives(frame(spark, "inventario", files), str(tmp_path), archive_bytes=50_000)
+
+    archives, found = list((tmp_path / ARCHIVES).glob("part-*")), []
+    for path in archives:
+        with tarfile.open(path) as archive:
+            found += [(member.name, archive.extractfile(member).read().decode()) for member in archive]
+    assert 10 < len(archives) < 100
+    assert sorted(found) == tuples(read_archives(spark, str(tmp_path)), "archivo", "contenido") == expected
+
+
+def test_namesakes_in_an_archive_stay_apart_and_a_cut_archive_is_an_error(spark, faulty_dir, tmp_path):
+    path = tmp_path / "ventas.csv" / ARCHIVES / "noche.tar"
+    path.parent.mkdir(parents=True)
+    with tarfile.open(path, "w", format=tarfile.USTAR_FORMAT) as archive:
+        for name in ("b.csv", "renamed.csv"):
+            archive.add(f"{faulty_dir}/ventas.csv/{name}", "v.csv")
+
+    assert tuples(open_source(spark, str(tmp_path), "ventas").screened.files, "archivo", "estado") == [
+        (f"{ARCHIVES}/noche.tar/v.csv", "cambiado"),
+        (f"{ARCHIVES}/noche.tar/v.csv~1", "rechazado"),
+    ]
+    path.write_bytes(path.read_bytes()[: 2 * tarfile.BLOCKSIZE])
+    with pytest.raises(Exception, match="noche.tar is damaged"):
+        open_source(spark, str(tmp_path), "ventas")
