@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.arithmetic import or_zero
@@ -18,7 +18,7 @@ from mostrador.operators.selection import keep_first
 from mostrador.operators.sizing import across_cores
 from mostrador.sources.archives import has_archives
 from mostrador.sources.schemas import SCHEMAS
-from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_parquet, replacing
+from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_parquet, replacing, text_compression
 from mostrador.storage.files import child_names, exists, is_file, make_folder
 
 # The nightly sources and the format that each arrives in.
@@ -43,16 +43,20 @@ def raw_name(source: str) -> str:
 
 
 def write_raw(rows: DataFrame, path: str, source: str) -> None:
-    """Land a source: replace the folder at ``path`` with its rows as raw files, written in parallel."""
+    """Land a source: replace the folder at ``path`` with its rows as raw files, gzipped if the source is large."""
+
+    def writer(text: DataFrame) -> DataFrameWriter:
+        return replacing(text).options(**text_compression(rows))
+
     match RAW_FORMATS[source]:
         case "csv":
-            replacing(rows).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
+            writer(rows).options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
         case "json":
-            replacing(_json_arrays(rows)).option("maxRecordsPerFile", 1).text(path)
+            writer(_json_arrays(rows)).option("maxRecordsPerFile", 1).text(path)
         case "txt":
             # A reader takes one carriage return for a part of the line's end.
             line = F.concat("linea", F.when(F.col("linea").endswith("\r"), "\r").otherwise(""))
-            replacing(rows.sortWithinPartitions("num_linea").select(line)).text(path)
+            writer(rows.sortWithinPartitions("num_linea").select(line)).text(path)
         case _:
             _write_whole_files(rows, path)
     make_folder(rows.sparkSession, f"{path}/{_LANDED_MARK}")
