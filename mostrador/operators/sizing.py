@@ -51,6 +51,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def merges_small_tasks(spark: SparkSession) -> bool:
+    """Whether the session fits the tasks that follow a shuffle to the amount of data."""
+    names = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    return all(spark.conf.get(name).lower() == "true" for name in names)
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Spread an input that is too small to be split over all cores, ahead of costly parsing.
 

@@ -75,9 +75,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id:
     null included, are salted by their ``row_id``, and only those keys' dimension rows are copied.
     The salt is a function of the row, so a task that is run again sends every row to the same place.
     """
-    keys = list(keys)
     if is_small(dimension):
-        return facts.join(F.broadcast(dimension), keys, "left")
+        return facts.join(F.broadcast(dimension), list(keys), "left")
+    return salted_lookup(facts, dimension, keys, row_id)
+
+
+def salted_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """A :func:`lookup` that asks for no broadcast, however small the dimension is."""
+    keys = list(keys)
     hot = find_hot_keys(facts, keys, row_id)
     if hot is None:
         return facts.join(dimension, keys, "left")
