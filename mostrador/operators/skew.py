@@ -18,6 +18,8 @@ _LEAST_SIGHTINGS = 20
 _MOST_HOT_KEYS = 1000
 # Salts fall on partitions at random, so it takes several per partition to load them evenly.
 _SALTS_PER_PARTITION = 16
+# The Bloom filter of repeated keys has at most this many 64-bit words, whatever the input.
+_FILTER_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -105,3 +107,26 @@ def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
         return rows.join(F.broadcast(repeated), listed, "left_semi")
     frequent = key_hash.isin([row["_hash"] for row in repeated.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)])
     return rows.where(frequent).unionByName(rows.where(~frequent).join(repeated, listed, "left_semi"))
+
+
+def split_off_repeats(rows: DataFrame, key: str, words: int = _FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` surely occurs only once, and all the others. Null is a key like any other.
+
+    Only hashes are shuffled. The repeated ones are marked in a Bloom filter of bounded size, which is broadcast. The
+    fuller it is, the more single rows land among the others, but a repeated key never passes for a single one.
+    """
+
+    def word(key_hash: Column) -> Column:
+        return F.pmod(key_hash, F.lit(words))
+
+    def bits(key_hash: Column) -> Column:
+        places = (F.shiftright(key_hash, start).bitwiseAND(63).cast("int") for start in (40, 48, 56))
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    own, counted = F.xxhash64(key), F.col("_hash")
+    repeated = rows.groupBy(own.alias("_hash")).count().where(F.col("count") > 1)
+    marks = materialize(repeated.groupBy(word(counted).alias("_word")).agg(F.bit_or(bits(counted)).alias("_bits")))
+    marked = rows.join(F.broadcast(marks), word(own) == F.col("_word"), "left")
+    suspect = F.col("_bits").bitwiseAND(bits(own)).eqNullSafe(bits(own))
+    return marked.where(~suspect).select(*rows.columns), marked.where(suspect).select(*rows.columns)

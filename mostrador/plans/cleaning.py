@@ -11,6 +11,8 @@ from mostrador.functions.arithmetic import rounded_ratio
 from mostrador.functions.calendar import calendar_fields
 from mostrador.functions.parsing import iso_date
 from mostrador.operators.selection import ascending, keep_first
+from mostrador.operators.sizing import is_large
+from mostrador.operators.skew import split_off_repeats
 from mostrador.operators.types import plain_numbers
 from mostrador.sources.tables import read_source
 
@@ -58,13 +60,18 @@ def clean_sales(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
     Name the ``columns`` that are wanted besides the id to narrow the scan and the shuffle. The columns that follow
     them in ``SALE_PRECEDENCE`` could only choose between rows that agree on everything wanted, which the optimizer
-    cannot know.
+    cannot know. If whole rows of a large input are wanted, only those whose id may be repeated are shuffled.
     """
     columns = columns or SALE_COLUMNS
     used = [SALE_PRECEDENCE.index(_DERIVED_FROM.get(name, name)) for name in columns]
     precedence = SALE_PRECEDENCE[: max(used) + 1]
     priced = raw.where(has_valid_price()).withColumn("fecha", iso_date(F.col("fecha"))).select("venta_id", *precedence)
-    sales = keep_first(priced, ["venta_id"], ascending(priced, precedence))
+    order = ascending(priced, precedence)
+    if columns == SALE_COLUMNS and is_large(raw):
+        singles, others = split_off_repeats(priced, "venta_id")
+        sales = singles.union(keep_first(others, ["venta_id"], order))
+    else:
+        sales = keep_first(priced, ["venta_id"], order)
     derived = {name: value for name, value in _sale_fields().items() if name in columns}
     return sales.withColumns(derived).select("venta_id", *columns)
 
