@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from mostrador.functions.arithmetic import or_zero
 from mostrador.functions.parsing import empty_to_null
 from mostrador.operators.selection import keep_first
-from mostrador.operators.sizing import across_cores
-from mostrador.sources.archives import has_archives
+from mostrador.operators.sizing import across_cores, is_large
+from mostrador.sources.archives import has_archives, read_archives, write_archives
 from mostrador.sources.schemas import SCHEMAS
 from mostrador.storage.datasets import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_parquet, replacing, text_compression
 from mostrador.storage.files import child_names, exists, is_file, make_folder
@@ -57,6 +57,8 @@ def write_raw(rows: DataFrame, path: str, source: str) -> None:
             # A reader takes one carriage return for a part of the line's end.
             line = F.concat("linea", F.when(F.col("linea").endswith("\r"), "\r").otherwise(""))
             writer(rows.sortWithinPartitions("num_linea").select(line)).text(path)
+        case "xml" if is_large(rows):
+            _pack_whole_files(rows, path)
         case _:
             _write_whole_files(rows, path)
     make_folder(rows.sparkSession, f"{path}/{_LANDED_MARK}")
@@ -114,14 +116,23 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or below ``path``: ``archivo``, its relative or its landed name, and ``contenido``."""
+    """One row per file at or below ``path``: ``archivo``, its relative, landed or packed name, and ``contenido``."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         relative_name(path, F.col("_metadata.file_path")).alias("archivo"), F.col("value").alias("contenido")
     )
-    if not _is_landed(spark, path):
-        return files
-    named = files.join(read_parquet(spark, _names_path(path)), F.sha2("contenido", 256) == F.col("digest"), "left")
-    return named.select(F.coalesce("landed_as", "archivo").alias("archivo"), "contenido")
+    if _is_landed(spark, path):
+        named = files.join(read_parquet(spark, _names_path(path)), F.sha2("contenido", 256) == F.col("digest"), "left")
+        files = named.select(F.coalesce("landed_as", "archivo").alias("archivo"), "contenido")
+    packed = read_archives(spark, path)
+    return files if packed is None else files.union(packed.select(*files.columns))
+
+
+def _pack_whole_files(files: DataFrame, path: str) -> None:
+    """Land the files in archives, which keep their names, and leave no loose file of an earlier landing."""
+    content = F.col("contenido")
+    ended = F.when(content.endswith("\n"), content).otherwise(F.concat_ws("", content, F.lit("\n")))
+    _write_whole_files(files.limit(0), path)
+    write_archives(files.withColumn("contenido", ended), path)
 
 
 def _write_whole_files(files: DataFrame, path: str) -> None:
