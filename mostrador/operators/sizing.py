@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 TASK_BYTES_SETTING = "spark.mostrador.taskBytes"
 DEFAULT_TASK_BYTES = 4 << 20
@@ -66,6 +66,15 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def in_bounded_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle a large input by ``keys`` into as many tasks as its size asks for; a small one is returned as it is.
+
+    Spark sizes a task by the compressed bytes that it reads, however many sorts and hash tables it then fills.
+    """
+    tasks = tasks_for(rows)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+
+
 def gathered_by(rows: DataFrame, *folders: str) -> DataFrame:
     """Arrange ``rows`` for being written to one folder per value of the ``folders`` columns.
 

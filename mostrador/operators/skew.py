@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.sizing import is_small, scanned_bytes, shuffle_partitions
+from mostrador.operators.sizing import in_bounded_tasks, is_large, is_small, scanned_bytes, shuffle_partitions
 from mostrador.storage.scratch import materialize
 
 # The statistics look at this much input per shuffle partition, and trust no count below the least sightings.
@@ -70,6 +70,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
     return HotKeys(key_hash, shares) if shares else None
 
 
+def ready_to_group(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key of a large input together in tasks of bounded size; hot keys are dealt over several.
+
+    A task that then groups by ``keys`` holds only its own groups, rather than nearly one for every row that it reads.
+    """
+    hot = find_hot_keys(rows, keys, row_id) if is_large(rows) else None
+    if hot is None:
+        return in_bounded_tasks(rows, *keys)
+    return in_bounded_tasks(rows, *keys, F.pmod(F.xxhash64(*row_id), hot.salts(shuffle_partitions(rows.sparkSession))))
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """Left-join ``facts`` to a ``dimension`` that has one row per key. A null key matches nothing.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from mostrador.functions.arithmetic import percent, ratio, rounded_ratio, sum_or_zero
 from mostrador.functions.calendar import month_ordinal
 from mostrador.operators.ordered import rank_rows
+from mostrador.operators.sizing import in_bounded_tasks
+from mostrador.operators.skew import ready_to_group
 from mostrador.operators.types import plain_numbers
 from mostrador.plans.enrichment import LISTING_KEY, with_listing
 from mostrador.plans.retail import Retail
@@ -90,8 +92,10 @@ def cube_of_sales(sales: DataFrame) -> DataFrame:
     monthly = sales.withColumn("periodo", F.trunc("fecha", "month"))
     flags = {f"buyers_{level}": flag & F.isnotnull("cliente_id") for level, flag in sorted(_first_cells().items())}
     cells = (
-        monthly.groupBy("cliente_id", *dimensions)
+        ready_to_group(monthly, ["cliente_id", *dimensions], ["venta_id"])
+        .groupBy("cliente_id", *dimensions)
         .agg(*volume_measures())
+        .transform(in_bounded_tasks, "cliente_id")
         .withColumns(flags)
         .groupBy(*dimensions)
         .agg(*(F.sum(name).alias(name) for name in measures), *(F.count_if(name).alias(name) for name in flags))
