@@ -14,6 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.operators.skew import ready_to_group
 from mostrador.plans.retail import Retail
 from mostrador.storage.scratch import materialize
 
@@ -28,7 +29,7 @@ def buying_rhythm(sales: DataFrame, cutoff: date) -> DataFrame:
     age = F.when(F.col("fecha") < moment, F.datediff(moment, "fecha"))
     history = [F.count(age), F.min(age), F.max(age), *(F.count_if(age <= days) for days in RECENT_DAYS)]
     return (
-        sales.dropna(subset=["cliente_id", "fecha"])
+        ready_to_group(sales.dropna(subset=["cliente_id", "fecha"]), ["cliente_id"], ["venta_id"])
         .withColumn("months_back", F.explode(F.lit([0, *TRAINING_MONTHS_BACK])))
         .where(F.col("fecha") < F.add_months(F.lit(cutoff), HORIZON_MONTHS - F.col("months_back")))
         .groupBy("cliente_id", "months_back")
