@@ -35,6 +35,11 @@ def tasks_for(rows: DataFrame) -> int:
     return math.ceil(max((size for size in _input_sizes(rows) if size < _UNKNOWN_BYTES), default=0) / share)
 
 
+def bounded_task_count(rows: DataFrame) -> int:
+    """As many tasks as the input behind ``rows`` asks for, and at least one per core."""
+    return max(tasks_for(rows), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether ``rows`` come from more input than one task should hold."""
     return tasks_for(rows) > 1
@@ -71,8 +76,7 @@ def in_bounded_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Spark sizes a task by the compressed bytes that it reads, however many sorts and hash tables it then fills.
     """
-    tasks = tasks_for(rows)
-    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+    return rows.repartition(bounded_task_count(rows), *keys) if is_large(rows) else rows
 
 
 def gathered_by(rows: DataFrame, *folders: str) -> DataFrame:

@@ -9,7 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.sizing import in_bounded_tasks, is_large, is_small, scanned_bytes, shuffle_partitions
+from mostrador.operators.sizing import (
+    bounded_task_count,
+    in_bounded_tasks,
+    is_large,
+    is_small,
+    scanned_bytes,
+    shuffle_partitions,
+)
 from mostrador.storage.scratch import materialize
 
 # The statistics look at this much input per shuffle partition, and trust no count below the least sightings.
@@ -41,8 +48,10 @@ class HotKeys:
         return F.when(self.matches, by_hash[self.key_hash]).otherwise(1)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> HotKeys | None:
-    """The hot values of ``keys``, or ``None`` if there is no such value.
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], partitions: int | None = None
+) -> HotKeys | None:
+    """The hot values of ``keys``, or ``None`` if there is no such value. ``partitions`` defaults to the session's.
 
     A key is hot if it would fill half a shuffle partition by itself. Sizes are estimated from the rows whose
     ``row_id`` hashes into a narrow range, a filter that Spark pushes below parsing and deduplication. The estimate
@@ -50,7 +59,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -
     """
     if is_small(rows):
         return None
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
     inspected = partitions * _INSPECTED_BYTES
     rate = inspected / max(scanned_bytes(rows), inspected)
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
@@ -95,14 +104,35 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id:
 
 def salted_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
     """A :func:`lookup` that asks for no broadcast, however small the dimension is."""
-    keys = list(keys)
-    hot = find_hot_keys(facts, keys, row_id)
+    facts, dimension, keys = _salted(facts, dimension, keys, row_id, shuffle_partitions(facts.sparkSession))
+    return facts.join(dimension, keys, "left").drop("_salt")
+
+
+def bounded_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """A :func:`salted_lookup` by merging, in tasks that grow in number with the input rather than in size.
+
+    Left to itself, Spark fills a task with more compressed rows than it can sort in memory once they are widened.
+    """
+    tasks = max(bounded_task_count(facts), bounded_task_count(dimension))
+    facts, dimension, keys = _salted(facts, dimension, keys, row_id, tasks)
+    # Renaming comes last: if both sides end in a shuffle, Spark raises their tasks to the session's number.
+    renamed = {key: f"_other_{key}" for key in keys}
+    dimension = dimension.repartition(tasks, *keys).withColumnsRenamed(renamed).hint("merge")
+    matching = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return facts.repartition(tasks, *keys).join(dimension, matching, "left").drop(*renamed.values())
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], row_id: Sequence[str], partitions: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join them on, which include ``_salt`` if any key is hot."""
+    hot = find_hot_keys(facts, keys, row_id, partitions)
     if hot is None:
-        return facts.join(dimension, keys, "left")
-    salts = hot.salts(shuffle_partitions(facts.sparkSession))
+        return facts, dimension, list(keys)
+    salts = hot.salts(partitions)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return salted, copies, [*keys, "_salt"]
 
 
 def possible_repeats(rows: DataFrame, key: str) -> DataFrame:

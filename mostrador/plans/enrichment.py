@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
 from mostrador.operators.sizing import gathered_by, is_large, merges_small_tasks
-from mostrador.operators.skew import lookup, salted_lookup
+from mostrador.operators.skew import bounded_lookup, lookup
 from mostrador.plans.cleaning import with_sale_fields
 from mostrador.sources.schemas import DAY, DOUBLE, INT, LONG, MONEY, TEXT, TEXTS, record
 
@@ -67,12 +67,13 @@ def enrich_sales(sales: DataFrame, customers: DataFrame, listings: DataFrame, ra
     """The wide sales table, ``WIDE_SALES``, from cleaned inputs and arranged for being stored by month.
 
     Whatever shuffles or sorts comes first, while the rows are still narrow: the customer join and that arrangement.
-    Large sales are shuffled only for the join, whose tasks then hold enough of each month for a file. That also keeps
-    a customer's sales together, so they compress better. What follows from a sale's own fields is added afterwards.
+    Large sales are shuffled only for the join, whose tasks are small enough to sort in memory and still hold enough of
+    each month for a file. That also keeps a customer's sales together, so they compress better. What follows from a
+    sale's own fields is added afterwards.
     """
     if is_large(sales) and merges_small_tasks(sales.sparkSession):
-        buyers = customers.select("cliente_id", *CUSTOMER_FIELDS).hint("merge")
-        joined = salted_lookup(sales, buyers, ["cliente_id"], ["venta_id"])
+        buyers = customers.select("cliente_id", *CUSTOMER_FIELDS)
+        joined = bounded_lookup(sales, buyers, ["cliente_id"], ["venta_id"])
         by_month = with_sale_fields(joined).sortWithinPartitions(*MONTH_KEY)
     else:
         by_month = gathered_by(with_customer(sales, customers), *MONTH_KEY)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,7 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sales that are read month by month need no sort to be written month by month.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    OPEN_FILES_SETTING: "32",
     # Otherwise a delivered JSON file is quarantined if one of its nested objects repeats a name.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Most jobs start with the same cleaning steps. These three let them share the code compiled for those steps.
@@ -55,6 +58,19 @@ def build_session(app_name: str = "mostrador", settings: Mapping[str, str] | Non
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def library_default(spark: SparkSession, name: str) -> Iterator[None]:
+    """Apply one of the ``DEFAULT_SETTINGS`` for the length of a block, unless the session has a value of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, DEFAULT_SETTINGS[name])
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,6 +6,7 @@ Any document store's bulk importer can load their lines. The files of a collecti
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from mostrador.operators.types import convert_types
+from mostrador.session import OPEN_FILES_SETTING, library_default
 from mostrador.storage.datasets import replace_folders, replacing, text_compression
 
 log = logging.getLogger(__name__)
@@ -38,12 +40,14 @@ def as_documents(rows: DataFrame) -> DataFrame:
 def publish(rows: DataFrame, path: str, partition: Column | None = None) -> Published:
     """Write one document per row, null fields included, in place of the collection at ``path``.
 
-    The integer ``partition`` sorts the documents into subfolders that a search can skip; it is not a field.
+    The integer ``partition`` sorts the documents into subfolders that a search can skip; it is not a field. A task
+    keeps a file open in each, because sorting whole documents by subfolder would spill them all to disk.
     """
     documents, tally = as_documents(rows), Observation()
     folders = {} if partition is None else {PARTITION: partition}
     counted = documents.observe(tally, F.count("*").alias("written")).withColumns(folders)
-    replacing(counted).partitionBy(*folders).options(**JSON_OPTIONS, **text_compression(rows)).json(path)
+    with library_default(rows.sparkSession, OPEN_FILES_SETTING) if folders else nullcontext():
+        replacing(counted).partitionBy(*folders).options(**JSON_OPTIONS, **text_compression(rows)).json(path)
     written = tally.get["written"]
     log.info("%d documents written to %s", written, path)
     return Published(read_collection(rows.sparkSession, path, documents.schema), written)
