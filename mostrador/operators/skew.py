@@ -155,6 +155,8 @@ def split_off_repeats(rows: DataFrame, key: str, words: int = _FILTER_WORDS) ->
 
     Only hashes are shuffled. The repeated ones are marked in a Bloom filter of bounded size, which is broadcast. The
     fuller it is, the more single rows land among the others, but a repeated key never passes for a single one.
+    Nearly all hashes differ, so they are counted only after the shuffle, in tasks of bounded size. Hot keys are known
+    to be repeated and stay out of it.
     """
 
     def word(key_hash: Column) -> Column:
@@ -166,8 +168,12 @@ def split_off_repeats(rows: DataFrame, key: str, words: int = _FILTER_WORDS) ->
         return first.bitwiseOR(second).bitwiseOR(third)
 
     own, counted = F.xxhash64(key), F.col("_hash")
-    repeated = rows.groupBy(own.alias("_hash")).count().where(F.col("count") > 1)
+    numbered = rows.select(key, F.monotonically_increasing_id().alias("_place"))
+    hot = find_hot_keys(numbered, [key], ["_place"], bounded_task_count(rows))
+    frequent = hot.matches if hot else F.lit(False)
+    hashes = in_bounded_tasks(rows.where(~frequent).select(own.alias("_hash")), "_hash")
+    repeated = hashes.groupBy("_hash").count().where(F.col("count") > 1)
     marks = materialize(repeated.groupBy(word(counted).alias("_word")).agg(F.bit_or(bits(counted)).alias("_bits")))
     marked = rows.join(F.broadcast(marks), word(own) == F.col("_word"), "left")
-    suspect = F.col("_bits").bitwiseAND(bits(own)).eqNullSafe(bits(own))
+    suspect = frequent | F.col("_bits").bitwiseAND(bits(own)).eqNullSafe(bits(own))
     return marked.where(~suspect).select(*rows.columns), marked.where(suspect).select(*rows.columns)
